@@ -1,0 +1,13 @@
+"""Small lookup tables as column constants."""
+
+import json
+
+import numpy as np
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def array_constant(values: np.ndarray) -> Column:
+    """A nested array of numbers as one folded constant, where ``lit`` would build an expression per number."""
+    element = "bigint" if np.issubdtype(values.dtype, np.integer) else "double"
+    return F.from_json(F.lit(json.dumps(values.tolist())), "array<" * values.ndim + element + ">" * values.ndim)

@@ -24,23 +24,30 @@ class HexGrid:
     side_m: float = 200.786
 
     def locate(self) -> dict[str, Column]:
-        """``q`` and ``r`` of the cell that holds ``lon`` and ``lat``; null off the globe.
-
-        The centres of the even rows form one rectangular lattice and those of the odd rows another,
-        half a step aside. The nearest centre is the nearer of the two lattices' nearest points.
-        """
+        """``q`` and ``r`` of the cell that holds ``lon`` and ``lat``; null off the globe."""
         x = (F.col("lon") - self.origin_lon) * (METRES_PER_LON * math.cos(math.radians(self.origin_lat)))
         y = (F.col("lat") - self.origin_lat) * METRES_PER_LAT
-        across, up = x / (self.side_m * math.sqrt(3)), y / (self.side_m * 3)
-        in_even_row = F.abs(across - F.rint(across)) + 3 * F.abs(up - F.rint(up)) <= 1
-        q = F.when(in_even_row, F.rint(across) - F.rint(up)).otherwise(F.floor(across) - F.floor(up))
-        r = F.when(in_even_row, 2 * F.rint(up)).otherwise(2 * F.floor(up) + 1)
-        return {"q": F.when(on_globe(), q.cast("long")), "r": F.when(on_globe(), r.cast("long"))}
+        spacing = self.side_m * math.sqrt(3)
+        q, r = nearest_centre(x / spacing, y / spacing)
+        return {"q": F.when(on_globe(), q), "r": F.when(on_globe(), r)}
 
 
 CITY_GRID = HexGrid()
 
 
+def nearest_centre(x: Column, y: Column) -> tuple[Column, Column]:
+    """``q`` and ``r`` of the point ``(q + r / 2, r * sqrt(3) / 2)`` that is nearest to ``(x, y)``.
+
+    The centres of the even rows form one rectangular lattice and those of the odd rows another,
+    half a step aside. The nearest centre is the nearer of the two lattices' nearest points.
+    """
+    row_pair = y / math.sqrt(3)
+    in_even_row = F.abs(x - F.rint(x)) + 3 * F.abs(row_pair - F.rint(row_pair)) <= 1
+    q = F.when(in_even_row, F.rint(x) - F.rint(row_pair)).otherwise(F.floor(x) - F.floor(row_pair))
+    r = F.when(in_even_row, 2 * F.rint(row_pair)).otherwise(2 * F.floor(row_pair) + 1)
+    return q.cast("long"), r.cast("long")
+
+
 def cell_id(q_step: int = 0, r_step: int = 0) -> Column:
     """The id, such as ``-3_12``, of the cell in ``q`` and ``r`` or of one some steps away from it."""
     return F.concat((F.col("q") + q_step).cast("string"), F.lit("_"), (F.col("r") + r_step).cast("string"))

@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokewise.functions.constants import array_constant
 from spokewise.functions.times import hour_of_day
 from spokewise.sources.workspace import materialize
 
@@ -44,7 +45,7 @@ def cluster_profiles(profiles: DataFrame, k: int = 3, starts: int = 16, max_step
         previous, (centres, costs) = costs, _move_centres(profiles, centres)
         if (costs >= 0.995 * previous).all():
             break
-    distances = _squared_distances(_literal(centres[costs.argmin()]))
+    distances = _squared_distances(array_constant(centres[costs.argmin()]))
     return profiles.withColumn("cluster", _place_of_least(distances)).drop("shares")
 
 
@@ -79,7 +80,7 @@ def _move_centres(profiles: DataFrame, centres: np.ndarray) -> tuple[np.ndarray,
 
 
 def _against_starts(profiles: DataFrame, centres: np.ndarray) -> DataFrame:
-    per_start = profiles.select("*", F.posexplode(_literal(centres)).alias("start", "centres"))
+    per_start = profiles.select("*", F.posexplode(array_constant(centres)).alias("start", "centres"))
     return per_start.withColumn("distances", _squared_distances(F.col("centres")))
 
 
@@ -93,8 +94,3 @@ def _squared_distances(centres: Column) -> Column:
 
 def _place_of_least(values: Column) -> Column:
     return (F.array_position(values, F.array_min(values)) - 1).cast("int")
-
-
-def _literal(values: np.ndarray) -> Column:
-    """A nested array as one constant, instead of one expression per number."""
-    return F.from_json(F.lit(str(values.tolist())), "array<" * values.ndim + "double" + ">" * values.ndim)

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from spokewise.functions.geo import on_globe
 from spokewise.functions.hexgrid import CITY_GRID, NEIGHBOUR_STEPS, HexGrid, cell_id
 from spokewise.functions.times import hour_start
+from spokewise.operators import h3_cells
 from spokewise.operators.graph import label_components
 from spokewise.operators.timeline import is_report
-from spokewise.rules import TOP_ROWS
+from spokewise.rules import H3_RESOLUTION, TOP_ROWS
 from spokewise.sources.workspace import materialize
 
 
@@ -20,6 +21,16 @@ def demand_by_cell(observations: DataFrame, grid: HexGrid = CITY_GRID, by: Seque
     return counts.select(*by, cell_id().alias("cell"), "count")
 
 
+def demand_by_h3_cell(observations: DataFrame, resolution: int = H3_RESOLUTION, by: Sequence[str] = ()) -> DataFrame:
+    """``count`` of observations per ``h3`` cell id; those without a valid position share the null cell.
+
+    Rows are counted by grid coordinates, and an id is only spelled out once per cell. A cell that
+    straddles two faces of the grid has two sets of coordinates, which the second sum joins.
+    """
+    places = h3_cells.with_grid_place(observations, resolution).groupBy(*by, *h3_cells.GRID_PLACE).count()
+    return h3_cells.with_place_id(places, resolution).groupBy(*by, "h3").agg(F.sum("count").alias("count"))
+
+
 def demand_smoothed(observations: DataFrame, grid: HexGrid = CITY_GRID) -> DataFrame:
     """Each cell's own observations, and the mean over the cell and its six neighbours."""
     steps = [(0, 0), *NEIGHBOUR_STEPS]

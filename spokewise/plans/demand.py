@@ -15,6 +15,11 @@ def demand_by_cell(spark: SparkSession, data_dir: str) -> DataFrame:
 DEMAND_BY_CELL_SQL = f"SELECT cell, count(*) AS count FROM ({sql.with_cells()}) GROUP BY ALL"
 
 
+def demand_by_h3_cell(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observations per H3 cell of resolution 9, under the ids that map layers draw."""
+    return demand.demand_by_h3_cell(read_telemetry(spark, data_dir))
+
+
 def demand_smoothed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Demand averaged over each hexagon and its six neighbours."""
     return demand.demand_smoothed(read_telemetry(spark, data_dir))
