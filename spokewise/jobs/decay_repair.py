@@ -13,6 +13,7 @@ from spokewise.rules import FULL_RANGE_M
 from spokewise.schemas import RECORD_ORDER
 from spokewise.sources.history import History
 from spokewise.sources.stored import AppendTable, VersionedTable
+from spokewise.sources.workspace import materialize
 
 _REVISIONS = "hour timestamp, load_no bigint, action string, drops bigint, lost_m bigint"
 
@@ -41,8 +42,11 @@ class DecayLedger:
             corrections = decay_corrections(stored, index, observations, self.tie_break)
             self.revisions.append(self._revise(corrections, load_no), load_id)
 
-        run_together(self.spark, [revise, partial(self.history.append, observations, load_id)])
-        self._index.write(index_bikes(index, observations, self.tie_break), load_no)
+        reindex = partial(materialize, index_bikes(index, observations, self.tie_break))
+        append = partial(self.history.append, observations, load_id)
+        new_index, *_ = run_together(self.spark, [reindex, revise, append])
+        # Publishing the index is what marks the load as finished.
+        self._index.write(new_index, load_no)
 
     def read(self, load_no: int | None = None, full_range_m: float = FULL_RANGE_M) -> DataFrame:
         """``drops`` and their mean decay per ``hour``, after the given load or the last finished one."""

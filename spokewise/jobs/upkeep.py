@@ -24,7 +24,7 @@ def merge_reports(observations: DataFrame, reports: History, set_aside: History,
     """
 
     def insert(table: History, rows: DataFrame, key: Sequence[str]) -> None:
-        table.insert_missing(rows, key, among=table.read_dates_of(observations))
+        table.insert_missing(rows, key, table.read_dates_of(observations))
 
     new_reports = first_copies(observations.where(is_report()), tie_break)
     incomplete = observations.where(~is_report()).dropDuplicates(list(tie_break))

@@ -1,6 +1,9 @@
 """Kinds of stations, told apart by the time of day at which bikes arrive."""
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,16 +14,23 @@ from spokewise.sources.workspace import materialize
 _HOURS = 24
 # Shares and costs are summed as whole multiples of this, so no sum depends on the order of rows.
 _GRAIN = 1e-9
+# Refining stops when no start lowers its cost by this share in a step.
+_LEAST_GAIN = 0.01
 
 
 def arrival_profiles(moves: DataFrame, min_arrivals: int = 20) -> DataFrame:
     """Per station: ``arrivals``, the earliest ``peak_hour``, and the ``shares`` of the 24 UTC hours."""
     hour = F.col("hour")
-    hourly = moves.groupBy(F.col("to_station_id").alias("station_id"), hour_of_day("arrived_ts").alias("hour")).count()
-    stations = hourly.groupBy("station_id").agg(
-        F.sum("count").alias("arrivals"),
-        F.max_by(hour, F.struct("count", -hour)).alias("peak_hour"),
-        F.map_from_entries(F.collect_list(F.struct(hour, "count"))).alias("counts"),
+    arrivals = moves.select(F.col("to_station_id").alias("station_id"), hour_of_day("arrived_ts").alias("hour"))
+    stations = (
+        arrivals.groupBy("station_id", hour)
+        .count()
+        .groupBy("station_id")
+        .agg(
+            F.sum("count").alias("arrivals"),
+            F.max_by(hour, F.struct("count", -hour)).alias("peak_hour"),
+            F.map_from_entries(F.collect_list(F.struct(hour, "count"))).alias("counts"),
+        )
     )
     shares = F.transform(
         F.sequence(F.lit(0), F.lit(_HOURS - 1)),
@@ -38,50 +48,49 @@ def cluster_profiles(profiles: DataFrame, k: int = 3, starts: int = 16, max_step
     """
     profiles = materialize(profiles)
     centres = _seed_centres(profiles, k, starts)
-    if centres is None:
-        return profiles.withColumn("cluster", F.lit(0)).drop("shares")
     costs = np.full(starts, np.inf)
     for _ in range(max_steps):
         previous, (centres, costs) = costs, _move_centres(profiles, centres)
-        if (costs >= 0.995 * previous).all():
+        if (costs >= (1 - _LEAST_GAIN) * previous).all():
             break
     distances = _squared_distances(array_constant(centres[costs.argmin()]))
-    return profiles.withColumn("cluster", _place_of_least(distances)).drop("shares")
+    nearest = F.array_position(distances, F.array_min(distances)) - 1
+    return profiles.withColumn("cluster", nearest.cast("int")).drop("shares")
 
 
-def _seed_centres(profiles: DataFrame, k: int, starts: int) -> np.ndarray | None:
-    """Draw each start's centres one by one, with odds in proportion to the squared distance from the others."""
-    centres = np.empty((starts, 0, _HOURS))
+def _seed_centres(profiles: DataFrame, k: int, starts: int) -> np.ndarray:
+    """Draw each start's centres in turn, with odds that grow with the squared distance from the others."""
+    centres = np.zeros((starts, k, _HOURS))
     for drawn in range(k):
+        entries = profiles.select("*", F.posexplode(array_constant(centres[:, :drawn])).alias("start", "chosen"))
         uniform = (F.pmod(F.xxhash64("station_id", "start", F.lit(drawn)), F.lit(2**40)) + 0.5) / 2**40
-        ticket = F.coalesce(F.array_min("distances"), F.lit(1.0)) / -F.log(uniform)
-        winner = F.max_by("shares", F.struct(ticket, "station_id"))
-        draws = sorted(_against_starts(profiles, centres).groupBy("start").agg(winner).collect())
-        if not draws:
-            return None
-        centres = np.concatenate([centres, [[shares] for _, shares in draws]], axis=1)
+        ticket = F.coalesce(F.array_min(_squared_distances(F.col("chosen"))), F.lit(1.0)) / -F.log(uniform)
+        winners = entries.groupBy("start").agg(F.max_by("shares", F.struct(ticket, "station_id")))
+        for start, shares in winners.collect():
+            centres[start, drawn] = shares
     return centres
 
 
 def _move_centres(profiles: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One step of Lloyd's algorithm for all starts: the new centres, and each start's cost before it."""
-
-    def exact_sum(value: Column) -> Column:
-        return F.sum((value / _GRAIN).cast("long")) * _GRAIN
-
-    distances = F.col("distances")
-    means = F.array(*(exact_sum(F.col("shares")[hour]) / F.count("*") for hour in range(_HOURS)))
-    clusters = _against_starts(profiles, centres).groupBy("start", _place_of_least(distances))
-    moved, costs = centres.copy(), np.zeros(len(centres))
-    for start, cluster, mean, cost in sorted(clusters.agg(means, exact_sum(F.array_min(distances))).collect()):
-        moved[start, cluster] = mean
-        costs[start] += cost
-    return moved, costs
-
-
-def _against_starts(profiles: DataFrame, centres: np.ndarray) -> DataFrame:
-    per_start = profiles.select("*", F.posexplode(array_constant(centres)).alias("start", "centres"))
-    return per_start.withColumn("distances", _squared_distances(F.col("centres")))
+    starts, k, _ = centres.shape
+    shape = (starts, k, _HOURS + 2)
+
+    def sum_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(shape, dtype=np.int64)
+        for batch in batches:
+            shares = batch["shares"].flatten().to_numpy().reshape(-1, _HOURS)
+            for start in range(starts):
+                distances = ((shares[:, np.newaxis] - centres[start]) ** 2).sum(axis=2)
+                members = np.column_stack([shares, distances.min(axis=1), np.ones(len(shares))])
+                np.add.at(sums[start], distances.argmin(axis=1), np.rint(members / _GRAIN).astype(np.int64))
+        yield pa.record_batch({"place": np.arange(sums.size), "amount": sums.ravel()})
+
+    partial_sums = profiles.select("shares").mapInArrow(sum_members, "place bigint, amount bigint")
+    totals = sorted(partial_sums.groupBy("place").sum("amount").collect())
+    sums = np.reshape([amount * _GRAIN for _, amount in totals], shape) if totals else np.zeros(shape)
+    shares, cost, size = np.split(sums, [_HOURS, _HOURS + 1], axis=2)
+    return np.divide(shares, size, out=centres.copy(), where=size > 0), cost.sum(axis=(1, 2))
 
 
 def _squared_distances(centres: Column) -> Column:
@@ -90,7 +99,3 @@ def _squared_distances(centres: Column) -> Column:
         return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
 
     return F.transform(centres, to_centre)
-
-
-def _place_of_least(values: Column) -> Column:
-    return (F.array_position(values, F.array_min(values)) - 1).cast("int")

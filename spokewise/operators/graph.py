@@ -67,7 +67,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
     values = links.where(is_own).select("node", F.lit(1 / (1 - damping)).alias("x"))
     while True:
         for _ in range(_STEPS_PER_CHECKPOINT):
-            values = links.join(values, "node").groupBy(F.col("target").alias("node")).agg(new_x, old_x)
+            inflows = links.join(values.hint("shuffle_hash"), "node")
+            values = inflows.groupBy(F.col("target").alias("node")).agg(new_x, old_x)
         values = materialize(values)
         change, total = values.agg(F.max(F.abs(F.col("x") - F.col("old_x"))), F.sum("x")).first()
         if change is None or change <= tolerance / (2 + tolerance):

@@ -1,6 +1,6 @@
 """The six tables that feed the dashboard, derived from one set of observations."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
@@ -39,16 +39,20 @@ HEADLINES = {
 }
 SERVING_TABLES = tuple(HEADLINES)
 
+# The demand table names its cells in a column ``cell`` on the city grid and ``h3`` on the global one.
+DEMAND_GRIDS = {"city": demand.demand_by_cell, "h3": demand.demand_by_h3_cell}
+
 
 @dataclass(frozen=True)
 class FleetProfile:
-    """What differs from fleet to fleet: the range of a full battery and the grid of the demand map.
-
-    ``count_demand`` takes observations and ``by``, and returns a cell id column and ``count``.
-    """
+    """What differs from fleet to fleet: the range of a full battery and the grid of the demand map."""
 
     full_range_m: float = FULL_RANGE_M
-    count_demand: Callable[..., DataFrame] = demand.demand_by_cell
+    grid: str = "city"
+
+    def count_demand(self, observations: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """Observations per cell of the fleet's grid."""
+        return DEMAND_GRIDS[self.grid](observations, by=by)
 
     @property
     def low_range_m(self) -> int:
@@ -88,7 +92,7 @@ def digest(tables: Mapping[str, DataFrame], history: DataFrame) -> DataFrame:
     """All rows of the serving tables in one long layout, plus a row with the size of the history."""
 
     def lines(name: str, table: DataFrame, headline: Headline) -> DataFrame:
-        return table.select(
+        return table.withColumnRenamed("h3", "cell").select(
             F.lit(name).alias("table_name"),
             (F.col(headline.item) if headline.item else F.lit(None)).cast("string").alias("item"),
             (F.col(headline.ts) if headline.ts else F.lit(None)).cast("timestamp").alias("ts"),

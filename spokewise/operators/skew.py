@@ -10,8 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MIN_ROWS_SETTING = "spark.spokewise.hotKey.minRows"
-DEFAULT_MIN_ROWS = 20_000
+DEFAULT_MIN_ROWS = 100_000
 _HOT_KEYS_PER_PARTITION = 4
+# Sampled rows of the lightest key that can be hot, which gives its size to about 3%.
+_SAMPLED_ROWS = 1_000
 
 
 def min_hot_rows(spark: SparkSession) -> int:
@@ -27,13 +29,14 @@ def max_hot_keys(spark: SparkSession) -> int:
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that holds for the rows of hot keys, or None if no key is hot.
 
-    Runs one counting job over the key columns. Keys are told apart by their hash, which covers null
-    and composite keys; a collision only treats a light key as hot, which changes no result.
+    Runs one job that counts a sample of the key columns. Keys are told apart by their hash, which
+    covers null and composite keys. Taking a key for hot or for light by mistake changes no result.
     """
     spark = rows.sparkSession
-    key_hash, most = F.xxhash64(*keys), max_hot_keys(spark)
-    counts = rows.select(key_hash.alias("key")).rollup("key").count()
-    heaviest = counts.where(F.col("count") > min_hot_rows(spark)).orderBy(F.desc("count")).limit(most + 1)
+    key_hash, most, least = F.xxhash64(*keys), max_hot_keys(spark), min_hot_rows(spark)
+    fraction = _SAMPLED_ROWS / max(least, _SAMPLED_ROWS)
+    counts = rows.select(*keys).sample(fraction, seed=0).select(key_hash.alias("key")).rollup("key").count()
+    heaviest = counts.where(F.col("count") > least * fraction).orderBy(F.desc("count")).limit(most + 1)
     sizes = dict(heaviest.collect())
     total = sizes.pop(None, 0)
     hot = [key for key, size in sizes.items() if size * most > total]

@@ -21,6 +21,8 @@ Measure = tuple[Callable[[Column | str], Column], Column | str]
 
 _SLICE = "_slice"
 _BORROWED = "_borrowed"
+# The only slice of a key that is not hot; no minute has this number.
+_WHOLE = 2**62
 
 
 def is_report() -> Column:
@@ -98,13 +100,13 @@ def fold_runs(reports: DataFrame, opens: Column, measures: Mapping[str, Measure]
 
 def with_final_report(reports: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add to the rows of :func:`ordered_reports` a struct ``final``: the bike's last ``ts`` and ``columns``."""
-    partition = _partition(reports, ["bike_id"])
-    report = F.struct("ts", *columns)
-    if _SLICE not in partition:
-        return reports.withColumn("final", F.max(report).over(Window.partitionBy("bike_id")))
-    slice_ends = reports.groupBy(*partition).agg(F.max(report).alias("final"))
-    finals = slice_ends.withColumn("final", F.max("final").over(Window.partitionBy("bike_id")))
-    return reports.join(finals, partition)
+    final = F.max(F.struct("ts", *columns))
+    in_partition = final.over(Window.partitionBy(*_partition(reports, ["bike_id"])))
+    if _SLICE not in reports.columns:
+        return reports.withColumn("final", in_partition)
+    # One row per hot bike, and the number of those is bounded.
+    hot = reports.where(F.col(_SLICE) != _WHOLE).groupBy("bike_id").agg(final.alias("final"))
+    return reports.join(F.broadcast(hot), "bike_id", "left").withColumn("final", F.coalesce("final", in_partition))
 
 
 def _partition(rows: DataFrame, keys: Sequence[str]) -> list[str]:
@@ -122,7 +124,7 @@ def _slice_hot_keys(
     is_hot = hot_key_test(rows, keys)
     if is_hot is None:
         return rows
-    whole = rows.where(~is_hot).withColumn(_SLICE, F.lit(0).cast("long"))
+    whole = rows.where(~is_hot).withColumn(_SLICE, F.lit(_WHOLE))
     sliced = thin(rows.where(is_hot)).withColumn(_SLICE, period_number("ts", MINUTE))
 
     row = F.struct(*order, *(name for name in rows.columns if name not in (*keys, *order)))

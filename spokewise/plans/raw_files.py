@@ -12,7 +12,7 @@ from spokewise.plans import common_sql as sql
 from spokewise.plans.clock import RAW_FILES_END, SNAPSHOTS_END
 from spokewise.schemas import OBSERVATION_COLUMNS
 from spokewise.sources import raw_zone
-from spokewise.sources.datasets import read_raw_files, read_snapshots
+from spokewise.sources.datasets import read_raw_files, read_snapshots, spread
 from spokewise.sources.history import History
 from spokewise.sources.workspace import new_folder
 from spokewise.streaming.control import arrival_waves
@@ -25,7 +25,7 @@ BACKFILL_END = RAW_FILES_END - 30 * MINUTE
 def unpack_raw_zone(spark: SparkSession, data_dir: str) -> str:
     """Store the archived raw files as a raw zone in a new folder, and return its path."""
     root = new_folder(spark, "raw-zone")
-    raw_zone.write_files(read_raw_files(spark, data_dir), root)
+    raw_zone.write_files(spread(read_raw_files(spark, data_dir)), root)
     return root
 
 
@@ -52,7 +52,7 @@ def raw_zone_incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame
     """What history holds of each file after the files arrived in waves, with a stop after each wave."""
     root, history = new_folder(spark, "raw-zone"), History(spark, new_folder(spark, "history"))
     for wave in arrival_waves(read_raw_files(spark, data_dir), "stored_at"):
-        raw_zone.write_files(wave, root)
+        raw_zone.write_files(spread(wave), root)
         ingest_new_files(root, history)
     per_file = history.read().groupBy("object_key")
     return per_file.agg(
@@ -99,7 +99,7 @@ FROM snapshots s QUALIFY row_number() OVER (PARTITION BY object_key ORDER BY sna
 
 def raw_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status of every stored file; those that the loader cannot read go to a quarantine."""
-    return raw_files.validate_files(read_raw_files(spark, data_dir), new_folder(spark, "quarantine"))
+    return raw_files.validate_files(spread(read_raw_files(spark, data_dir)), new_folder(spark, "quarantine"))
 
 
 RAW_FILE_VALIDATION_SQL = f"""
@@ -109,7 +109,7 @@ SELECT object_key, status, len(feature_list) AS features, strlen(body) AS body_b
 
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The properties that each feed sends and when they come and go, loaded or not."""
-    return feeds.feed_schema_drift(read_raw_files(spark, data_dir))
+    return feeds.feed_schema_drift(spread(read_raw_files(spark, data_dir)))
 
 
 FEED_SCHEMA_DRIFT_SQL = f"""

@@ -23,7 +23,7 @@ from spokewise.streaming.serving import ServingStream
 
 
 def _replay_polls(polls: DataFrame, start_job: Callable[[DataFrame], StreamingQuery]) -> None:
-    replay(arrival_waves(polls, "snapshot_ts"), new_folder(polls.sparkSession, "inbox"), start_job)
+    replay(arrival_waves(polls, "snapshot_ts"), start_job)
 
 
 _NEWEST_BEFORE = """

@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit this library. Any other session works too."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -23,3 +24,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Get or create a session. Without ``master`` the choice is left to ``spark-submit``."""
     builder = SparkSession.builder.appName("spokewise").config(map={**DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def default_setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
+    """Within the block, a setting has this value unless the user has chosen one."""
+    if key in spark.conf.getAll:
+        yield
+        return
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)

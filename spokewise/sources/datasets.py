@@ -23,3 +23,12 @@ def read_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hand-kept list of docks, in which a station can be missing or listed twice."""
     return spark.read.schema(schemas.STATIONS).parquet(f"{data_dir}/stations.parquet")
+
+
+def spread(table: DataFrame) -> DataFrame:
+    """A scanned table on all cores, for work that is heavy per row, such as parsing file bodies.
+
+    Text compresses so well that hours of it fit in one split. A table with enough splits is not shuffled.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table if table.rdd.getNumPartitions() >= cores else table.repartition(cores)

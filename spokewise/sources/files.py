@@ -26,6 +26,15 @@ class Location:
         """Whether anything matches the path, read as a glob pattern."""
         return bool(self._system.globStatus(self._path))
 
-    def touch(self) -> None:
-        """Create an empty file, and any folders above it."""
-        self._system.create(self._path).close()
+    def rename(self, target: "Location") -> None:
+        """Give the file or folder another name."""
+        if not self._system.rename(self._path, target._path):
+            raise OSError(f"cannot rename {self.uri()} to {target.uri()}")
+
+    def make_folder(self) -> None:
+        """Create a folder, unless it is there already."""
+        self._system.mkdirs(self._path)
+
+    def touch(self) -> bool:
+        """Create an empty file and any folders above it; False if the file was there already."""
+        return self._system.createNewFile(self._path)

@@ -70,9 +70,9 @@ def write_files(files: DataFrame, root: str) -> None:
     Spark's writers cannot name their files, so the tasks write through Arrow's file systems. A file
     gets its name only when it is complete, which makes retried tasks and running streams safe.
     """
-    spark = files.sparkSession
-    Location(spark, f"{root}/_raw_zone").touch()
-    uri = Location(spark, root).uri().replace("s3a://", "s3://", 1)
+    zone = Location(files.sparkSession, root)
+    zone.make_folder()
+    uri = zone.uri().replace("s3a://", "s3://", 1)
 
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = pyarrow.fs.FileSystem.from_uri(uri)

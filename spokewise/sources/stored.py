@@ -21,6 +21,11 @@ def write_parquet(rows: DataFrame, path: str, mode: str, partition_by: Sequence[
     rows.write.mode(mode).partitionBy(*partition_by).option("partitionOverwriteMode", "static").parquet(path)
 
 
+def is_first_attempt(spark: SparkSession, folder: str, load_id: str) -> bool:
+    """Note in ``folder`` that a load begins, and tell whether it does so for the first time."""
+    return Location(spark, f"{folder}/_loads/{load_id}").touch()
+
+
 class AppendTable:
     """A table that only grows. Every row carries the ``load_id`` of the load that brought it."""
 
@@ -38,31 +43,20 @@ class AppendTable:
         """The stored rows, less any that an earlier attempt at the given load left."""
         return self.read().where(~F.col("load_id").eqNullSafe(load_id))
 
-    def append(self, rows: DataFrame, load_id: str) -> None:
-        """Add ``rows``, repeats included. If this load was tried before, add only what it has not stored."""
+    def append(self, rows: DataFrame, load_id: str, key: Sequence[str] = ()) -> None:
+        """Add ``rows``, repeats included. If this load was tried before, add only what it has not stored.
+
+        Stored rows are recognized by all their values, or by ``key`` if values can differ between attempts.
+        """
         rows = self._conform(rows, load_id)
-        if self.was_started(load_id):
-            rows = rows.exceptAll(self.read().where(F.col("load_id") == load_id))
-        self.mark_started(load_id)
+        if not is_first_attempt(self.spark, self.path, load_id):
+            stored = self.read().where(F.col("load_id") == load_id)
+            rows = _without_keys(rows, stored, key) if key else rows.exceptAll(stored)
         write_parquet(rows, self.path, "append", self.partition_by)
 
-    def insert_missing(self, rows: DataFrame, key: Sequence[str], among: DataFrame | None = None) -> None:
-        """Add the rows whose ``key`` is not stored; null equals null. ``among`` narrows where to look."""
-        stored = (self.read() if among is None else among).select(*(F.col(name).alias(f"_{name}") for name in key))
-        same_key = reduce(and_, (F.col(name).eqNullSafe(F.col(f"_{name}")) for name in key))
-        missing = self._conform(rows, None).join(stored, same_key, "left_anti")
-        write_parquet(missing, self.path, "append", self.partition_by)
-
-    def mark_started(self, load_id: str) -> None:
-        """Note that a load has begun; :meth:`append` does so by itself."""
-        self._marker(load_id).touch()
-
-    def was_started(self, load_id: str) -> bool:
-        """Whether a load with this id was begun before, whether or not it finished."""
-        return self._marker(load_id).exists()
-
-    def _marker(self, load_id: str) -> Location:
-        return Location(self.spark, f"{self.path}/_loads/{load_id}")
+    def insert_missing(self, rows: DataFrame, key: Sequence[str], stored: DataFrame) -> None:
+        """Add the rows whose ``key`` is not in ``stored``: the part of this table where it could be."""
+        write_parquet(_without_keys(self._conform(rows, None), stored, key), self.path, "append", self.partition_by)
 
     def _conform(self, rows: DataFrame, load_id: str | None) -> DataFrame:
         """``rows`` with exactly the table's columns; those that they lack are null."""
@@ -115,3 +109,10 @@ class VersionedTable:
     def _folders(self) -> dict[int, str]:
         markers = Location(self.spark, f"{self.path}/slot-*/_version-*").matches()
         return {int(version): folder for folder, _, version in (path.rpartition("/_version-") for path in markers)}
+
+
+def _without_keys(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """An anti-join in which null equals null."""
+    stored_keys = stored.select(*(F.col(name).alias(f"_{name}") for name in key))
+    same_key = reduce(and_, (F.col(name).eqNullSafe(F.col(f"_{name}")) for name in key))
+    return rows.join(stored_keys, same_key, "left_anti")

@@ -23,9 +23,9 @@ class RunningAggregate:
         self.table, self._aggregate = VersionedTable(spark, folder), aggregate
 
     def start(self, observations: DataFrame, every: timedelta | None = None) -> StreamingQuery:
-        """Publish the aggregate after each batch, as the version with the batch's number."""
-        writer = self._aggregate(observations).writeStream.outputMode("complete").foreachBatch(self.table.write)
-        return start(writer, self.table.path, every)
+        """Publish the whole aggregate after each batch, which makes running a batch twice harmless."""
+        writer = self._aggregate(observations).writeStream.outputMode("complete")
+        return start(writer.foreachBatch(lambda totals, _: self.table.write(totals)), self.table.path, every)
 
     def read(self) -> DataFrame | None:
         """The aggregate after the last finished batch; None before the first."""
@@ -61,7 +61,8 @@ class SlidingChurn:
 
     def add_batch(self, observations: DataFrame, batch_id: int) -> None:
         """Store one batch's sketches."""
-        self.sketches.append(fleet.bike_sketches(observations, hour_start("ts")), f"batch-{batch_id}")
+        sketches = fleet.bike_sketches(observations, hour_start("ts"))
+        self.sketches.append(sketches, f"batch-{batch_id}", key=["station_id", "period"])
 
     def read(self, length: timedelta = CHURN_LOOKBACK) -> DataFrame:
         """Exact rows and estimated bikes per station, for windows that start on every hour."""

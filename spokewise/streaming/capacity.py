@@ -39,7 +39,7 @@ class CapacityAlerts:
         first, last = snapshots.agg(F.min(poll_date), F.max(poll_date)).first()
         full = with_pct_full(poll_crowding(snapshots), self.stations).where(F.col("bikes") >= F.col("capacity"))
         stored = self._alerts.read().where(F.col("poll_date").between(first, last))
-        self._alerts.insert_missing(full.withColumn("poll_date", poll_date), _KEY, among=stored)
+        self._alerts.insert_missing(full.withColumn("poll_date", poll_date), _KEY, stored)
 
     def read(self) -> DataFrame:
         """All alerts so far."""

@@ -2,12 +2,17 @@
 
 from collections.abc import Callable
 from datetime import timedelta
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from spokewise.parallel import run_together
+from spokewise.sources.files import Location
+from spokewise.sources.workspace import new_folder
+
 
 def start(writer: DataStreamWriter, folder: str, every: timedelta | None = None) -> StreamingQuery:
     """Start a stream that keeps its progress in ``folder``.
@@ -28,8 +33,14 @@ def arrival_waves(table: DataFrame, arrival: str, waves: int = 3) -> list[DataFr
     return [table.where((F.col(arrival) >= since) & (F.col(arrival) < until)) for since, until in pairwise(cuts)]
 
 
-def replay(waves: list[DataFrame], inbox: str, start_job: Callable[[DataFrame], StreamingQuery]) -> None:
-    """Deliver each wave to the folder ``inbox`` and run the job on it, stopping and resuming in between."""
-    for wave in waves:
-        wave.write.mode("append").parquet(inbox)
-        start_job(wave.sparkSession.readStream.schema(wave.schema).parquet(inbox)).awaitTermination()
+def replay(waves: list[DataFrame], start_job: Callable[[DataFrame], StreamingQuery]) -> None:
+    """Run a job on a stream of the waves, stopping it after each and resuming it for the next.
+
+    Waves are written to a new inbox side by side, and each is then shown to the stream in one step.
+    """
+    spark = waves[0].sparkSession
+    inbox = new_folder(spark, "inbox")
+    run_together(spark, (partial(wave.write.parquet, f"{inbox}/held-{n}") for n, wave in enumerate(waves)))
+    for n, wave in enumerate(waves):
+        Location(spark, f"{inbox}/held-{n}").rename(Location(spark, f"{inbox}/wave-{n}"))
+        start_job(spark.readStream.schema(wave.schema).parquet(f"{inbox}/wave-*")).awaitTermination()

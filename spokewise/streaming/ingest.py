@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from spokewise.operators.flatten import flatten_files
+from spokewise.session import default_setting
 from spokewise.sources import raw_zone
 from spokewise.sources.history import History
 from spokewise.streaming.control import start
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def start_ingest(
     raw_root: str, history: History, every: timedelta | None = None, max_files_per_batch: int | None = None
@@ -29,4 +32,6 @@ def start_ingest(
 
 def ingest_new_files(raw_root: str, history: History, max_files_per_batch: int | None = None) -> None:
     """Load the files that have arrived since the last call, then stop."""
-    start_ingest(raw_root, history, max_files_per_batch=max_files_per_batch).awaitTermination()
+    # A backlog can be large, and by default Spark starts one task per file just to look up its size.
+    with default_setting(history.spark, _LISTING_TASKS, history.spark.sparkContext.defaultParallelism):
+        start_ingest(raw_root, history, max_files_per_batch=max_files_per_batch).awaitTermination()

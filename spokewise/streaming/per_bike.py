@@ -19,6 +19,7 @@ from spokewise import schemas
 from spokewise.operators import battery
 from spokewise.operators.bikes import latest_rows
 from spokewise.operators.increments import add_up
+from spokewise.operators.skew import hot_key_test
 from spokewise.operators.timeline import is_report, last_report, ordered_reports
 from spokewise.parallel import run_together
 from spokewise.rules import FULL_RANGE_M, LOW_RANGE_M
@@ -29,15 +30,19 @@ from spokewise.streaming.control import start
 _ARRIVAL_ORDER = ("snapshot_ts", "record_id")
 
 
-def with_newest_before(reports: DataFrame, last_rows: DataFrame) -> DataFrame:
-    """Add ``newest_ts``: the greatest ``ts`` of the bike in earlier polls, here or in ``last_rows``.
+def with_newest_before(reports: DataFrame) -> DataFrame:
+    """Add ``newest_ts``: the greatest ``ts`` among the bike's rows from earlier polls.
 
-    The running maximum is taken over one row per bike and poll, however often a poll lists the bike.
+    For a hot bike the running maximum is taken over one row per poll and joined back.
     """
-    poll = ["bike_id", "snapshot_ts"]
-    polls = reports.unionByName(last_rows).groupBy(*poll).agg(F.max("ts").alias("ts"))
-    earlier = Window.partitionBy("bike_id").orderBy("snapshot_ts").rowsBetween(Window.unboundedPreceding, -1)
-    return reports.join(polls.select(*poll, F.max("ts").over(earlier).alias("newest_ts")), poll)
+    in_poll_order = Window.partitionBy("bike_id").orderBy(F.unix_micros("snapshot_ts"))
+    newest_ts = F.max("ts").over(in_poll_order.rangeBetween(Window.unboundedPreceding, -1)).alias("newest_ts")
+    is_hot = hot_key_test(reports, ["bike_id"])
+    if is_hot is None:
+        return reports.select("*", newest_ts)
+    poll, hot = ["bike_id", "snapshot_ts"], reports.where(is_hot)
+    polls = hot.groupBy(*poll).agg(F.max("ts").alias("ts")).select(*poll, newest_ts)
+    return reports.where(~is_hot).select("*", newest_ts).unionByName(hot.join(polls, poll))
 
 
 class PerBikeStream(ABC):
@@ -54,10 +59,9 @@ class PerBikeStream(ABC):
     def add_batch(self, observations: DataFrame, batch_id: int) -> None:
         """Process one batch; doing so again with the same id changes nothing."""
         reports = observations.where(is_report() & (F.col("ts") <= F.col("snapshot_ts")))
-        stored = self._last_rows.read(before=batch_id)
-        last_rows = reports.limit(0) if stored is None else stored
-        compared = materialize(with_newest_before(reports, last_rows))
-        series = compared.where(self._counts()).drop("newest_ts").unionByName(last_rows)
+        last_rows = self._last_rows.read(before=batch_id)
+        compared = materialize(with_newest_before(reports if last_rows is None else reports.unionByName(last_rows)))
+        series = compared.where(self._counts()).drop("newest_ts")
         carry_over = partial(self._last_rows.write, self._last_of(series), batch_id)
         run_together(self.spark, [carry_over, *self._writes(compared, series, batch_id)])
 

@@ -18,7 +18,7 @@ from spokewise.rules import CHURN_LOOKBACK
 from spokewise.schemas import OBSERVATION_COLUMNS, POLL_ORDER
 from spokewise.sources.history import History
 from spokewise.sources.serving_store import ServingStore
-from spokewise.sources.stored import VersionedTable
+from spokewise.sources.stored import VersionedTable, is_first_attempt
 from spokewise.sources.workspace import materialize
 from spokewise.streaming.control import start
 
@@ -50,8 +50,8 @@ class ServingStream:
         """Take in one batch of flat rows; doing so again with the same id changes nothing."""
         rows, as_of = materialize(observations), as_utc(self.as_of or datetime.now(UTC))
         load_id = f"serving-stream-{batch_id}"
-        stored, is_retry = self.history.read_without(load_id), self.history.was_started(load_id)
-        self.history.mark_started(load_id)
+        is_retry = not is_first_attempt(self.spark, self._folder, load_id)
+        stored = self.history.read_without(load_id)
         recent = self.history.read_since(as_of - CHURN_LOOKBACK).where(F.col("load_id") != load_id)
         steps = [
             partial(self.history.append, rows, load_id),
