@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from spokewise.operators.skew import MIN_ROWS_SETTING
 from spokewise.session import build_session, default_setting
+from tests.hostile_tables import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -30,6 +31,20 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def hostile_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A small data folder full of awkward rows."""
+    folder = str(tmp_path_factory.mktemp("hostile"))
+    write_tables(spark, folder, seed=1)
+    return folder
+
+
+@pytest.fixture(params=["ordinary", "hostile"])
+def data_dir(request: pytest.FixtureRequest, data_root: str, hostile_dir: str) -> str:
+    """Runs a test twice: on ordinary tables and on the hostile ones."""
+    return hostile_dir if request.param == "hostile" else f"{data_root}/sf0.01"
+
+
 @pytest.fixture(params=[10**9, 0], ids=["whole", "split"])
 def whole_and_split(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[None]:
     """Runs a test twice: with no key counted as hot, and with even small ones split."""

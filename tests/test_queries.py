@@ -13,11 +13,10 @@ from tests.hostile_tables import write_tables
 
 
 @pytest.fixture(scope="module")
-def folders(spark, data_root, tmp_path_factory) -> dict[str, str]:
-    made = {name: str(tmp_path_factory.mktemp(name)) for name in ("hostile", "empty")}
-    write_tables(spark, made["hostile"], seed=1)
-    write_tables(spark, made["empty"], seed=None)
-    return {"ordinary": f"{data_root}/sf0.01", **made}
+def folders(spark, data_root, hostile_dir, tmp_path_factory) -> dict[str, str]:
+    empty_dir = str(tmp_path_factory.mktemp("empty"))
+    write_tables(spark, empty_dir, seed=None)
+    return {"ordinary": f"{data_root}/sf0.01", "hostile": hostile_dir, "empty": empty_dir}
 
 
 @pytest.fixture(scope="module")
