@@ -16,9 +16,9 @@ def usable_position(lon: str = "lon", lat: str = "lat") -> Column:
     return on_globe(lon, lat) & ((F.col(lon) != 0.0) | (F.col(lat) != 0.0))
 
 
-def distance_m(lon_a: str, lat_a: str, lon_b: str, lat_b: str) -> Column:
+def distance_m(lon_a: Column | str, lat_a: Column | str, lon_b: Column | str, lat_b: Column | str) -> Column:
     """Great-circle metres between two positions (haversine); null if a coordinate is null."""
-    lon_step, lat_step = F.col(lon_b) - F.col(lon_a), F.col(lat_b) - F.col(lat_a)
+    lon_step, lat_step = _column(lon_b) - _column(lon_a), _column(lat_b) - _column(lat_a)
     along_meridian = F.pow(F.sin(F.radians(lat_step) / 2), 2)
     along_parallel = F.pow(F.sin(F.radians(lon_step) / 2), 2)
     haversine = along_meridian + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * along_parallel
@@ -34,3 +34,7 @@ def cartesian(radius: float = EARTH_RADIUS_M, lon: str = "lon", lat: str = "lat"
         "y": from_axis * F.sin(F.radians(lon)),
         "z": radius * F.sin(F.radians(lat)),
     }
+
+
+def _column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value

@@ -1,69 +1,121 @@
 """Reading the text of a GeoJSON snapshot so that one bad value spoils nothing else.
 
-A body is read in two steps. The first checks that it is exactly one JSON object and cuts its
-``features`` list into one text per feature. The second reads each text with the declared schema.
+A body is parsed once, with the declared schema. Only if that meets a fault is it read again, feature
+by feature. This is slower, but tells a broken file from a mistyped value and loses only that value.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Ids and coordinates are declared as variants because their JSON type decides whether they count.
-FEATURE_SCHEMA = """
-    geometry struct<coordinates: array<variant>>,
-    properties struct<
-        bike_id: variant, last_updated_dt: string, current_range_meters: bigint, station_id: variant>
-"""
+from spokewise.schemas import FEATURE
+
 LOADED_PROPERTIES = ("bike_id", "last_updated_dt", "current_range_meters", "station_id")
 
-_COLLECTION_SCHEMA = "array<struct<features: array<string>, end_of_body: bigint>>"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
+# A feature whose ids and coordinates keep their JSON type, which decides whether they count.
+_UNCHECKED_FEATURE = """struct<
+    geometry: struct<coordinates: array<variant>>,
+    properties: struct<bike_id: variant, last_updated_dt: string, current_range_meters: bigint, station_id: variant>>
+"""
+_ANY_PROPERTIES = "struct<properties: map<string, string>>"
+# Lines that may be what Spark makes of a list, an object, a boolean or a fraction in a text field.
+_MAYBE_MISTYPED = r'(?m)^([\[{"]|(true|false|-?\d+[.eE][\d.eE+-]+)$)'
 _WHITE_SPACE = " \t\r\n"
 
 
-def split_collection(body: Column) -> Column:
-    """A struct with the ``features`` of a body as JSON texts; null unless the body is one JSON object.
+def read_collection(body: Column) -> Column:
+    """A struct with the typed ``features`` of a body; null unless the body is exactly one JSON object."""
 
-    Spark's parser stops after the first value and would accept anything behind it. So the body is
-    parsed as the first element of a list whose second element is a marker that must be reached.
-    """
-    size = F.octet_length(body)
-    wrapped = F.concat(F.lit("["), body, F.lit(',{"end_of_body":'), size.cast("string"), F.lit("}]"))
-    complete = F.filter(
-        F.array(F.from_json(wrapped, _COLLECTION_SCHEMA, _STRICT_JSON)),
-        lambda values: (F.array_size(values) == 2) & (F.get(values, 1)["end_of_body"] == size),
-    )
-    return F.get(F.get(complete, 0), 0)
+    def has_plain_ids(features: Column) -> Column:
+        properties = features["properties"]
+        return ~F.concat_ws("\n", properties["bike_id"], properties["station_id"]).rlike(_MAYBE_MISTYPED)
+
+    return _read_features(body, FEATURE, _read_feature, has_plain_ids)
+
+
+def read_properties(body: Column) -> Column:
+    """For each feature of a body, a map of all its properties, declared or not, to their texts."""
+    collection = _read_features(body, _ANY_PROPERTIES, lambda text: F.from_json(text, _ANY_PROPERTIES, _STRICT_JSON))
+    return collection["features"]["properties"]
 
 
 def body_status(body: Column, collection: Column) -> Column:
     """``blank``, ``malformed``, ``multi_line``, ``no_features`` or ``ok``: the first that applies."""
+
+    def has_line_break(text: Column) -> Column:
+        return text.contains("\n") | text.contains("\r")
+
+    # Trimming copies the body, so the tests are ordered to spare good files from it.
     content = F.btrim(body, F.lit(_WHITE_SPACE))
     return (
-        F.when(content == "", "blank")
-        .when(collection.isNull(), "malformed")
-        .when(content.contains("\n") | content.contains("\r"), "multi_line")
+        F.when(collection.isNull(), F.when(content == "", "blank").otherwise("malformed"))
+        .when(has_line_break(body) & has_line_break(content), "multi_line")
         .when(F.array_size(collection["features"]) > 0, "ok")
         .otherwise("no_features")
     )
 
 
-def parse_feature(text: Column) -> Column:
-    """One feature's JSON text read with :data:`FEATURE_SCHEMA`."""
-    return F.from_json(text, FEATURE_SCHEMA, _STRICT_JSON)
+def _read_features(
+    body: Column,
+    feature_type: str,
+    read_alone: Callable[[Column], Column],
+    is_sound: Callable[[Column], Column] = lambda features: F.lit(True),
+) -> Column:
+    """Parse all features at once; if that fails or the result is not sound, give each one's text to ``read_alone``."""
+    texts = F.from_json(body, "features array<string>", _STRICT_JSON)["features"]
+    one_by_one = F.when(_parse_whole(body).isNotNull(), F.struct(F.transform(texts, read_alone).alias("features")))
+
+    def choose(at_once: Column) -> Column:
+        features = at_once["features"].alias("features")
+        return F.when(at_once.isNotNull() & is_sound(features), F.struct(features)).otherwise(one_by_one)
 
+    return _let(_parse_whole(body, f"features: array<{feature_type}>"), choose)
 
-def all_properties(text: Column) -> Column:
-    """Every property of a feature's JSON text, declared or not, as a map of texts."""
-    return F.from_json(text, "properties map<string, string>", _STRICT_JSON)["properties"]
 
+def _parse_whole(body: Column, *fields: str) -> Column:
+    """A struct with the given fields of a body; null unless it is one JSON object that fits their types.
 
-def id_text(value: Column) -> Column:
+    Spark's parser stops after the first value and would accept anything behind it. So the body is
+    parsed as the first element of a list whose second element is a marker that must be reached.
+    """
+    size = F.octet_length(body)
+    wrapped = F.concat(F.lit('{"list":['), body, F.lit(',{"end_of_body":'), size.cast("string"), F.lit("}]}"))
+    schema = f"list array<struct<{', '.join([*fields, 'end_of_body: bigint'])}>>, fault string"
+
+    def body_if_whole(parsed: Column) -> Column:
+        reached_end = (F.array_size(parsed["list"]) == 2) & (F.get(parsed["list"], 1)["end_of_body"] == size)
+        return F.when(parsed["fault"].isNull() & reached_end, F.get(parsed["list"], 0))
+
+    return _let(F.from_json(wrapped, schema, _STRICT_JSON), body_if_whole)
+
+
+def _read_feature(text: Column) -> Column:
+    """One feature's JSON text as a :data:`~spokewise.schemas.FEATURE` in which mistyped values are null."""
+
+    def checked(feature: Column) -> Column:
+        geometry = F.struct(F.transform(feature["geometry"]["coordinates"], _number).alias("coordinates"))
+        properties = feature["properties"]
+        for name in ("bike_id", "station_id"):
+            properties = properties.withField(name, _id_text(feature["properties"][name]))
+        return F.struct(geometry.alias("geometry"), properties.alias("properties"))
+
+    return _let(F.from_json(text, _UNCHECKED_FEATURE, _STRICT_JSON), checked)
+
+
+def _id_text(value: Column) -> Column:
     """A JSON string as it is, a JSON integer as its digits, and null for any other variant."""
     kind, text = F.schema_of_variant(value), value.try_cast("string")
     beyond_bigint = kind.startswith("DECIMAL") & kind.endswith(",0)") & (F.length(text) > 18)
     return F.when(kind.isin("STRING", "BIGINT") | beyond_bigint, text)
 
 
-def number(value: Column) -> Column:
+def _number(value: Column) -> Column:
     """A JSON number as a double, and null for any other variant."""
     return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]

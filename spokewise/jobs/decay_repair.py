@@ -1,6 +1,6 @@
 """An hourly decay table that stays exact as loads bring late reports."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +12,8 @@ from spokewise.parallel import run_together
 from spokewise.rules import FULL_RANGE_M
 from spokewise.schemas import RECORD_ORDER
 from spokewise.sources.history import History
-from spokewise.sources.stored import AppendTable, VersionedTable
-from spokewise.sources.workspace import materialize
+from spokewise.sources.stored import AppendTable, VersionedTable, from_other_loads
+from spokewise.workspace import materialize
 
 _REVISIONS = "hour timestamp, load_no bigint, action string, drops bigint, lost_m bigint"
 
@@ -36,10 +36,12 @@ class DecayLedger:
         if load_no <= self._index.version():
             return
         load_id, index = f"load-{load_no}", self._index.read()
-        stored = self.history.read_without(load_id)
+
+        def read_dates(dates: Collection[str]) -> DataFrame:
+            return self.history.read_partitions(dates).where(from_other_loads(load_id))
 
         def revise() -> None:
-            corrections = decay_corrections(stored, index, observations, self.tie_break)
+            corrections = decay_corrections(read_dates, index, observations, self.tie_break)
             self.revisions.append(self._revise(corrections, load_no), load_id)
 
         reindex = partial(materialize, index_bikes(index, observations, self.tie_break))

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from spokewise.functions.object_keys import poll_key
 from spokewise.operators.feeds import file_report
-from spokewise.operators.flatten import READABLE, flatten_features, flatten_files, inspect_files
+from spokewise.operators.flatten import READABLE, flatten_snapshots, flatten_files, decode_files
 from spokewise.sources import raw_zone
 from spokewise.sources.history import History
 from spokewise.sources.stored import write_parquet
-from spokewise.sources.workspace import materialize
+from spokewise.workspace import materialize
 
 
 def land_snapshots(snapshots: DataFrame, root: str) -> None:
@@ -26,9 +26,9 @@ def land_snapshots(snapshots: DataFrame, root: str) -> None:
 
 def list_contents(spark: SparkSession, root: str) -> DataFrame:
     """Per stored file: its number of ``features``, how many are ``docked``, and their summed range."""
-    files = inspect_files(raw_zone.read_files(spark, root)).select("object_key", "features")
+    files = decode_files(raw_zone.read_files(spark, root)).select("object_key", "features")
     return (
-        flatten_features(files, keep_empty=True)
+        flatten_snapshots(files, keep_empty=True)
         .groupBy("object_key")
         .agg(
             F.count("feature_pos").alias("features"),
@@ -39,26 +39,39 @@ def list_contents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_files(files: DataFrame, quarantine_path: str) -> DataFrame:
-    """Classify every file, and write those that the loader cannot read to a quarantine with their body."""
+    """Classify every file. Those that the loader cannot read are added to a quarantine, each once, with their body."""
     unreadable = ~F.col("status").isin(*READABLE)
-    report = file_report(inspect_files(files.select("object_key", "body")))
+    report = file_report(decode_files(files.select("object_key", "body")))
     report = materialize(report.withColumn("body", F.when(unreadable, F.col("body"))))
-    write_parquet(report.where(unreadable).select("object_key", "status", "body"), quarantine_path, "overwrite")
+    quarantine = AppendTable(files.sparkSession, quarantine_path, "object_key string, status string, body string")
+    quarantine.insert_missing(report.where(unreadable), key=["object_key", "status"])
     return report.select("object_key", "status", "features", "body_bytes")
 
 
 def load_observations(
     spark: SparkSession, raw_path: str, table_path: str, statuses: Collection[str] = READABLE
 ) -> DataFrame:
-    """Replace a flat Parquet table with the observations in the files at ``raw_path``, and return it.
+    """Write the observations in the files at ``raw_path`` as a new, flat Parquet table, and return it.
 
     Broken files give no rows. Pass ``["multi_line"]`` as ``statuses`` to recover pretty-printed files.
     """
     observations = flatten_files(raw_zone.read_files(spark, raw_path).drop("stored_at"), statuses)
-    write_parquet(observations.hint("rebalance"), table_path, "overwrite")
+    write_parquet(observations.hint("rebalance"), table_path)
     return spark.read.schema(observations.schema).parquet(table_path)
 
 
+def reconcile(files: DataFrame, history: History) -> DataFrame:
+    """The files of which history has too few or too many rows: ``file_rows`` against ``stored_rows``.
+
+    A backfill of their poll times puts them right.
+    """
+    loadable = F.when(F.col("status") == "ok", F.array_size("features")).otherwise(0).cast("long")
+    expected = decode_files(files).select("object_key", loadable.alias("file_rows"))
+    stored = history.read().groupBy("object_key").agg(F.count("*").alias("stored_rows"))
+    compared = expected.join(stored, "object_key", "left").fillna(0, ["stored_rows"])
+    return compared.where(F.col("file_rows") != F.col("stored_rows"))
+
+
 def backfill(root: str, history: History, start: datetime, end: datetime) -> None:
     """Reload the polls from ``start`` up to ``end``: their rows in history become what the files hold now.
 

@@ -1,20 +1,24 @@
 """The job that a scheduler starts after every poll: analyse each new snapshot file on its own."""
 
+from datetime import timedelta
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from spokewise.jobs.refresh import refresh_serving_tables
 from spokewise.operators import serving
-from spokewise.operators.flatten import READABLE, flatten_features, inspect_files
+from spokewise.operators.flatten import READABLE, flatten_snapshots, decode_files
 from spokewise.operators.serving import DEFAULT_FLEET, FleetProfile
 from spokewise.parallel import run_together
+from spokewise.rules import POLL_EVERY
 from spokewise.sources import raw_zone
 from spokewise.sources.history import History
 from spokewise.sources.serving_store import ServingStore
-from spokewise.sources.stored import AppendTable, VersionedTable
-from spokewise.sources.workspace import materialize
+from spokewise.sources.stored import AppendTable, VersionedTable, from_other_loads
+from spokewise.streaming.control import start
+from spokewise.workspace import materialize
 
 # The run log's column for the number of rows that a run gave for each serving table.
 ROW_COUNTS = {
@@ -42,40 +46,69 @@ def run_snapshots(
     fleet: FleetProfile = DEFAULT_FLEET,
     arrivals: DataFrame | None = None,
 ) -> DataFrame:
-    """Run every file at ``input_path`` that is not in the run log yet, and return its new log rows.
+    """:func:`run_files` for one snapshot file, or for all in a folder.
 
-    A file is one run, as of the time when it was stored: its modification time, or its ``stored_at``
-    in ``arrivals``. A good run appends its rows to history. The serving tables hold the results of
-    each feed's newest good poll, so a late file cannot set them back. A file that is not one JSON
-    object on one line is logged as failed and changes nothing else. Any number of files is run as
-    one Spark job, grouped by file, and a stopped call is made good by the next.
+    A file was stored at its modification time, unless ``arrivals`` gives its key another ``stored_at``,
+    as is needed for files that were restored from an archive.
     """
+    files = raw_zone.read_files(spark, input_path)
+    if arrivals is not None:
+        listed = arrivals.select("object_key", F.col("stored_at").alias("arrived_at"))
+        files = files.join(listed, "object_key", "left").withColumn("stored_at", F.coalesce("arrived_at", "stored_at"))
+    return run_files(files, output_dir, fleet)
+
+
+def start_snapshot_runs(
+    spark: SparkSession,
+    raw_root: str,
+    output_dir: str,
+    fleet: FleetProfile = DEFAULT_FLEET,
+    every: timedelta | None = POLL_EVERY,
+) -> StreamingQuery:
+    """Do without a scheduler: watch a raw zone, and :func:`run_files` for those that have arrived."""
+    files = raw_zone.stream_files(spark, raw_root)
+    writer = files.writeStream.foreachBatch(lambda new_files, _: run_files(new_files, output_dir, fleet))
+    return start(writer, run_log(spark, output_dir).path, every)
+
+
+def run_files(files: DataFrame, output_dir: str, fleet: FleetProfile = DEFAULT_FLEET) -> DataFrame:
+    """Run every raw file that is not in the run log yet, and return its new log rows.
+
+    A file is one run, as of its ``stored_at``. A good run appends its rows to history. The serving
+    tables hold the results of each feed's newest good poll, so a late file cannot set them back. A
+    file that is not one JSON object on one line is logged as failed and changes nothing else. Any
+    number of files is run at once, grouped by file, and a stopped call is made good by repeating it.
+    """
+    spark = files.sparkSession
     log, current = run_log(spark, output_dir), VersionedTable(spark, f"{output_dir}/current_polls")
     load_id = f"snapshot-run-{current.version() + 1}"
-    files = raw_zone.read_files(spark, input_path).join(log.read_without(load_id), "object_key", "left_anti")
-    runs = materialize(_flatten_runs(files, arrivals))
-    observations = runs.where(F.col("feature_pos").isNotNull())
-    newest = materialize(_newest_good_polls(runs, current.read()))
+    done = log.read().where(from_other_loads(load_id))
+    runs = materialize(_flatten_runs(files.join(done, "object_key", "left_anti")))
+    observations = runs.where(_is_observation())
 
-    def publish() -> None:
+    def publish() -> DataFrame:
+        newest = materialize(_newest_good_polls(runs, current.read()))
         if not runs.where("ok").isEmpty():
-            listed = newest.where(F.col("feature_pos").isNotNull())
-            store = ServingStore.configured(spark, output_dir)
+            store, listed = ServingStore.configured(spark, output_dir), newest.where(_is_observation())
             refresh_serving_tables(listed, store, F.col("as_of"), fleet, _IN_FILE_ORDER, ["feed_id", "as_of"])
+        return newest
 
     append_history = partial(History.inside(spark, output_dir).append, observations, load_id)
-    run_together(spark, [append_history, publish, lambda: log.append(_report(runs, observations, fleet), load_id)])
-    current.write(newest)
-    return log.read().where(F.col("load_id") == load_id).drop("load_id")
+    served, report, _ = run_together(spark, [publish, lambda: materialize(_report(runs, fleet)), append_history])
+    # A file is logged only once all else is stored, and the new version then closes the load.
+    log.append(report, load_id)
+    current.write(served)
+    return report
+
 
+def _is_observation() -> Column:
+    return F.col("feature_pos").isNotNull()
 
-def _flatten_runs(files: DataFrame, arrivals: DataFrame | None) -> DataFrame:
+
+def _flatten_runs(files: DataFrame) -> DataFrame:
     """The observations of all runs. A run that failed or has none keeps one row without a position."""
-    if arrivals is not None:
-        listed = arrivals.select("object_key", F.col("stored_at").alias("arrived_at"))
-        files = files.join(listed, "object_key", "left").withColumn("stored_at", F.coalesce("arrived_at", "stored_at"))
     ok = F.col("status").isin(*READABLE)
-    runs = inspect_files(raw_zone.with_poll(files)).select(
+    runs = decode_files(raw_zone.with_poll(files)).select(
         "object_key",
         "feed_id",
         "snapshot_ts",
@@ -83,7 +116,7 @@ def _flatten_runs(files: DataFrame, arrivals: DataFrame | None) -> DataFrame:
         ok.alias("ok"),
         F.when(ok, F.col("features")).alias("features"),
     )
-    return flatten_features(runs, keep_empty=True).hint("rebalance")
+    return flatten_snapshots(runs, keep_empty=True).hint("rebalance")
 
 
 def _newest_good_polls(runs: DataFrame, stored: DataFrame | None) -> DataFrame:
@@ -92,7 +125,9 @@ def _newest_good_polls(runs: DataFrame, stored: DataFrame | None) -> DataFrame:
     return good.join(good.groupBy("feed_id").agg(newest_key), "object_key", "left_semi")
 
 
-def _report(runs: DataFrame, observations: DataFrame, fleet: FleetProfile) -> DataFrame:
+def _report(runs: DataFrame, fleet: FleetProfile) -> DataFrame:
+    """The rows of the run log: the six analyses are applied to each file's rows alone, and their results counted."""
+    observations = runs.where(_is_observation())
     results = {"failed": runs.where(~F.col("ok")), "started": runs, "telemetry_rows": observations}
     for name, count in ROW_COUNTS.items():
         results[count] = serving.serving_table(

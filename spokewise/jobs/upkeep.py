@@ -22,16 +22,13 @@ def merge_reports(observations: DataFrame, reports: History, set_aside: History,
     Of a new report's copies the first by ``tie_break`` is kept, and a stored report never changes.
     Both tables are compared with what they hold, so a repeated or interrupted merge adds nothing twice.
     """
-
-    def insert(table: History, rows: DataFrame, key: Sequence[str]) -> None:
-        table.insert_missing(rows, key, table.read_dates_of(observations))
-
     new_reports = first_copies(observations.where(is_report()), tie_break)
     incomplete = observations.where(~is_report()).dropDuplicates(list(tie_break))
-    run_together(
-        reports.spark,
-        [partial(insert, reports, new_reports, ["bike_id", "ts"]), partial(insert, set_aside, incomplete, tie_break)],
-    )
+    inserts = [
+        partial(reports.insert_missing, new_reports, ["bike_id", "ts"]),
+        partial(set_aside.insert_missing, incomplete, tie_break),
+    ]
+    run_together(reports.spark, inserts)
 
 
 def compact_history(observations: DataFrame, path: str) -> DataFrame:
@@ -39,7 +36,7 @@ def compact_history(observations: DataFrame, path: str) -> DataFrame:
 
     The source is not touched, and an earlier result at ``path`` stays readable until the new one is whole.
     """
-    compacted = VersionedTable(observations.sparkSession, path, partition_by=["ts_date"])
+    compacted = VersionedTable(observations.sparkSession, path, partition_by="ts_date")
     compacted.write(fold_copies(observations).withColumn("ts_date", utc_date("ts")))
     return compacted.read()
 
@@ -52,9 +49,9 @@ def upsert_latest_state(observations: DataFrame, state: VersionedTable, tie_brea
 def quarantine_observations(
     observations: DataFrame, clean_path: str, quarantine_path: str, full_range_m: int = FULL_RANGE_M
 ) -> DataFrame:
-    """Split observations into a clean table and a quarantine with ``reasons``, and return the quarantine."""
+    """Split observations into two new tables, a clean one and a quarantine with ``reasons``; return the latter."""
     spark = observations.sparkSession
     checked, clean = with_faults(observations, full_range_m), F.col("reasons") == ""
     tables = {clean_path: checked.where(clean).drop("reasons"), quarantine_path: checked.where(~clean)}
-    run_together(spark, (partial(write_parquet, rows, path, "overwrite") for path, rows in tables.items()))
+    run_together(spark, (partial(write_parquet, rows, path) for path, rows in tables.items()))
     return spark.read.schema(checked.schema).parquet(quarantine_path)

@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokewise.functions.times import HOUR, elapsed, instant, period_number, shifted
-from spokewise.operators.timeline import first_copies, is_report
+from spokewise.operators.timeline import ordered_reports
 from spokewise.rules import FULL_RANGE_M, GHOST_AFTER, low_range_limit
-from spokewise.sources.workspace import materialize
+from spokewise.workspace import materialize
 
 # A bike's own rates start from the fleet's typical ones, as if it had this many hours of them.
 _PRIOR_HOURS = 20
@@ -53,16 +53,13 @@ def ghost_risk(observations: DataFrame, backtest: Backtest, full_range_m: int =
 
 def _cases(observations: DataFrame, horizon: timedelta, full_range_m: int) -> DataFrame:
     low_range_m = low_range_limit(full_range_m)
-    reports = first_copies(observations.where(is_report()).select("bike_id", "ts", "record_id", "range_m", "station_id"))
-    hours = (
-        reports.groupBy("bike_id", period_number("ts", HOUR).alias("hour_no"))
-        .agg(
-            F.min("ts").alias("first_ts"),
-            F.max("ts").alias("ts"),
-            F.max_by("range_m", "ts").alias("range_m"),
-            F.max_by(F.col("station_id").isNull(), "ts").alias("undocked"),
-            F.min(F.when(F.col("range_m").between(0, low_range_m - 1), F.col("ts"))).alias("low_ts"),
-        )
+    reports = ordered_reports(observations, ["range_m", "station_id"])
+    hours = reports.groupBy("bike_id", period_number("ts", HOUR).alias("hour_no")).agg(
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("ts"),
+        F.max_by("range_m", "ts").alias("range_m"),
+        F.max_by(F.col("station_id").isNull(), "ts").alias("undocked"),
+        F.min(F.when(F.col("range_m").between(0, low_range_m - 1), F.col("ts"))).alias("low_ts"),
     )
     in_time = Window.partitionBy("bike_id").orderBy("hour_no")
     deadline = shifted("ts", horizon)

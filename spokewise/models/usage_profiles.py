@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spokewise.functions.constants import array_constant
 from spokewise.functions.times import hour_of_day
-from spokewise.sources.workspace import materialize
+from spokewise.workspace import materialize
 
 _HOURS = 24
 # Shares and costs are summed as whole multiples of this, so no sum depends on the order of rows.

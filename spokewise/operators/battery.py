@@ -14,7 +14,7 @@ from spokewise.operators.ranking import exact_median
 from spokewise.operators.timeline import fold_runs, ordered_reports, time_steps
 from spokewise.rules import FULL_RANGE_M, LOW_RANGE_M
 from spokewise.schemas import OBSERVATION_COLUMNS, RECORD_ORDER
-from spokewise.sources.workspace import materialize
+from spokewise.workspace import materialize
 
 # Scales a median absolute deviation to a standard deviation (Iglewicz and Hoaglin's modified z-score).
 _MODIFIED_Z_FACTOR = 0.6745

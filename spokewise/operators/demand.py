@@ -12,7 +12,7 @@ from spokewise.operators import h3_cells
 from spokewise.operators.graph import label_components
 from spokewise.operators.timeline import is_report
 from spokewise.rules import H3_RESOLUTION, TOP_ROWS
-from spokewise.sources.workspace import materialize
+from spokewise.workspace import materialize
 
 
 def demand_by_cell(observations: DataFrame, grid: HexGrid = CITY_GRID, by: Sequence[str] = ()) -> DataFrame:

@@ -5,10 +5,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokewise.functions.geojson import LOADED_PROPERTIES, all_properties
+from spokewise.functions.geojson import LOADED_PROPERTIES, read_properties
 from spokewise.functions.object_keys import key_feed, key_time
 from spokewise.functions.times import DAY, SECOND, period_number, shifted
-from spokewise.operators.flatten import inspect_files
 from spokewise.rules import POLL_EVERY
 
 _POLL = ["feed_id", "snapshot_ts"]
@@ -81,10 +80,10 @@ def snapshot_changes(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def file_report(inspected: DataFrame) -> DataFrame:
-    """Status, number of features and size of inspected files; what is no JSON object has no count."""
+def file_report(decoded: DataFrame) -> DataFrame:
+    """Status, number of features and size of decoded files; what is no JSON object has no count."""
     features = F.coalesce(F.array_size("features"), F.lit(0)).cast("long")
-    return inspected.withColumns(
+    return decoded.withColumns(
         {
             "features": F.when(~F.col("status").isin("blank", "malformed"), features),
             "body_bytes": F.octet_length("body").cast("long"),
@@ -94,10 +93,8 @@ def file_report(inspected: DataFrame) -> DataFrame:
 
 def feed_schema_drift(files: DataFrame) -> DataFrame:
     """Every property that a feed has sent: how often, in which files, and whether the loader keeps it."""
-    features = inspect_files(files).select("object_key", F.explode("features").alias("text"))
-    properties = features.select("object_key", all_properties(F.col("text")).alias("values")).select(
-        "*", F.explode(F.array_distinct(F.map_keys("values"))).alias("property")
-    )
+    features = files.select("object_key", F.explode(read_properties(F.col("body"))).alias("values"))
+    properties = features.withColumn("property", F.explode(F.array_distinct(F.map_keys("values"))))
     per_file = properties.groupBy("object_key", "property").agg(
         F.count("*").alias("features"),
         F.count_if(F.try_element_at("values", "property").isNull()).alias("null_values"),

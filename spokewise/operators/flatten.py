@@ -1,8 +1,8 @@
 """From nested snapshots and raw file bodies to flat observations, one per listed bike."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.functions import geojson
@@ -12,59 +12,37 @@ from spokewise.functions.times import parse_iso_time
 READABLE = ("ok", "no_features")
 
 
-def flatten_snapshots(snapshots: DataFrame) -> DataFrame:
-    """One observation per feature of a decoded poll, with its ``feature_pos`` and the poll's columns.
+def flatten_snapshots(snapshots: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """One observation per element of ``features``, with its ``feature_pos`` and the poll's other columns.
 
-    Whatever a feature lacks is null and its row stays. Works on streams as well.
+    Whatever a feature lacks is null and its row stays. With ``keep_empty`` a poll without features
+    leaves one row, whose ``feature_pos`` is null. Works on streams as well.
     """
     poll = [name for name in snapshots.columns if name != "features"]
-    features = snapshots.select(*poll, F.posexplode("features").alias("feature_pos", "feature"))
-    return features.select(*poll, "feature_pos", *_observation(F.col("feature")))
+    explode = F.posexplode_outer if keep_empty else F.posexplode
+    properties, coordinates = F.col("feature.properties"), F.col("feature.geometry.coordinates")
+    return snapshots.select(*poll, explode("features").alias("feature_pos", "feature")).select(
+        *poll,
+        "feature_pos",
+        properties["bike_id"].cast("string").alias("bike_id"),
+        parse_iso_time(properties["last_updated_dt"]).alias("ts"),
+        properties["current_range_meters"].alias("range_m"),
+        F.get(coordinates, 0).alias("lon"),
+        F.get(coordinates, 1).alias("lat"),
+        properties["station_id"].cast("string").alias("station_id"),
+    )
 
 
-def inspect_files(files: DataFrame) -> DataFrame:
-    """Add to each file's ``body`` its ``status`` and its ``features`` as a list of JSON texts."""
+def decode_files(files: DataFrame) -> DataFrame:
+    """Add to each file's ``body`` its ``status`` and its ``features``, typed as in a decoded snapshot."""
     body, collection = F.col("body"), F.col("collection")
-    parsed = files.select("*", _computed_once(geojson.split_collection(body)).alias("collection"))
+    # As a generator the parse runs once; the optimizer would copy a plain column into each filter on it.
+    parsed = files.withColumn("collection", F.explode_outer(F.array(geojson.read_collection(body))))
     status = geojson.body_status(body, collection)
-    return parsed.select(*files.columns, status.alias("status"), collection["features"].alias("features"))
-
-
-def flatten_features(inspected: DataFrame, keep_empty: bool = False) -> DataFrame:
-    """One observation per JSON text in ``features``, with its ``feature_pos`` and the other columns.
-
-    With ``keep_empty`` a file without features leaves one row, whose ``feature_pos`` is null.
-    """
-    file = [name for name in inspected.columns if name != "features"]
-    explode = F.posexplode_outer if keep_empty else F.posexplode
-    texts = inspected.select(*file, explode("features").alias("feature_pos", "text"))
-    features = texts.select("*", _computed_once(geojson.parse_feature(F.col("text"))).alias("feature"))
-    observation = _observation(F.col("feature"), geojson.id_text, geojson.number)
-    return features.select(*file, "feature_pos", *observation)
+    return parsed.select(*files.columns, status.alias("status"), "collection.features")
 
 
 def flatten_files(files: DataFrame, statuses: Collection[str] = READABLE) -> DataFrame:
     """The observations in the ``body`` of those files that have one of the given statuses."""
-    chosen = inspect_files(files).where(F.col("status").isin(*statuses))
-    return flatten_features(chosen.drop("body", "status"))
-
-
-def _computed_once(value: Column) -> Column:
-    """``value`` as a generator, which keeps the optimizer from copying a costly parse into filters."""
-    return F.explode_outer(F.array(value))
-
-
-def _observation(
-    feature: Column,
-    read_id: Callable[[Column], Column] = lambda value: value.cast("string"),
-    read_number: Callable[[Column], Column] = lambda value: value.cast("double"),
-) -> list[Column]:
-    properties, coordinates = feature["properties"], feature["geometry"]["coordinates"]
-    return [
-        read_id(properties["bike_id"]).alias("bike_id"),
-        parse_iso_time(properties["last_updated_dt"]).alias("ts"),
-        properties["current_range_meters"].alias("range_m"),
-        read_number(F.get(coordinates, 0)).alias("lon"),
-        read_number(F.get(coordinates, 1)).alias("lat"),
-        read_id(properties["station_id"]).alias("station_id"),
-    ]
+    chosen = decode_files(files).where(F.col("status").isin(*statuses))
+    return flatten_snapshots(chosen.drop("body", "status"))

@@ -10,7 +10,7 @@ from spokewise.operators.graph import label_components, page_rank
 from spokewise.operators.ranking import exact_median
 from spokewise.operators.stations import is_docked
 from spokewise.operators.timeline import ordered_reports
-from spokewise.sources.workspace import materialize
+from spokewise.workspace import materialize
 
 _ROUTE = ["from_station_id", "to_station_id"]
 

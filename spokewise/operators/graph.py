@@ -7,7 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.sources.workspace import materialize, write_through
+from spokewise.operators.skew import skew_join
+from spokewise.workspace import write_through
 
 _LINKS_PER_CHUNK = 1_000_000
 _STEPS_PER_CHECKPOINT = 8
@@ -39,7 +40,8 @@ def with_component(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 def label_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Add ``component`` and ``component_size`` to a table with one row per ``node``."""
     labelled = with_component(nodes, edges)
-    return labelled.join(labelled.groupBy("component").agg(F.count("*").alias("component_size")), "component")
+    sizes = labelled.groupBy("component").agg(F.count("*").alias("component_size"))
+    return skew_join(labelled, sizes, ["component"])
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
@@ -53,13 +55,13 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must lie in [0, 1) and tolerance must be positive")
     outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
-    shares = edges.join(outflow, "source").select(
+    shares = skew_join(edges, outflow, ["source"]).select(
         F.col("source").alias("node"), "target", (F.col("weight") / F.col("outflow")).alias("share")
     )
     nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
     # A link without a share from each node to itself keeps it in the result and brings its old value.
     own = nodes.select("node", F.col("node").alias("target"), F.lit(None).cast("double").alias("share"))
-    links = materialize(shares.unionByName(own))
+    links = write_through(shares.unionByName(own))
 
     is_own = F.col("share").isNull()
     new_x = (1 + damping * F.coalesce(F.sum(F.col("x") * F.col("share")), F.lit(0.0))).alias("x")
@@ -67,9 +69,9 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
     values = links.where(is_own).select("node", F.lit(1 / (1 - damping)).alias("x"))
     while True:
         for _ in range(_STEPS_PER_CHECKPOINT):
-            inflows = links.join(values.hint("shuffle_hash"), "node")
+            inflows = skew_join(links, values, ["node"])
             values = inflows.groupBy(F.col("target").alias("node")).agg(new_x, old_x)
-        values = materialize(values)
+        values = write_through(values)
         change, total = values.agg(F.max(F.abs(F.col("x") - F.col("old_x"))), F.sum("x")).first()
         if change is None or change <= tolerance / (2 + tolerance):
             return values.select("node", (F.col("x") / F.lit(total)).alias("score"))
@@ -82,14 +84,15 @@ def _least_parents(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move every link on to its parent's least parent."""
     grandparents = _least_parents(links).withColumnRenamed("node", "parent")
-    moved = links.join(grandparents, "parent", "left")
+    moved = skew_join(links, grandparents, ["parent"], "left")
     return moved.select("node", F.coalesce("least", "parent").alias("parent")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Leave every node only its least parent, and link its other parents to that one."""
     child = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
-    return links.join(_least_parents(links), "node").select(child.alias("node"), F.col("least").alias("parent"))
+    with_least = skew_join(links, _least_parents(links), ["node"])
+    return with_least.select(child.alias("node"), F.col("least").alias("parent"))
 
 
 def _are_stars(links: DataFrame) -> bool:

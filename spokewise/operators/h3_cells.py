@@ -9,7 +9,7 @@ from functools import cache
 from itertools import product
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.functions import icosahedron
@@ -27,7 +27,7 @@ _PARENT_STEP = ((3, 1), (2, -1))
 # The digit of a step (i, j) is 4i + 2j modulo 7, so a sixth of a turn multiplies a digit by 5.
 _I_DIGIT, _J_DIGIT, _TURN = 4, 2, 5
 _BASE_SPAN = range(-2, 3)
-_CELL_MODE_BIT, _RESOLUTION_BIT, _BASE_CELL_BIT, _DIGIT_BITS = 59, 52, 45, 3
+_CELL_MODE_BIT, _RESOLUTION_BIT, _DIGIT_BITS = 59, 52, 3
 
 
 def with_h3_cell(positions: DataFrame, resolution: int = H3_RESOLUTION) -> DataFrame:
@@ -61,24 +61,44 @@ def with_grid_place(positions: DataFrame, resolution: int) -> DataFrame:
 
 def with_place_id(places: DataFrame, resolution: int) -> DataFrame:
     """Replace :data:`GRID_PLACE` by the cell's id, ``h3``."""
-    i, j, levels = F.col("_i"), F.col("_j"), range(1, resolution + 1)
-    rows = places
-    for level in reversed(levels):
-        a, b = _PARENT_STEP[level % 2]
-        parent_i, parent_j = F.rint(((a - b) * i + b * j) / 7).cast("long"), F.rint((a * j - b * i) / 7).cast("long")
-        step_i, step_j = i - a * parent_i + b * parent_j, j - b * parent_i - (a - b) * parent_j
-        digit = F.pmod(_I_DIGIT * step_i + _J_DIGIT * step_j, F.lit(7))
-        rows = rows.withColumns({"_i": parent_i, "_j": parent_j, f"_digit_{level}": digit})
-
-    digits = [F.col(f"_digit_{level}") for level in levels]
-    leading = F.coalesce(*(F.when(digit > 0, digit) for digit in digits), F.lit(0))
-    base = array_constant(_base_table())[F.col("_face")][i - _BASE_SPAN.start][j - _BASE_SPAN.start][leading]
+    steps_up = np.array([_PARENT_STEP[level % 2] for level in range(resolution, 0, -1)], dtype=int).reshape(-1, 2)
+    finest = F.struct(F.col("_i").alias("i"), F.col("_j").alias("j"), F.array().cast("array<long>").alias("digits"))
+    top = F.col("_top")
+    leading = F.coalesce(F.get(F.array_remove(top["digits"], 0), 0), F.lit(0))
+    on_face = array_constant(_base_table())[F.col("_face")]
+    base = on_face[top["i"] - _BASE_SPAN.start][top["j"] - _BASE_SPAN.start][leading]
+
     number, turn = F.col("_base")[0], F.col("_base")[1]
-    unused_digits = (1 << _DIGIT_BITS * (MAX_RESOLUTION - resolution)) - 1
-    header = F.shiftleft(number, _BASE_CELL_BIT) + (1 << _CELL_MODE_BIT | resolution << _RESOLUTION_BIT)
-    path = (F.shiftleft(digit * turn % 7, _DIGIT_BITS * (MAX_RESOLUTION - n)) for n, digit in zip(levels, digits))
-    cell = F.lower(F.hex(sum(path, header + unused_digits)))
-    return rows.withColumn("_base", base).select(*places.drop(*GRID_PLACE).columns, cell.alias("h3"))
+    path = F.aggregate(top["digits"], number, lambda above, digit: F.shiftleft(above, _DIGIT_BITS) + digit * turn % 7)
+    return (
+        places.withColumn("_top", F.aggregate(array_constant(steps_up), finest, _to_parent))
+        .withColumn("_base", base)
+        .select(*places.drop(*GRID_PLACE).columns, _spelled_out(path, resolution).alias("h3"))
+    )
+
+
+def parent_cell(h3: Column | str, resolution: int) -> Column:
+    """The id of the cell of a coarser ``resolution`` that an H3 cell belongs to."""
+    base_and_digits = F.conv(h3, 16, 10).cast("long").bitwiseAND((1 << _RESOLUTION_BIT) - 1)
+    return _spelled_out(F.shiftright(base_and_digits, _DIGIT_BITS * (MAX_RESOLUTION - resolution)), resolution)
+
+
+def _to_parent(cell: Column, step: Column) -> Column:
+    """A cell's parent in the next coarser lattice, with the digit that leads back put before the others."""
+    i, j, a, b = cell["i"], cell["j"], step[0], step[1]
+    parent_i = F.rint(((a - b) * i + b * j) / 7).cast("long")
+    parent_j = F.rint((a * j - b * i) / 7).cast("long")
+    step_i, step_j = i - a * parent_i + b * parent_j, j - b * parent_i - (a - b) * parent_j
+    digits = F.array_prepend(cell["digits"], F.pmod(_I_DIGIT * step_i + _J_DIGIT * step_j, F.lit(7)))
+    return F.struct(parent_i.alias("i"), parent_j.alias("j"), digits.alias("digits"))
+
+
+def _spelled_out(path: Column, resolution: int) -> Column:
+    """The hexadecimal id for a base cell number followed by its digits. Unused digits are all ones."""
+    unused_bits = _DIGIT_BITS * (MAX_RESOLUTION - resolution)
+    fixed_bits = 1 << _CELL_MODE_BIT | resolution << _RESOLUTION_BIT | (1 << unused_bits) - 1
+    # Unlike ``lower``, this does not make every executor spend seconds on loading Unicode case tables.
+    return F.translate(F.hex(F.shiftleft(path, unused_bits) + fixed_bits), "ABCDEF", "abcdef")
 
 
 @cache

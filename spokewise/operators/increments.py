@@ -1,6 +1,6 @@
 """Bringing stored results up to date with new observations, without going through all history again."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,10 @@ from spokewise.functions.times import utc_date
 from spokewise.operators.battery import decay_totals, range_drops
 from spokewise.operators.bikes import latest_per_bike
 from spokewise.schemas import OBSERVATION_COLUMNS, READINGS
-from spokewise.sources.workspace import materialize
+from spokewise.workspace import materialize
+
+# Gives the stored observations of some UTC dates, which are written like 2025-08-08.
+DateReader = Callable[[Collection[str]], DataFrame]
 
 
 def add_up(stored: DataFrame | None, increments: DataFrame, totals: Sequence[str]) -> DataFrame:
@@ -60,19 +63,19 @@ def index_bikes(stored: DataFrame | None, observations: DataFrame, tie_break: Se
 
 
 def decay_corrections(
-    history: DataFrame, index: DataFrame | None, new: DataFrame, tie_break: Sequence[str]
+    read_dates: DateReader, index: DataFrame | None, new: DataFrame, tie_break: Sequence[str]
 ) -> DataFrame:
     """By how much ``drops`` and ``lost_m`` of each ``hour`` change when ``new`` rows join a history.
 
     A new row makes a pair with each of its two neighbours and breaks the pair that they formed. So
     it is enough to take any stored rows that include those neighbours, and to count their drops
-    once with and once without the new rows: all other pairs cancel out. ``history`` is divided by
-    ``ts_date`` and ``index`` is its :func:`index_bikes`; neither holds the new rows yet.
+    once with and once without the new rows: all other pairs cancel out. ``read_dates`` reads the
+    history and ``index`` is its :func:`index_bikes`; neither holds the new rows yet.
     """
     columns = ["bike_id", "ts", *tie_break, "range_m"]
     if index is None:
         return decay_totals(range_drops(new, tie_break=tie_break))
-    around = _stored_neighbours(history, index, new, columns, tie_break)
+    around = _stored_neighbours(read_dates, index, new, columns, tie_break)
     both_ways = around.withColumn("sign", F.explode(F.lit([-1, 1])))
     series = materialize(both_ways.unionByName(new.select(*columns, F.lit(1).alias("sign"))))
     changes = decay_totals(range_drops(series, tie_break=tie_break, by=["sign"]), weight=F.col("sign"))
@@ -80,7 +83,7 @@ def decay_corrections(
 
 
 def _stored_neighbours(
-    history: DataFrame, index: DataFrame, new: DataFrame, columns: Sequence[str], tie_break: Sequence[str]
+    read_dates: DateReader, index: DataFrame, new: DataFrame, columns: Sequence[str], tie_break: Sequence[str]
 ) -> DataFrame:
     """Stored rows among which are the neighbours of all new rows.
 
@@ -104,8 +107,7 @@ def _stored_neighbours(
 
     late_days = touched.select("bike", F.explode("to_read").alias("day"))
     # At most one value per partition of the history.
-    dates = [row.day for row in late_days.select("day").distinct().collect()]
-    stored = history.where(F.col("ts_date").isin(dates))
-    around_late = stored.join(late_days, same_bike & (F.col("ts_date") == day), "left_semi")
+    dates = {date for (date,) in late_days.select(day.cast("string")).distinct().collect()}
+    around_late = read_dates(dates).join(late_days, same_bike & (F.col("ts_date") == day), "left_semi")
     latest = touched.select(F.col("bike").alias("bike_id"), "latest.*")
     return around_late.select(*columns).unionByName(latest.select(*columns))

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from spokewise.functions.geo import cartesian, distance_m, usable_position
 from spokewise.functions.times import utc_date
 from spokewise.operators.graph import with_component
+from spokewise.operators.skew import skew_join
 from spokewise.operators.timeline import is_report, last_report
-from spokewise.sources.workspace import materialize, write_through
+from spokewise.workspace import materialize, write_through
 
 _AXES = ("x", "y", "z")
 _CUBE = ["cube_x", "cube_y", "cube_z"]
@@ -31,6 +32,7 @@ def nearest_station(
 
     A station is a candidate in every cube that it reaches. A cube with more than ``crowded_above``
     candidates is split, and each part keeps only the stations that can be nearest somewhere in it.
+    An observation is then joined to its cube's short list, so the join never multiplies rows.
     """
     located = {axis: F.when(usable_position(), value) for axis, value in cartesian().items()}
     points = observations.where(F.col("station_id").isNull()).select("record_id", "lon", "lat").withColumns(located)
@@ -41,23 +43,15 @@ def nearest_station(
     candidates = _in_cubes_within(docks, radius_m, side).select(*_CUBE, F.struct(*docks.columns).alias("dock"))
     matches = []
     while True:
-        points = points.withColumns(_cube_of(side))
+        points, candidates = points.withColumns(_cube_of(side)), write_through(candidates)
         crowded = candidates.groupBy(*_CUBE).count().where(F.col("count") > crowded_above)
         if side < _SMALLEST_SIDE_M or crowded.isEmpty():
-            matches.append(points.join(candidates, _CUBE, "left"))
-            break
-        matches.append(points.join(crowded, _CUBE, "left_anti").join(candidates, _CUBE, "left"))
-        points = write_through(points.join(crowded, _CUBE, "left_semi"))
+            return reduce(DataFrame.unionByName, matches, _nearest_candidate(points, candidates, radius_m))
+        settled = (skew_join(rows, crowded, _CUBE, "left_anti") for rows in (points, candidates))
+        matches.append(_nearest_candidate(*settled, radius_m))
+        points = write_through(skew_join(points, crowded, _CUBE, "left_semi"))
         side /= 4
-        candidates = write_through(_candidates_of_parts(points, candidates, side))
-
-    distance = distance_m("lon", "lat", "dock.lon", "dock.lat")
-    offers = reduce(DataFrame.unionByName, matches).select(
-        "record_id", F.col("dock.id").alias("nearest_station_id"), distance.alias("distance_m")
-    )
-    best = F.min(F.when(F.col("distance_m") <= radius_m, F.struct("distance_m", "nearest_station_id")))
-    nearest = offers.groupBy("record_id").agg(best.alias("best"))
-    return nearest.select("record_id", "best.nearest_station_id", "best.distance_m")
+        candidates = _candidates_of_parts(points, candidates, side)
 
 
 def overnight_parking(observations: DataFrame) -> DataFrame:
@@ -99,7 +93,7 @@ def link_clusters(points: DataFrame, link_m: float, max_pairs: int = 4_096) -> D
     cubes = materialize(_summarize_cubes(placed))
     links = _linked_cubes(_nearby_cubes(cubes, link_m, side), placed, link_m, side, max_pairs)
     clusters = with_component(cubes.select(*_CUBE, F.col("sample.record_id").alias("node")), links)
-    return placed.join(clusters, _CUBE).select(*points.columns, F.col("component").alias("cluster_id"))
+    return skew_join(placed, clusters, _CUBE).select(*points.columns, F.col("component").alias("cluster_id"))
 
 
 def _cube_of(side: float) -> dict[str, Column]:
@@ -117,6 +111,19 @@ def _in_cubes_within(points: DataFrame, reach: float, side: float) -> DataFrame:
     return points.where(sum(gap * gap for gap in gaps) <= (reach + _SMALLEST_SIDE_M) ** 2)
 
 
+def _nearest_candidate(points: DataFrame, candidates: DataFrame, radius_m: float) -> DataFrame:
+    """Match each point with the nearest of the few candidates of its cube."""
+
+    def offer(dock: Column) -> Column:
+        distance = distance_m("lon", "lat", dock["lon"], dock["lat"])
+        return F.struct(distance.alias("distance_m"), dock["id"].alias("nearest_station_id"))
+
+    short_lists = candidates.groupBy(*_CUBE).agg(F.collect_list("dock").alias("docks"))
+    best = F.array_min(F.filter(F.transform("docks", offer), lambda made: made["distance_m"] <= radius_m))
+    matched = skew_join(points, short_lists, _CUBE, "left").select("record_id", F.inline(F.array(best)))
+    return matched.select("record_id", "nearest_station_id", "distance_m")
+
+
 def _candidates_of_parts(points: DataFrame, candidates: DataFrame, side: float) -> DataFrame:
     """The candidates of the cubes of the smaller ``side`` that hold points.
 
@@ -126,13 +133,13 @@ def _candidates_of_parts(points: DataFrame, candidates: DataFrame, side: float)
     part = F.struct(*(index.alias(name) for name, index in _cube_of(side).items()))
     parts = points.select(*_CUBE, part.alias("part")).distinct()
     offsets = [F.col(f"dock.{axis}") - (F.col(index) + 0.5) * side for axis, index in zip(_AXES, _CUBE)]
-    inherited = parts.join(candidates, _CUBE).select("part.*", "dock")
+    inherited = skew_join(candidates, parts, _CUBE).select("part.*", "dock")
     inherited = inherited.withColumn("squared", sum(offset * offset for offset in offsets))
     central = inherited.groupBy(*_CUBE).agg(F.min(F.struct("squared", "dock")).alias("central"))
     apart = sum(F.abs(F.col(f"dock.{axis}") - F.col(f"central.dock.{axis}")) for axis in _AXES)
     rounding = 1e-7 * (F.sqrt("squared") + side)
     can_win = F.col("squared") - F.col("central.squared") <= side * apart + rounding
-    return inherited.join(central, _CUBE).where(can_win).select(*_CUBE, "dock")
+    return skew_join(inherited, central, _CUBE).where(can_win).select(*_CUBE, "dock")
 
 
 def _summarize_cubes(placed: DataFrame) -> DataFrame:

@@ -5,12 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokewise.operators.skew import max_hot_keys, min_hot_rows
-from spokewise.sources.workspace import materialize
-
-_SKETCH_ACCURACY = 100_000
-# Wider than the sketch's rank error on both sides, so that the bracket surely holds the median.
-_BRACKET = [0.5 - 3 / _SKETCH_ACCURACY, 0.5 + 3 / _SKETCH_ACCURACY]
+from spokewise.operators.skew import hot_key_test
+from spokewise.workspace import materialize
 
 
 def top_rows(rows: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
@@ -23,14 +19,14 @@ def number_rows(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
     """All rows with their place in one total order in ``pos``, from 1 and without gaps.
 
     Rows are sorted into ranges and numbered within each; a range then only needs to know how many
-    rows precede it. The checkpoint fixes the sampled range bounds, so a retried task agrees with
-    the counts. The broadcast has one row per shuffle partition.
+    rows precede it. Ties go by the partition that a row comes from, so a flood of equal rows spans
+    several ranges. The checkpoint fixes the sampled bounds, so a retried task agrees with the counts.
     """
+    ordered = rows.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin")
     placed = materialize(
-        rows.orderBy(*order).withColumns(
-            {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-        )
+        ordered.withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
     )
+    # One row per shuffle partition, which bounds both the window and the broadcast.
     sizes = placed.groupBy("_range").agg(F.count("*").alias("size"), F.max("_serial").alias("last_serial"))
     last_pos = F.sum("size").over(Window.orderBy("_range"))
     offsets = sizes.select("_range", (last_pos - F.col("last_serial")).alias("_offset"))
@@ -41,24 +37,36 @@ def number_rows(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Per group of ``keys`` (none for the whole table): ``count`` and exact ``median`` of ``value``.
 
-    Spark's median keeps every distinct value of a group in memory. For the heaviest groups a
-    quantile sketch therefore first brackets the middle, and values outside the bracket are moved
-    onto its ends. That leaves the median as it is, while the map-side aggregate shrinks the group
-    to about one value in ten thousand. ``rows`` are read twice.
+    Spark's median keeps all of a group's values in one task's memory, so hot groups are sorted across
+    the cluster instead. Groups without a value give no row. ``rows`` are read more than once.
     """
-    spark = rows.sparkSession
-    values = rows.select(F.struct(F.lit(0), *keys).alias("_group"), F.col(value).alias("_value"))
-    values = values.where(F.col("_value").isNotNull())
-    brackets = (
-        values.groupBy("_group")
-        .agg(F.count("*").alias("size"), F.percentile_approx("_value", _BRACKET, _SKETCH_ACCURACY).alias("ends"))
-        .where(F.col("size") > min_hot_rows(spark))
-        .orderBy(F.desc("size"))
-        .limit(max_hot_keys(spark))
-    )
-    clamped = F.least(F.greatest("_value", F.get("ends", 0)), F.get("ends", 1))
-    return (
-        values.join(F.broadcast(brackets), "_group", "left")
-        .groupBy(*(F.col("_group")[key].alias(key) for key in keys))
-        .agg(F.count("*").alias("count"), F.median(clamped).alias("median"))
+    values = rows.select(F.struct(F.lit(0), *keys).alias("group"), F.col(value).cast("double").alias("value"))
+    values = values.where(F.col("value").isNotNull())
+    is_hot = hot_key_test(values, ["group"])
+    light = values if is_hot is None else values.where(~is_hot)
+    medians = light.groupBy("group").agg(F.count("*").alias("count"), F.median("value").alias("median"))
+    if is_hot is not None:
+        medians = medians.unionByName(_medians_by_rank(values.where(is_hot)))
+    return medians.select(*(F.col("group")[key].alias(key) for key in keys), "count", "median")
+
+
+def _medians_by_rank(values: DataFrame) -> DataFrame:
+    """Cut the distinct values of a few large groups into ranges, and search only the range in the middle."""
+
+    def middle_rows(rows: DataFrame, partition: Sequence[str], order: str) -> DataFrame:
+        """Of rows that each stand for ``size`` values, with ``below`` before the first: those at half of ``count``."""
+        through = F.col("below") + F.sum("size").over(Window.partitionBy(*partition).orderBy(order))
+        below, size, count = F.col("below"), F.col("size"), F.col("count")
+        return rows.withColumn("below", through - size).where((2 * below <= count) & (count <= 2 * (below + size)))
+
+    distinct = values.groupBy("group", "value").agg(F.count("*").alias("size"))
+    placed = materialize(distinct.repartitionByRange("group", "value").withColumn("range", F.spark_partition_id()))
+    ranges = (
+        placed.groupBy("group", "range")
+        .agg(F.sum("size").alias("size"))
+        .withColumns({"count": F.sum("size").over(Window.partitionBy("group")), "below": F.lit(0)})
     )
+    # The broadcast has at most two rows per hot group.
+    searched = F.broadcast(middle_rows(ranges, ["group"], "range").drop("size"))
+    middle = middle_rows(placed.join(searched, ["group", "range"]), ["group", "range"], "value")
+    return middle.groupBy("group", "count").agg(F.avg("value").alias("median"))

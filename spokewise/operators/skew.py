@@ -1,14 +1,18 @@
-"""Finding the keys that are too heavy for one task.
+"""Keeping a heavy key, such as a chattering bike or the workshop's station, from landing in one task.
 
-A key is hot if it holds more than a quarter of an average shuffle partition. There can be at most
-four such keys per partition, so their list stays small however large the data grows.
+Aggregates need no help, since Spark reduces them before the shuffle. Windows and exact medians ask
+:func:`hot_key_test` which keys to treat apart, joins go through :func:`skew_join`, and stateful
+streams through :func:`thin_copies`.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The number of rows up to which a key is never worth splitting.
 MIN_ROWS_SETTING = "spark.spokewise.hotKey.minRows"
 DEFAULT_MIN_ROWS = 100_000
 _HOT_KEYS_PER_PARTITION = 4
@@ -16,28 +20,48 @@ _HOT_KEYS_PER_PARTITION = 4
 _SAMPLED_ROWS = 1_000
 
 
-def min_hot_rows(spark: SparkSession) -> int:
-    """The number of rows up to which a key is never worth splitting."""
-    return int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
-
-
-def max_hot_keys(spark: SparkSession) -> int:
-    """How many keys can be hot; any key outside the heaviest this many is light enough for a task."""
-    return _HOT_KEYS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that holds for the rows of hot keys, or None if no key is hot.
 
+    A key is hot if it holds more than a quarter of an average shuffle partition. There can be at
+    most four such keys per partition, so their list stays small however large the data grows.
+
     Runs one job that counts a sample of the key columns. Keys are told apart by their hash, which
     covers null and composite keys. Taking a key for hot or for light by mistake changes no result.
     """
-    spark = rows.sparkSession
-    key_hash, most, least = F.xxhash64(*keys), max_hot_keys(spark), min_hot_rows(spark)
-    fraction = _SAMPLED_ROWS / max(least, _SAMPLED_ROWS)
-    counts = rows.select(*keys).sample(fraction, seed=0).select(key_hash.alias("key")).rollup("key").count()
-    heaviest = counts.where(F.col("count") > least * fraction).orderBy(F.desc("count")).limit(most + 1)
-    sizes = dict(heaviest.collect())
+    settings = rows.sparkSession.conf
+    min_rows = int(settings.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
+    max_keys = _HOT_KEYS_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
+    fraction = _SAMPLED_ROWS / max(min_rows, _SAMPLED_ROWS)
+    key_hash = F.xxhash64(*keys)
+
+    sample = rows.select(*keys).sample(fraction, seed=0).select(key_hash.alias("key"))
+    heavy = sample.rollup("key").count().where(F.col("count") > min_rows * fraction)
+    sizes = dict(heavy.orderBy(F.desc("count")).limit(max_keys + 1).collect())
     total = sizes.pop(None, 0)
-    hot = [key for key, size in sizes.items() if size * most > total]
+    hot = [key for key, size in sizes.items() if size * max_keys > total]
     return key_hash.isin(hot) if hot else None
+
+
+def skew_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An equi-join in which adaptive execution is always free to split the heavy keys of ``rows``.
+
+    It splits only a join that takes both sides straight from a shuffle and whose partitioning no
+    later step relies on; a side that was just grouped by the same keys rules that out. Joining on
+    the keys' hash as well gives the join a shuffle of its own.
+    """
+    key_hash = F.xxhash64(*keys)
+    joined = rows.withColumn("_hash", key_hash).join(other.withColumn("_hash", key_hash), ["_hash", *keys], how)
+    return joined.drop("_hash")
+
+
+def thin_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep one row per key of each Arrow batch, for streams, whose de-duplication has no map-side step."""
+
+    def first_of_each_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table({**{key: batch[key] for key in keys}, "_row": np.arange(batch.num_rows)})
+            firsts = numbered.group_by(list(keys), use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].combine_chunks())
+
+    return rows.mapInArrow(first_of_each_key, rows.schema)

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.functions.times import MINUTE, elapsed, instant, shifted
+from spokewise.operators.skew import skew_join
 from spokewise.operators.timeline import fold_runs, ordered_reports
 from spokewise.rules import CHURN_LOOKBACK
 
@@ -28,10 +29,14 @@ def poll_crowding(snapshots: DataFrame) -> DataFrame:
     return station_crowding(listed, by=["feed_id", "snapshot_ts"])
 
 
+def capacities(stations: DataFrame) -> DataFrame:
+    """Each station's greatest positive ``capacity``; a station without one has no row."""
+    return stations.where(F.col("capacity") > 0).groupBy("station_id").agg(F.max("capacity").alias("capacity"))
+
+
 def with_pct_full(crowding: DataFrame, stations: DataFrame) -> DataFrame:
-    """Add each station's greatest positive ``capacity``, and ``pct_full``; both are null without one."""
-    capacities = stations.where(F.col("capacity") > 0).groupBy("station_id").agg(F.max("capacity").alias("capacity"))
-    return crowding.join(capacities, "station_id", "left").select(
+    """Add each station's ``capacity`` and ``pct_full``; both are null if the capacity is not known."""
+    return skew_join(crowding, capacities(stations), ["station_id"], "left").select(
         *crowding.columns, "capacity", (100 * F.col("bikes") / F.col("capacity")).alias("pct_full")
     )
 
@@ -72,10 +77,18 @@ def churn_against(
 
     Only recent observations are read, so the time filter reaches the scan.
     """
-    recent = (
-        observations.where(_is_recent(as_of, lookback))
-        .groupBy("station_id")
-        .agg(F.count_distinct("bike_id").alias("distinct_bikes_24h"), F.count("*").alias("events_24h"))
+    return churn_from_sightings(count_sightings(observations.where(_is_recent(as_of, lookback))), crowding)
+
+
+def count_sightings(observations: DataFrame, weight: Column | int = 1) -> DataFrame:
+    """Rows per station and bike, as ``events``. Unlike distinct counts, these can be added and taken back."""
+    return observations.groupBy("station_id", "bike_id").agg(F.sum(F.lit(weight)).alias("events"))
+
+
+def churn_from_sightings(recent_sightings: DataFrame, crowding: DataFrame) -> DataFrame:
+    """Station churn from the :func:`count_sightings` of the recent rows and the ``bikes`` of a crowding table."""
+    recent = recent_sightings.groupBy("station_id").agg(
+        F.count("bike_id").alias("distinct_bikes_24h"), F.sum("events").alias("events_24h")
     )
     stock = crowding.select("station_id", F.col("bikes").alias("current_bikes"))
     return with_churn_rate(recent.join(stock, "station_id", "left"))

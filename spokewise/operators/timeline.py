@@ -1,10 +1,14 @@
-"""Walking through each bike's rows in time order without giving a whole bike to one task.
+"""Walking through each bike's rows in time order without giving a whole hot bike to one task.
 
 An ordinary bike is one window partition, so its rows are shuffled and sorted once. The rows of a hot
-bike (see :mod:`spokewise.operators.skew`) are first stripped of copies by a map-side aggregate and
-then cut into one-minute slices. Each slice borrows the nearest row of the slices before and after
-it, so that ``lag`` and ``lead`` see across the cut. Only one summary row per slice ever meets the
-bike's other slices.
+bike (see :mod:`spokewise.operators.skew`) take a second route. They are stripped of copies by a
+map-side aggregate and then cut into one-minute slices. Each slice borrows the nearest row of the
+slices before and after it, so that ``lag`` and ``lead`` see across the cut::
+
+    slices of a hot bike     [a b c]      [d e]      [f]
+    window partitions        [a b c (d)]  [(c) d e (f)]  [(e) f]      (x): borrowed, dropped afterwards
+
+Only one summary row per slice ever meets the bike's other slices.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -19,10 +23,8 @@ from spokewise.schemas import RECORD_ORDER
 # An aggregate that can be applied to its own partial results (min, max or sum), and its input.
 Measure = tuple[Callable[[Column | str], Column], Column | str]
 
-_SLICE = "_slice"
-_BORROWED = "_borrowed"
-# The only slice of a key that is not hot; no minute has this number.
-_WHOLE = 2**62
+# Working columns, present only if some key is hot.
+_HOT, _SLICE, _BORROWED = "_hot", "_slice", "_borrowed"
 
 
 def is_report() -> Column:
@@ -33,7 +35,7 @@ def is_report() -> Column:
 def first_copies(observations: DataFrame, tie_break: Sequence[str] = RECORD_ORDER) -> DataFrame:
     """One whole row per ``bike_id`` and ``ts``: the first by ``tie_break``."""
     others = [name for name in observations.columns if name not in ("bike_id", "ts", *tie_break)]
-    first = observations.groupBy("bike_id", "ts").agg(F.min(F.struct(*tie_break, *others)).alias("first"))
+    first = observations.groupBy("ts", "bike_id").agg(F.min(F.struct(*tie_break, *others)).alias("first"))
     return first.select("bike_id", "ts", "first.*").select(*observations.columns)
 
 
@@ -57,11 +59,15 @@ def ordered_reports(
     keep = F.lit(True) if keep is None else keep
     order = ["ts", *tie_break]
     rows = observations.where(is_report()).select(*dict.fromkeys(["bike_id", *order, *columns]))
-    rows = _slice_hot_keys(rows, ["bike_id"], order, lambda hot: first_copies(hot, tie_break).where(keep))
-    series = Window.partitionBy(*_partition(rows, ["bike_id"])).orderBy(*order)
-    reports = rows.withColumn("_copy", F.lag("ts").over(series).eqNullSafe(F.col("ts")))
-    reports = reports.where(~F.col("_copy") & keep).drop("_copy")
-    return _with_neighbours(reports, series, ["ts", *columns])
+
+    def prepare_light(light: DataFrame) -> DataFrame:
+        is_copy = F.lag("ts").over(Window.partitionBy("bike_id").orderBy(*order)).eqNullSafe(F.col("ts"))
+        return light.withColumn("_copy", is_copy).where(~F.col("_copy") & keep).drop("_copy")
+
+    def prepare_hot(hot: DataFrame) -> DataFrame:
+        return first_copies(hot, tie_break).where(keep)
+
+    return _walk(rows, ["bike_id"], order, ["ts", *columns], prepare_hot, prepare_light)
 
 
 def time_steps(observations: DataFrame, keys: Sequence[str], tie_break: Sequence[str]) -> DataFrame:
@@ -75,12 +81,11 @@ def time_steps(observations: DataFrame, keys: Sequence[str], tie_break: Sequence
 
     def first_and_last_copies(hot: DataFrame) -> DataFrame:
         copy = F.struct(*tie_break, *values)
-        ends = hot.groupBy(*keys, "ts").agg(F.array_distinct(F.array(F.min(copy), F.max(copy))).alias("ends"))
+        ends = hot.groupBy("ts", *keys).agg(F.array_distinct(F.array(F.min(copy), F.max(copy))).alias("ends"))
         return ends.select(*keys, "ts", F.inline("ends"))
 
-    rows = _slice_hot_keys(observations.where(F.col("ts").isNotNull()), keys, order, first_and_last_copies)
-    series = Window.partitionBy(*_partition(rows, keys)).orderBy(*order)
-    steps = _with_neighbours(rows, series, ["ts", *values]).where(F.col("prev_ts") < F.col("ts"))
+    rows = _walk(observations.where(F.col("ts").isNotNull()), keys, order, ["ts", *values], first_and_last_copies)
+    steps = rows.where(F.col("prev_ts") < F.col("ts"))
     return steps.select(*observations.columns, *(f"prev_{name}" for name in ["ts", *values]))
 
 
@@ -90,60 +95,75 @@ def fold_runs(reports: DataFrame, opens: Column, measures: Mapping[str, Measure]
     ``reports`` come from :func:`ordered_reports`, less any rows that belong to no run. A run starts
     at every row for which ``opens`` holds, as it must for a bike's first row.
     """
-    partition = _partition(reports, ["bike_id"])
-    numbered = reports.withColumn("run_no", F.count_if(opens).over(_so_far(partition, ["ts"])))
-    pieces = numbered.groupBy(*partition, "run_no").agg(
-        *(merge(value).alias(name) for name, (merge, value) in measures.items())
-    )
-    return _join_pieces(pieces, measures) if _SLICE in partition else pieces
+
+    def fold(rows: DataFrame, partition: Sequence[str]) -> DataFrame:
+        numbered = rows.withColumn("run_no", F.count_if(opens).over(_so_far(partition, ["ts"])))
+        return numbered.groupBy(*partition, "run_no").agg(
+            *(merge(value).alias(name) for name, (merge, value) in measures.items())
+        )
+
+    light, hot = _routes(reports)
+    runs = fold(light, ["bike_id"])
+    return runs if hot is None else runs.unionByName(_join_pieces(fold(hot, ["bike_id", _SLICE]), measures))
 
 
 def with_final_report(reports: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add to the rows of :func:`ordered_reports` a struct ``final``: the bike's last ``ts`` and ``columns``."""
-    final = F.max(F.struct("ts", *columns))
-    in_partition = final.over(Window.partitionBy(*_partition(reports, ["bike_id"])))
-    if _SLICE not in reports.columns:
-        return reports.withColumn("final", in_partition)
-    # One row per hot bike, and the number of those is bounded.
-    hot = reports.where(F.col(_SLICE) != _WHOLE).groupBy("bike_id").agg(final.alias("final"))
-    return reports.join(F.broadcast(hot), "bike_id", "left").withColumn("final", F.coalesce("final", in_partition))
-
+    final = F.max(F.when(F.col("next_ts").isNull(), F.struct("ts", *columns)))
+    light, hot = _routes(reports)
+    light = light.withColumn("final", final.over(Window.partitionBy("bike_id")))
+    if hot is None:
+        return light
+    # The broadcast has one row per hot bike, and the number of those is bounded.
+    finals = F.broadcast(hot.groupBy("bike_id").agg(final.alias("final")))
+    return light.unionByName(hot.join(finals, "bike_id"))
+
+
+def _walk(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    columns: Sequence[str],
+    prepare_hot: Callable[[DataFrame], DataFrame],
+    prepare_light: Callable[[DataFrame], DataFrame] = lambda light: light,
+) -> DataFrame:
+    """Add the neighbours' ``columns`` by the two routes. ``prepare_hot`` must leave few rows per instant."""
 
-def _partition(rows: DataFrame, keys: Sequence[str]) -> list[str]:
-    return [*keys, _SLICE] if _SLICE in rows.columns else list(keys)
+    def with_neighbours(series: DataFrame, partition: Sequence[str]) -> DataFrame:
+        in_order = Window.partitionBy(*partition).orderBy(*order)
+        before = (F.lag(name).over(in_order).alias(f"prev_{name}") for name in columns)
+        after = (F.lead(name).over(in_order).alias(f"next_{name}") for name in columns)
+        return series.select("*", *before, *after)
 
+    is_hot = hot_key_test(rows, keys)
+    if is_hot is None:
+        return with_neighbours(prepare_light(rows), keys)
+    light = with_neighbours(prepare_light(rows.where(~is_hot)), keys)
+    slices = _overlapping_slices(prepare_hot(rows.where(is_hot)), keys, order)
+    hot = with_neighbours(slices, [*keys, _SLICE]).where(~F.col(_BORROWED)).drop(_BORROWED)
+    return light.withColumn(_HOT, F.lit(False)).unionByName(hot.withColumn(_HOT, F.lit(True)), allowMissingColumns=True)
 
-def _so_far(partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
 
+def _routes(walked: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The light and the hot rows of :func:`_walk`. The optimizer plans each without the other's branch."""
+    if _HOT not in walked.columns:
+        return walked, None
+    return walked.where(~F.col(_HOT)), walked.where(F.col(_HOT))
 
-def _slice_hot_keys(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], thin: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Thin and slice the rows of hot keys and add the borrowed rows. Other keys get a single slice."""
-    is_hot = hot_key_test(rows, keys)
-    if is_hot is None:
-        return rows
-    whole = rows.where(~is_hot).withColumn(_SLICE, F.lit(_WHOLE))
-    sliced = thin(rows.where(is_hot)).withColumn(_SLICE, period_number("ts", MINUTE))
 
+def _overlapping_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The rows under their minute's slice, and the first and last row of each slice under its neighbour too."""
+    own = rows.withColumns({_SLICE: period_number("ts", MINUTE), _BORROWED: F.lit(False)})
     row = F.struct(*order, *(name for name in rows.columns if name not in (*keys, *order)))
-    ends = sliced.groupBy(*keys, _SLICE).agg(F.min(row).alias("first"), F.max(row).alias("last"))
-    slices = Window.partitionBy(*keys).orderBy(_SLICE)
-    nearest = F.array_compact(F.array(F.lag("last").over(slices), F.lead("first").over(slices)))
-    borrowed = ends.select(*keys, _SLICE, nearest.alias("nearest")).select(*keys, _SLICE, F.inline("nearest"))
-
-    own = whole.unionByName(sliced).withColumn(_BORROWED, F.lit(False))
+    ends = own.groupBy(_SLICE, *keys).agg(F.min(row).alias("first"), F.max(row).alias("last"))
+    in_time = Window.partitionBy(*keys).orderBy(_SLICE)
+    nearest = F.array_compact(F.array(F.lag("last").over(in_time), F.lead("first").over(in_time)))
+    borrowed = ends.withColumn("nearest", nearest).select(*keys, _SLICE, F.inline("nearest"))
     return own.unionByName(borrowed.withColumn(_BORROWED, F.lit(True)))
 
 
-def _with_neighbours(rows: DataFrame, series: WindowSpec, columns: Sequence[str]) -> DataFrame:
-    rows = rows.select(
-        "*",
-        *(F.lag(name).over(series).alias(f"prev_{name}") for name in columns),
-        *(F.lead(name).over(series).alias(f"next_{name}") for name in columns),
-    )
-    return rows.where(~F.col(_BORROWED)).drop(_BORROWED) if _BORROWED in rows.columns else rows
+def _so_far(partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
 
 
 def _join_pieces(pieces: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:

@@ -23,14 +23,12 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 _MODULES = (raw_files, history, serving, battery, bikes, demand, stations, movement, fleet, streams, models)
 
+# Every public function that one of these modules defines is a query.
 QUERIES: dict[str, Query] = {
     name: member
     for module in _MODULES
     for name, member in vars(module).items()
-    if inspect.isfunction(member)
-    and member.__module__ == module.__name__
-    and member.__annotations__.get("return") is DataFrame
-    and not name.startswith("_")
+    if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
 }
 
 

@@ -15,7 +15,7 @@ from spokewise.schemas import OBSERVATION_COLUMNS, POLL_ORDER, RECORD_ORDER
 from spokewise.sources.datasets import read_snapshots, read_telemetry
 from spokewise.sources.history import History
 from spokewise.sources.stored import VersionedTable
-from spokewise.sources.workspace import new_folder
+from spokewise.workspace import new_folder
 
 
 def silver_explode(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,9 +12,9 @@ from spokewise.plans import common_sql as sql
 from spokewise.plans.clock import RAW_FILES_END, SNAPSHOTS_END
 from spokewise.schemas import OBSERVATION_COLUMNS
 from spokewise.sources import raw_zone
-from spokewise.sources.datasets import read_raw_files, read_snapshots, spread
+from spokewise.sources.datasets import read_raw_files, read_snapshots, spread, unpack_raw_zone
 from spokewise.sources.history import History
-from spokewise.sources.workspace import new_folder
+from spokewise.workspace import new_folder
 from spokewise.streaming.control import arrival_waves
 from spokewise.streaming.ingest import ingest_new_files
 
@@ -22,13 +22,6 @@ BACKFILL_START = SNAPSHOTS_END + 30 * MINUTE
 BACKFILL_END = RAW_FILES_END - 30 * MINUTE
 
 
-def unpack_raw_zone(spark: SparkSession, data_dir: str) -> str:
-    """Store the archived raw files as a raw zone in a new folder, and return its path."""
-    root = new_folder(spark, "raw-zone")
-    raw_zone.write_files(spread(read_raw_files(spark, data_dir)), root)
-    return root
-
-
 def raw_zone_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flat observations in the gzipped files of the raw zone; broken files and values are survived."""
     return raw_files.load_observations(spark, unpack_raw_zone(spark, data_dir), new_folder(spark, "silver"))

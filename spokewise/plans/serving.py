@@ -13,12 +13,11 @@ from spokewise.operators.serving import HEADLINES, SERVING_TABLES
 from spokewise.plans import common_sql as sql
 from spokewise.plans.bikes import GHOST_BIKES_SQL, ghost_bikes
 from spokewise.plans.clock import HISTORY_END, RAW_FILES_END
-from spokewise.plans.raw_files import unpack_raw_zone
 from spokewise.plans.stations import CROWDING_PCT_SQL, STATION_CROWDING_SQL, station_churn, station_crowding
-from spokewise.sources.datasets import read_raw_files, read_snapshots, read_stations, read_telemetry
+from spokewise.sources.datasets import read_raw_files, read_snapshots, read_stations, read_telemetry, unpack_raw_zone
 from spokewise.sources.history import History
 from spokewise.sources.serving_store import ServingStore
-from spokewise.sources.workspace import materialize, new_folder
+from spokewise.workspace import materialize, new_folder
 
 
 def scheduled_snapshot_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from spokewise.plans.demand import DEMAND_BY_CELL_SQL
 from spokewise.plans.stations import CROWDING_PCT_SQL, STATION_CROWDING_SQL
 from spokewise.schemas import OBSERVATION_COLUMNS
 from spokewise.sources.datasets import read_snapshots, read_stations, read_telemetry
-from spokewise.sources.workspace import new_folder
+from spokewise.workspace import new_folder
 from spokewise.streaming import aggregates, per_bike, watermarked
 from spokewise.streaming.capacity import CapacityAlerts
 from spokewise.streaming.control import arrival_waves, replay

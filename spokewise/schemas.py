@@ -5,14 +5,11 @@ READINGS = ("range_m", "lon", "lat", "station_id")
 OBSERVATION_COLUMNS = ("bike_id", "ts", *READINGS)
 
 TELEMETRY = f"record_id bigint, {OBSERVATION}, snapshot_ts timestamp"
-SNAPSHOTS = """
-    feed_id string,
-    snapshot_ts timestamp,
-    features array<struct<
-        geometry: struct<coordinates: array<double>>,
-        properties: struct<
-            bike_id: string, last_updated_dt: string, current_range_meters: bigint, station_id: string>>>
+FEATURE = """struct<
+    geometry: struct<coordinates: array<double>>,
+    properties: struct<bike_id: string, last_updated_dt: string, current_range_meters: bigint, station_id: string>>
 """
+SNAPSHOTS = f"feed_id string, snapshot_ts timestamp, features array<{FEATURE}>"
 RAW_FILES = "object_key string, stored_at timestamp, body string"
 STATIONS = "station_id string, capacity bigint, lon double, lat double"
 

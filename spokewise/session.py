@@ -12,6 +12,12 @@ DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The INT96 default has no min/max statistics, so filters on time could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Raw files are small and unzip to many times their size: more per task, but few bytes per batch.
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    # Without this every stream gets a class loader of its own, and compiles the same code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column costs more than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spokewise import schemas
+from spokewise.sources import raw_zone
+from spokewise.workspace import new_folder
 
 
 def read_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +27,13 @@ def read_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schemas.STATIONS).parquet(f"{data_dir}/stations.parquet")
 
 
+def unpack_raw_zone(spark: SparkSession, data_dir: str) -> str:
+    """Restore the archived raw files as a raw zone in a new shared folder, and return its path."""
+    root = new_folder(spark, "raw-zone")
+    raw_zone.write_files(spread(read_raw_files(spark, data_dir)), root)
+    return root
+
+
 def spread(table: DataFrame) -> DataFrame:
     """A scanned table on all cores, for work that is heavy per row, such as parsing file bodies.
 

@@ -10,6 +10,10 @@ class Location:
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def full_path(self) -> str:
+        """The absolute path with its scheme, as Spark's file sources report it."""
+        return self._system.makeQualified(self._path).toString()
+
     def uri(self) -> str:
         """The absolute, percent-encoded form of the path."""
         return self._system.makeQualified(self._path).toUri().toASCIIString()

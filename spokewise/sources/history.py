@@ -6,62 +6,78 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewise import schemas
-from spokewise.functions.times import instant, utc_date
-from spokewise.sources.stored import AppendTable, write_parquet
-from spokewise.sources.workspace import materialize
+from spokewise.functions.times import as_utc, instant, utc_date
+from spokewise.sources.stored import AppendTable, PartitionValue, partition_values, write_parquet
+from spokewise.workspace import materialize
 
 # A row has either a record id or the feed, file and position that it was loaded from.
 HISTORY = f"{schemas.TELEMETRY}, feed_id string, object_key string, feature_pos int, ts_date date"
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def dates_of(observations: DataFrame) -> set[PartitionValue]:
+    """The partitions of the history that the rows belong to."""
+    return partition_values(observations, utc_date("ts"))
 
 
 class History(AppendTable):
     """The observation history. Rows without a time have a partition of their own."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, HISTORY, partition_by=["ts_date"])
+        super().__init__(spark, path, HISTORY, partition_by="ts_date")
 
     @classmethod
     def inside(cls, spark: SparkSession, output_dir: str) -> "History":
         """The history in its usual place in a job's output folder."""
         return cls(spark, f"{output_dir}/telemetry")
 
-    def read_since(self, start: datetime) -> DataFrame:
-        """The rows with ``ts`` at or after ``start``, read from their dates' partitions only."""
-        return self.read().where((F.col("ts_date") >= utc_date(instant(start))) & (F.col("ts") >= instant(start)))
+    def conform(self, rows: DataFrame, load_id: str | None) -> DataFrame:
+        """``rows`` with exactly the history's columns, their date among them."""
+        return super().conform(rows, load_id).withColumn("ts_date", utc_date("ts"))
 
-    def read_dates_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the dates on which ``rows`` fall."""
-        return self.read().where(_on_dates(_dates_of(rows)))
+    def read_between(self, start: datetime, end: datetime | None = None) -> DataFrame:
+        """The rows with ``ts`` from ``start`` up to ``end``, or without an end, from their own dates' folders."""
+        first, last = (as_utc(moment).date().isoformat() for moment in (start, end or datetime.max))
+        # Dates compare as text, but for years beyond 9999, which start with a plus.
+        dates = {date for date in self.partitions() - {None} if first <= date <= last or date.startswith("+")}
+        rows = self.read_partitions(dates).where(F.col("ts") >= instant(start))
+        return rows if end is None else rows.where(F.col("ts") < instant(end))
 
-    def replace_where(self, outdated: Column, rows: DataFrame, load_id: str) -> None:
-        """Put ``rows`` in the place of the stored rows that meet ``outdated``.
+    def as_telemetry(self) -> DataFrame:
+        """All rows in the layout that the analyses read.
 
-        Only dates that hold outdated rows are rewritten; to all others the new rows are appended.
-        ``rows`` should meet the condition themselves, so that running this again repairs a stop.
+        A row that came without a ``record_id`` gets a hash of its origin, which is the same on every call.
         """
-        rows = self._conform(rows, load_id)
-        dates = _dates_of(self.read().where(outdated))
-        if dates:
-            rows = materialize(rows)
-            kept = self.read().where(~outdated.eqNullSafe(True))
-            rewritten = materialize(kept.unionByName(rows).where(_on_dates(dates)))
-            writer = rewritten.hint("rebalance", "ts_date").write.partitionBy("ts_date")
-            writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
-            for date in dates - _dates_of(rewritten):
-                emptied = f"{self.path}/ts_date={date or _NULL_PARTITION}"
-                write_parquet(rewritten.drop("ts_date").limit(0), emptied, "overwrite")
-        write_parquet(rows.where(~_on_dates(dates)), self.path, "append", self.partition_by)
-
-    def _conform(self, rows: DataFrame, load_id: str | None) -> DataFrame:
-        return super()._conform(rows, load_id).withColumn("ts_date", utc_date("ts"))
-
-
-def _dates_of(rows: DataFrame) -> set[str | None]:
-    """One value per partition that ``rows`` belong to."""
-    return {date for (date,) in rows.select(utc_date("ts").cast("string")).distinct().collect()}
+        origin = F.xxhash64("feed_id", "snapshot_ts", "object_key", "feature_pos")
+        record_id = F.coalesce("record_id", origin).alias("record_id")
+        return self.read().select(record_id, *schemas.OBSERVATION_COLUMNS, "snapshot_ts")
 
+    def replace_where(self, outdated: Column, rows: DataFrame, load_id: str) -> None:
+        """Make the stored rows that meet ``outdated`` equal to ``rows``, which must meet it too.
 
-def _on_dates(dates: set[str | None]) -> Column:
+        Missing rows are appended. Only a date that holds a row which has to go is rewritten, so
+        filling a gap, or doing the same again, touches no stored file.
+        """
+        rows, stored = self.conform(rows, load_id), self.read().where(outdated).drop("load_id")
+        if stored.isEmpty():
+            self.insert(rows)
+            return
+        rows = materialize(rows)
+        stale_dates = dates_of(stored.exceptAll(rows.drop("load_id")))
+        missing = rows.drop("load_id").where(~_on_dates(stale_dates)).exceptAll(stored)
+        self.insert(self.conform(missing, load_id))
+        if stale_dates:
+            kept = self.read_partitions(stale_dates).where(~outdated.eqNullSafe(True))
+            self._rewrite(stale_dates, kept.unionByName(rows.where(_on_dates(stale_dates))))
+
+    def _rewrite(self, dates: set[PartitionValue], rows: DataFrame) -> None:
+        """Replace the given dates by ``rows``. Spark swaps a date's files once all new ones are written."""
+        emptied = dates - dates_of(rows)
+        writer = rows.hint("rebalance", "ts_date").write.partitionBy("ts_date")
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        for date in emptied:
+            write_parquet(self.empty().drop("ts_date"), self.partition_folder(date), "overwrite")
+
+
+def _on_dates(dates: set[PartitionValue]) -> Column:
     listed = F.col("ts_date").cast("string").isin(sorted(dates - {None}))
     return F.when(F.col("ts_date").isNull(), None in dates).otherwise(listed)

@@ -2,12 +2,15 @@
 
 Files are read whole, as rows of ``object_key``, ``stored_at`` and ``body``, and parsed with the
 declared schema by :mod:`spokewise.operators.flatten`. Spark's JSON source works line by line and
-could not tell a cut-off or pretty-printed file from a good one.
+could not tell a cut-off or pretty-printed file from a good one. It also either fails on a damaged
+archive or skips it along with any file that a passing storage error hides. Here a damaged archive
+has a null ``body``, while a storage error fails the task and is retried.
 """
 
 import gzip
 import posixpath
 import uuid
+import zlib
 from collections.abc import Iterator
 from datetime import datetime
 from functools import reduce
@@ -25,21 +28,30 @@ from spokewise.sources.files import Location
 
 # Characters of a key that are percent-encoded in its path: Hadoop cannot open a name with a colon,
 # and Spark skips names that start with an underscore or a dot. It also keeps ".." inside the zone.
-_PATH_ESCAPES = (("%", "%25"), (":", "%3A"), (r"(?<![^/])_", "%5F"), (r"(?<![^/])\.", "%2E"), ("(?<![^/])/|/$", "%2F"))
-_WHOLE_FILES = {"wholetext": "true", "recursiveFileLookup": "true"}
+_PATH_ESCAPES = (
+    ("%", "%25"),
+    (":", "%3A"),
+    ("(?<![^/])_", "%5F"),
+    (r"(?<![^/])\.", "%2E"),
+    ("(?<![^/])/|/$", "%2F"),
+)
+_WHOLE_FILES = {
+    "format": "binaryFile",
+    "schema": "path string, modificationTime timestamp, length bigint, content binary",
+    "recursiveFileLookup": "true",
+}
+_GZIP_MAGIC = b"\x1f\x8b"
 
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:
     """The files of a raw zone, of a folder inside one, or a single file."""
-    return _as_raw_files(spark.read.format("text").options(**_WHOLE_FILES).load(path), path)
+    return _as_raw_files(spark.read.load(path, **_WHOLE_FILES), path)
 
 
 def stream_files(spark: SparkSession, root: str, max_files_per_batch: int | None = None) -> DataFrame:
     """The files of a raw zone as a stream, in which each appears once however old its key is."""
-    reader = spark.readStream.format("text").options(**_WHOLE_FILES)
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return _as_raw_files(reader.load(root), root)
+    batch_size = {"maxFilesPerTrigger": max_files_per_batch} if max_files_per_batch else {}
+    return _as_raw_files(spark.readStream.load(root, **_WHOLE_FILES, **batch_size), root)
 
 
 def read_range(spark: SparkSession, root: str, start: datetime, end: datetime) -> DataFrame:
@@ -48,8 +60,7 @@ def read_range(spark: SparkSession, root: str, start: datetime, end: datetime) -
     for names, folders in _range_patterns(as_utc(start), as_utc(end)).items():
         patterns = [f"{root}/*/raw/{folder}" for folder in folders]
         if found := [pattern for pattern in patterns if Location(spark, pattern).has_matches()]:
-            files = spark.read.format("text").options(**_WHOLE_FILES, pathGlobFilter=names).load(found)
-            parts.append(_as_raw_files(files, root))
+            parts.append(_as_raw_files(spark.read.load(found, **_WHOLE_FILES, pathGlobFilter=names), root))
     files = reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], schemas.RAW_FILES)
     return files.where(polled_between(key_time("object_key"), start, end))
 
@@ -91,24 +102,36 @@ def write_files(files: DataFrame, root: str) -> None:
     contents.mapInArrow(store, "path string").write.format("noop").mode("append").save()
 
 
-def _as_raw_files(texts: DataFrame, root: str) -> DataFrame:
+def _as_raw_files(stored: DataFrame, root: str) -> DataFrame:
     """A file's key is its path below ``root``, or its full poll key if ``root`` lies inside a feed."""
-    root_path = unquote(urlsplit(Location(texts.sparkSession, root).uri()).path).rstrip("/")
-    encoded = F.regexp_replace("_metadata.file_path", "^[^:/]+:(//[^/]*)?", "")
-    path = F.url_decode(_keep_plus(encoded))
-    below_root = F.substr(path, F.lit(len(root_path) + 2))
+    path, prefix = F.col("path"), Location(stored.sparkSession, root).full_path().rstrip("/") + "/"
+    name = F.substring_index(path, "/", -1)
+    below_root = F.when(path.startswith(prefix), F.substr(path, F.lit(len(prefix) + 1))).otherwise(name)
     poll_key = F.regexp_extract(path, KEY_PATTERN, 0)
     key = F.when(F.length(poll_key) > F.length(below_root), poll_key).otherwise(below_root)
-    return texts.select(
-        F.coalesce(F.try_url_decode(_keep_plus(key)), key).alias("object_key"),
-        F.col("_metadata.file_modification_time").alias("stored_at"),
-        F.col("value").alias("body"),
+    # Spark decodes web forms, in which a plus would stand for a space.
+    unescaped = F.try_url_decode(F.replace(key, F.lit("+"), F.lit("%2B")))
+    return stored.select(
+        F.coalesce(unescaped, key).alias("object_key"),
+        F.col("modificationTime").alias("stored_at"),
+        _unzipped(F.col("content")).cast("string").alias("body"),
     )
 
 
-def _keep_plus(encoded: Column) -> Column:
-    """Spark decodes web forms, in which a plus would stand for a space."""
-    return F.replace(encoded, F.lit("+"), F.lit("%2B"))
+def _unzipped(content: Column) -> Column:
+    """What a gzip archive holds, or null if it is damaged. Other content stays as it is."""
+
+    def unzip(data: bytes) -> bytes | None:
+        try:
+            return gzip.decompress(data) if data.startswith(_GZIP_MAGIC) else data
+        except (gzip.BadGzipFile, EOFError, zlib.error):
+            return None
+
+    @F.arrow_udf("binary")
+    def unzip_files(files: pa.Array) -> pa.Array:
+        return pa.array(map(unzip, files.to_pylist()), files.type)
+
+    return unzip_files(content)
 
 
 def _range_patterns(start: datetime, end: datetime) -> dict[str, list[str]]:

@@ -3,22 +3,30 @@
 Both kinds rely on empty marker files, which Parquet readers skip, and assume one writer at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spokewise.sources.files import Location
 
+# The value of a partition column as text, or None for the partition of nulls.
+PartitionValue = str | None
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-def write_parquet(rows: DataFrame, path: str, mode: str, partition_by: Sequence[str] = ()) -> None:
+
+def write_parquet(rows: DataFrame, path: str, mode: str = "errorifexists", partition_by: str | None = None) -> None:
     """Write Parquet. Partitions are rebalanced, which splits a large one and keeps a small one in one file."""
-    if partition_by:
-        rows = rows.hint("rebalance", *partition_by)
-    rows.write.mode(mode).partitionBy(*partition_by).option("partitionOverwriteMode", "static").parquet(path)
+    writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by) if partition_by else rows.write
+    writer.mode(mode).option("partitionOverwriteMode", "static").parquet(path)
+
+
+def partition_values(rows: DataFrame, date: Column) -> set[PartitionValue]:
+    """The distinct values of a date column. Only one short text per calendar day is collected."""
+    return {value for (value,) in rows.select(date.alias("date")).distinct().selectExpr("string(date)").collect()}
 
 
 def is_first_attempt(spark: SparkSession, folder: str, load_id: str) -> bool:
@@ -26,54 +34,90 @@ def is_first_attempt(spark: SparkSession, folder: str, load_id: str) -> bool:
     return Location(spark, f"{folder}/_loads/{load_id}").touch()
 
 
+def from_other_loads(load_id: str) -> Column:
+    """True for stored rows, except those that an attempt at the given load has left."""
+    return ~F.col("load_id").eqNullSafe(load_id)
+
+
 class AppendTable:
     """A table that only grows. Every row carries the ``load_id`` of the load that brought it."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None):
         self.spark, self.path, self.partition_by = spark, path, partition_by
         self.schema = StructType.fromDDL(f"{schema}, load_id string")
 
+    def exists(self) -> bool:
+        """Whether a load has ever begun."""
+        return Location(self.spark, self.path).exists()
+
+    def empty(self) -> DataFrame:
+        """The table's columns without rows."""
+        return self.conform(self.spark.range(1).where(F.lit(False)), None)
+
     def read(self) -> DataFrame:
         """The rows stored now; none if nothing was written yet."""
-        if not Location(self.spark, self.path).exists():
-            return self._conform(self.spark.range(1).where(F.lit(False)), None)
-        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
+        return self._read([self.path] if self.exists() else [])
+
+    def partitions(self) -> set[PartitionValue]:
+        """The values of the partition column that have a folder."""
+        names = (folder.rpartition("=")[2] for folder in Location(self.spark, self.partition_folder("*")).matches())
+        return {None if name == _NULL_PARTITION else name for name in names}
+
+    def partition_folder(self, value: PartitionValue) -> str:
+        """Where the rows of one partition lie."""
+        return f"{self.path}/{self.partition_by}={_NULL_PARTITION if value is None else value}"
 
-    def read_without(self, load_id: str) -> DataFrame:
-        """The stored rows, less any that an earlier attempt at the given load left."""
-        return self.read().where(~F.col("load_id").eqNullSafe(load_id))
+    def read_partitions(self, values: Collection[PartitionValue]) -> DataFrame:
+        """The rows of some partitions. Unlike a filter on :meth:`read`, this lists no other partition's files."""
+        return self._read([self.partition_folder(value) for value in self.partitions() if value in values])
+
+    def conform(self, rows: DataFrame, load_id: str | None) -> DataFrame:
+        """``rows`` with exactly the table's columns; those that they lack are null."""
+        return rows.withColumn("load_id", F.lit(load_id).cast("string")).to(self.schema)
+
+    def insert(self, rows: DataFrame) -> None:
+        """Add conformed rows, whatever is stored."""
+        write_parquet(rows, self.path, "append", self.partition_by)
 
     def append(self, rows: DataFrame, load_id: str, key: Sequence[str] = ()) -> None:
         """Add ``rows``, repeats included. If this load was tried before, add only what it has not stored.
 
         Stored rows are recognized by all their values, or by ``key`` if values can differ between attempts.
         """
-        rows = self._conform(rows, load_id)
+        rows = self.conform(rows, load_id)
         if not is_first_attempt(self.spark, self.path, load_id):
             stored = self.read().where(F.col("load_id") == load_id)
             rows = _without_keys(rows, stored, key) if key else rows.exceptAll(stored)
-        write_parquet(rows, self.path, "append", self.partition_by)
+        self.insert(rows)
 
-    def insert_missing(self, rows: DataFrame, key: Sequence[str], stored: DataFrame) -> None:
-        """Add the rows whose ``key`` is not in ``stored``: the part of this table where it could be."""
-        write_parquet(_without_keys(self._conform(rows, None), stored, key), self.path, "append", self.partition_by)
+    def insert_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """Add the rows whose ``key`` is not stored yet. The key must determine the partition, if there is one."""
+        rows = self.conform(rows, None)
+        if self.partition_by and self.exists():
+            stored = self.read_partitions(partition_values(rows, F.col(self.partition_by)))
+        else:
+            stored = self.read()
+        self.insert(_without_keys(rows, stored, key))
 
-    def _conform(self, rows: DataFrame, load_id: str | None) -> DataFrame:
-        """``rows`` with exactly the table's columns; those that they lack are null."""
-        return rows.withColumn("load_id", F.lit(load_id).cast("string")).to(self.schema)
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return self.empty()
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*folders).select(*self.schema.names)
 
 
 class VersionedTable:
     """A table that is replaced as a whole, so that readers see the old rows or the new but never a mix.
 
-    Versions take turns in a few folders. A version counts once its marker exists, and the folder
-    that gets overwritten is always that of the oldest.
+    Versions take turns in a few folders of the table's own. A version counts once its marker exists,
+    and the folder that gets overwritten is always that of the oldest.
     """
 
     _SLOTS = 3
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
         self.spark, self.path, self.partition_by = spark, path, partition_by
+        # The schemas of the versions written here, which spare reading them the job of inferring one.
         self._schemas: dict[int, StructType] = {}
 
     def version(self) -> int:
@@ -86,8 +130,7 @@ class VersionedTable:
         version = max((number for number in folders if before is None or number < before), default=None)
         if version is None:
             return None
-        reader = self.spark.read.schema(self._schemas[version]) if version in self._schemas else self.spark.read
-        return reader.parquet(folders[version])
+        return self.spark.read.load(folders[version], "parquet", self._schemas.get(version))
 
     def write(self, rows: DataFrame, version: int | None = None) -> None:
         """Publish ``rows`` as the given or the next version. One that is published already is left alone."""

@@ -10,6 +10,7 @@ from spokewise.functions.times import utc_date
 from spokewise.operators.stations import poll_crowding, with_pct_full
 from spokewise.sources.stored import AppendTable
 from spokewise.streaming.control import start
+from spokewise.workspace import materialize
 
 _KEY = ["feed_id", "snapshot_ts", "station_id"]
 _ALERTS = """
@@ -27,7 +28,7 @@ class CapacityAlerts:
 
     def __init__(self, stations: DataFrame, folder: str):
         self.stations = stations
-        self._alerts = AppendTable(stations.sparkSession, folder, _ALERTS, partition_by=["poll_date"])
+        self._alerts = AppendTable(stations.sparkSession, folder, _ALERTS, partition_by="poll_date")
 
     def start(self, snapshots: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         """Append the new alerts of each batch."""
@@ -35,11 +36,8 @@ class CapacityAlerts:
 
     def add(self, snapshots: DataFrame) -> None:
         """Store those alerts of the given polls that are not stored yet."""
-        poll_date = utc_date("snapshot_ts")
-        first, last = snapshots.agg(F.min(poll_date), F.max(poll_date)).first()
         full = with_pct_full(poll_crowding(snapshots), self.stations).where(F.col("bikes") >= F.col("capacity"))
-        stored = self._alerts.read().where(F.col("poll_date").between(first, last))
-        self._alerts.insert_missing(full.withColumn("poll_date", poll_date), _KEY, stored)
+        self._alerts.insert_missing(materialize(full.withColumn("poll_date", utc_date("snapshot_ts"))), _KEY)
 
     def read(self) -> DataFrame:
         """All alerts so far."""

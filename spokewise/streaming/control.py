@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from spokewise.parallel import run_together
 from spokewise.sources.files import Location
-from spokewise.sources.workspace import new_folder
+from spokewise.workspace import new_folder
 
 
 def start(writer: DataStreamWriter, folder: str, every: timedelta | None = None) -> StreamingQuery:

@@ -19,12 +19,12 @@ from spokewise import schemas
 from spokewise.operators import battery
 from spokewise.operators.bikes import latest_rows
 from spokewise.operators.increments import add_up
-from spokewise.operators.skew import hot_key_test
+from spokewise.operators.skew import hot_key_test, skew_join
 from spokewise.operators.timeline import is_report, last_report, ordered_reports
 from spokewise.parallel import run_together
 from spokewise.rules import FULL_RANGE_M, LOW_RANGE_M
 from spokewise.sources.stored import AppendTable, VersionedTable
-from spokewise.sources.workspace import materialize
+from spokewise.workspace import materialize
 from spokewise.streaming.control import start
 
 _ARRIVAL_ORDER = ("snapshot_ts", "record_id")
@@ -42,7 +42,7 @@ def with_newest_before(reports: DataFrame) -> DataFrame:
         return reports.select("*", newest_ts)
     poll, hot = ["bike_id", "snapshot_ts"], reports.where(is_hot)
     polls = hot.groupBy(*poll).agg(F.max("ts").alias("ts")).select(*poll, newest_ts)
-    return reports.where(~is_hot).select("*", newest_ts).unionByName(hot.join(polls, poll))
+    return reports.where(~is_hot).select("*", newest_ts).unionByName(skew_join(hot, polls, poll))
 
 
 class PerBikeStream(ABC):

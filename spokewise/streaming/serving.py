@@ -1,6 +1,7 @@
 """The whole job as a stream: history grows with each batch of snapshots and the serving tables follow."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 from functools import partial
 
@@ -8,27 +9,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spokewise.functions.times import as_utc
-from spokewise.operators import battery, bikes, serving, stations
+from spokewise.functions.times import as_utc, instant
+from spokewise.operators import battery, bikes, increments, serving, stations
 from spokewise.operators.flatten import flatten_snapshots
-from spokewise.operators.increments import add_up, decay_corrections, index_bikes
 from spokewise.operators.serving import DEFAULT_FLEET, FleetProfile
 from spokewise.parallel import run_together
 from spokewise.rules import CHURN_LOOKBACK
-from spokewise.schemas import OBSERVATION_COLUMNS, POLL_ORDER
+from spokewise.schemas import OBSERVATION_COLUMNS, POLL_ORDER, RECORD_ORDER
 from spokewise.sources.history import History
 from spokewise.sources.serving_store import ServingStore
-from spokewise.sources.stored import VersionedTable, is_first_attempt
-from spokewise.sources.workspace import materialize
+from spokewise.sources.stored import PartitionValue, VersionedTable, from_other_loads, is_first_attempt
 from spokewise.streaming.control import start
+from spokewise.workspace import materialize
+
+_STATE_TABLES = ("bikes", "decay", "demand", "crowding", "sightings")
+_TIE_BREAK = (*POLL_ORDER, *RECORD_ORDER)
+
+
+@dataclass(frozen=True)
+class _Batch:
+    """One micro-batch: the rows that the state has not counted yet, and the time to judge them by."""
+
+    number: int
+    load_id: str
+    rows: DataFrame
+    as_of: datetime
 
 
 class ServingStream:
     """Keeps the six serving tables equal to a full rebuild, however late rows come, without doing one.
 
     Counts and decay totals are added to, ghosts are read from a table of one row per bike, alerts
-    are appended, and churn reads only the history's last day. All state is versioned by batch.
-    Without a fixed ``as_of`` each batch is judged as of the time when it runs.
+    are appended, and churn takes back the rows that have grown too old. All state is versioned by
+    batch. Without a fixed ``as_of`` each batch is judged as of the time when it runs.
+
+    The first batch also takes in whatever the history holds already. From then on the stream must
+    be the history's only writer.
     """
 
     def __init__(
@@ -38,9 +54,7 @@ class ServingStream:
         self.history = History.inside(spark, output_dir)
         self.store = ServingStore.configured(spark, output_dir)
         self._folder = f"{output_dir}/stream_state"
-        self._state = {
-            name: VersionedTable(spark, f"{self._folder}/{name}") for name in ("bikes", "decay", "demand", "crowding")
-        }
+        self._state = {name: VersionedTable(spark, f"{self._folder}/{name}") for name in _STATE_TABLES}
 
     def start(self, snapshots: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         """Follow a stream of decoded snapshots."""
@@ -48,51 +62,69 @@ class ServingStream:
 
     def add_batch(self, observations: DataFrame, batch_id: int) -> None:
         """Take in one batch of flat rows; doing so again with the same id changes nothing."""
-        rows, as_of = materialize(observations), as_utc(self.as_of or datetime.now(UTC))
         load_id = f"serving-stream-{batch_id}"
-        is_retry = not is_first_attempt(self.spark, self._folder, load_id)
-        stored = self.history.read_without(load_id)
-        recent = self.history.read_since(as_of - CHURN_LOOKBACK).where(F.col("load_id") != load_id)
-        steps = [
-            partial(self.history.append, rows, load_id),
-            partial(self._update_decay, rows, stored, batch_id),
-            partial(self._update_demand, rows, batch_id),
-            partial(self._update_alerts, rows, stored, rebuild=is_retry or batch_id == 0),
-            partial(self._update_ghosts, rows, batch_id, as_of),
-            partial(self._update_stations, rows, recent, batch_id, as_of),
-        ]
+        rows = self.history.conform(materialize(observations), load_id)
+        uncounted = rows if batch_id else rows.unionByName(self.history.read().where(from_other_loads(load_id)))
+        batch = _Batch(batch_id, load_id, uncounted, as_utc(self.as_of or datetime.now(UTC)))
+        updates = (self._decay, self._demand, self._alerts, self._ghosts, self._crowding_and_churn)
+        steps = [partial(self.history.append, rows, load_id), *(partial(update, batch) for update in updates)]
         run_together(self.spark, steps)
 
-    def _add(self, name: str, increments: DataFrame, totals: Sequence[str], batch_id: int) -> DataFrame:
+    def _add(self, name: str, batch: _Batch, changes: DataFrame, totals: Sequence[str]) -> DataFrame:
         table = self._state[name]
-        table.write(add_up(table.read(before=batch_id), increments, totals), batch_id)
+        table.write(increments.add_up(table.read(before=batch.number), changes, totals), batch.number)
         return table.read()
 
-    def _update_decay(self, rows: DataFrame, stored: DataFrame, batch_id: int) -> None:
-        corrections = decay_corrections(stored, self._state["bikes"].read(before=batch_id), rows, POLL_ORDER)
-        totals = self._add("decay", corrections, ["drops", "lost_m"], batch_id).where(F.col("drops") > 0)
+    def _decay(self, batch: _Batch) -> None:
+        def read_dates(dates: Collection[PartitionValue]) -> DataFrame:
+            return self.history.read_partitions(dates).where(from_other_loads(batch.load_id))
+
+        index = self._state["bikes"].read(before=batch.number)
+        corrections = increments.decay_corrections(read_dates, index, batch.rows, _TIE_BREAK)
+        totals = self._add("decay", batch, corrections, ["drops", "lost_m"]).where(F.col("drops") > 0)
         self.store.overwrite(serving.DECAY_SUMMARY, totals.select("hour", battery.mean_decay(self.fleet.full_range_m)))
 
-    def _update_demand(self, rows: DataFrame, batch_id: int) -> None:
-        self.store.overwrite(serving.DEMAND, self._add("demand", self.fleet.count_demand(rows), ["count"], batch_id))
+    def _demand(self, batch: _Batch) -> None:
+        counts = self._add("demand", batch, self.fleet.count_demand(batch.rows), ["count"])
+        self.store.overwrite(serving.DEMAND, counts)
 
-    def _update_alerts(self, rows: DataFrame, stored: DataFrame, rebuild: bool) -> None:
+    def _alerts(self, batch: _Batch) -> None:
         """A store cannot tell what a failed attempt appended, so a retry writes all alerts anew."""
-        alerts = battery.low_range_alerts(rows, self.fleet.low_range_m)
-        if rebuild:
-            earlier = battery.low_range_alerts(stored, self.fleet.low_range_m)
-            self.store.overwrite(serving.IDLE_ALERTS, alerts.unionByName(earlier))
+        alerts_in = partial(battery.low_range_alerts, low_range_m=self.fleet.low_range_m)
+        if batch.number == 0:
+            self.store.overwrite(serving.IDLE_ALERTS, alerts_in(batch.rows))
+        elif is_first_attempt(self.spark, self._folder, batch.load_id):
+            self.store.append(serving.IDLE_ALERTS, alerts_in(batch.rows))
         else:
-            self.store.append(serving.IDLE_ALERTS, alerts)
+            earlier = self.history.read().where(from_other_loads(batch.load_id))
+            self.store.overwrite(serving.IDLE_ALERTS, alerts_in(earlier.unionByName(batch.rows)))
 
-    def _update_ghosts(self, rows: DataFrame, batch_id: int, as_of: datetime) -> None:
+    def _ghosts(self, batch: _Batch) -> None:
         index = self._state["bikes"]
-        index.write(index_bikes(index.read(before=batch_id), rows, POLL_ORDER), batch_id)
+        index.write(increments.index_bikes(index.read(before=batch.number), batch.rows, _TIE_BREAK), batch.number)
         latest = index.read().select("bike_id", "latest.*").select(*OBSERVATION_COLUMNS)
-        self.store.overwrite(serving.GHOST_BIKES, bikes.ghost_bikes(latest, as_of))
+        self.store.overwrite(serving.GHOST_BIKES, bikes.ghost_bikes(latest, batch.as_of))
+
+    def _crowding_and_churn(self, batch: _Batch) -> None:
+        def update_crowding() -> DataFrame:
+            counts = self._add("crowding", batch, stations.station_crowding(batch.rows), ["bikes"])
+            self.store.overwrite(serving.STATION_CROWDING, counts)
+            return counts
+
+        crowding, sightings = run_together(self.spark, [update_crowding, partial(self._recent_sightings, batch)])
+        self.store.overwrite(serving.STATION_CHURN, stations.churn_from_sightings(sightings, crowding))
 
-    def _update_stations(self, rows: DataFrame, recent: DataFrame, batch_id: int, as_of: datetime) -> None:
-        crowding = self._add("crowding", stations.station_crowding(rows), ["bikes"], batch_id)
-        self.store.overwrite(serving.STATION_CROWDING, crowding)
-        sightings = rows.unionByName(recent.select(*rows.columns))
-        self.store.overwrite(serving.STATION_CHURN, stations.churn_against(sightings, crowding, as_of))
+    def _recent_sightings(self, batch: _Batch) -> DataFrame:
+        """Recent rows per station and bike. Of the history, only what has crossed the limit since is read."""
+        table, limit = self._state["sightings"], batch.as_of - CHURN_LOOKBACK
+        stored = table.read(before=batch.number)
+        any_row = None if stored is None else stored.select("limit").first()
+        limits = [limit, datetime.fromisoformat(any_row["limit"])] if any_row else [limit]
+        crossed = self.history.read_between(*sorted(limits)).where(from_other_loads(batch.load_id))
+
+        is_recent = F.col("ts") >= instant(limit)
+        moved = crossed.unionByName(batch.rows.where(is_recent))
+        changes = stations.count_sightings(moved, weight=F.when(is_recent, 1).otherwise(-1))
+        totals = increments.add_up(None if stored is None else stored.drop("limit"), changes, ["events"])
+        table.write(totals.where(F.col("events") > 0).withColumn("limit", F.lit(limit.isoformat())), batch.number)
+        return table.read()

@@ -13,11 +13,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spokewise import schemas
 from spokewise.functions.times import SECOND, shifted
+from spokewise.operators.skew import thin_copies
 from spokewise.rules import LOW_RANGE_M
 from spokewise.streaming.control import start
 
-_COPY_SALTS = 16
-
 
 def arrived_within(lateness: timedelta) -> Column:
     """True if ``ts`` lies at most ``lateness`` before its poll and not after it; never null."""
@@ -33,14 +32,12 @@ class ReportDeduplicator:
     def start(self, observations: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         """Append new reports and set-aside rows to their two folders, in one commit per batch.
 
-        Copies are first thinned within salted groups, so a flood of one report is shared among tasks.
+        Copies are thinned before the shuffle, so a flood of one report does not reach the task that holds its state.
         """
         accepted = F.col("bike_id").isNotNull() & arrived_within(self.lateness)
         reports = (
-            observations.where(accepted)
+            thin_copies(observations.where(accepted), ["bike_id", "ts"])
             .withWatermark("ts", _interval(self.lateness + SECOND))
-            .withColumn("salt", F.pmod(F.xxhash64("record_id"), F.lit(_COPY_SALTS)))
-            .dropDuplicates(["bike_id", "ts", "salt"])
             .dropDuplicates(["bike_id", "ts"])
             .select(*observations.columns, F.lit("reports").alias("table"))
         )

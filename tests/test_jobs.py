@@ -106,8 +106,9 @@ def test_landing_keeps_the_latest_poll_of_a_minute_and_replaces_its_file(spark,
 
 def test_validation_quarantines_unreadable_files_with_their_body(spark, tmp_path):
     bodies = {key("20:00"): collection(feature("b")), key("20:02"): "{}", key("20:04"): "{\n}", key("20:06"): "<p>"}
-    raw_files.validate_files(raw_zone.read_files(spark, store_files(tmp_path / "raw", bodies)), f"{tmp_path}/held")
-    assert rows(spark.read.parquet(f"{tmp_path}/held")) == [
+    for _ in range(2):
+        raw_files.validate_files(raw_zone.read_files(spark, store_files(tmp_path / "raw", bodies)), f"{tmp_path}/held")
+    assert rows(spark.read.parquet(f"{tmp_path}/held"), "object_key", "status", "body") == [
         (key("20:04"), "multi_line", "{\n}"),
         (key("20:06"), "malformed", "<p>"),
     ]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spokewise.functions.object_keys import key_time, poll_key
 from spokewise.functions.times import parse_iso_time
 from spokewise.operators.feeds import file_report
-from spokewise.operators.flatten import flatten_files, inspect_files
+from spokewise.operators.flatten import flatten_files, decode_files
 from tests.builders import LAT, LON, at, collection, feature, rows, table
 
 FILES = "object_key string, body string"
@@ -73,7 +73,7 @@ def test_other_keys_name_no_time(spark):
 
 
 def test_file_statuses(spark):
-    report = file_report(inspect_files(table(spark, [("key", body) for body in BODIES], FILES)))
+    report = file_report(decode_files(table(spark, [("key", body) for body in BODIES], FILES)))
     assert {body: (status, count) for body, status, count in rows(report, "body", "status", "features")} == BODIES
 
 

@@ -9,7 +9,7 @@ from spokewise.operators.flatten import flatten_files
 from spokewise.plans.catalog import QUERIES
 from spokewise.sources.datasets import read_raw_files
 from spokewise.sources.history import History
-from tests.builders import NOW, seen, telemetry
+from tests.builders import NOW, ago, seen, telemetry
 
 
 def physical(result: DataFrame) -> str:
@@ -75,11 +75,15 @@ def test_rankings_are_cut_before_they_are_gathered(plan_of):
     assert re.search("WindowGroupLimit .* Partial", plan_of("demand_hotspots_hourly"))
 
 
-def test_a_body_and_each_feature_are_parsed_once(large, data_root):
-    assert physical(flatten_files(read_raw_files(large, f"{data_root}/sf0.001"))).count("from_json") == 2
+def test_no_filter_repeats_the_parsing_of_a_body(large, data_root):
+    plan = physical(flatten_files(read_raw_files(large, f"{data_root}/sf0.001")))
+    parsing_steps = [step for step in plan.split("+- ") if "from_json" in step]
+    assert [step.split()[0] for step in parsing_steps] == ["Generate"]
 
 
 def test_recent_history_is_read_from_its_own_partitions(large, tmp_path):
     history = History(large, str(tmp_path))
-    history.append(telemetry(large, [seen("b", NOW)]), "load")
-    assert re.search(r"PartitionFilters: \[.*ts_date#\d+ >= 2025-08-08", physical(history.read_since(NOW)))
+    history.append(telemetry(large, [seen("b", NOW), seen("b", ago(days=1)), seen("b", None)]), "load")
+    recent = history.read_between(NOW)
+    assert [path.split("/")[-2] for path in recent.inputFiles()] == ["ts_date=2025-08-08"]
+    assert "GreaterThanOrEqual(ts," in physical(recent)

@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from spokewise.parallel import run_together
-from spokewise.sources import raw_zone, workspace
+from spokewise import workspace
+from spokewise.sources import raw_zone
 from spokewise.sources.history import History
 from spokewise.sources.serving_store import SETTINGS_PREFIX, ServingStore
-from spokewise.sources.stored import AppendTable, VersionedTable
+from spokewise.sources.stored import AppendTable, VersionedTable, from_other_loads
 from tests.builders import at, data_files, key, rows, seen, store_files, table, telemetry
 
 
@@ -30,7 +31,7 @@ def test_a_repeated_load_adds_only_what_it_is_missing(spark, tmp_path):
     stored.append(numbers(spark, 1, 1, None, 2), "first")
     stored.append(numbers(spark, 1), "second")
     assert rows(stored.read(), "n") == [None, 1, 1, 1, 2]
-    assert rows(stored.read_without("first")) == [(1, "second")]
+    assert rows(stored.read().where(from_other_loads("first"))) == [(1, "second")]
 
 
 def test_a_failed_load_leaves_no_rows(spark, tmp_path):
@@ -57,7 +58,7 @@ def test_a_failed_write_leaves_the_previous_version(spark, tmp_path):
 
 
 def test_an_empty_partitioned_version_can_be_read(spark, tmp_path):
-    VersionedTable(spark, str(tmp_path), ["part"]).write(numbers(spark).withColumn("part", F.col("n")))
+    VersionedTable(spark, str(tmp_path), "part").write(numbers(spark).withColumn("part", F.col("n")))
     assert rows(VersionedTable(spark, str(tmp_path)).read(), "n", "part") == []
 
 
@@ -69,7 +70,7 @@ def test_history_is_divided_by_utc_date_and_never_rewritten_by_an_append(spark,
     assert before < data_files(tmp_path)
     dates = {path.name.removeprefix("ts_date=") for path in tmp_path.glob("ts_date=*")}
     assert dates == {"2025-08-07", "2025-08-08", "__HIVE_DEFAULT_PARTITION__"}
-    assert rows(history.read_since(at("00:10")), "load_id") == ["one", "two"]
+    assert rows(history.read_between(at("00:10")), "load_id") == ["one", "two"]
 
 
 def test_raw_files_come_back_under_any_key(spark, tmp_path):
