@@ -165,8 +165,8 @@ def battery_outliers(
     )
 
     def fleet_median(value: Column) -> Column:
-        median = exact_median(bikes.select(value.alias("value")), [], "value").first()["median"]
-        return F.lit(median).cast("double")
+        fleet = exact_median(bikes.select(value.alias("value")), [], "value").first()
+        return F.lit(fleet and fleet["median"]).cast("double")
 
     deviation = F.col("use_per_m") - fleet_median(F.col("use_per_m"))
     score = F.try_divide(_MODIFIED_Z_FACTOR * deviation, fleet_median(F.abs(deviation)))
