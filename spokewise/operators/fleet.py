@@ -76,9 +76,13 @@ def distinct_bikes_rollup(observations: DataFrame) -> DataFrame:
 
 
 def sliding_station_churn(hourly_sketches: DataFrame, length: timedelta = CHURN_LOOKBACK) -> DataFrame:
-    """Rows and estimated distinct bikes per station, in windows of ``length`` that start every hour."""
+    """Rows and estimated distinct bikes per station, in windows of ``length`` that start every hour.
+
+    Sketches are shuffled before they are copied to their windows. A busy station has no more of them than a quiet one.
+    """
     hour_no = period_number("period", HOUR)
-    windows = hourly_sketches.withColumn("start", F.explode(F.sequence(hour_no - (length // HOUR - 1), hour_no)))
+    starts = F.sequence(hour_no - (length // HOUR - 1), hour_no)
+    windows = hourly_sketches.repartition("station_id").withColumn("start", F.explode(starts))
     return windows.groupBy(period_start(F.col("start"), HOUR).alias("window_start"), "station_id").agg(
         F.sum("observations").alias("events_24h"), _merged_estimate().alias("distinct_bikes_24h")
     )

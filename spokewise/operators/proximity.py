@@ -7,11 +7,12 @@ are left in each, rather than comparing all pairs or capping the candidates.
 
 import math
 from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.functions.geo import cartesian, distance_m, usable_position
+from spokewise.functions.geo import EARTH_RADIUS_M, cartesian, distance_m, usable_position
 from spokewise.functions.times import utc_date
 from spokewise.operators.graph import with_component
 from spokewise.operators.skew import skew_join
@@ -22,6 +23,8 @@ _AXES = ("x", "y", "z")
 _CUBE = ["cube_x", "cube_y", "cube_z"]
 # Cubes are not split below this side, where rounding would start to decide which cube holds a point.
 _SMALLEST_SIDE_M = 1e-4
+# A generous bound on the rounding error in the dot product of two Earth-centred positions.
+_ROUNDING_M2 = 1.0
 _CUBES_PER_BLOCK = 8
 
 
@@ -30,17 +33,18 @@ def nearest_station(
 ) -> DataFrame:
     """For each observation without a station, the nearest one within ``radius_m``, or nulls.
 
-    A station is a candidate in every cube that it reaches. A cube with more than ``crowded_above``
-    candidates is split, and each part keeps only the stations that can be nearest somewhere in it.
-    An observation is then joined to its cube's short list, so the join never multiplies rows.
+    A station is a candidate in every cube in which it can be the nearest, and a cube with more than
+    ``crowded_above`` candidates is split. An observation is then joined to its cube's short list,
+    so the join never multiplies rows.
     """
     located = {axis: F.when(usable_position(), value) for axis, value in cartesian().items()}
     points = observations.where(F.col("station_id").isNull()).select("record_id", "lon", "lat").withColumns(located)
     docks = stations.where(usable_position()).groupBy("lon", "lat").agg(F.min("station_id").alias("id"))
     docks = docks.withColumns(cartesian())
 
-    side = radius_m
-    candidates = _in_cubes_within(docks, radius_m, side).select(*_CUBE, F.struct(*docks.columns).alias("dock"))
+    side = radius_m / 2
+    reached = _in_cubes_within(docks, radius_m, side).where(_meets_surface(side))
+    candidates = _contenders(reached.select(*_CUBE, F.struct(*docks.columns).alias("dock")), side)
     matches = []
     while True:
         points, candidates = points.withColumns(_cube_of(side)), write_through(candidates)
@@ -100,6 +104,16 @@ def _cube_of(side: float) -> dict[str, Column]:
     return {index: F.floor(F.col(axis) / side) for axis, index in zip(_AXES, _CUBE)}
 
 
+def _centre_of_cube(side: float) -> dict[str, Column]:
+    return {axis: (F.col(index) + 0.5) * side for axis, index in zip(_AXES, _CUBE)}
+
+
+def _meets_surface(side: float) -> Column:
+    """False for cubes that lie wholly above or below the ground, where no position can be."""
+    height = F.sqrt(sum(centre * centre for centre in _centre_of_cube(side).values())) - EARTH_RADIUS_M
+    return F.abs(height) <= side
+
+
 def _in_cubes_within(points: DataFrame, reach: float, side: float) -> DataFrame:
     """A copy of each point for every cube that has some spot within ``reach`` of it."""
     gaps = []
@@ -112,34 +126,49 @@ def _in_cubes_within(points: DataFrame, reach: float, side: float) -> DataFrame:
 
 
 def _nearest_candidate(points: DataFrame, candidates: DataFrame, radius_m: float) -> DataFrame:
-    """Match each point with the nearest of the few candidates of its cube."""
+    """Match each point with the nearest of the few candidates of its cube.
+
+    The nearest has the greatest dot product with the point. Only those that come within rounding of
+    it are measured along the great circle, which costs several times as much.
+    """
 
     def offer(dock: Column) -> Column:
         distance = distance_m("lon", "lat", dock["lon"], dock["lat"])
         return F.struct(distance.alias("distance_m"), dock["id"].alias("nearest_station_id"))
 
     short_lists = candidates.groupBy(*_CUBE).agg(F.collect_list("dock").alias("docks"))
-    best = F.array_min(F.filter(F.transform("docks", offer), lambda made: made["distance_m"] <= radius_m))
-    matched = skew_join(points, short_lists, _CUBE, "left").select("record_id", F.inline(F.array(best)))
-    return matched.select("record_id", "nearest_station_id", "distance_m")
+    finalists = F.filter("docks", lambda _, place: F.col("products")[place] >= F.col("greatest") - _ROUNDING_M2)
+    in_reach = F.col("greatest") >= EARTH_RADIUS_M**2 - radius_m**2 / 2 - _ROUNDING_M2
+    best = F.when(F.col("best.distance_m") <= radius_m, F.col("best"))
+    return (
+        skew_join(points, short_lists, _CUBE, "left")
+        .withColumn("products", F.transform("docks", lambda dock: reduce(add, (F.col(a) * dock[a] for a in _AXES))))
+        .withColumn("greatest", F.array_max("products"))
+        .withColumn("best", F.when(in_reach, F.array_min(F.transform(finalists, offer))))
+        .select("record_id", *(best[name].alias(name) for name in ("nearest_station_id", "distance_m")))
+    )
 
 
 def _candidates_of_parts(points: DataFrame, candidates: DataFrame, side: float) -> DataFrame:
-    """The candidates of the cubes of the smaller ``side`` that hold points.
+    """The candidates of those cubes of the smaller ``side`` that hold points."""
+    part = F.struct(*(index.alias(name) for name, index in _cube_of(side).items()))
+    parts = points.select(*_CUBE, part.alias("part")).distinct()
+    return _contenders(skew_join(candidates, parts, _CUBE).select("part.*", "dock"), side)
+
+
+def _contenders(candidates: DataFrame, side: float) -> DataFrame:
+    """The candidates that can be nearest somewhere in their cube.
 
     A station is dropped if the one nearest to the cube's centre beats it even in the corner that
     favours it most: the filtering test of Kanungo et al., "An Efficient k-Means Clustering Algorithm".
     """
-    part = F.struct(*(index.alias(name) for name, index in _cube_of(side).items()))
-    parts = points.select(*_CUBE, part.alias("part")).distinct()
-    offsets = [F.col(f"dock.{axis}") - (F.col(index) + 0.5) * side for axis, index in zip(_AXES, _CUBE)]
-    inherited = skew_join(candidates, parts, _CUBE).select("part.*", "dock")
-    inherited = inherited.withColumn("squared", sum(offset * offset for offset in offsets))
-    central = inherited.groupBy(*_CUBE).agg(F.min(F.struct("squared", "dock")).alias("central"))
+    offsets = [F.col(f"dock.{axis}") - centre for axis, centre in _centre_of_cube(side).items()]
+    measured = candidates.withColumn("squared", sum(offset * offset for offset in offsets))
+    central = measured.groupBy(*_CUBE).agg(F.min(F.struct("squared", "dock")).alias("central"))
     apart = sum(F.abs(F.col(f"dock.{axis}") - F.col(f"central.dock.{axis}")) for axis in _AXES)
     rounding = 1e-7 * (F.sqrt("squared") + side)
     can_win = F.col("squared") - F.col("central.squared") <= side * apart + rounding
-    return skew_join(inherited, central, _CUBE).where(can_win).select(*_CUBE, "dock")
+    return skew_join(measured, central, _CUBE).where(can_win).select(*_CUBE, "dock")
 
 
 def _summarize_cubes(placed: DataFrame) -> DataFrame:
@@ -149,10 +178,7 @@ def _summarize_cubes(placed: DataFrame) -> DataFrame:
 
 def _nearby_cubes(cubes: DataFrame, link_m: float, side: float) -> DataFrame:
     """Pairs ``one``, ``other`` of cubes that may be linked, found through blocks of a fixed number of cubes."""
-    centres = cubes.select(
-        F.struct(*cubes.columns).alias("one"),
-        *(((F.col(index) + 0.5) * side).alias(axis) for axis, index in zip(_AXES, _CUBE)),
-    )
+    centres = cubes.withColumns({"one": F.struct(*cubes.columns), **_centre_of_cube(side)}).select("one", *_AXES)
     block = _CUBES_PER_BLOCK * side
     visitors = _in_cubes_within(centres, 2 * link_m, block).select(*_CUBE, F.col("one").alias("other"))
     pairs = centres.withColumns(_cube_of(block)).join(visitors, _CUBE)

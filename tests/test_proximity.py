@@ -32,20 +32,29 @@ def test_nearest_station(spark, crowded_above):
     observations = telemetry(spark, [seen("b", NOW, lon=lon, lat=lat) for lon, lat in [*points.tolist(), (0, 0)]])
     found = proximity.nearest_station(observations, table(spark, listed, schemas.STATIONS), crowded_above=crowded_above)
 
-    expected = [
-        (f"S{to_docks.argmin():03d}a", pytest.approx(to_docks.min(), abs=1e-6)) if to_docks.min() <= 500 else (None, None)
-        for to_docks in all_distances(points, docks)
-    ]
+    nearest = [(f"S{to_docks.argmin():03d}a", to_docks.min()) for to_docks in all_distances(points, docks)]
+    expected = [(dock, pytest.approx(metres, abs=1e-6)) if metres <= 500 else (None, None) for dock, metres in nearest]
     assert [row[1:] for row in rows(found)] == [*expected, (None, None)]
 
 
+def test_of_stations_at_equal_distance_the_least_id_wins(spark):
+    step = 2**-9
+    sides = [(10.0, "a", "b"), (20.0, "d", "c")]
+    listed = [(name, 5, lon + aside, LAT) for lon, *names in sides for name, aside in zip(names, (-step, step))]
+    observations = telemetry(spark, [seen("b", NOW, lon=lon) for lon, *_ in sides])
+    found = proximity.nearest_station(observations, table(spark, listed, schemas.STATIONS))
+    assert rows(found, "nearest_station_id") == ["a", "c"]
+
+
 @pytest.mark.parametrize("max_pairs", [10**9, 100], ids=["plain", "refined"])
 def test_link_clusters(spark, max_pairs):
     chance = np.random.default_rng(2)
     crowds = [scatter(chance, 60, 2.0, lat=LAT + metres / METRES_PER_DEGREE) for metres in np.cumsum(range(33, 45))]
-    loose = [scatter(chance, 200, 200, lon=LON + 1), scatter(chance, 60, 60, lon=180), scatter(chance, 30, 40, lat=89.9995)]
-    places = np.vstack([*crowds, *loose, crowds[0]])
-    points = table(spark, [(n, *place) for n, place in enumerate(places.tolist())], "record_id bigint, lon double, lat double")
+    town = scatter(chance, 200, 200, lon=LON + 1)
+    far_off = [scatter(chance, 60, 60, lon=180), scatter(chance, 30, 40, lat=89.9995)]
+    places = np.vstack([*crowds, town, *far_off, crowds[0]])
+    numbered = [(n, *place) for n, place in enumerate(places.tolist())]
+    points = table(spark, numbered, "record_id bigint, lon double, lat double")
 
     linked, labels = all_distances(places, places) <= 30, np.arange(len(places))
     while ((lowest := np.where(linked, labels, len(places)).min(axis=1)) != labels).any():
