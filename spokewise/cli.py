@@ -1,15 +1,18 @@
 """The command line: ``python -m spokewise <job> ...``, or the same arguments after ``spark-submit``."""
 
 import argparse
+import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewise import schemas
 from spokewise.functions.times import as_utc
 from spokewise.jobs import dashboard, raw_files, refresh, snapshot_run, upkeep
+from spokewise.operators.flatten import PRETTY_PRINTED, READABLE, files_as_snapshots
 from spokewise.operators.serving import DEMAND_GRIDS, SERVING_TABLES, FleetProfile
 from spokewise.plans.catalog import QUERIES
 from spokewise.rules import FULL_RANGE_M
@@ -20,84 +23,123 @@ from spokewise.sources.serving_store import ServingStore
 from spokewise.streaming import ingest
 from spokewise.streaming.serving import ServingStream
 
-Command = Callable[[SparkSession, argparse.Namespace], int | None]
+# Runs a job and returns its exit status; None means success.
+Command = Callable[[argparse.Namespace], int | None]
 _SHOWN_ROWS = 20
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job and return its exit status."""
     args = _parser().parse_args(argv)
-    return args.command(SparkSession.getActiveSession() or build_session(args.master), args) or 0
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("spokewise").setLevel(logging.WARNING if args.quiet else logging.INFO)
+    return args.command(args) or 0
 
 
-def _snapshot_run(spark: SparkSession, args: argparse.Namespace) -> int:
+def _snapshot_run(args: argparse.Namespace) -> int:
     """Analyse each new snapshot file on its own; the exit status is 1 if one is unreadable."""
-    failed = snapshot_run.run_snapshots(spark, args.raw, args.output, _fleet(args)).where(~F.col("ok"))
-    if failures := failed.count():
-        print(f"{failures} files could not be read; the run log lists them all")
-        failed.select("object_key").show(_SHOWN_ROWS, truncate=False)
-    return 1 if failures else 0
+    job = (_spark(args), args.raw, args.output, _fleet(args))
+    if args.every:
+        snapshot_run.start_snapshot_runs(*job, every=args.every).awaitTermination()
+        return 0
+    runs = snapshot_run.run_snapshots(*job)
+    return _report_faults(runs.where(~F.col("ok")).select("object_key"), "could not be read")
 
 
-def _full_run(spark: SparkSession, args: argparse.Namespace) -> None:
+def _full_run(args: argparse.Namespace) -> None:
     """Load new raw files into history and rebuild the serving tables from all of it."""
-    refresh.run_full_history(spark, args.raw, args.output, args.as_of, _fleet(args))
+    refresh.run_full_history(_spark(args), args.raw, args.output, args.as_of, _fleet(args), args.statuses)
+
+
+def _stream(args: argparse.Namespace) -> None:
+    """Load new snapshots into history and update the serving tables without rebuilding them."""
+    spark = _spark(args)
+    if args.decoded:
+        snapshots = spark.readStream.schema(schemas.SNAPSHOTS).parquet(args.source)
+    else:
+        snapshots = files_as_snapshots(raw_zone.with_poll(raw_zone.stream_files(spark, args.source)), args.statuses)
+    ServingStream(spark, args.output, args.as_of, _fleet(args)).start(snapshots, args.every).awaitTermination()
 
 
-def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
+def _ingest(args: argparse.Namespace) -> None:
     """Load newly arrived raw files into history."""
-    history = History.inside(spark, args.output)
     if args.every:
-        ingest.start_ingest(args.raw, history, args.every, args.max_files).awaitTermination()
+        ingest.start_ingest(args.raw, _history(args), args.every, args.max_files, args.statuses).awaitTermination()
     else:
-        ingest.ingest_new_files(args.raw, history, args.max_files)
+        ingest.ingest_new_files(args.raw, _history(args), args.max_files, args.statuses)
 
 
-def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+def _backfill(args: argparse.Namespace) -> None:
     """Reload the polls of a time range into history."""
-    raw_files.backfill(args.raw, History.inside(spark, args.output), args.start, args.end)
+    raw_files.backfill(args.raw, _history(args), args.start, args.end, args.statuses)
 
 
-def _land(spark: SparkSession, args: argparse.Namespace) -> None:
+def _reconcile(args: argparse.Namespace) -> int:
+    """Check history against the raw files of a time range; the exit status is 1 if they differ."""
+    files = raw_zone.read_range(_spark(args), args.raw, args.start, args.end)
+    stored = _history(args).read_polled(args.start, args.end)
+    return _report_faults(raw_files.reconcile(files, stored, args.statuses), "differ from history")
+
+
+def _land(args: argparse.Namespace) -> None:
     """Store a Parquet table of decoded snapshots in the raw zone."""
-    raw_files.land_snapshots(spark.read.schema(schemas.SNAPSHOTS).parquet(args.snapshots), args.raw)
+    raw_files.land_snapshots(_spark(args).read.schema(schemas.SNAPSHOTS).parquet(args.snapshots), args.raw)
 
 
-def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
+def _validate(args: argparse.Namespace) -> None:
     """Count raw files by status and copy the unreadable ones to OUTPUT/file_quarantine."""
-    report = raw_files.validate_files(raw_zone.read_files(spark, args.raw), f"{args.output}/file_quarantine")
+    report = raw_files.validate_files(raw_zone.read_files(_spark(args), args.raw), f"{args.output}/file_quarantine")
     report.groupBy("status").count().orderBy("status").show()
 
 
-def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+def _compact(args: argparse.Namespace) -> None:
     """Write the history with identical observations folded to OUTPUT/compacted."""
-    upkeep.compact_history(History.inside(spark, args.output).read(), f"{args.output}/compacted")
-
-
-def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Follow a Parquet folder of decoded snapshots and keep history and serving tables current."""
-    snapshots = spark.readStream.schema(schemas.SNAPSHOTS).parquet(args.snapshots)
-    ServingStream(spark, args.output, args.as_of, _fleet(args)).start(snapshots, args.every).awaitTermination()
+    upkeep.compact_history(_history(args).read(), f"{args.output}/compacted")
 
 
-def _tab(spark: SparkSession, args: argparse.Namespace) -> None:
+def _tab(args: argparse.Namespace) -> None:
     """Print the top of a dashboard tab."""
-    dashboard.read_tab(ServingStore.configured(spark, args.output), args.table).show(args.rows, truncate=False)
+    store = ServingStore.configured(_spark(args), args.output)
+    dashboard.read_tab(store, args.table).show(args.rows, truncate=False)
 
 
-def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a ready-made query on a data folder; print its first rows or save all of them."""
-    result = QUERIES[args.name](spark, args.data)
+def _query(args: argparse.Namespace) -> None:
+    """Run a ready-made query; print its first rows or save all of them."""
+    query, moment = QUERIES[args.name], {"as_of": args.as_of} if args.as_of else {}
+    if moment and "as_of" not in inspect.signature(query).parameters:
+        raise SystemExit(f"{args.name} takes no --as-of")
+    result = query(_spark(args), args.data, **moment)
     if args.save:
         result.write.parquet(args.save)
     else:
         result.show(args.rows, truncate=False)
 
 
+def _list_queries(_: argparse.Namespace) -> None:
+    """List the ready-made queries."""
+    for name, query in sorted(QUERIES.items()):
+        print(f"{name}: {query.__doc__}")
+
+
+def _spark(args: argparse.Namespace) -> SparkSession:
+    return SparkSession.getActiveSession() or build_session(args.master, dict(args.conf))
+
+
+def _history(args: argparse.Namespace) -> History:
+    return History.inside(_spark(args), args.output)
+
+
 def _fleet(args: argparse.Namespace) -> FleetProfile:
     return FleetProfile(args.full_range, args.grid)
 
 
+def _report_faults(files: DataFrame, fault: str) -> int:
+    if count := files.count():
+        print(f"{count} files {fault}")
+        files.show(_SHOWN_ROWS, truncate=False)
+    return 1 if count else 0
+
+
 def _moment(text: str) -> datetime:
     return as_utc(datetime.fromisoformat(text))
 
@@ -106,40 +148,59 @@ def _seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 _ARGUMENTS = {
     "raw": {"help": "the raw zone"},
     "output": {"help": "the folder of history, state and serving tables"},
+    "source": {"help": "the raw zone, or with --decoded a folder of Parquet files"},
     "snapshots": {"help": "a Parquet table of decoded polls"},
     "start": {"type": _moment, "help": "first poll time, in UTC unless it has an offset"},
     "end": {"type": _moment, "help": "end of the range, excluded"},
     "table": {"choices": SERVING_TABLES},
-    "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "one of: %(choices)s"},
-    "data": {"help": "the folder with the input tables"},
-    "--as-of": {"type": _moment, "help": "the time to judge ghosts and churn by (default: now)"},
+    "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "a query that list-queries names"},
+    "data": {"help": "a folder with the input tables, or the output folder of the jobs"},
+    "--as-of": {"type": _moment, "help": "the time to judge ghosts and churn by"},
     "--full-range": {"type": float, "default": FULL_RANGE_M, "help": "metres on a full battery"},
     "--grid": {"choices": DEMAND_GRIDS, "default": "h3", "help": "cells of the demand map (default: h3)"},
     "--every": {"type": _seconds, "help": "keep running, with a batch every so many seconds"},
     "--max-files": {"type": int, "help": "most files per batch"},
+    "--decoded": {"action": "store_true", "help": "the source holds decoded polls rather than raw files"},
+    "--multi-line": {
+        "dest": "statuses",
+        "action": "store_const",
+        "const": READABLE + PRETTY_PRINTED,
+        "default": READABLE,
+        "help": "load pretty-printed files too",
+    },
     "--rows": {"type": int, "default": _SHOWN_ROWS, "help": "rows to print"},
     "--save": {"help": "a new folder for the result as Parquet"},
 }
+_FLEET = ["--full-range", "--grid"]
 _COMMANDS: dict[str, tuple[Command, list[str]]] = {
-    "snapshot-run": (_snapshot_run, ["raw", "output", "--full-range", "--grid"]),
-    "full-run": (_full_run, ["raw", "output", "--as-of", "--full-range", "--grid"]),
-    "ingest": (_ingest, ["raw", "output", "--every", "--max-files"]),
-    "backfill": (_backfill, ["raw", "output", "start", "end"]),
+    "snapshot-run": (_snapshot_run, ["raw", "output", "--every", *_FLEET]),
+    "full-run": (_full_run, ["raw", "output", "--as-of", "--multi-line", *_FLEET]),
+    "stream": (_stream, ["source", "output", "--decoded", "--every", "--as-of", "--multi-line", *_FLEET]),
+    "ingest": (_ingest, ["raw", "output", "--every", "--max-files", "--multi-line"]),
+    "backfill": (_backfill, ["raw", "output", "start", "end", "--multi-line"]),
+    "reconcile": (_reconcile, ["raw", "output", "start", "end", "--multi-line"]),
     "land": (_land, ["snapshots", "raw"]),
     "validate": (_validate, ["raw", "output"]),
     "compact": (_compact, ["output"]),
-    "stream": (_stream, ["snapshots", "output", "--every", "--as-of", "--full-range", "--grid"]),
     "tab": (_tab, ["output", "table", "--rows"]),
-    "query": (_query, ["name", "data", "--rows", "--save"]),
+    "query": (_query, ["name", "data", "--as-of", "--rows", "--save"]),
+    "list-queries": (_list_queries, []),
 }
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="spokewise", description="Fleet telemetry jobs on Apache Spark.")
     parser.add_argument("--master", help="the Spark master (default: as configured)")
+    parser.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting, as KEY=VALUE")
+    parser.add_argument("--quiet", action="store_true", help="log warnings only")
     jobs = parser.add_subparsers(required=True, metavar="job")
     for name, (command, arguments) in _COMMANDS.items():
         job = jobs.add_parser(name, help=command.__doc__, description=command.__doc__)

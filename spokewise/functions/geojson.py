@@ -9,6 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from spokewise.functions.expressions import let
 from spokewise.schemas import FEATURE
 
 LOADED_PROPERTIES = ("bike_id", "last_updated_dt", "current_range_meters", "station_id")
@@ -71,7 +72,7 @@ def _read_features(
         features = at_once["features"].alias("features")
         return F.when(at_once.isNotNull() & is_sound(features), F.struct(features)).otherwise(one_by_one)
 
-    return _let(_parse_whole(body, f"features: array<{feature_type}>"), choose)
+    return let(_parse_whole(body, f"features: array<{feature_type}>"), choose)
 
 
 def _parse_whole(body: Column, *fields: str) -> Column:
@@ -88,7 +89,7 @@ def _parse_whole(body: Column, *fields: str) -> Column:
         reached_end = (F.array_size(parsed["list"]) == 2) & (F.get(parsed["list"], 1)["end_of_body"] == size)
         return F.when(parsed["fault"].isNull() & reached_end, F.get(parsed["list"], 0))
 
-    return _let(F.from_json(wrapped, schema, _STRICT_JSON), body_if_whole)
+    return let(F.from_json(wrapped, schema, _STRICT_JSON), body_if_whole)
 
 
 def _read_feature(text: Column) -> Column:
@@ -101,7 +102,7 @@ def _read_feature(text: Column) -> Column:
             properties = properties.withField(name, _id_text(feature["properties"][name]))
         return F.struct(geometry.alias("geometry"), properties.alias("properties"))
 
-    return _let(F.from_json(text, _UNCHECKED_FEATURE, _STRICT_JSON), checked)
+    return let(F.from_json(text, _UNCHECKED_FEATURE, _STRICT_JSON), checked)
 
 
 def _id_text(value: Column) -> Column:
@@ -114,8 +115,3 @@ def _id_text(value: Column) -> Column:
 def _number(value: Column) -> Column:
     """A JSON number as a double, and null for any other variant."""
     return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))
-
-
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with the value computed once however often ``use`` refers to it."""
-    return F.transform(F.array(value), use)[0]

@@ -25,6 +25,11 @@ def instant(moment: datetime | Column | None) -> Column:
     return moment if isinstance(moment, Column) else F.lit(as_utc(moment))
 
 
+def in_span(ts: Column, start: datetime, end: datetime) -> Column:
+    """True for times from ``start``, included, to ``end``, excluded."""
+    return (ts >= instant(start)) & (ts < instant(end))
+
+
 def micros(span: timedelta) -> int:
     """A span in whole microseconds."""
     return span // timedelta(microseconds=1)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from spokewise.functions.object_keys import poll_key
 from spokewise.operators.feeds import file_report
-from spokewise.operators.flatten import READABLE, flatten_snapshots, flatten_files, decode_files
+from spokewise.operators.flatten import READABLE, decode_files, files_as_snapshots, flatten_files, flatten_snapshots
 from spokewise.sources import raw_zone
 from spokewise.sources.history import History
 from spokewise.sources.stored import AppendTable, write_parquet
@@ -53,30 +53,31 @@ def load_observations(
 ) -> DataFrame:
     """Write the observations in the files at ``raw_path`` as a new, flat Parquet table, and return it.
 
-    Broken files give no rows. Pass ``["multi_line"]`` as ``statuses`` to recover pretty-printed files.
+    Broken files give no rows. With ``PRETTY_PRINTED`` as ``statuses`` it recovers the files of that kind.
     """
     observations = flatten_files(raw_zone.read_files(spark, raw_path).drop("stored_at"), statuses)
     write_parquet(observations.hint("rebalance"), table_path)
     return spark.read.schema(observations.schema).parquet(table_path)
 
 
-def reconcile(files: DataFrame, history: History) -> DataFrame:
-    """The files of which history has too few or too many rows: ``file_rows`` against ``stored_rows``.
+def reconcile(files: DataFrame, stored: DataFrame, statuses: Collection[str] = READABLE) -> DataFrame:
+    """The readable files of which a history has too few or too many rows: ``file_rows`` against ``stored_rows``.
 
     A backfill of their poll times puts them right.
     """
-    loadable = F.when(F.col("status") == "ok", F.array_size("features")).otherwise(0).cast("long")
-    expected = decode_files(files).select("object_key", loadable.alias("file_rows"))
-    stored = history.read().groupBy("object_key").agg(F.count("*").alias("stored_rows"))
-    compared = expected.join(stored, "object_key", "left").fillna(0, ["stored_rows"])
+    file_rows = F.array_size("features").cast("long").alias("file_rows")
+    expected = files_as_snapshots(files, statuses).select("object_key", file_rows)
+    found = stored.groupBy("object_key").agg(F.count("*").alias("stored_rows"))
+    compared = expected.join(found, "object_key", "left").fillna(0, ["file_rows", "stored_rows"])
     return compared.where(F.col("file_rows") != F.col("stored_rows"))
 
 
-def backfill(root: str, history: History, start: datetime, end: datetime) -> None:
+def backfill(root: str, history: History, start: datetime, end: datetime, statuses: Collection[str] = READABLE) -> None:
     """Reload the polls from ``start`` up to ``end``: their rows in history become what the files hold now.
 
-    Rows of other polls stay, and so do rows that were not loaded from a feed's files or snapshots.
+    A poll whose file is gone or unreadable keeps its stored rows, so a wrong path or an expired raw
+    zone cannot empty the history.
     """
     files = raw_zone.with_poll(raw_zone.read_range(history.spark, root, start, end))
-    outdated = raw_zone.polled_between(F.col("snapshot_ts"), start, end) & F.col("feed_id").isNotNull()
-    history.replace_where(outdated, flatten_files(files), load_id="backfill")
+    reloaded = flatten_snapshots(files_as_snapshots(files, statuses), keep_empty=True)
+    history.replace_polls(reloaded, start, end, load_id="backfill")

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spokewise.jobs.refresh import refresh_serving_tables
 from spokewise.operators import serving
-from spokewise.operators.flatten import READABLE, flatten_snapshots, decode_files
+from spokewise.operators.flatten import READABLE, decode_files, flatten_snapshots
 from spokewise.operators.serving import DEFAULT_FLEET, FleetProfile
 from spokewise.parallel import run_together
 from spokewise.rules import POLL_EVERY

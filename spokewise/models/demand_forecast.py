@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokewise.functions.times import DAY, HOUR, hour_number, instant, period_number, period_start
+from spokewise.functions.times import DAY, HOUR, hour_number, in_span, period_number, period_start
 
 
 def forecast_station_demand(observations: DataFrame, start: datetime, hours: int = 24, days: int = 7) -> DataFrame:
@@ -18,9 +18,9 @@ def forecast_station_demand(observations: DataFrame, start: datetime, hours: int
     if not 1 <= hours <= 24 or days < 2:
         raise ValueError("a forecast covers 1 to 24 hours and needs at least 2 days to learn from")
     first = hour_number(start)
-    in_span = (F.col("ts") >= instant(start - days * DAY)) & (F.col("ts") < instant(start + hours * HOUR))
+    needed = in_span(F.col("ts"), start - days * DAY, start + hours * HOUR)
     demand = (
-        observations.where(in_span & F.col("station_id").isNotNull())
+        observations.where(needed & F.col("station_id").isNotNull())
         .groupBy("station_id", (period_number("ts", HOUR) - first).alias("offset"))
         .agg(F.count_distinct("bike_id").alias("bikes"))
     )
@@ -44,8 +44,9 @@ def forecast_station_demand(observations: DataFrame, start: datetime, hours: int
     level, pattern = F.avg(mean).over(station), F.var_pop(mean).over(station)
     noise = F.avg(F.col("mean_square") - mean * mean).over(station) / (days - 1)
     trust = F.least(F.greatest(1 - F.try_divide(noise, pattern), F.lit(0.0)), F.lit(1.0))
+    hour = period_start(F.col("slot").cast("long") + first, HOUR)
     return (
         slots.withColumn("predicted", (1 - trust) * level + trust * mean)
         .where(F.col("slot") < hours)
-        .select("station_id", period_start(F.col("slot").cast("long") + first, HOUR).alias("hour"), "actual", "predicted")
+        .select("station_id", hour.alias("hour"), "actual", "predicted")
     )

@@ -14,7 +14,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokewise.functions.times import HOUR, elapsed, instant, period_number, shifted
+from spokewise.functions.times import HOUR, elapsed, in_span, instant, period_number, shifted
 from spokewise.operators.timeline import ordered_reports
 from spokewise.rules import FULL_RANGE_M, GHOST_AFTER, low_range_limit
 from spokewise.workspace import materialize
@@ -37,7 +37,7 @@ class Backtest:
 
     def is_scored(self) -> Column:
         """True for the cases to predict."""
-        return (F.col("ts") >= instant(self.start)) & (F.col("ts") < instant(self.end))
+        return in_span(F.col("ts"), self.start, self.end)
 
 
 def low_range_risk(observations: DataFrame, backtest: Backtest, full_range_m: int = FULL_RANGE_M) -> DataFrame:
@@ -98,14 +98,17 @@ def _cases(observations: DataFrame, horizon: timedelta, full_range_m: int) -> Da
 def _predict(cases: DataFrame, outcome: str, backtest: Backtest) -> DataFrame:
     wanted = cases.where(backtest.is_training() | backtest.is_scored())
     cases = materialize(wanted.select("bike_id", "ts", outcome, "features"))
-    training = cases.where(backtest.is_training())
+    risk = _learn_risk(cases.where(backtest.is_training()), outcome)
+    return cases.where(backtest.is_scored()).select("bike_id", "ts", outcome, risk.alias("risk"))
+
+
+def _learn_risk(training: DataFrame, outcome: str) -> Column:
+    """The fitted probability of ``outcome``, as an expression over a case's ``features``."""
     size, positives = training.agg(F.count("*"), F.count_if(outcome)).first()
-    if 0 < positives < size:
-        examples = training.select(F.col(outcome).cast("double").alias("label"), array_to_vector("features").alias("features"))
-        model = LogisticRegression(regParam=1e-3, tol=1e-4).fit(examples)
-        terms = (weight * F.col("features")[place] for place, weight in enumerate(model.coefficients.toArray().tolist()))
-        risk = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
-    else:
+    if positives in (0, size):
         # With one outcome only there is nothing to separate; Laplace's rule gives its rate.
-        risk = F.lit((positives + 1) / (size + 2))
-    return cases.where(backtest.is_scored()).select("bike_id", "ts", outcome, risk.alias("risk"))
+        return F.lit((positives + 1) / (size + 2))
+    examples = training.select(F.col(outcome).cast("double"), array_to_vector("features")).toDF("label", "features")
+    model = LogisticRegression(regParam=1e-3, tol=1e-4).fit(examples)
+    terms = (weight * F.col("features")[place] for place, weight in enumerate(model.coefficients.toArray().tolist()))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

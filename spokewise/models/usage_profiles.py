@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.functions.constants import array_constant
+from spokewise.functions.expressions import array_constant
 from spokewise.functions.times import hour_of_day
 from spokewise.workspace import materialize
 

@@ -9,10 +9,10 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.functions.times import HOUR, elapsed, hour_start, period_number, period_start
+from spokewise.functions.times import HOUR, elapsed, hour_start, period_number, period_start, utc_date
 from spokewise.operators.ranking import exact_median
 from spokewise.operators.timeline import fold_runs, ordered_reports, time_steps
-from spokewise.rules import FULL_RANGE_M, LOW_RANGE_M
+from spokewise.rules import FULL_RANGE_M, LOW_RANGE_M, MIN_CHARGE_M, low_range_limit
 from spokewise.schemas import OBSERVATION_COLUMNS, RECORD_ORDER
 from spokewise.workspace import materialize
 
@@ -121,7 +121,7 @@ def low_range_episodes(observations: DataFrame, low_range_m: int = LOW_RANGE_M)
 
 
 def discharge_cycles(
-    observations: DataFrame, full_range_m: int = FULL_RANGE_M, min_charge_m: int = 4_500
+    observations: DataFrame, full_range_m: int = FULL_RANGE_M, min_charge_m: int = MIN_CHARGE_M
 ) -> DataFrame:
     """Each bike's history cut at every rise of at least ``min_charge_m``: a charge or a battery swap.
 
@@ -146,6 +146,27 @@ def discharge_cycles(
     )
 
 
+def charges_daily(
+    observations: DataFrame, full_range_m: int = FULL_RANGE_M, min_charge_m: int = MIN_CHARGE_M
+) -> DataFrame:
+    """The charges that open :func:`discharge_cycles`, by the date and station of the first report after each.
+
+    A charge came too late if the bike was low on range already, and too early if it was still half full.
+    """
+    reports = ordered_reports(observations, ["range_m", "station_id"], keep=F.col("range_m").between(0, full_range_m))
+    before, gained = F.col("prev_range_m"), F.col("range_m") - F.col("prev_range_m")
+    return (
+        reports.where(gained >= min_charge_m)
+        .groupBy(utc_date("ts").alias("ts_date"), "station_id")
+        .agg(
+            F.count("*").alias("charges"),
+            F.count_if(before < low_range_limit(full_range_m)).alias("too_late"),
+            F.count_if(2 * before >= full_range_m).alias("too_early"),
+            F.sum(gained).alias("gained_m"),
+        )
+    )
+
+
 def battery_outliers(
     trips: DataFrame, full_range_m: int = FULL_RANGE_M, min_trips: int = 3, max_score: float = 3.5
 ) -> DataFrame:

@@ -31,6 +31,17 @@ def demand_by_h3_cell(observations: DataFrame, resolution: int = H3_RESOLUTION,
     return h3_cells.with_place_id(places, resolution).groupBy(*by, "h3").agg(F.sum("count").alias("count"))
 
 
+def demand_zoom_levels(h3_demand: DataFrame, resolutions: Sequence[int] = range(5, H3_RESOLUTION + 1)) -> DataFrame:
+    """The counts of :func:`demand_by_h3_cell` added up for each ``resolution``, so that a map can zoom out.
+
+    None of the resolutions may be finer than that of the counts. The null cell cannot be drawn and is left out.
+    """
+    parents = F.array(*(h3_cells.parent_cell("h3", resolution) for resolution in resolutions))
+    levels = F.explode(F.map_from_arrays(F.lit(list(resolutions)), parents)).alias("resolution", "h3")
+    drawn = h3_demand.where(F.col("h3").isNotNull()).select("count", levels)
+    return drawn.groupBy("resolution", "h3").agg(F.sum("count").alias("count"))
+
+
 def demand_smoothed(observations: DataFrame, grid: HexGrid = CITY_GRID) -> DataFrame:
     """Each cell's own observations, and the mean over the cell and its six neighbours."""
     steps = [(0, 0), *NEIGHBOUR_STEPS]

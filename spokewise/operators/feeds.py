@@ -7,16 +7,16 @@ from pyspark.sql import functions as F
 
 from spokewise.functions.geojson import LOADED_PROPERTIES, read_properties
 from spokewise.functions.object_keys import key_feed, key_time
-from spokewise.functions.times import DAY, SECOND, period_number, shifted
+from spokewise.functions.times import DAY, SECOND, elapsed, period_number, shifted
+from spokewise.operators.flatten import READABLE, decode_files
 from spokewise.rules import POLL_EVERY
-
-_POLL = ["feed_id", "snapshot_ts"]
+from spokewise.schemas import POLL
 
 
 def latest_polls(snapshots: DataFrame) -> DataFrame:
     """The deliveries of each feed's newest poll."""
     newest = snapshots.groupBy("feed_id").agg(F.max("snapshot_ts").alias("snapshot_ts"))
-    return snapshots.join(newest, _POLL, "left_semi")
+    return snapshots.join(newest, list(POLL), "left_semi")
 
 
 def poll_sequence(polls: DataFrame) -> DataFrame:
@@ -25,12 +25,12 @@ def poll_sequence(polls: DataFrame) -> DataFrame:
     Polls are paired within a feed's day; only each day's last poll is passed on to the next day.
     """
     day = period_number("snapshot_ts", DAY)
-    distinct = polls.select(*_POLL).distinct().withColumn("day", day)
+    distinct = polls.select(*POLL).distinct().withColumn("day", day)
     days = distinct.groupBy("feed_id", "day").agg(F.max("snapshot_ts").alias("last_ts"))
     before_day = F.lag("last_ts").over(Window.partitionBy("feed_id").orderBy("day"))
     within_day = F.lag("snapshot_ts").over(Window.partitionBy("feed_id", "day").orderBy("snapshot_ts"))
     return distinct.join(days.withColumn("before_day", before_day), ["feed_id", "day"]).select(
-        *_POLL, F.coalesce(within_day, "before_day").alias("prev_ts")
+        *POLL, F.coalesce(within_day, "before_day").alias("prev_ts")
     )
 
 
@@ -54,13 +54,13 @@ def snapshot_changes(snapshots: DataFrame) -> DataFrame:
     both that bring a report time not seen in the earlier one. ``frozen`` marks a stuck feed, which
     repeats a non-empty list unchanged.
     """
-    polls = snapshots.dropDuplicates(_POLL)
+    polls = snapshots.dropDuplicates(list(POLL))
     earlier = polls.select("feed_id", F.col("snapshot_ts").alias("prev_ts"), F.col("features").alias("before"))
-    pairs = polls.join(poll_sequence(snapshots), _POLL).join(earlier, ["feed_id", "prev_ts"], "left")
+    pairs = polls.join(poll_sequence(snapshots), list(POLL)).join(earlier, ["feed_id", "prev_ts"], "left")
     features, before = F.col("features"), F.col("before")
     new_reports = F.array_except(_report_tags(features), _report_tags(before))
     compared = pairs.select(
-        *_POLL,
+        *POLL,
         F.col("prev_ts").isNotNull().alias("follows"),
         _bike_tags(features).alias("now"),
         _bike_tags(before).alias("then"),
@@ -74,7 +74,7 @@ def snapshot_changes(snapshots: DataFrame) -> DataFrame:
         "frozen": F.col("same"),
     }
     return compared.select(
-        *_POLL,
+        *POLL,
         F.array_size("now").cast("long").alias("bikes"),
         *(F.when(F.col("follows"), value).alias(name) for name, value in changes.items()),
     )
@@ -91,6 +91,23 @@ def file_report(decoded: DataFrame) -> DataFrame:
     )
 
 
+def feed_scorecard(files: DataFrame, every: timedelta = POLL_EVERY) -> DataFrame:
+    """Per feed: its files, how many of them were unreadable, empty or late, and the observations that they gave.
+
+    A file is late if it was stored more than ``every`` after its poll, when the next one was due.
+    """
+    status, delay_s = F.col("status"), F.col("delay_s")
+    timed = decode_files(files).withColumn("delay_s", elapsed(key_time("object_key"), "stored_at"))
+    return timed.groupBy(key_feed("object_key").alias("feed_id")).agg(
+        F.count("*").alias("files"),
+        F.count_if(~status.isin(*READABLE)).alias("unreadable"),
+        F.count_if(status == "no_features").alias("empty"),
+        F.count_if(delay_s > every / SECOND).alias("late"),
+        F.max(delay_s).alias("worst_delay_s"),
+        F.sum(F.when(status == "ok", F.array_size("features")).otherwise(0)).alias("observations"),
+    )
+
+
 def feed_schema_drift(files: DataFrame) -> DataFrame:
     """Every property that a feed has sent: how often, in which files, and whether the loader keeps it."""
     features = files.select("object_key", F.explode(read_properties(F.col("body"))).alias("values"))

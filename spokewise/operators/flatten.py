@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.functions import geojson
+from spokewise.functions.expressions import computed_once
 from spokewise.functions.times import parse_iso_time
 
 # Statuses of the files that the loader reads: one JSON object on one line.
 READABLE = ("ok", "no_features")
+# The status of the files that it reads only on request: one JSON object printed over several lines.
+PRETTY_PRINTED = ("multi_line",)
 
 
 def flatten_snapshots(snapshots: DataFrame, keep_empty: bool = False) -> DataFrame:
@@ -36,13 +39,16 @@ def flatten_snapshots(snapshots: DataFrame, keep_empty: bool = False) -> DataFra
 def decode_files(files: DataFrame) -> DataFrame:
     """Add to each file's ``body`` its ``status`` and its ``features``, typed as in a decoded snapshot."""
     body, collection = F.col("body"), F.col("collection")
-    # As a generator the parse runs once; the optimizer would copy a plain column into each filter on it.
-    parsed = files.withColumn("collection", F.explode_outer(F.array(geojson.read_collection(body))))
+    parsed = files.withColumn("collection", computed_once(geojson.read_collection(body)))
     status = geojson.body_status(body, collection)
     return parsed.select(*files.columns, status.alias("status"), "collection.features")
 
 
+def files_as_snapshots(files: DataFrame, statuses: Collection[str] = READABLE) -> DataFrame:
+    """The files that have one of the given statuses, with ``features`` in place of their ``body``."""
+    return decode_files(files).where(F.col("status").isin(*statuses)).drop("body", "status")
+
+
 def flatten_files(files: DataFrame, statuses: Collection[str] = READABLE) -> DataFrame:
-    """The observations in the ``body`` of those files that have one of the given statuses."""
-    chosen = decode_files(files).where(F.col("status").isin(*statuses))
-    return flatten_snapshots(chosen.drop("body", "status"))
+    """The observations in those files that have one of the given statuses."""
+    return flatten_snapshots(files_as_snapshots(files, statuses))

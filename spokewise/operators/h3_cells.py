@@ -13,10 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.functions import icosahedron
-from spokewise.functions.constants import array_constant
+from spokewise.functions.expressions import array_constant, computed_once
 from spokewise.functions.geo import cartesian, on_globe
 from spokewise.functions.hexgrid import nearest_centre
 from spokewise.functions.icosahedron import BASE_STEP, OMEGA
+from spokewise.functions.text import ascii_lower
 from spokewise.rules import H3_RESOLUTION
 
 GRID_PLACE = ("_face", "_i", "_j")
@@ -73,7 +74,7 @@ def with_place_id(places: DataFrame, resolution: int) -> DataFrame:
     return (
         places.withColumn("_top", F.aggregate(array_constant(steps_up), finest, _to_parent))
         .withColumn("_base", base)
-        .select(*places.drop(*GRID_PLACE).columns, _spelled_out(path, resolution).alias("h3"))
+        .select(*places.drop(*GRID_PLACE).columns, computed_once(_spelled_out(path, resolution)).alias("h3"))
     )
 
 
@@ -97,8 +98,7 @@ def _spelled_out(path: Column, resolution: int) -> Column:
     """The hexadecimal id for a base cell number followed by its digits. Unused digits are all ones."""
     unused_bits = _DIGIT_BITS * (MAX_RESOLUTION - resolution)
     fixed_bits = 1 << _CELL_MODE_BIT | resolution << _RESOLUTION_BIT | (1 << unused_bits) - 1
-    # Unlike ``lower``, this does not make every executor spend seconds on loading Unicode case tables.
-    return F.translate(F.hex(F.shiftleft(path, unused_bits) + fixed_bits), "ABCDEF", "abcdef")
+    return ascii_lower(F.hex(F.shiftleft(path, unused_bits) + fixed_bits))
 
 
 @cache

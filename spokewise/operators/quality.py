@@ -1,11 +1,23 @@
-"""Checks on single observations."""
+"""Data quality: faulty observations, slow deliveries, misspelled bike ids and errors in the station list."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokewise.functions.geo import usable_position
+from spokewise.functions.geo import distance_m, usable_position
+from spokewise.functions.text import ascii_lower
+from spokewise.functions.times import MINUTE, elapsed
+from spokewise.operators.skew import skew_join
+from spokewise.operators.stations import is_docked
+from spokewise.operators.timeline import is_report
 from spokewise.rules import FULL_RANGE_M
 
+# From one poll to three days.
+DELAY_LIMITS_MINUTES = (2, 10, 30, 60, 120, 360, 1_440, 4_320)
+# Positions are grouped into squares of this many degrees, about 100 m, to find where a station stands.
+_SQUARE_DEGREES = 0.001
+
 
 def with_faults(observations: DataFrame, full_range_m: int = FULL_RANGE_M) -> DataFrame:
     """Add ``reasons``: the names of the checks that a row fails, joined by commas; empty if it is clean."""
@@ -16,5 +28,87 @@ def with_faults(observations: DataFrame, full_range_m: int = FULL_RANGE_M) -> Da
         "bad_range": F.col("range_m").between(0, full_range_m),
         "bad_position": usable_position(),
     }
-    faults = (F.when(~passed.eqNullSafe(True), fault) for fault, passed in passes.items())
-    return observations.withColumn("reasons", F.concat_ws(",", *faults))
+    return observations.withColumn("reasons", _failed_checks(passes))
+
+
+def report_delays(observations: DataFrame, limits_minutes: Sequence[int] = DELAY_LIMITS_MINUTES) -> DataFrame:
+    """Distinct ``reports`` by the least limit, ``within_minutes``, in which a poll first brought them.
+
+    ``covered_pct`` is the share of all reports that a stream would accept with that lateness. The
+    null limit holds the rest. Polls before a report's own time are ignored, as they are by streams.
+    """
+    delay = elapsed("ts", F.min("snapshot_ts"), MINUTE).alias("delay")
+    arrived = observations.where(is_report() & (F.col("ts") <= F.col("snapshot_ts")))
+    within = F.coalesce(*(F.when(F.col("delay") <= limit, limit) for limit in sorted(limits_minutes)))
+    classes = arrived.groupBy("bike_id", "ts").agg(delay).groupBy(within.alias("within_minutes")).count()
+    # Both windows see one row per limit.
+    so_far = F.sum("count").over(Window.orderBy(F.asc_nulls_last("within_minutes")))
+    covered_pct = 100 * so_far / F.sum("count").over(Window.partitionBy())
+    return classes.select("within_minutes", F.col("count").alias("reports"), covered_pct.alias("covered_pct"))
+
+
+def bike_id_variants(observations: DataFrame) -> DataFrame:
+    """Ids that differ from a more frequent one, ``usual_id``, only in case or outer spaces.
+
+    Analyses compare ids exactly, so each variant splits a bike's history and soon passes for a ghost.
+    Among equally frequent spellings the least by code point is the usual one.
+    """
+    spellings = (
+        observations.where(F.col("bike_id").isNotNull())
+        .groupBy("bike_id")
+        .agg(F.count("*").alias("observations"))
+        .withColumn("plain", ascii_lower(F.trim("bike_id")))
+    )
+    usual_id = F.min_by("bike_id", F.struct(-F.col("observations"), "bike_id")).alias("usual_id")
+    matched = skew_join(spellings, spellings.groupBy("plain").agg(usual_id), ["plain"])
+    return matched.where(F.col("bike_id") != F.col("usual_id")).select("bike_id", "usual_id", "observations")
+
+
+def station_sites(observations: DataFrame) -> DataFrame:
+    """Per station in use: its ``observations``, and in ``lon`` and ``lat`` where its bikes say that it stands.
+
+    That is the mean position within the small square from which it was reported most, so stray fixes
+    have no pull on it. Without any usable position both are null.
+    """
+    square = F.when(usable_position(), F.struct(*(F.floor(F.col(axis) / _SQUARE_DEGREES) for axis in ("lon", "lat"))))
+    squares = (
+        observations.where(is_docked())
+        .groupBy("station_id", square.alias("square"))
+        .agg(F.count("*").alias("rows"), F.avg("lon").alias("lon"), F.avg("lat").alias("lat"))
+    )
+    site = F.max(F.when(F.col("square").isNotNull(), F.struct("rows", "square", "lon", "lat")))
+    sites = squares.groupBy("station_id").agg(F.sum("rows").alias("observations"), site.alias("site"))
+    return sites.select("station_id", "observations", "site.lon", "site.lat")
+
+
+def station_list_audit(sites: DataFrame, stations: DataFrame, max_offset_m: float = 100.0) -> DataFrame:
+    """The stations for which the hand-kept list needs a correction, given the :func:`station_sites`.
+
+    ``problems`` names each fault: the station is ``unlisted``, ``unused``, listed in ``conflicting``
+    ways, has ``no_capacity`` or ``no_position``, or is ``misplaced`` because even its nearest listed
+    position, ``offset_m`` away, is more than ``max_offset_m`` from its site.
+    """
+    known = sites.withColumnsRenamed({"lon": "site_lon", "lat": "site_lat"})
+    offset_m = F.when(usable_position(), distance_m("lon", "lat", "site_lon", "site_lat"))
+    compared = skew_join(stations.distinct(), known, ["station_id"], "left").groupBy("station_id")
+    listed = compared.agg(
+        F.count("*").alias("entries"),
+        F.bool_or(F.col("capacity") > 0).alias("has_capacity"),
+        F.bool_or(usable_position()).alias("has_position"),
+        F.min(offset_m).alias("offset_m"),
+    )
+    passes = {
+        "unused": F.col("observations") > 0,
+        "conflicting": F.col("entries") == 1,
+        "no_capacity": F.col("has_capacity"),
+        "no_position": F.col("has_position"),
+        "misplaced": F.coalesce(F.col("offset_m") <= max_offset_m, F.lit(True)),
+    }
+    problems = F.when(F.col("entries").isNull(), "unlisted").otherwise(_failed_checks(passes))
+    audited = sites.join(listed, "station_id", "full").fillna(0, ["observations"]).withColumn("problems", problems)
+    return audited.where(F.col("problems") != "").select(*sites.columns, "offset_m", "problems")
+
+
+def _failed_checks(passes: Mapping[str, Column]) -> Column:
+    """The names of the checks that are false or null, joined by commas."""
+    return F.concat_ws(",", *(F.when(~passed.eqNullSafe(True), name) for name, passed in passes.items()))

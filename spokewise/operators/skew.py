@@ -5,6 +5,7 @@ Aggregates need no help, since Spark reduces them before the shuffle. Windows an
 streams through :func:`thin_copies`.
 """
 
+import logging
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -12,6 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_log = logging.getLogger(__name__)
+
 # The number of rows up to which a key is never worth splitting.
 MIN_ROWS_SETTING = "spark.spokewise.hotKey.minRows"
 DEFAULT_MIN_ROWS = 100_000
@@ -40,7 +43,10 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     sizes = dict(heavy.orderBy(F.desc("count")).limit(max_keys + 1).collect())
     total = sizes.pop(None, 0)
     hot = [key for key, size in sizes.items() if size * max_keys > total]
-    return key_hash.isin(hot) if hot else None
+    if not hot:
+        return None
+    _log.info("splitting %d hot values of %s", len(hot), ", ".join(keys))
+    return key_hash.isin(hot)
 
 
 def skew_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -10,6 +10,7 @@ from spokewise.functions.times import MINUTE, elapsed, instant, shifted
 from spokewise.operators.skew import skew_join
 from spokewise.operators.timeline import fold_runs, ordered_reports
 from spokewise.rules import CHURN_LOOKBACK
+from spokewise.schemas import POLL
 
 
 def is_docked() -> Column:
@@ -24,9 +25,9 @@ def station_crowding(observations: DataFrame, by: Sequence[str] = ()) -> DataFra
 
 def poll_crowding(snapshots: DataFrame) -> DataFrame:
     """``bikes`` per feed, poll and station. A poll that was delivered several times counts once."""
-    polls = snapshots.select("feed_id", "snapshot_ts", F.col("features.properties.station_id").alias("listed"))
-    listed = polls.distinct().select("feed_id", "snapshot_ts", F.explode("listed").alias("station_id"))
-    return station_crowding(listed, by=["feed_id", "snapshot_ts"])
+    polls = snapshots.select(*POLL, F.col("features.properties.station_id").alias("listed"))
+    listed = polls.distinct().select(*POLL, F.explode("listed").alias("station_id"))
+    return station_crowding(listed, by=POLL)
 
 
 def capacities(stations: DataFrame) -> DataFrame:

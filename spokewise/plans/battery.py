@@ -93,6 +93,20 @@ GROUP BY bike_id, cycle_no
 """
 
 
+def charges_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Charges and battery swaps per day and station, and how many of them came too late or too early."""
+    return battery.charges_daily(read_telemetry(spark, data_dir))
+
+
+CHARGES_DAILY_SQL = f"""
+SELECT {sql.date()} AS ts_date, station_id, count(*) AS charges, count(*) FILTER (earlier < 2250) AS too_late,
+       count(*) FILTER (earlier >= 22500) AS too_early, sum(range_m - earlier)::BIGINT AS gained_m
+FROM (SELECT *, lag(range_m) OVER (PARTITION BY bike_id ORDER BY ts) AS earlier
+      FROM ({sql.REPORTS}) WHERE range_m BETWEEN 0 AND 45000)
+WHERE range_m - earlier >= 4500 GROUP BY ALL
+"""
+
+
 def battery_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bike's range use per metre ridden, flagged where it is far above the fleet's."""
     return battery.battery_outliers(trips.inferred_trips(read_telemetry(spark, data_dir)))

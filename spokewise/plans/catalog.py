@@ -13,6 +13,7 @@ from spokewise.plans import (
     history,
     models,
     movement,
+    quality,
     raw_files,
     serving,
     stations,
@@ -21,7 +22,7 @@ from spokewise.plans import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (raw_files, history, serving, battery, bikes, demand, stations, movement, fleet, streams, models)
+_MODULES = (raw_files, history, quality, serving, battery, bikes, demand, stations, movement, fleet, streams, models)
 
 # Every public function that one of these modules defines is a query.
 QUERIES: dict[str, Query] = {

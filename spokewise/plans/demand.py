@@ -20,6 +20,11 @@ def demand_by_h3_cell(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.demand_by_h3_cell(read_telemetry(spark, data_dir))
 
 
+def demand_zoom_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observations per H3 cell at the resolutions 5 to 9, for a map that zooms from the region to the street."""
+    return demand.demand_zoom_levels(demand_by_h3_cell(spark, data_dir))
+
+
 def demand_smoothed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Demand averaged over each hexagon and its six neighbours."""
     return demand.demand_smoothed(read_telemetry(spark, data_dir))

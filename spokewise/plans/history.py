@@ -108,22 +108,3 @@ FROM (SELECT ts, decay_pct_h AS earlier FROM ({sql.drops("first_load")})
       UNION ALL BY NAME SELECT ts, decay_pct_h FROM ({sql.drops()}))
 GROUP BY ALL
 """
-
-
-def observation_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The observations that fail a check, with their reasons; the others go to a clean table."""
-    folder = new_folder(spark, "checked")
-    telemetry = read_telemetry(spark, data_dir)
-    quarantine = upkeep.quarantine_observations(telemetry, f"{folder}/clean", f"{folder}/quarantine")
-    return quarantine.select("record_id", "bike_id", "ts", "reasons")
-
-
-OBSERVATION_QUARANTINE_SQL = f"""
-SELECT record_id, bike_id, ts, concat_ws(',',
-    CASE WHEN bike_id IS NULL OR trim(bike_id, ' ') = '' THEN 'no_bike' END,
-    CASE WHEN ts IS NULL THEN 'no_time' END,
-    CASE WHEN ts > snapshot_ts THEN 'future_time' END,
-    CASE WHEN range_m IS NULL OR range_m < 0 OR range_m > 45000 THEN 'bad_range' END,
-    CASE WHEN ({sql.USABLE}) IS NOT TRUE THEN 'bad_position' END) AS reasons
-FROM telemetry WHERE reasons <> ''
-"""

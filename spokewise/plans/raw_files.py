@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 from spokewise.functions.times import MINUTE
 from spokewise.jobs import raw_files
 from spokewise.operators import feeds
+from spokewise.operators.flatten import PRETTY_PRINTED
 from spokewise.plans import common_sql as sql
 from spokewise.plans.clock import RAW_FILES_END, SNAPSHOTS_END
 from spokewise.schemas import OBSERVATION_COLUMNS
 from spokewise.sources import raw_zone
 from spokewise.sources.datasets import read_raw_files, read_snapshots, spread, unpack_raw_zone
 from spokewise.sources.history import History
-from spokewise.workspace import new_folder
 from spokewise.streaming.control import arrival_waves
 from spokewise.streaming.ingest import ingest_new_files
+from spokewise.workspace import new_folder
 
 BACKFILL_START = SNAPSHOTS_END + 30 * MINUTE
 BACKFILL_END = RAW_FILES_END - 30 * MINUTE
@@ -33,7 +34,7 @@ RAW_ZONE_TO_SILVER_SQL = f"SELECT object_key, feature_pos, {sql.OBSERVATION} FRO
 def multiline_file_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observations in pretty-printed files, which the ordinary loader leaves out."""
     root = unpack_raw_zone(spark, data_dir)
-    return raw_files.load_observations(spark, root, new_folder(spark, "recovered"), statuses=["multi_line"])
+    return raw_files.load_observations(spark, root, new_folder(spark, "recovered"), PRETTY_PRINTED)
 
 
 MULTILINE_FILE_RECOVERY_SQL = f"""
@@ -100,6 +101,21 @@ SELECT object_key, status, len(feature_list) AS features, strlen(body) AS body_b
 """
 
 
+def feed_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How reliable each feed is: its unreadable, empty and late files against all that it delivered."""
+    return feeds.feed_scorecard(spread(read_raw_files(spark, data_dir)))
+
+
+FEED_SCORECARD_SQL = f"""
+SELECT feed_id, count(*) AS files, count(*) FILTER (status IN ('blank', 'malformed', 'multi_line')) AS unreadable,
+       count(*) FILTER (status = 'no_features') AS empty,
+       count(*) FILTER (stored_at > snapshot_ts + INTERVAL 2 MINUTES) AS late,
+       max({sql.seconds("snapshot_ts", "stored_at")}) AS worst_delay_s,
+       coalesce(sum(len(feature_list)) FILTER (status = 'ok'), 0)::BIGINT AS observations
+FROM ({sql.FILES}) GROUP BY ALL
+"""
+
+
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The properties that each feed sends and when they come and go, loaded or not."""
     return feeds.feed_schema_drift(spread(read_raw_files(spark, data_dir)))

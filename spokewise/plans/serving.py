@@ -78,7 +78,7 @@ def serving_tables_refresh(spark: SparkSession, data_dir: str, as_of: datetime =
     def stored_keys(run: str) -> DataFrame:
         def keys(name: str, table: DataFrame) -> DataFrame:
             key = F.col(HEADLINES[name].item) if HEADLINES[name].item else F.unix_seconds(HEADLINES[name].ts)
-            return table.select(F.lit(run).alias("run"), F.lit(name).alias("table_name"), key.cast("string").alias("key"))
+            return table.select(F.lit(run), F.lit(name), key.cast("string")).toDF("run", "table_name", "key")
 
         return reduce(DataFrame.unionByName, (keys(*table) for table in store.read_all(SERVING_TABLES).items()))
 

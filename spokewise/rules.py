@@ -6,6 +6,8 @@ from datetime import timedelta
 # Range of a full battery, and the share of it below which a bike needs a charge.
 FULL_RANGE_M = 45_000
 LOW_RANGE_SHARE = 0.05
+# The least rise in range that counts as a charge or a battery swap.
+MIN_CHARGE_M = 4_500
 # Silence after which a bike is a ghost, and the period over which station churn is counted.
 GHOST_AFTER = timedelta(hours=6)
 CHURN_LOOKBACK = timedelta(hours=24)

@@ -13,6 +13,8 @@ SNAPSHOTS = f"feed_id string, snapshot_ts timestamp, features array<{FEATURE}>"
 RAW_FILES = "object_key string, stored_at timestamp, body string"
 STATIONS = "station_id string, capacity bigint, lon double, lat double"
 
+# Columns that name a poll.
+POLL = ("feed_id", "snapshot_ts")
 # Columns that order a bike's observations of equal time, by where the rows come from. Nulls sort
 # first, so FILE_ORDER puts rows that came with a record id before those loaded from files.
 RECORD_ORDER = ("record_id",)

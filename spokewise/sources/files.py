@@ -1,8 +1,15 @@
 """The few file operations that DataFrames lack, on any file system that Spark itself can reach."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
+def literal(path: str) -> str:
+    """The path with its wildcard characters escaped, since Spark's readers take every path for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Location:
     """A path together with the Hadoop file system that holds it."""
 
@@ -26,10 +33,6 @@ class Location:
         """The paths that match this one, read as a glob pattern."""
         return [status.getPath().toString() for status in self._system.globStatus(self._path) or ()]
 
-    def has_matches(self) -> bool:
-        """Whether anything matches the path, read as a glob pattern."""
-        return bool(self._system.globStatus(self._path))
-
     def rename(self, target: "Location") -> None:
         """Give the file or folder another name."""
         if not self._system.rename(self._path, target._path):

@@ -1,15 +1,18 @@
 """The history of all observations: Parquet, divided by the UTC date of the report."""
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewise import schemas
-from spokewise.functions.times import as_utc, instant, utc_date
+from spokewise.functions.times import as_utc, in_span, instant, utc_date
 from spokewise.sources.stored import AppendTable, PartitionValue, partition_values, write_parquet
 from spokewise.workspace import materialize
 
+_log = logging.getLogger(__name__)
+
 # A row has either a record id or the feed, file and position that it was loaded from.
 HISTORY = f"{schemas.TELEMETRY}, feed_id string, object_key string, feature_pos int, ts_date date"
 
@@ -51,26 +54,34 @@ class History(AppendTable):
         record_id = F.coalesce("record_id", origin).alias("record_id")
         return self.read().select(record_id, *schemas.OBSERVATION_COLUMNS, "snapshot_ts")
 
-    def replace_where(self, outdated: Column, rows: DataFrame, load_id: str) -> None:
-        """Make the stored rows that meet ``outdated`` equal to ``rows``, which must meet it too.
+    def read_polled(self, start: datetime, end: datetime) -> DataFrame:
+        """The rows that the polls from ``start`` up to ``end`` brought, whatever the dates of their reports."""
+        return self.read().where(in_span(F.col("snapshot_ts"), start, end))
+
+    def replace_polls(self, reloaded: DataFrame, start: datetime, end: datetime, load_id: str) -> None:
+        """Make the stored rows of some polls from ``start`` up to ``end`` equal to their ``reloaded`` rows.
 
-        Missing rows are appended. Only a date that holds a row which has to go is rewritten, so
-        filling a gap, or doing the same again, touches no stored file.
+        A reloaded row without a ``feature_pos`` stands for a poll that lists no bike. Missing rows are
+        appended. Only a date that holds a row which has to go is rewritten, so filling a gap, or doing
+        the same again, touches no stored file.
         """
-        rows, stored = self.conform(rows, load_id), self.read().where(outdated).drop("load_id")
+        stored, is_observation = self.read_polled(start, end), F.col("feature_pos").isNotNull()
         if stored.isEmpty():
-            self.insert(rows)
+            self.insert(self.conform(reloaded.where(is_observation), load_id))
             return
-        rows = materialize(rows)
-        stale_dates = dates_of(stored.exceptAll(rows.drop("load_id")))
-        missing = rows.drop("load_id").where(~_on_dates(stale_dates)).exceptAll(stored)
-        self.insert(self.conform(missing, load_id))
+        reloaded = materialize(self.conform(reloaded, load_id))
+        polls, rows = reloaded.select(*schemas.POLL).distinct(), reloaded.where(is_observation)
+        wanted = rows.drop("load_id")
+        stored = materialize(stored.join(polls, polls.columns, "left_semi").select(*wanted.columns))
+        stale_dates = dates_of(stored.exceptAll(wanted))
+        self.insert(self.conform(wanted.where(~_on_dates(stale_dates)).exceptAll(stored), load_id))
         if stale_dates:
-            kept = self.read_partitions(stale_dates).where(~outdated.eqNullSafe(True))
-            self._rewrite(stale_dates, kept.unionByName(rows.where(_on_dates(stale_dates))))
+            kept = self.read_partitions(stale_dates).join(polls, polls.columns, "left_anti")
+            self._rewrite(stale_dates, rows.where(_on_dates(stale_dates)).unionByName(kept))
 
     def _rewrite(self, dates: set[PartitionValue], rows: DataFrame) -> None:
         """Replace the given dates by ``rows``. Spark swaps a date's files once all new ones are written."""
+        _log.info("rewriting %d dates of %s", len(dates), self.path)
         emptied = dates - dates_of(rows)
         writer = rows.hint("rebalance", "ts_date").write.partitionBy("ts_date")
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)

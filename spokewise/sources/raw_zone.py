@@ -14,17 +14,15 @@ import zlib
 from collections.abc import Iterator
 from datetime import datetime
 from functools import reduce
-from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokewise import schemas
 from spokewise.functions.object_keys import KEY_PATTERN, key_feed, key_time
-from spokewise.functions.times import DAY, HOUR, MINUTE, as_utc, instant
-from spokewise.sources.files import Location
+from spokewise.functions.times import DAY, HOUR, MINUTE, as_utc, in_span
+from spokewise.sources.files import Location, literal
 
 # Characters of a key that are percent-encoded in its path: Hadoop cannot open a name with a colon,
 # and Spark skips names that start with an underscore or a dot. It also keeps ".." inside the zone.
@@ -56,18 +54,18 @@ def stream_files(spark: SparkSession, root: str, max_files_per_batch: int | None
 
 def read_range(spark: SparkSession, root: str, start: datetime, end: datetime) -> DataFrame:
     """The files of all feeds' polls from ``start`` up to ``end``; no other hour's folder is listed."""
+    start, end = as_utc(start), as_utc(end)
+    if start > end:
+        raise ValueError(f"the range starts at {start}, after its end at {end}")
+    if not Location(spark, root).exists():
+        raise FileNotFoundError(f"there is no raw zone at {root}")
     parts = []
-    for names, folders in _range_patterns(as_utc(start), as_utc(end)).items():
-        patterns = [f"{root}/*/raw/{folder}" for folder in folders]
-        if found := [pattern for pattern in patterns if Location(spark, pattern).has_matches()]:
-            parts.append(_as_raw_files(spark.read.load(found, **_WHOLE_FILES, pathGlobFilter=names), root))
-    files = reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], schemas.RAW_FILES)
-    return files.where(polled_between(key_time("object_key"), start, end))
-
-
-def polled_between(snapshot_ts: Column, start: datetime, end: datetime) -> Column:
-    """True for poll times from ``start``, included, to ``end``, excluded."""
-    return (snapshot_ts >= instant(start)) & (snapshot_ts < instant(end))
+    for names, folders in _range_patterns(start, end).items():
+        found = [literal(path) for folder in folders for path in Location(spark, f"{root}/*/raw/{folder}").matches()]
+        if found:
+            parts.append(spark.read.load(found, **_WHOLE_FILES, pathGlobFilter=names))
+    stored = reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], _WHOLE_FILES["schema"])
+    return _as_raw_files(stored, root).where(in_span(key_time("object_key"), start, end))
 
 
 def with_poll(files: DataFrame) -> DataFrame:

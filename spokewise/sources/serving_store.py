@@ -12,6 +12,7 @@ The format and its options, credentials included, come from the session's config
     The environment variable that holds an option's value, which keeps a secret out of the settings.
 """
 
+import logging
 import os
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -22,6 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokewise.parallel import run_together
 
+_log = logging.getLogger(__name__)
+
 SETTINGS_PREFIX = "spark.spokewise.sink."
 # The key that document stores add to every row.
 STORE_KEY = "_id"
@@ -49,6 +52,7 @@ class ServingStore:
     def overwrite(self, name: str, rows: DataFrame) -> None:
         """Replace a table. Without rows it is left empty but readable."""
         rows.write.format(self.format).options(**self._options(name)).mode("overwrite").save()
+        _log.info("replaced serving table %s", name)
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table."""

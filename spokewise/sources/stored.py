@@ -3,6 +3,7 @@
 Both kinds rely on empty marker files, which Parquet readers skip, and assume one writer at a time.
 """
 
+import logging
 from collections.abc import Collection, Sequence
 from functools import reduce
 from operator import and_
@@ -13,6 +14,8 @@ from pyspark.sql.types import StructType
 
 from spokewise.sources.files import Location
 
+_log = logging.getLogger(__name__)
+
 # The value of a partition column as text, or None for the partition of nulls.
 PartitionValue = str | None
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -86,9 +89,11 @@ class AppendTable:
         """
         rows = self.conform(rows, load_id)
         if not is_first_attempt(self.spark, self.path, load_id):
+            _log.warning("load %s of %s was tried before; adding only what is missing", load_id, self.path)
             stored = self.read().where(F.col("load_id") == load_id)
             rows = _without_keys(rows, stored, key) if key else rows.exceptAll(stored)
         self.insert(rows)
+        _log.info("appended load %s to %s", load_id, self.path)
 
     def insert_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add the rows whose ``key`` is not stored yet. The key must determine the partition, if there is one."""
@@ -142,7 +147,7 @@ class VersionedTable:
         slot = (int(folders[newest].rpartition("-")[2]) + 1) % self._SLOTS if folders else 0
         folder = f"{self.path}/slot-{slot}"
         write_parquet(rows, folder, "overwrite", self.partition_by)
-        if self.partition_by and not Location(self.spark, f"{folder}/*=*").has_matches():
+        if self.partition_by and not Location(self.spark, f"{folder}/*=*").matches():
             # A partitioned write of no rows leaves no file to read the columns from.
             write_parquet(rows.limit(0), folder, "append")
         Location(self.spark, f"{folder}/_version-{version}").touch()

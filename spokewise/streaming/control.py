@@ -36,11 +36,13 @@ def arrival_waves(table: DataFrame, arrival: str, waves: int = 3) -> list[DataFr
 def replay(waves: list[DataFrame], start_job: Callable[[DataFrame], StreamingQuery]) -> None:
     """Run a job on a stream of the waves, stopping it after each and resuming it for the next.
 
-    Waves are written to a new inbox side by side, and each is then shown to the stream in one step.
+    Waves are written side by side, and each is then moved to the stream's inbox in one step.
     """
     spark = waves[0].sparkSession
-    inbox = new_folder(spark, "inbox")
-    run_together(spark, (partial(wave.write.parquet, f"{inbox}/held-{n}") for n, wave in enumerate(waves)))
-    for n, wave in enumerate(waves):
-        Location(spark, f"{inbox}/held-{n}").rename(Location(spark, f"{inbox}/wave-{n}"))
-        start_job(spark.readStream.schema(wave.schema).parquet(f"{inbox}/wave-*")).awaitTermination()
+    held, inbox = new_folder(spark, "held"), new_folder(spark, "inbox")
+    run_together(spark, (partial(wave.write.parquet, f"{held}/wave-{n}") for n, wave in enumerate(waves)))
+    Location(spark, inbox).make_folder()
+    stream = spark.readStream.schema(waves[0].schema).parquet(inbox, recursiveFileLookup=True)
+    for n in range(len(waves)):
+        Location(spark, f"{held}/wave-{n}").rename(Location(spark, f"{inbox}/wave-{n}"))
+        start_job(stream).awaitTermination()

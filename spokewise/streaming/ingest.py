@@ -1,11 +1,12 @@
 """Loading snapshot files into history as they arrive, each exactly once."""
 
+from collections.abc import Collection
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from spokewise.operators.flatten import flatten_files
+from spokewise.operators.flatten import READABLE, flatten_files
 from spokewise.session import default_setting
 from spokewise.sources import raw_zone
 from spokewise.sources.history import History
@@ -15,7 +16,11 @@ _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def start_ingest(
-    raw_root: str, history: History, every: timedelta | None = None, max_files_per_batch: int | None = None
+    raw_root: str,
+    history: History,
+    every: timedelta | None = None,
+    max_files_per_batch: int | None = None,
+    statuses: Collection[str] = READABLE,
 ) -> StreamingQuery:
     """Stream one raw zone into a history.
 
@@ -27,11 +32,13 @@ def start_ingest(
         history.append(observations, f"ingest-{batch_id}")
 
     files = raw_zone.with_poll(raw_zone.stream_files(history.spark, raw_root, max_files_per_batch))
-    return start(flatten_files(files).writeStream.foreachBatch(append), history.path, every)
+    return start(flatten_files(files, statuses).writeStream.foreachBatch(append), history.path, every)
 
 
-def ingest_new_files(raw_root: str, history: History, max_files_per_batch: int | None = None) -> None:
+def ingest_new_files(
+    raw_root: str, history: History, max_files_per_batch: int | None = None, statuses: Collection[str] = READABLE
+) -> None:
     """Load the files that have arrived since the last call, then stop."""
     # A backlog can be large, and by default Spark starts one task per file just to look up its size.
     with default_setting(history.spark, _LISTING_TASKS, history.spark.sparkContext.defaultParallelism):
-        start_ingest(raw_root, history, max_files_per_batch=max_files_per_batch).awaitTermination()
+        start_ingest(raw_root, history, None, max_files_per_batch, statuses).awaitTermination()

@@ -117,14 +117,15 @@ class ServingStream:
     def _recent_sightings(self, batch: _Batch) -> DataFrame:
         """Recent rows per station and bike. Of the history, only what has crossed the limit since is read."""
         table, limit = self._state["sightings"], batch.as_of - CHURN_LOOKBACK
-        stored = table.read(before=batch.number)
-        any_row = None if stored is None else stored.select("limit").first()
-        limits = [limit, datetime.fromisoformat(any_row["limit"])] if any_row else [limit]
-        crossed = self.history.read_between(*sorted(limits)).where(from_other_loads(batch.load_id))
-
         is_recent = F.col("ts") >= instant(limit)
-        moved = crossed.unionByName(batch.rows.where(is_recent))
-        changes = stations.count_sightings(moved, weight=F.when(is_recent, 1).otherwise(-1))
-        totals = increments.add_up(None if stored is None else stored.drop("limit"), changes, ["events"])
-        table.write(totals.where(F.col("events") > 0).withColumn("limit", F.lit(limit.isoformat())), batch.number)
+        changed, stored = batch.rows.where(is_recent), table.read(before=batch.number)
+        if stored is not None:
+            # Without a stored sighting no row of the history is counted, so all from the new limit on are read.
+            old_limit = [datetime.fromisoformat(text) for (text,) in stored.select("recent_from").take(1)]
+            crossed = self.history.read_between(*sorted([limit, *old_limit]))
+            changed = changed.unionByName(crossed.where(from_other_loads(batch.load_id)))
+            stored = stored.drop("recent_from")
+        changes = stations.count_sightings(changed, weight=F.when(is_recent, 1).otherwise(-1))
+        totals = increments.add_up(stored, changes, ["events"]).where(F.col("events") > 0)
+        table.write(totals.withColumn("recent_from", F.lit(limit.isoformat())), batch.number)
         return table.read()

@@ -1,4 +1,4 @@
-"""Comparing results regardless of row order, and running SQL over the same data with DuckDB."""
+"""Looking at results: their rows in any order, their plans, and what DuckDB makes of the same data."""
 
 import duckdb
 import numpy as np
@@ -35,6 +35,11 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             raise AssertionError(f"{name} differs:\n   got {got}\nwanted {wanted}")
 
 
+def physical_plan(result: DataFrame) -> str:
+    """The text of the plan by which Spark would compute a result."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def _in_order(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     exact = {name: table[name] for name in table.column_names if not pa.types.is_floating(table[name].type)}

@@ -1,9 +1,11 @@
 """The command line, from decoded snapshots to the dashboard."""
 
+import pytest
+
 from spokewise.cli import main
 from spokewise.jobs.refresh import read_digest
 from spokewise.sources.history import History
-from tests.builders import collection, feature, key, rows, store_files
+from tests.builders import at, collection, feature, key, rows, store_files
 
 
 def test_jobs_share_one_output_folder(spark, data_root, tmp_path, capsys):
@@ -21,10 +23,29 @@ def test_jobs_share_one_output_folder(spark, data_root, tmp_path, capsys):
 
 
 def test_stream_fills_the_serving_tables(spark, data_root, tmp_path):
-    assert main(["stream", f"{data_root}/sf0.001/snapshots.parque[t]", str(tmp_path), "--grid", "city"]) == 0
+    assert main(["stream", f"{data_root}/sf0.001/snapshots.parque[t]", str(tmp_path), "--decoded"]) == 0
     assert "station_crowding" in rows(read_digest(spark, str(tmp_path)), "table_name")
 
 
+def test_raw_files_are_streamed_and_then_queried_in_place(spark, tmp_path):
+    polls = {key("20:00"): ("2025-08-08 20:00", 900, None), key("20:02"): ("2025-08-08 20:01", 450, 2)}
+    bodies = {name: collection(feature("b", time, left), indent=indent) for name, (time, left, indent) in polls.items()}
+    root, output = store_files(tmp_path / "raw", bodies), str(tmp_path / "out")
+    assert main(["stream", root, output, "--multi-line", "--grid", "city"]) == 0
+    assert ("decay_summary", None, at("20:00"), 1.0) in rows(read_digest(spark, output))
+    assert main(["query", "ghost_bikes", output, "--as-of", "2025-08-09T02:02", "--save", f"{tmp_path}/ghosts"]) == 0
+    assert rows(spark.read.parquet(f"{tmp_path}/ghosts"), "bike_id", "range_m") == [("b", 450)]
+
+
+def test_reconciling_fails_until_the_gap_is_filled(spark, tmp_path, capsys):
+    root = store_files(tmp_path / "raw", {key("20:00"): collection(feature("b"))})
+    arguments = [root, str(tmp_path / "out"), "2025-08-08", "2025-08-09"]
+    assert main(["reconcile", *arguments]) == 1
+    assert key("20:00") in capsys.readouterr().out
+    assert main(["backfill", *arguments]) == 0
+    assert main(["reconcile", *arguments]) == 0
+
+
 def test_an_unreadable_snapshot_fails_the_run(spark, tmp_path, capsys):
     root = store_files(tmp_path / "raw", {key("20:00"): collection(feature("b")), key("20:02"): "{"})
     arguments = [str(tmp_path / "out"), "--grid", "city"]
@@ -36,3 +57,13 @@ def test_an_unreadable_snapshot_fails_the_run(spark, tmp_path, capsys):
 def test_a_query_can_be_saved(spark, data_root, tmp_path):
     assert main(["query", "station_crowding", f"{data_root}/sf0.001", "--save", f"{tmp_path}/saved"]) == 0
     assert spark.read.parquet(f"{tmp_path}/saved").columns == ["station_id", "bikes"]
+
+
+def test_queries_are_listed_with_their_purpose(capsys):
+    assert main(["list-queries"]) == 0
+    assert "station_crowding: The number of observations per station." in capsys.readouterr().out
+
+
+def test_a_time_is_refused_by_a_query_that_would_ignore_it():
+    with pytest.raises(SystemExit, match="takes no --as-of"):
+        main(["query", "station_crowding", "anywhere", "--as-of", "2025-08-08"])

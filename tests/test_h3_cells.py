@@ -5,10 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from spokewise.functions.geo import cartesian
-from spokewise.operators.demand import demand_by_h3_cell
+from spokewise.operators.demand import demand_by_h3_cell, demand_zoom_levels
 from spokewise.operators.h3_cells import with_h3_cell
 from tests.builders import rows, table
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, physical_plan
 
 POSITIONS = "lat double, lon double"
 PENTAGONS = {4, 14, 24, 38, 49, 58, 63, 72, 83, 97, 107, 117}
@@ -59,6 +59,22 @@ def test_demand_has_one_row_per_cell_and_one_for_invalid_positions(spark, globe)
     assert rows(demand)[0] == (None, 3)
 
 
+def test_zoom_levels_add_each_cell_to_its_parents(spark):
+    children = [("8928308280fffff", 2), ("8928308280bffff", 3), ("89283082877ffff", 7), (None, 11)]
+    levels = demand_zoom_levels(table(spark, children, "h3 string, count bigint"), resolutions=[0, 5, 8])
+    assert rows(levels) == [
+        (0, "8029fffffffffff", 12),
+        (5, "85283083fffffff", 12),
+        (8, "8828308281fffff", 5),
+        (8, "8828308287fffff", 7),
+    ]
+
+
+def test_a_filter_on_the_id_does_not_repeat_its_arithmetic(globe):
+    located = demand_by_h3_cell(globe).where(F.col("h3").isNotNull())
+    assert physical_plan(located).count("hex(") == 1
+
+
 def test_ids_equal_those_of_the_h3_package(spark):
     h3 = pytest.importorskip("h3")
     places = np.random.default_rng(1).uniform([-90, -180], [90, 180], (20_000, 2)).tolist()

@@ -4,15 +4,14 @@ import gzip
 import json
 import os
 
-import pytest
 from pyspark.sql import functions as F
 
 from spokewise import schemas
 from spokewise.jobs import dashboard, raw_files, refresh, upkeep
 from spokewise.jobs.decay_repair import DecayLedger
-from spokewise.jobs.snapshot_run import run_log, run_snapshots
+from spokewise.jobs.snapshot_run import run_log, run_snapshots, start_snapshot_runs
 from spokewise.operators import battery
-from spokewise.operators.flatten import flatten_snapshots
+from spokewise.operators.flatten import flatten_files, flatten_snapshots
 from spokewise.operators.serving import SERVING_TABLES, FleetProfile
 from spokewise.sources import raw_zone
 from spokewise.sources.datasets import read_telemetry
@@ -41,7 +40,8 @@ def test_snapshot_runs_serve_each_feeds_newest_good_poll(spark, tmp_path):
         key("20:00", "south"): collection(feature("b3", station_id="far")),
     }
     assert run(first) == [(key("20:00"), True, 1, 0), (key("20:02"), True, 2, 1), (key("20:00", "south"), True, 1, 0)]
-    assert rows(store.read("station_crowding"), "feed_id", "station_id", "bikes") == [("north", "new", 2), ("south", "far", 1)]
+    crowding = rows(store.read("station_crowding"), "feed_id", "station_id", "bikes")
+    assert crowding == [("north", "new", 2), ("south", "far", 1)]
 
     before = {name: data_files(output / name) for name in [*SERVING_TABLES, "telemetry"]}
     assert run({key("20:04"): '{"features": ['}) == [(key("20:04"), False, None, None)]
@@ -61,6 +61,23 @@ def test_a_stopped_snapshot_run_is_made_good_by_the_next(spark, tmp_path):
     assert rows(run_log(spark, output).read(), "object_key") == [key("20:00"), key("20:02")]
 
 
+def test_a_watched_zone_runs_each_new_file_once(spark, tmp_path):
+    output = str(tmp_path / "out")
+    for bodies in ({key("20:00"): collection(feature("b1")), key("20:02"): "{"}, {key("20:04"): collection(None)}, {}):
+        start_snapshot_runs(spark, store_files(tmp_path / "raw", bodies), output, every=None).awaitTermination()
+    logged = rows(run_log(spark, output).read(), "object_key", "telemetry_rows")
+    assert logged == [(key("20:00"), 1), (key("20:02"), None), (key("20:04"), 1)]
+    assert rows(History.inside(spark, output).read(), "bike_id") == [None, "b1"]
+
+
+def test_a_damaged_archive_fails_its_own_run_only(spark, tmp_path):
+    root = store_files(tmp_path / "raw", {key(clock): collection(feature("b")) for clock in ("20:00", "20:02")})
+    damaged = tmp_path / "raw" / key("20:02")
+    damaged.write_bytes(damaged.read_bytes()[:-12])
+    runs = run_snapshots(spark, root, str(tmp_path / "out"))
+    assert rows(runs, "object_key", "ok") == [(key("20:00"), True), (key("20:02"), False)]
+
+
 def test_a_full_run_loads_only_new_files_and_pairs_rows_across_them(spark, tmp_path):
     output, fleet = str(tmp_path / "out"), FleetProfile(full_range_m=10_000, grid="h3")
     for clock, range_m in (("20:00", 1_400), ("20:02", 400)):
@@ -81,7 +98,8 @@ def test_tabs_show_what_the_last_refresh_left(spark, tmp_path):
     low = [seen(f"b{n}", at(f"{n:02d}:00"), 100, station_id=f"S{n:02d}") for n in range(20)]
     refresh.refresh_serving_tables(telemetry(spark, low), store, NOW)
     assert [row.bike_id for row in dashboard.read_tab(store, "ghost_bikes").take(2)] == ["b14", "b13"]
-    assert rows(dashboard.describe_tabs(store, ["idle_alerts", "station_churn", "decay_summary", "other"]).drop("column_names")) == [
+    described = dashboard.describe_tabs(store, ["idle_alerts", "station_churn", "decay_summary", "other"])
+    assert rows(described.drop("column_names")) == [
         ("decay_summary", 0, 0, True),
         ("idle_alerts", 20, 20, False),
         ("other", 0, 0, True),
@@ -133,6 +151,27 @@ def test_backfill_replaces_its_polls_and_no_others(spark, tmp_path):
     assert untouched == data_files(tmp_path / "history" / "ts_date=2025-08-03")
 
 
+def test_backfill_keeps_the_polls_whose_file_is_gone_or_unreadable(spark, tmp_path):
+    history = History(spark, str(tmp_path / "history"))
+    fates = {"20:00": "gone", "20:02": "unreadable", "20:04": "emptied"}
+    bodies = {key(clock): collection(feature(fate)) for clock, fate in fates.items()}
+    raw_files.backfill(store_files(tmp_path / "raw", bodies), history, at("20:00"), NOW)
+    later = store_files(tmp_path / "later", {key("20:02"): "cut off", key("20:04"): collection()})
+    raw_files.backfill(later, history, at("20:00"), NOW)
+    assert rows(history.read(), "bike_id") == ["gone", "unreadable"]
+
+
+def test_a_backfill_repairs_what_reconciling_finds(spark, tmp_path):
+    bodies = {key(clock): collection(feature("b1"), feature("b2")) for clock in ("20:00", "20:02", "20:04")}
+    root = store_files(tmp_path / "raw", {**bodies, key("20:06"): "cut off", key("20:08"): "{}"})
+    files, history = raw_zone.with_poll(raw_zone.read_files(spark, root)), History(spark, str(tmp_path / "history"))
+    for load_id, clock in enumerate(["20:00", "20:02", "20:02"]):
+        history.append(flatten_files(files.where(F.col("object_key") == key(clock))), str(load_id))
+    assert rows(raw_files.reconcile(files, history.read())) == [(key("20:02"), 2, 4), (key("20:04"), 2, 0)]
+    raw_files.backfill(root, history, at("20:02"), at("20:06"))
+    assert rows(raw_files.reconcile(files, history.read())) == []
+
+
 def test_an_interrupted_or_repeated_merge_adds_nothing_twice(spark, tmp_path):
     reports, set_aside = History(spark, str(tmp_path / "reports")), History(spark, str(tmp_path / "aside"))
     first = ("north", at("20:00"), [feature("b1", range_m=1), feature(None)])

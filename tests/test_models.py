@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from spokewise.models import demand_forecast, range_loss, risk, usage_profiles
-from spokewise.plans import common_sql as sql
 from spokewise.plans import models
+from spokewise.plans import common_sql as sql
 from spokewise.plans.clock import LAST_DAY
 from spokewise.sources.datasets import read_telemetry
 from tests.builders import at, rows, seen, table, telemetry
@@ -63,7 +63,8 @@ def test_range_loss_without_a_unique_fit(spark, inputs):
 
 
 def test_range_loss_without_test_steps(spark):
-    steps = [(at("10:00", day=2), metres, hours, 5 + 2 * metres + 30 * hours) for metres, hours in [(0, 1), (9, 1), (4, 3)]]
+    inputs = [(0, 1), (9, 1), (4, 3)]
+    steps = [(at("10:00", day=2), metres, hours, 5 + 2 * metres + 30 * hours) for metres, hours in inputs]
     (fit,) = rows(range_loss.fit_range_loss(table(spark, steps, STEPS), LAST_DAY))
     assert fit == pytest.approx((5, 2, 30, 3, 0, None))
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spokewise.functions.object_keys import key_time, poll_key
 from spokewise.functions.times import parse_iso_time
 from spokewise.operators.feeds import file_report
-from spokewise.operators.flatten import flatten_files, decode_files
+from spokewise.operators.flatten import decode_files, flatten_files
 from tests.builders import LAT, LON, at, collection, feature, rows, table
 
 FILES = "object_key string, body string"

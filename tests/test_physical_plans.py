@@ -3,17 +3,13 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrame
 
 from spokewise.operators.flatten import flatten_files
 from spokewise.plans.catalog import QUERIES
 from spokewise.sources.datasets import read_raw_files
 from spokewise.sources.history import History
 from tests.builders import NOW, ago, seen, telemetry
-
-
-def physical(result: DataFrame) -> str:
-    return result._jdf.queryExecution().executedPlan().toString()
+from tests.compare import physical_plan
 
 
 @pytest.fixture(scope="module")
@@ -27,7 +23,7 @@ def large(spark):
 
 @pytest.fixture(scope="module")
 def plan_of(large, data_root):
-    return lambda name: physical(QUERIES[name](large, f"{data_root}/sf0.001"))
+    return lambda name: physical_plan(QUERIES[name](large, f"{data_root}/sf0.001"))
 
 
 @pytest.mark.parametrize(
@@ -76,7 +72,7 @@ def test_rankings_are_cut_before_they_are_gathered(plan_of):
 
 
 def test_no_filter_repeats_the_parsing_of_a_body(large, data_root):
-    plan = physical(flatten_files(read_raw_files(large, f"{data_root}/sf0.001")))
+    plan = physical_plan(flatten_files(read_raw_files(large, f"{data_root}/sf0.001")))
     parsing_steps = [step for step in plan.split("+- ") if "from_json" in step]
     assert [step.split()[0] for step in parsing_steps] == ["Generate"]
 
@@ -86,4 +82,4 @@ def test_recent_history_is_read_from_its_own_partitions(large, tmp_path):
     history.append(telemetry(large, [seen("b", NOW), seen("b", ago(days=1)), seen("b", None)]), "load")
     recent = history.read_between(NOW)
     assert [path.split("/")[-2] for path in recent.inputFiles()] == ["ts_date=2025-08-08"]
-    assert "GreaterThanOrEqual(ts," in physical(recent)
+    assert "GreaterThanOrEqual(ts," in physical_plan(recent)

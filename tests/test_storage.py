@@ -7,8 +7,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from spokewise.parallel import run_together
 from spokewise import workspace
+from spokewise.parallel import run_together
 from spokewise.sources import raw_zone
 from spokewise.sources.history import History
 from spokewise.sources.serving_store import SETTINGS_PREFIX, ServingStore
@@ -99,6 +99,19 @@ def test_a_range_opens_no_file_outside_it(spark, tmp_path):
     assert rows(raw_zone.read_range(spark, root, at("05:00"), at("06:00"))) == []
 
 
+def test_a_range_finds_feeds_with_any_name(spark, tmp_path):
+    keys = [key("10:00", feed) for feed in ["g[1]*{a,b}", "g1a", "back\\slash", "a b+c%41", "_hidden", "12:30"]]
+    raw_zone.write_files(table(spark, zip(keys, keys), "object_key string, body string"), str(tmp_path))
+    assert rows(raw_zone.read_range(spark, str(tmp_path), at("10:00"), at("11:00")), "object_key") == sorted(keys)
+
+
+def test_a_range_must_run_forwards_in_a_zone_that_exists(spark, tmp_path):
+    with pytest.raises(ValueError, match="after its end"):
+        raw_zone.read_range(spark, str(tmp_path), at("11:00"), at("10:00"))
+    with pytest.raises(FileNotFoundError, match="no raw zone"):
+        raw_zone.read_range(spark, str(tmp_path / "typo"), at("10:00"), at("11:00"))
+
+
 def test_the_store_drops_its_key_and_survives_missing_and_empty_tables(spark, tmp_path):
     store = ServingStore.configured(spark, str(tmp_path))
     store.overwrite("table", numbers(spark, 1).withColumn("_id", F.lit("k")))

@@ -79,6 +79,12 @@ def test_cycles_and_episodes(spark, whole_and_split):
     assert episodes == [(at("01:00"), 2, 3.0), (at("06:00"), 1, 1.0), (at("08:00"), 1, None)]
 
 
+def test_charges_are_judged_by_the_range_before_them(spark, whole_and_split):
+    ranges = [2_249, 65_535, 6_749, 11_248, 22_500, 45_000]
+    observations = telemetry(spark, [seen("b", at(f"0{hour}:00"), value) for hour, value in enumerate(ranges)])
+    assert rows(battery.charges_daily(observations)) == [(NOW.date(), None, 3, 1, 1, 4_500 + 11_252 + 22_500)]
+
+
 def test_a_stay_survives_silence_but_not_an_empty_station(spark, whole_and_split):
     visits = [("01:00", "S1"), ("09:00", "S1"), ("09:30", ""), ("10:00", "S1")]
     observations = telemetry(spark, [seen("b", at(clock), station_id=station) for clock, station in visits])
