@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from spokewise import schemas
 from spokewise.functions.times import as_utc
 from spokewise.jobs import dashboard, raw_files, refresh, snapshot_run, upkeep
-from spokewise.operators.flatten import PRETTY_PRINTED, READABLE, files_as_snapshots
+from spokewise.operators.flatten import PRETTY_PRINTED, READABLE
 from spokewise.operators.serving import DEMAND_GRIDS, SERVING_TABLES, FleetProfile
 from spokewise.plans.catalog import QUERIES
 from spokewise.rules import FULL_RANGE_M
@@ -38,17 +38,19 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _snapshot_run(args: argparse.Namespace) -> int:
     """Analyse each new snapshot file on its own; the exit status is 1 if one is unreadable."""
-    job = (_spark(args), args.raw, args.output, _fleet(args))
-    if args.every:
-        snapshot_run.start_snapshot_runs(*job, every=args.every).awaitTermination()
-        return 0
-    runs = snapshot_run.run_snapshots(*job)
+    runs = snapshot_run.run_snapshots(_spark(args), args.raw, args.output, _fleet(args))
     return _report_faults(runs.where(~F.col("ok")).select("object_key"), "could not be read")
 
 
+def _watch(args: argparse.Namespace) -> None:
+    """Do a snapshot run for each file that arrives in the raw zone."""
+    runs = snapshot_run.start_snapshot_runs(_spark(args), args.raw, args.output, _fleet(args), args.every, args.since)
+    runs.awaitTermination()
+
+
 def _full_run(args: argparse.Namespace) -> None:
     """Load new raw files into history and rebuild the serving tables from all of it."""
-    refresh.run_full_history(_spark(args), args.raw, args.output, args.as_of, _fleet(args), args.statuses)
+    refresh.run_full_history(_spark(args), args.raw, args.output, args.as_of, _fleet(args), _intake(args))
 
 
 def _stream(args: argparse.Namespace) -> None:
@@ -57,16 +59,16 @@ def _stream(args: argparse.Namespace) -> None:
     if args.decoded:
         snapshots = spark.readStream.schema(schemas.SNAPSHOTS).parquet(args.source)
     else:
-        snapshots = files_as_snapshots(raw_zone.with_poll(raw_zone.stream_files(spark, args.source)), args.statuses)
+        snapshots = _intake(args).snapshots(spark, args.source)
     ServingStream(spark, args.output, args.as_of, _fleet(args)).start(snapshots, args.every).awaitTermination()
 
 
 def _ingest(args: argparse.Namespace) -> None:
     """Load newly arrived raw files into history."""
     if args.every:
-        ingest.start_ingest(args.raw, _history(args), args.every, args.max_files, args.statuses).awaitTermination()
+        ingest.start_ingest(args.raw, _history(args), _intake(args), args.every).awaitTermination()
     else:
-        ingest.ingest_new_files(args.raw, _history(args), args.max_files, args.statuses)
+        ingest.ingest_new_files(args.raw, _history(args), _intake(args))
 
 
 def _backfill(args: argparse.Namespace) -> None:
@@ -133,6 +135,10 @@ def _fleet(args: argparse.Namespace) -> FleetProfile:
     return FleetProfile(args.full_range, args.grid)
 
 
+def _intake(args: argparse.Namespace) -> ingest.Intake:
+    return ingest.Intake(args.statuses, args.since, args.max_files)
+
+
 def _report_faults(files: DataFrame, fault: str) -> int:
     if count := files.count():
         print(f"{count} files {fault}")
@@ -167,6 +173,7 @@ _ARGUMENTS = {
     "--full-range": {"type": float, "default": FULL_RANGE_M, "help": "metres on a full battery"},
     "--grid": {"choices": DEMAND_GRIDS, "default": "h3", "help": "cells of the demand map (default: h3)"},
     "--every": {"type": _seconds, "help": "keep running, with a batch every so many seconds"},
+    "--since": {"type": date.fromisoformat, "help": "look only for polls of this UTC date or later"},
     "--max-files": {"type": int, "help": "most files per batch"},
     "--decoded": {"action": "store_true", "help": "the source holds decoded polls rather than raw files"},
     "--multi-line": {
@@ -180,11 +187,13 @@ _ARGUMENTS = {
     "--save": {"help": "a new folder for the result as Parquet"},
 }
 _FLEET = ["--full-range", "--grid"]
+_INTAKE = ["--since", "--max-files", "--multi-line"]
 _COMMANDS: dict[str, tuple[Command, list[str]]] = {
-    "snapshot-run": (_snapshot_run, ["raw", "output", "--every", *_FLEET]),
-    "full-run": (_full_run, ["raw", "output", "--as-of", "--multi-line", *_FLEET]),
-    "stream": (_stream, ["source", "output", "--decoded", "--every", "--as-of", "--multi-line", *_FLEET]),
-    "ingest": (_ingest, ["raw", "output", "--every", "--max-files", "--multi-line"]),
+    "snapshot-run": (_snapshot_run, ["raw", "output", *_FLEET]),
+    "watch": (_watch, ["raw", "output", "--every", "--since", *_FLEET]),
+    "full-run": (_full_run, ["raw", "output", "--as-of", *_INTAKE, *_FLEET]),
+    "stream": (_stream, ["source", "output", "--decoded", "--every", "--as-of", *_INTAKE, *_FLEET]),
+    "ingest": (_ingest, ["raw", "output", "--every", *_INTAKE]),
     "backfill": (_backfill, ["raw", "output", "start", "end", "--multi-line"]),
     "reconcile": (_reconcile, ["raw", "output", "start", "end", "--multi-line"]),
     "land": (_land, ["snapshots", "raw"]),

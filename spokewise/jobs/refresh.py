@@ -1,18 +1,17 @@
 """Rebuilding the serving tables from the whole history."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from spokewise.operators.flatten import READABLE
 from spokewise.operators.serving import DEFAULT_FLEET, SERVING_TABLES, FleetProfile, digest, serving_table
 from spokewise.parallel import run_together
 from spokewise.schemas import FILE_ORDER, RECORD_ORDER
 from spokewise.sources.history import History
 from spokewise.sources.serving_store import ServingStore
-from spokewise.streaming.ingest import ingest_new_files
+from spokewise.streaming.ingest import ALL_READABLE, Intake, ingest_new_files
 
 
 def refresh_serving_tables(
@@ -38,11 +37,11 @@ def run_full_history(
     output_dir: str,
     as_of: datetime | None = None,
     fleet: FleetProfile = DEFAULT_FLEET,
-    statuses: Collection[str] = READABLE,
+    intake: Intake = ALL_READABLE,
 ) -> None:
     """Append the raw files that are not loaded yet to history, and rebuild the serving tables from it."""
     history = History.inside(spark, output_dir)
-    ingest_new_files(raw_path, history, statuses=statuses)
+    ingest_new_files(raw_path, history, intake)
     refresh_serving_tables(history.read(), ServingStore.configured(spark, output_dir), as_of, fleet, FILE_ORDER)
 
 

@@ -1,6 +1,6 @@
 """The job that a scheduler starts after every poll: analyse each new snapshot file on its own."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -64,9 +64,10 @@ def start_snapshot_runs(
     output_dir: str,
     fleet: FleetProfile = DEFAULT_FLEET,
     every: timedelta | None = POLL_EVERY,
+    since: date | None = None,
 ) -> StreamingQuery:
     """Do without a scheduler: watch a raw zone, and :func:`run_files` for those that have arrived."""
-    files = raw_zone.stream_files(spark, raw_root)
+    files = raw_zone.stream_files(spark, raw_root, since=since)
     writer = files.writeStream.foreachBatch(lambda new_files, _: run_files(new_files, output_dir, fleet))
     return start(writer, run_log(spark, output_dir).path, every)
 

@@ -2,13 +2,14 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.functions.geojson import LOADED_PROPERTIES, read_properties
 from spokewise.functions.object_keys import key_feed, key_time
-from spokewise.functions.times import DAY, SECOND, elapsed, period_number, shifted
+from spokewise.functions.times import SECOND, elapsed, period_number, shifted
 from spokewise.operators.flatten import READABLE, decode_files
+from spokewise.operators.timeline import distinct_times
 from spokewise.rules import POLL_EVERY
 from spokewise.schemas import POLL
 
@@ -20,25 +21,16 @@ def latest_polls(snapshots: DataFrame) -> DataFrame:
 
 
 def poll_sequence(polls: DataFrame) -> DataFrame:
-    """The distinct polls, each with the time of its feed's previous one in ``prev_ts``.
-
-    Polls are paired within a feed's day; only each day's last poll is passed on to the next day.
-    """
-    day = period_number("snapshot_ts", DAY)
-    distinct = polls.select(*POLL).distinct().withColumn("day", day)
-    days = distinct.groupBy("feed_id", "day").agg(F.max("snapshot_ts").alias("last_ts"))
-    before_day = F.lag("last_ts").over(Window.partitionBy("feed_id").orderBy("day"))
-    within_day = F.lag("snapshot_ts").over(Window.partitionBy("feed_id", "day").orderBy("snapshot_ts"))
-    return distinct.join(days.withColumn("before_day", before_day), ["feed_id", "day"]).select(
-        *POLL, F.coalesce(within_day, "before_day").alias("prev_ts")
-    )
+    """The distinct polls, each with the time of its feed's previous one in ``prev_ts``."""
+    times = distinct_times(polls.select("feed_id", F.col("snapshot_ts").alias("ts")), ["feed_id"])
+    return times.withColumnRenamed("ts", "snapshot_ts")
 
 
 def poll_gaps(files: DataFrame, every: timedelta = POLL_EVERY) -> DataFrame:
     """Consecutive polls of a feed between which the schedule was due, from the files' keys alone."""
     polls = files.select(key_feed("object_key").alias("feed_id"), key_time("object_key").alias("snapshot_ts"))
     last_due_before = period_number(shifted("snapshot_ts", -SECOND), every)
-    gaps = poll_sequence(polls.where(F.col("snapshot_ts").isNotNull())).select(
+    gaps = poll_sequence(polls).select(
         "feed_id",
         F.col("prev_ts").alias("last_poll"),
         F.col("snapshot_ts").alias("next_poll"),

@@ -1,10 +1,11 @@
 """Graph algorithms as repeated joins and aggregates, with lineage cut in the shared folder."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.operators.skew import skew_join
@@ -12,6 +13,8 @@ from spokewise.workspace import write_through
 
 _LINKS_PER_CHUNK = 1_000_000
 _STEPS_PER_CHECKPOINT = 8
+# Keeps the extrapolation's equations solvable when the steps are parallel or zero.
+_RIDGE = 1e-14
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -63,18 +66,56 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
     own = nodes.select("node", F.col("node").alias("target"), F.lit(None).cast("double").alias("share"))
     links = write_through(shares.unionByName(own))
 
-    is_own = F.col("share").isNull()
-    new_x = (1 + damping * F.coalesce(F.sum(F.col("x") * F.col("share")), F.lit(0.0))).alias("x")
-    old_x = F.max(F.when(is_own, F.col("x"))).alias("old_x")
-    values = links.where(is_own).select("node", F.lit(1 / (1 - damping)).alias("x"))
+    values = nodes.withColumn("x", F.lit(1 / (1 - damping)))
     while True:
-        for _ in range(_STEPS_PER_CHECKPOINT):
-            inflows = skew_join(links, values, ["node"])
-            values = inflows.groupBy(F.col("target").alias("node")).agg(new_x, old_x)
-        values = write_through(values)
-        change, total = values.agg(F.max(F.abs(F.col("x") - F.col("old_x"))), F.sum("x")).first()
+        path = write_through(_follow_links(links, values, damping))
+        x, change, total = _best_estimate(path)
         if change is None or change <= tolerance / (2 + tolerance):
-            return values.select("node", (F.col("x") / F.lit(total)).alias("score"))
+            return path.select("node", (x / F.lit(total)).alias("score"))
+        values = path.select("node", x.alias("x"))
+
+
+def _follow_links(links: DataFrame, values: DataFrame, damping: float) -> DataFrame:
+    """Each ``node`` with its ``x`` as ``x0``, and its values after each of a few steps as ``x1``, ``x2``, ..."""
+    path, is_own = values.withColumnRenamed("x", "x0"), F.col("share").isNull()
+    kept = []
+    for step in range(_STEPS_PER_CHECKPOINT):
+        x = F.col(f"x{step}")
+        kept.append(F.max(F.when(is_own, x)).alias(f"x{step}"))
+        next_x = (1 + damping * F.coalesce(F.sum(x * F.col("share")), F.lit(0.0))).alias(f"x{step + 1}")
+        path = skew_join(links, path, ["node"]).groupBy(F.col("target").alias("node")).agg(*kept, next_x)
+    return path
+
+
+def _best_estimate(path: DataFrame) -> tuple[Column, float | None, float | None]:
+    """An estimate of the solution from a path, the greatest change in the step to it, and its sum.
+
+    Steps are linear, so a weighted mean of steps is a step too. The weights that make it shortest
+    (reduced rank extrapolation) save most of the steps in a graph of loosely linked districts. They
+    are used only where they beat the last plain step, which keeps convergence certain.
+    """
+    values = [F.col(f"x{step}") for step in range(_STEPS_PER_CHECKPOINT + 1)]
+    steps = [after - before for before, after in pairwise(values)]
+    weights = _weights_of_shortest_mean(path, steps)
+
+    def mean(columns: Sequence[Column]) -> Column:
+        return sum(weight * column for weight, column in zip(weights, columns))
+
+    estimates = [(values[-1], steps[-1]), (mean(values[1:]), mean(steps))]
+    sizes = path.agg(*(F.array(F.sum(F.abs(step)), F.max(F.abs(step)), F.sum(x)) for x, step in estimates)).first()
+    best = sizes.index(min(sizes))
+    _, change, total = sizes[best]
+    return estimates[best][0], change, total
+
+
+def _weights_of_shortest_mean(rows: DataFrame, vectors: Sequence[Column]) -> list[float]:
+    """The weights, summing to 1, under which the mean of some columns has the least sum of squares."""
+    size = len(vectors)
+    pairs, products = np.triu_indices(size), np.zeros((size, size))
+    sums = rows.agg(*(F.sum(vectors[a] * vectors[b]) for a, b in zip(*pairs))).first()
+    products[pairs] = products.T[pairs] = [value or 0.0 for value in sums]
+    weights = np.linalg.solve(products + np.eye(size) * _RIDGE * (products.trace() + _RIDGE), np.ones(size))
+    return (weights / weights.sum()).tolist()
 
 
 def _least_parents(links: DataFrame) -> DataFrame:

@@ -89,6 +89,13 @@ def time_steps(observations: DataFrame, keys: Sequence[str], tie_break: Sequence
     return steps.select(*observations.columns, *(f"prev_{name}" for name in ["ts", *values]))
 
 
+def distinct_times(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct ``ts`` of each series, every one with the one before it in ``prev_ts``."""
+    times = rows.where(F.col("ts").isNotNull()).select(*keys, "ts")
+    walked = _walk(times, keys, ["ts"], ["ts"], prepare_hot=lambda hot: hot.distinct())
+    return walked.where(~F.col("prev_ts").eqNullSafe(F.col("ts"))).select(*keys, "ts", "prev_ts")
+
+
 def fold_runs(reports: DataFrame, opens: Column, measures: Mapping[str, Measure]) -> DataFrame:
     """One row per run of consecutive reports: ``bike_id``, ``run_no`` (from 1) and the ``measures``.
 

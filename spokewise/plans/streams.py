@@ -22,8 +22,9 @@ from spokewise.streaming.serving import ServingStream
 from spokewise.workspace import new_folder
 
 
-def _replay_polls(polls: DataFrame, start_job: Callable[[DataFrame], StreamingQuery]) -> None:
-    replay(arrival_waves(polls, "snapshot_ts"), start_job)
+def _replay_polls(polls: DataFrame, start_job: Callable[[DataFrame], StreamingQuery], *needed: str) -> None:
+    """Stream whole polls in their order; if columns are named, the job gets only those."""
+    replay(arrival_waves(polls.select("snapshot_ts", *needed) if needed else polls, "snapshot_ts"), start_job)
 
 
 _NEWEST_BEFORE = """
@@ -52,7 +53,7 @@ STREAM_SERVING_TABLES_SQL = sql.serving_digest(
 def stream_station_crowding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observations per station, kept current on a stream."""
     counts = aggregates.RunningAggregate(spark, new_folder(spark, "crowding"), stations.station_crowding)
-    _replay_polls(read_telemetry(spark, data_dir), counts.start)
+    _replay_polls(read_telemetry(spark, data_dir), counts.start, "station_id")
     return counts.read()
 
 
@@ -62,7 +63,7 @@ STREAM_STATION_CROWDING_SQL = STATION_CROWDING_SQL
 def stream_cell_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The demand map, kept current on a stream."""
     counts = aggregates.RunningAggregate(spark, new_folder(spark, "demand"), demand.demand_by_cell)
-    _replay_polls(read_telemetry(spark, data_dir), counts.start)
+    _replay_polls(read_telemetry(spark, data_dir), counts.start, "lon", "lat")
     return counts.read()
 
 
@@ -82,7 +83,7 @@ STREAM_GHOST_BIKES_SQL = GHOST_BIKES_SQL
 def stream_station_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and estimated distinct bikes per station over sliding 24-hour windows."""
     churn = aggregates.SlidingChurn(spark, new_folder(spark, "churn"))
-    _replay_polls(read_telemetry(spark, data_dir), churn.start)
+    _replay_polls(read_telemetry(spark, data_dir), churn.start, "station_id", "bike_id", "ts")
     return churn.read()
 
 
@@ -96,7 +97,7 @@ def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final hourly figures per station, each published two hours after its hour ended."""
     activity = watermarked.HourlyActivity(spark, new_folder(spark, "activity"))
-    _replay_polls(read_telemetry(spark, data_dir), activity.start)
+    _replay_polls(read_telemetry(spark, data_dir), activity.start, "station_id", "ts", "range_m")
     return activity.read()
 
 

@@ -11,8 +11,8 @@ import gzip
 import posixpath
 import uuid
 import zlib
-from collections.abc import Iterator
-from datetime import datetime
+from collections.abc import Iterable, Iterator
+from datetime import date, datetime
 from functools import reduce
 
 import pyarrow as pa
@@ -46,10 +46,18 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
     return _as_raw_files(spark.read.load(path, **_WHOLE_FILES), path)
 
 
-def stream_files(spark: SparkSession, root: str, max_files_per_batch: int | None = None) -> DataFrame:
-    """The files of a raw zone as a stream, in which each appears once however old its key is."""
+def stream_files(
+    spark: SparkSession, root: str, max_files_per_batch: int | None = None, since: date | None = None
+) -> DataFrame:
+    """The files of a raw zone as a stream, in which each appears once however old its key is.
+
+    Every batch lists the whole zone, which takes ever longer as it grows. With ``since`` only the
+    folders of that UTC date and later ones are listed; the date may move on from start to start.
+    """
+    _require_zone(spark, root)
+    path = root if since is None else f"{root}/*/raw/{_folders_since(since)}"
     batch_size = {"maxFilesPerTrigger": max_files_per_batch} if max_files_per_batch else {}
-    return _as_raw_files(spark.readStream.load(root, **_WHOLE_FILES, **batch_size), root)
+    return _as_raw_files(spark.readStream.load(path, **_WHOLE_FILES, **batch_size), root)
 
 
 def read_range(spark: SparkSession, root: str, start: datetime, end: datetime) -> DataFrame:
@@ -57,8 +65,7 @@ def read_range(spark: SparkSession, root: str, start: datetime, end: datetime) -
     start, end = as_utc(start), as_utc(end)
     if start > end:
         raise ValueError(f"the range starts at {start}, after its end at {end}")
-    if not Location(spark, root).exists():
-        raise FileNotFoundError(f"there is no raw zone at {root}")
+    _require_zone(spark, root)
     parts = []
     for names, folders in _range_patterns(start, end).items():
         found = [literal(path) for folder in folders for path in Location(spark, f"{root}/*/raw/{folder}").matches()]
@@ -74,7 +81,7 @@ def with_poll(files: DataFrame) -> DataFrame:
 
 
 def write_files(files: DataFrame, root: str) -> None:
-    """Store each ``body`` under its ``object_key``, gzipped if that ends in ``.gz``, replacing any old file.
+    """Store each ``body`` gzipped under its ``object_key``, replacing any old file.
 
     Spark's writers cannot name their files, so the tasks write through Arrow's file systems. A file
     gets its name only when it is complete, which makes retried tasks and running streams safe.
@@ -91,7 +98,7 @@ def write_files(files: DataFrame, root: str) -> None:
                 unfinished = f"{folder}/.{uuid.uuid4().hex}"
                 system.create_dir(folder)
                 with system.open_output_stream(unfinished, compression=None) as file:
-                    file.write(gzip.compress(body.as_py(), 6, mtime=0) if path.endswith(".gz") else body.as_py())
+                    file.write(gzip.compress(body.as_py(), 6, mtime=0))
                 system.move(unfinished, f"{base}/{path}")
             yield batch.select(["path"])
 
@@ -100,6 +107,12 @@ def write_files(files: DataFrame, root: str) -> None:
     contents.mapInArrow(store, "path string").write.format("noop").mode("append").save()
 
 
+def _require_zone(spark: SparkSession, root: str) -> None:
+    """A pattern below a mistyped root would match nothing and pass for a zone without files."""
+    if not Location(spark, root).exists():
+        raise FileNotFoundError(f"there is no raw zone at {root}")
+
+
 def _as_raw_files(stored: DataFrame, root: str) -> DataFrame:
     """A file's key is its path below ``root``, or its full poll key if ``root`` lies inside a feed."""
     path, prefix = F.col("path"), Location(stored.sparkSession, root).full_path().rstrip("/") + "/"
@@ -140,7 +153,21 @@ def _range_patterns(start: datetime, end: datetime) -> dict[str, list[str]]:
         whole_day = cursor.hour == 0 and start <= cursor <= end - DAY
         minutes = [f"{minute:02d}" for minute in range(60) if start <= cursor + minute * MINUTE < end]
         if minutes:
-            names = "*.json.gz" if len(minutes) == 60 else f"{{{','.join(minutes)}}}.json.gz"
+            names = "*.json.gz" if len(minutes) == 60 else f"{_any_of(minutes)}.json.gz"
             patterns.setdefault(names, []).append(f"{cursor:%Y/%m/%d}" if whole_day else f"{cursor:%Y/%m/%d/%H}")
         cursor += DAY if whole_day else HOUR
     return patterns
+
+
+def _folders_since(first: date) -> str:
+    """A pattern for a feed's folders from a date on: the rest of its month, of its year, and a century more."""
+    later = {
+        f"{first:%Y/%m}/": range(first.day, 32),
+        f"{first:%Y}/": range(first.month + 1, 13),
+        "": range(first.year + 1, first.year + 101),
+    }
+    return _any_of(parent + _any_of(f"{name:02d}" for name in names) for parent, names in later.items() if names)
+
+
+def _any_of(names: Iterable[str]) -> str:
+    return "{" + ",".join(names) + "}"

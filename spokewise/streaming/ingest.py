@@ -1,12 +1,13 @@
 """Loading snapshot files into history as they arrive, each exactly once."""
 
 from collections.abc import Collection
-from datetime import timedelta
+from dataclasses import dataclass
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from spokewise.operators.flatten import READABLE, flatten_files
+from spokewise.operators.flatten import READABLE, files_as_snapshots, flatten_snapshots
 from spokewise.session import default_setting
 from spokewise.sources import raw_zone
 from spokewise.sources.history import History
@@ -15,12 +16,25 @@ from spokewise.streaming.control import start
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
+@dataclass(frozen=True)
+class Intake:
+    """Which files of a raw zone a stream takes: their statuses, their first poll date, and how many at a time."""
+
+    statuses: Collection[str] = READABLE
+    since: date | None = None
+    max_files_per_batch: int | None = None
+
+    def snapshots(self, spark: SparkSession, raw_root: str) -> DataFrame:
+        """The arriving files as a stream of decoded snapshots."""
+        files = raw_zone.stream_files(spark, raw_root, self.max_files_per_batch, self.since)
+        return files_as_snapshots(raw_zone.with_poll(files), self.statuses)
+
+
+ALL_READABLE = Intake()
+
+
 def start_ingest(
-    raw_root: str,
-    history: History,
-    every: timedelta | None = None,
-    max_files_per_batch: int | None = None,
-    statuses: Collection[str] = READABLE,
+    raw_root: str, history: History, intake: Intake = ALL_READABLE, every: timedelta | None = None
 ) -> StreamingQuery:
     """Stream one raw zone into a history.
 
@@ -31,14 +45,12 @@ def start_ingest(
     def append(observations: DataFrame, batch_id: int) -> None:
         history.append(observations, f"ingest-{batch_id}")
 
-    files = raw_zone.with_poll(raw_zone.stream_files(history.spark, raw_root, max_files_per_batch))
-    return start(flatten_files(files, statuses).writeStream.foreachBatch(append), history.path, every)
+    observations = flatten_snapshots(intake.snapshots(history.spark, raw_root))
+    return start(observations.writeStream.foreachBatch(append), history.path, every)
 
 
-def ingest_new_files(
-    raw_root: str, history: History, max_files_per_batch: int | None = None, statuses: Collection[str] = READABLE
-) -> None:
+def ingest_new_files(raw_root: str, history: History, intake: Intake = ALL_READABLE) -> None:
     """Load the files that have arrived since the last call, then stop."""
     # A backlog can be large, and by default Spark starts one task per file just to look up its size.
     with default_setting(history.spark, _LISTING_TASKS, history.spark.sparkContext.defaultParallelism):
-        start_ingest(raw_root, history, None, max_files_per_batch, statuses).awaitTermination()
+        start_ingest(raw_root, history, intake).awaitTermination()

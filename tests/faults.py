@@ -1,11 +1,14 @@
-"""Stopping jobs and streams at awkward moments."""
+"""Stopping tasks, jobs and streams at awkward moments."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
 
+import pyarrow as pa
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 
 
 @contextmanager
@@ -21,3 +24,14 @@ def forget_last_commit(stream_folder: Path) -> None:
     last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
     for name in (f"{last}", f".{last}.crc"):
         (commits / name).unlink(missing_ok=True)
+
+
+def with_lost_tasks(rows: DataFrame) -> DataFrame:
+    """The same rows, from tasks whose first attempt dies after it has handed them on."""
+
+    def fail_once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("the executor is gone")
+
+    return rows.mapInArrow(fail_once, rows.schema)

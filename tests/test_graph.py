@@ -44,6 +44,13 @@ def test_page_rank_with_a_dead_end_a_source_and_a_closed_loop(spark):
     assert dict(rows(scores)) == pytest.approx(solve_page_rank(edges), rel=1e-3)
 
 
+@pytest.mark.parametrize("closed", [True, False], ids=["ring", "chain"])
+def test_page_rank_where_extrapolation_has_nothing_to_go_on(spark, closed):
+    edges = [(node, (node + 1) % 20, 1) for node in range(20 if closed else 19)]
+    scores = graph.page_rank(table(spark, edges, "source bigint, target bigint, weight bigint"))
+    assert dict(rows(scores)) == pytest.approx(solve_page_rank(edges), rel=1e-3)
+
+
 def test_station_flow_rank(spark, data_root):
     data_dir = f"{data_root}/sf0.01"
     routes = run_sql(f"SELECT origin, destination, count(*) FROM ({common_sql.MOVES}) GROUP BY ALL", data_dir)
