@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokewise.operators.skew import hot_key_test
+from spokewise.operators.skew import find_hot_keys
 from spokewise.workspace import materialize
 
 
@@ -37,21 +37,22 @@ def number_rows(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Per group of ``keys`` (none for the whole table): ``count`` and exact ``median`` of ``value``.
 
-    Spark's median keeps all of a group's values in one task's memory, so hot groups are sorted across
-    the cluster instead. Groups without a value give no row. ``rows`` are read more than once.
+    Spark's median keeps all of a group's values in one task's memory, so hot groups are cut into
+    ranges instead. Groups without a value give no row. ``rows`` are read more than once.
     """
     values = rows.select(F.struct(F.lit(0), *keys).alias("group"), F.col(value).cast("double").alias("value"))
     values = values.where(F.col("value").isNotNull())
-    is_hot = hot_key_test(values, ["group"])
-    light = values if is_hot is None else values.where(~is_hot)
+    hot_keys = find_hot_keys(values, ["group"], cut_along=F.col("value"))
+    light = values if hot_keys is None else values.where(~hot_keys.is_hot)
     medians = light.groupBy("group").agg(F.count("*").alias("count"), F.median("value").alias("median"))
-    if is_hot is not None:
-        medians = medians.unionByName(_medians_by_rank(values.where(is_hot)))
+    if hot_keys is not None:
+        hot = values.where(hot_keys.is_hot).withColumn("range", hot_keys.slice_of(F.col("value")))
+        medians = medians.unionByName(_medians_by_rank(hot))
     return medians.select(*(F.col("group")[key].alias(key) for key in keys), "count", "median")
 
 
 def _medians_by_rank(values: DataFrame) -> DataFrame:
-    """Cut the distinct values of a few large groups into ranges, and search only the range in the middle."""
+    """Count the values of a few large groups in each ``range``, and sort only the range in the middle."""
 
     def middle_rows(rows: DataFrame, partition: Sequence[str], order: str) -> DataFrame:
         """Of rows that each stand for ``size`` values, with ``below`` before the first: those at half of ``count``."""
@@ -59,14 +60,14 @@ def _medians_by_rank(values: DataFrame) -> DataFrame:
         below, size, count = F.col("below"), F.col("size"), F.col("count")
         return rows.withColumn("below", through - size).where((2 * below <= count) & (count <= 2 * (below + size)))
 
-    distinct = values.groupBy("group", "value").agg(F.count("*").alias("size"))
-    placed = materialize(distinct.repartitionByRange("group", "value").withColumn("range", F.spark_partition_id()))
+    size = F.count("*").alias("size")
     ranges = (
-        placed.groupBy("group", "range")
-        .agg(F.sum("size").alias("size"))
+        values.groupBy("group", "range")
+        .agg(size)
         .withColumns({"count": F.sum("size").over(Window.partitionBy("group")), "below": F.lit(0)})
     )
     # The broadcast has at most two rows per hot group.
     searched = F.broadcast(middle_rows(ranges, ["group"], "range").drop("size"))
-    middle = middle_rows(placed.join(searched, ["group", "range"]), ["group", "range"], "value")
+    distinct = values.join(searched, ["group", "range"]).groupBy(*searched.columns, "value").agg(size)
+    middle = middle_rows(distinct, ["group", "range"], "value")
     return middle.groupBy("group", "count").agg(F.avg("value").alias("median"))

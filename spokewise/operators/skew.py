@@ -1,52 +1,85 @@
 """Keeping a heavy key, such as a chattering bike or the workshop's station, from landing in one task.
 
 Aggregates need no help, since Spark reduces them before the shuffle. Windows and exact medians ask
-:func:`hot_key_test` which keys to treat apart, joins go through :func:`skew_join`, and stateful
+:func:`find_hot_keys` which keys to treat apart, joins go through :func:`skew_join`, and stateful
 streams through :func:`thin_copies`.
 """
 
 import logging
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokewise.functions.expressions import array_constant
+
 _log = logging.getLogger(__name__)
 
 # The number of rows up to which a key is never worth splitting.
 MIN_ROWS_SETTING = "spark.spokewise.hotKey.minRows"
 DEFAULT_MIN_ROWS = 100_000
 _HOT_KEYS_PER_PARTITION = 4
+_CUTS_PER_PARTITION = 16
 # Sampled rows of the lightest key that can be hot, which gives its size to about 3%.
 _SAMPLED_ROWS = 1_000
 
 
-def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that holds for the rows of hot keys, or None if no key is hot.
+@dataclass(frozen=True)
+class HotKeys:
+    """How to tell the rows of hot keys, and sorted ``cuts`` that divide them into slices of modest size."""
+
+    is_hot: Column
+    cuts: np.ndarray
+
+    def slice_of(self, value: Column) -> Column:
+        """The number of cuts at or below ``value``, by binary search."""
+        cuts, strides = array_constant(self.cuts), 2 ** np.arange(len(self.cuts).bit_length())[::-1]
+
+        def advance(passed: Column, stride: Column) -> Column:
+            return F.when(F.try_element_at(cuts, passed + stride) <= value, passed + stride).otherwise(passed)
+
+        return F.aggregate(F.lit(strides.tolist()), F.lit(0), advance)
+
+
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], cut_along: Column | int = 0) -> HotKeys | None:
+    """The hot keys of a table, with cuts drawn from the numbers in ``cut_along``; None if no key is hot.
 
-    A key is hot if it holds more than a quarter of an average shuffle partition. There can be at
-    most four such keys per partition, so their list stays small however large the data grows.
+    A key is hot if it holds more than a quarter of an average shuffle partition. So keys and cuts
+    both number a few per partition, and their lists stay small however large the data grows. Cuts
+    are the values of random rows, which makes them dense wherever the rows are.
 
-    Runs one job that counts a sample of the key columns. Keys are told apart by their hash, which
-    covers null and composite keys. Taking a key for hot or for light by mistake changes no result.
+    Runs one job on a sample of the needed columns. Keys are told apart by their hash, which covers
+    null and composite keys. Taking a key for hot or for light by mistake changes no result.
     """
     settings = rows.sparkSession.conf
     min_rows = int(settings.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
-    max_keys = _HOT_KEYS_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
+    partitions = int(settings.get("spark.sql.shuffle.partitions"))
+    max_keys, lots = _HOT_KEYS_PER_PARTITION * partitions, _CUTS_PER_PARTITION * partitions
     fraction = _SAMPLED_ROWS / max(min_rows, _SAMPLED_ROWS)
     key_hash = F.xxhash64(*keys)
 
-    sample = rows.select(*keys).sample(fraction, seed=0).select(key_hash.alias("key"))
-    heavy = sample.rollup("key").count().where(F.col("count") > min_rows * fraction)
-    sizes = dict(heavy.orderBy(F.desc("count")).limit(max_keys + 1).collect())
-    total = sizes.pop(None, 0)
-    hot = [key for key, size in sizes.items() if size * max_keys > total]
+    # A sampled row is counted under its key, and takes part in one of the lots that each draw a cut.
+    groups = (
+        rows.select(*keys, F.lit(cut_along).alias("_value"))
+        .sample(fraction, seed=0)
+        .select(key_hash.alias("key"), (F.rand(seed=-1) * lots).alias("ticket"), "_value")
+        .withColumn("lot", F.floor("ticket"))
+        .groupingSets([["key"], ["lot"]], "key", "lot")
+        .agg(F.count("*").alias("size"), F.max_by("_value", "ticket").alias("drawn"))
+    )
+    is_lot = F.col("key").isNull()
+    wanted = groups.where(is_lot | (F.col("size") > min_rows * fraction))
+    found = wanted.orderBy(is_lot.desc(), F.desc("size")).limit(lots + max_keys).collect()
+    drawn = [group for group in found if group.key is None]
+    total = sum(lot.size for lot in drawn)
+    hot = [group.key for group in found if group.key is not None and group.size * max_keys > total]
     if not hot:
         return None
     _log.info("splitting %d hot values of %s", len(hot), ", ".join(keys))
-    return key_hash.isin(hot)
+    return HotKeys(key_hash.isin(hot), np.unique([lot.drawn for lot in drawn]))
 
 
 def skew_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

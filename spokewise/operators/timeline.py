@@ -2,8 +2,9 @@
 
 An ordinary bike is one window partition, so its rows are shuffled and sorted once. The rows of a hot
 bike (see :mod:`spokewise.operators.skew`) take a second route. They are stripped of copies by a
-map-side aggregate and then cut into one-minute slices. Each slice borrows the nearest row of the
-slices before and after it, so that ``lag`` and ``lead`` see across the cut::
+map-side aggregate and then cut into slices: at every minute, and at sampled times that break up a
+burst. Each slice borrows the nearest row of the slices before and after it, so that ``lag`` and
+``lead`` see across the cut::
 
     slices of a hot bike     [a b c]      [d e]      [f]
     window partitions        [a b c (d)]  [(c) d e (f)]  [(e) f]      (x): borrowed, dropped afterwards
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spokewise.functions.times import MINUTE, period_number
-from spokewise.operators.skew import hot_key_test
+from spokewise.operators.skew import find_hot_keys
 from spokewise.schemas import RECORD_ORDER
 
 # An aggregate that can be applied to its own partial results (min, max or sum), and its input.
@@ -142,11 +143,14 @@ def _walk(
         after = (F.lead(name).over(in_order).alias(f"next_{name}") for name in columns)
         return series.select("*", *before, *after)
 
-    is_hot = hot_key_test(rows, keys)
-    if is_hot is None:
+    time = F.unix_micros("ts")
+    hot_keys = find_hot_keys(rows, keys, cut_along=time)
+    if hot_keys is None:
         return with_neighbours(prepare_light(rows), keys)
-    light = with_neighbours(prepare_light(rows.where(~is_hot)), keys)
-    slices = _overlapping_slices(prepare_hot(rows.where(is_hot)), keys, order)
+    light = with_neighbours(prepare_light(rows.where(~hot_keys.is_hot)), keys)
+    # Both terms rise with time, so their sum changes wherever either does.
+    slice_no = period_number("ts", MINUTE) + hot_keys.slice_of(time)
+    slices = _overlapping_slices(prepare_hot(rows.where(hot_keys.is_hot)), keys, order, slice_no)
     hot = with_neighbours(slices, [*keys, _SLICE]).where(~F.col(_BORROWED)).drop(_BORROWED)
     return light.withColumn(_HOT, F.lit(False)).unionByName(hot.withColumn(_HOT, F.lit(True)), allowMissingColumns=True)
 
@@ -158,9 +162,9 @@ def _routes(walked: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     return walked.where(~F.col(_HOT)), walked.where(F.col(_HOT))
 
 
-def _overlapping_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The rows under their minute's slice, and the first and last row of each slice under its neighbour too."""
-    own = rows.withColumns({_SLICE: period_number("ts", MINUTE), _BORROWED: F.lit(False)})
+def _overlapping_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_no: Column) -> DataFrame:
+    """The rows under their slice, and the first and last row of each slice under its neighbour too."""
+    own = rows.withColumns({_SLICE: slice_no, _BORROWED: F.lit(False)})
     row = F.struct(*order, *(name for name in rows.columns if name not in (*keys, *order)))
     ends = own.groupBy(_SLICE, *keys).agg(F.min(row).alias("first"), F.max(row).alias("last"))
     in_time = Window.partitionBy(*keys).orderBy(_SLICE)

@@ -19,7 +19,7 @@ from spokewise import schemas
 from spokewise.operators import battery
 from spokewise.operators.bikes import latest_rows
 from spokewise.operators.increments import add_up
-from spokewise.operators.skew import hot_key_test, skew_join
+from spokewise.operators.skew import find_hot_keys, skew_join
 from spokewise.operators.timeline import is_report, last_report, ordered_reports
 from spokewise.parallel import run_together
 from spokewise.rules import FULL_RANGE_M, LOW_RANGE_M
@@ -37,12 +37,12 @@ def with_newest_before(reports: DataFrame) -> DataFrame:
     """
     in_poll_order = Window.partitionBy("bike_id").orderBy(F.unix_micros("snapshot_ts"))
     newest_ts = F.max("ts").over(in_poll_order.rangeBetween(Window.unboundedPreceding, -1)).alias("newest_ts")
-    is_hot = hot_key_test(reports, ["bike_id"])
-    if is_hot is None:
+    hot_keys = find_hot_keys(reports, ["bike_id"])
+    if hot_keys is None:
         return reports.select("*", newest_ts)
-    poll, hot = ["bike_id", "snapshot_ts"], reports.where(is_hot)
+    poll, hot = ["bike_id", "snapshot_ts"], reports.where(hot_keys.is_hot)
     polls = hot.groupBy(*poll).agg(F.max("ts").alias("ts")).select(*poll, newest_ts)
-    return reports.where(~is_hot).select("*", newest_ts).unionByName(skew_join(hot, polls, poll))
+    return reports.where(~hot_keys.is_hot).select("*", newest_ts).unionByName(skew_join(hot, polls, poll))
 
 
 class PerBikeStream(ABC):

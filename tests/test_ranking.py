@@ -28,6 +28,6 @@ def test_medians_of_small_groups(spark, whole_and_split):
     assert rows(medians) == [(group, len(members), statistics.median(members)) for group, members in groups.items()]
 
 
-def test_the_median_of_a_group_too_large_for_the_sketch_is_still_exact(spark):
+def test_the_median_of_a_group_too_large_for_one_task_is_still_exact(spark):
     values = spark.range(0, 600_000, numPartitions=5).select(F.exp(F.randn(1)).alias("value"))
     assert rows(exact_median(values, [], "value")) == [(600_000, np.median(values.toArrow()["value"]))]

@@ -4,11 +4,12 @@ import random
 from datetime import timedelta
 from itertools import groupby
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from spokewise.operators import battery, bikes, stations, trips
-from spokewise.operators.skew import MIN_ROWS_SETTING, hot_key_test
+from spokewise.operators.skew import MIN_ROWS_SETTING, HotKeys, find_hot_keys
 from spokewise.operators.timeline import fold_runs, ordered_reports
 from spokewise.session import default_setting
 from tests.builders import NOW, ago, at, north, rows, seen, telemetry
@@ -18,22 +19,31 @@ def test_only_keys_with_a_large_share_are_hot(spark):
     number = F.col("id")
     bike_id = F.when(number % 3 == 0, "hot").when(number % 3 == 1, (number % 600).cast("string"))
     observations = spark.range(60_000).select(bike_id.alias("bike_id"))
-    assert hot_key_test(observations, ["bike_id"]) is None
+    assert find_hot_keys(observations, ["bike_id"]) is None
     for least in (10, 5_000):
         with default_setting(spark, MIN_ROWS_SETTING, least):
-            hot = observations.where(hot_key_test(observations, ["bike_id"]))
+            hot = observations.where(find_hot_keys(observations, ["bike_id"]).is_hot)
         assert rows(hot.distinct(), "bike_id") == [None, "hot"]
 
 
-def test_a_hot_bike_is_spread_over_the_tasks(spark):
+@pytest.mark.parametrize("cuts", [[3], [1, 4, 5], [0, 2, 4, 6]])
+def test_a_slice_is_the_number_of_cuts_passed(spark, cuts):
+    slice_no = HotKeys(F.lit(True), np.array(cuts)).slice_of(F.col("id"))
+    assert rows(spark.range(-1, 8).select("id", slice_no)) == [(n, sum(c <= n for c in cuts)) for n in range(-1, 8)]
+
+
+@pytest.mark.parametrize(
+    ("clock", "largest_share"), [(F.timestamp_seconds, 1 / 6), (F.timestamp_micros, 1 / 4)], ids=["steady", "burst"]
+)
+def test_a_hot_bike_is_spread_over_the_tasks(spark, clock, largest_share):
     reports = spark.range(150_000).select(
-        F.lit("hot").alias("bike_id"), F.timestamp_seconds("id").alias("ts"), F.col("id").alias("record_id")
+        F.lit("hot").alias("bike_id"), clock("id").alias("ts"), F.col("id").alias("record_id")
     )
     with default_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
         ordered = ordered_reports(reports, []).groupBy(F.spark_partition_id())
         sizes = rows(ordered.agg(F.count("prev_ts").alias("size")), "size")
     assert sum(sizes) == 149_999
-    assert max(sizes) < 150_000 / 6
+    assert max(sizes) < 150_000 * largest_share
 
 
 def test_runs_match_a_plain_loop(spark, whole_and_split):
