@@ -1,7 +1,6 @@
 """The command line: ``python -m spokewise <job> ...``, or the same arguments after ``spark-submit``."""
 
 import argparse
-import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
@@ -14,7 +13,7 @@ from spokewise.functions.times import as_utc
 from spokewise.jobs import dashboard, raw_files, refresh, snapshot_run, upkeep
 from spokewise.operators.flatten import PRETTY_PRINTED, READABLE
 from spokewise.operators.serving import DEMAND_GRIDS, SERVING_TABLES, FleetProfile
-from spokewise.plans.catalog import QUERIES
+from spokewise.plans.catalog import QUERIES, default_times
 from spokewise.rules import FULL_RANGE_M
 from spokewise.session import build_session
 from spokewise.sources import raw_zone
@@ -23,6 +22,8 @@ from spokewise.sources.serving_store import ServingStore
 from spokewise.streaming import ingest
 from spokewise.streaming.serving import ServingStream
 
+_log = logging.getLogger(__name__)
+
 # Runs a job and returns its exit status; None means success.
 Command = Callable[[argparse.Namespace], int | None]
 _SHOWN_ROWS = 20
@@ -107,10 +108,12 @@ def _tab(args: argparse.Namespace) -> None:
 
 def _query(args: argparse.Namespace) -> None:
     """Run a ready-made query; print its first rows or save all of them."""
-    query, moment = QUERIES[args.name], {"as_of": args.as_of} if args.as_of else {}
-    if moment and "as_of" not in inspect.signature(query).parameters:
-        raise SystemExit(f"{args.name} takes no --as-of")
-    result = query(_spark(args), args.data, **moment)
+    times, given = default_times(args.name), dict(args.times)
+    if unknown := given.keys() - times.keys():
+        raise SystemExit(f"{args.name} takes no time called {min(unknown)}; it takes: {', '.join(times) or 'none'}")
+    for name in times.keys() - given.keys():
+        _log.warning("%s is not given, so it is %s", name, times[name])
+    result = QUERIES[args.name](_spark(args), args.data, **given)
     if args.save:
         result.write.parquet(args.save)
     else:
@@ -118,9 +121,9 @@ def _query(args: argparse.Namespace) -> None:
 
 
 def _list_queries(_: argparse.Namespace) -> None:
-    """List the ready-made queries."""
+    """List the ready-made queries, with the times that each takes."""
     for name, query in sorted(QUERIES.items()):
-        print(f"{name}: {query.__doc__}")
+        print(" ".join([name, *(f"[{time}=TIME]" for time in default_times(name))]), query.__doc__, sep=": ")
 
 
 def _spark(args: argparse.Namespace) -> SparkSession:
@@ -159,6 +162,11 @@ def _setting(text: str) -> tuple[str, str]:
     return key, value
 
 
+def _named_moment(text: str) -> tuple[str, datetime]:
+    name, value = _setting(text)
+    return name, _moment(value)
+
+
 _ARGUMENTS = {
     "raw": {"help": "the raw zone"},
     "output": {"help": "the folder of history, state and serving tables"},
@@ -169,7 +177,8 @@ _ARGUMENTS = {
     "table": {"choices": SERVING_TABLES},
     "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "a query that list-queries names"},
     "data": {"help": "a folder with the input tables, or the output folder of the jobs"},
-    "--as-of": {"type": _moment, "help": "the time to judge ghosts and churn by"},
+    "times": {"type": _named_moment, "nargs": "*", "metavar": "NAME=TIME", "help": "such as as_of=2025-08-09T01:00"},
+    "--as-of": {"type": _moment, "help": "the time to judge ghosts and churn by (default: now)"},
     "--full-range": {"type": float, "default": FULL_RANGE_M, "help": "metres on a full battery"},
     "--grid": {"choices": DEMAND_GRIDS, "default": "h3", "help": "cells of the demand map (default: h3)"},
     "--every": {"type": _seconds, "help": "keep running, with a batch every so many seconds"},
@@ -200,7 +209,7 @@ _COMMANDS: dict[str, tuple[Command, list[str]]] = {
     "validate": (_validate, ["raw", "output"]),
     "compact": (_compact, ["output"]),
     "tab": (_tab, ["output", "table", "--rows"]),
-    "query": (_query, ["name", "data", "--as-of", "--rows", "--save"]),
+    "query": (_query, ["name", "data", "times", "--rows", "--save"]),
     "list-queries": (_list_queries, []),
 }
 

@@ -1 +1 @@
-"""Batch jobs that read and write storage. Each can be run again after a failure."""
+"""Batch jobs that read and write storage. Those that add to or replace a table can be repeated after a failure."""

@@ -16,7 +16,7 @@ from spokewise.rules import POLL_EVERY
 from spokewise.sources import raw_zone
 from spokewise.sources.history import History
 from spokewise.sources.serving_store import ServingStore
-from spokewise.sources.stored import AppendTable, VersionedTable, from_other_loads
+from spokewise.sources.stored import AppendTable, VersionedTable
 from spokewise.streaming.control import start
 from spokewise.workspace import materialize
 
@@ -73,19 +73,26 @@ def start_snapshot_runs(
 
 
 def run_files(files: DataFrame, output_dir: str, fleet: FleetProfile = DEFAULT_FLEET) -> DataFrame:
-    """Run every raw file that is not in the run log yet, and return its new log rows.
+    """Run every raw file that is not in the run log yet, and return the new log rows.
 
     A file is one run, as of its ``stored_at``. A good run appends its rows to history. The serving
     tables hold the results of each feed's newest good poll, so a late file cannot set them back. A
-    file that is not one JSON object on one line is logged as failed and changes nothing else. Any
-    number of files is run at once, grouped by file, and a stopped call is made good by repeating it.
+    file that is not one JSON object on one line is logged as failed and changes nothing else.
+
+    Any number of files is run at once, as one load. Its rows are staged before any table changes,
+    so if the call is stopped, the next one finishes the load whichever files it is given.
     """
     spark = files.sparkSession
-    log, current = run_log(spark, output_dir), VersionedTable(spark, f"{output_dir}/current_polls")
-    load_id = f"snapshot-run-{current.version() + 1}"
-    done = log.read().where(from_other_loads(load_id))
-    runs = materialize(_flatten_runs(files.join(done, "object_key", "left_anti")))
-    observations = runs.where(_is_observation())
+    staged, current = (VersionedTable(spark, f"{output_dir}/{name}") for name in ("staged_runs", "current_polls"))
+    resumed = [_finish_load(staged, current, output_dir, fleet)] if staged.version() > current.version() else []
+    staged.write(_flatten_runs(files.join(run_log(spark, output_dir).read(), "object_key", "left_anti")))
+    return reduce(DataFrame.unionByName, resumed, _finish_load(staged, current, output_dir, fleet))
+
+
+def _finish_load(staged: VersionedTable, current: VersionedTable, output_dir: str, fleet: FleetProfile) -> DataFrame:
+    """Store all results of the staged runs. Giving ``current`` the same version is what closes the load."""
+    spark, runs, version = staged.spark, staged.read(), staged.version()
+    load_id = f"snapshot-run-{version}"
 
     def publish() -> DataFrame:
         newest = materialize(_newest_good_polls(runs, current.read()))
@@ -94,11 +101,10 @@ def run_files(files: DataFrame, output_dir: str, fleet: FleetProfile = DEFAULT_F
             refresh_serving_tables(listed, store, F.col("as_of"), fleet, _IN_FILE_ORDER, ["feed_id", "as_of"])
         return newest
 
-    append_history = partial(History.inside(spark, output_dir).append, observations, load_id)
+    append_history = partial(History.inside(spark, output_dir).append, runs.where(_is_observation()), load_id)
     served, report, _ = run_together(spark, [publish, lambda: materialize(_report(runs, fleet)), append_history])
-    # A file is logged only once all else is stored, and the new version then closes the load.
-    log.append(report, load_id)
-    current.write(served)
+    run_log(spark, output_dir).append(report, load_id)
+    current.write(served, version)
     return report
 
 

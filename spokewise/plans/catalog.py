@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,6 +34,12 @@ QUERIES: dict[str, Query] = {
 }
 
 
+def default_times(name: str) -> dict[str, datetime]:
+    """The parameters of a query that are moments in time, with their defaults."""
+    parameters = inspect.signature(QUERIES[name]).parameters.values()
+    return {parameter.name: parameter.default for parameter in parameters if isinstance(parameter.default, datetime)}
+
+
 def check_sql(name: str) -> str | None:
     """The DuckDB statement that stands beside a query; None if plain SQL cannot state its result."""
     return getattr(inspect.getmodule(QUERIES[name]), f"{name.upper()}_SQL", None)

@@ -11,8 +11,8 @@ from spokewise.plans.clock import HISTORY_END, LAST_DAY
 from spokewise.rules import GHOST_AFTER
 from spokewise.sources.datasets import read_telemetry
 
-# From the day before the last, for as long as the history still shows the outcome.
-LAST_TWO_DAYS = risk.Backtest(start=LAST_DAY - DAY, end=HISTORY_END - GHOST_AFTER)
+# Risks are scored from the day before the last, for as long as the history still shows the outcome.
+SCORED_FROM, SCORED_UNTIL = LAST_DAY - DAY, HISTORY_END - GHOST_AFTER
 _LAST_DAY_HOURS = (HISTORY_END - LAST_DAY) // HOUR
 
 
@@ -28,14 +28,18 @@ def station_demand_forecast(
     return demand_forecast.forecast_station_demand(read_telemetry(spark, data_dir), start, hours)
 
 
-def low_range_risk(spark: SparkSession, data_dir: str, backtest: risk.Backtest = LAST_TWO_DAYS) -> DataFrame:
+def low_range_risk(
+    spark: SparkSession, data_dir: str, start: datetime = SCORED_FROM, end: datetime = SCORED_UNTIL
+) -> DataFrame:
     """The chance that a bike runs low within six hours, so that crews can swap its battery first."""
-    return risk.low_range_risk(read_telemetry(spark, data_dir), backtest)
+    return risk.low_range_risk(read_telemetry(spark, data_dir), risk.Backtest(start, end))
 
 
-def ghost_risk(spark: SparkSession, data_dir: str, backtest: risk.Backtest = LAST_TWO_DAYS) -> DataFrame:
+def ghost_risk(
+    spark: SparkSession, data_dir: str, start: datetime = SCORED_FROM, end: datetime = SCORED_UNTIL
+) -> DataFrame:
     """The chance that a bike sends nothing in the next six hours."""
-    return risk.ghost_risk(read_telemetry(spark, data_dir), backtest)
+    return risk.ghost_risk(read_telemetry(spark, data_dir), risk.Backtest(start, end))
 
 
 def station_usage_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,8 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from spokewise.sources import stored
+
 
 @contextmanager
 def stop_at(owner: type, method: str) -> Iterator[None]:
@@ -18,6 +20,20 @@ def stop_at(owner: type, method: str) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def stop_before_writing(table_name: str) -> Iterator[None]:
+    """The code in the block must write to the stored table of this name, and is stopped just before."""
+    write_parquet = stored.write_parquet
+
+    def write_others(rows: DataFrame, path: str, *options: str | None) -> None:
+        if table_name in Path(path).parts:
+            raise RuntimeError("stopped")
+        write_parquet(rows, path, *options)
+
+    with patch.object(stored, "write_parquet", write_others), pytest.raises(RuntimeError, match="stopped"):
+        yield
+
+
 def forget_last_commit(stream_folder: Path) -> None:
     """Leave a stream as if it had died after its last batch's writes but before noting that it was done."""
     (commits,) = stream_folder.rglob("_checkpoint/commits")

@@ -33,7 +33,7 @@ def test_raw_files_are_streamed_and_then_queried_in_place(spark, tmp_path):
     root, output = store_files(tmp_path / "raw", bodies), str(tmp_path / "out")
     assert main(["stream", root, output, "--multi-line", "--grid", "city"]) == 0
     assert ("decay_summary", None, at("20:00"), 1.0) in rows(read_digest(spark, output))
-    assert main(["query", "ghost_bikes", output, "--as-of", "2025-08-09T02:02", "--save", f"{tmp_path}/ghosts"]) == 0
+    assert main(["query", "ghost_bikes", output, "as_of=2025-08-09T02:02", "--save", f"{tmp_path}/ghosts"]) == 0
     assert rows(spark.read.parquet(f"{tmp_path}/ghosts"), "bike_id", "range_m") == [("b", 450)]
 
 
@@ -65,5 +65,5 @@ def test_queries_are_listed_with_their_purpose(capsys):
 
 
 def test_a_time_is_refused_by_a_query_that_would_ignore_it():
-    with pytest.raises(SystemExit, match="takes no --as-of"):
-        main(["query", "station_crowding", "anywhere", "--as-of", "2025-08-08"])
+    with pytest.raises(SystemExit, match="takes no time called as_of"):
+        main(["query", "station_crowding", "anywhere", "as_of=2025-08-08"])

@@ -4,6 +4,7 @@ import gzip
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from spokewise import schemas
@@ -20,7 +21,7 @@ from spokewise.sources.serving_store import ServingStore
 from spokewise.sources.stored import VersionedTable
 from tests.builders import NOW, at, collection, data_files, feature, key, rows, seen, store_files, table, telemetry
 from tests.compare import assert_same_rows
-from tests.faults import stop_at
+from tests.faults import stop_at, stop_before_writing
 
 
 def test_snapshot_runs_serve_each_feeds_newest_good_poll(spark, tmp_path):
@@ -52,9 +53,23 @@ def test_snapshot_runs_serve_each_feeds_newest_good_poll(spark, tmp_path):
     assert rows(history.read(), "station_id") == ["far", "late", "new", "new", "old"]
 
 
+@pytest.mark.parametrize("table_name", ["run_log", "current_polls"])
+def test_a_stopped_snapshot_run_is_made_good_although_another_runs_first(spark, tmp_path, table_name):
+    bodies = {key("20:00"): collection(feature("b1")), key("20:02", "south"): collection(feature("b2"))}
+    root, output = store_files(tmp_path / "raw", bodies), str(tmp_path / "out")
+    stopped, following = (f"{root}/{object_key}" for object_key in bodies)
+    with stop_before_writing(table_name):
+        run_snapshots(spark, stopped, output)
+    for path in (following, stopped):
+        run_snapshots(spark, path, output)
+    assert rows(History.inside(spark, output).read(), "bike_id") == ["b1", "b2"]
+    assert rows(run_log(spark, output).read(), "object_key") == list(bodies)
+    assert rows(ServingStore(spark, output).read("station_crowding"), "feed_id") == ["north", "south"]
+
+
 def test_a_stopped_snapshot_run_is_made_good_by_the_next(spark, tmp_path):
     root, output = store_files(tmp_path / "raw", {key("20:00"): collection(feature("b1"))}), str(tmp_path / "out")
-    with stop_at(VersionedTable, "write"):
+    with stop_before_writing("current_polls"):
         run_snapshots(spark, root, output)
     run_snapshots(spark, store_files(tmp_path / "raw", {key("20:02"): collection(feature("b2"))}), output)
     assert rows(History.inside(spark, output).read(), "bike_id") == ["b1", "b2"]

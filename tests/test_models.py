@@ -16,6 +16,7 @@ from spokewise.sources.datasets import read_telemetry
 from tests.builders import at, rows, seen, table, telemetry
 from tests.compare import assert_same_rows, run_sql
 
+BACKTEST = risk.Backtest(models.SCORED_FROM, models.SCORED_UNTIL)
 STEPS = "ts timestamp, metres double, hours double, fall bigint"
 CASES = f"""
 SELECT bike_id, ts, range_m, count(*) OVER ahead = 0 AS went_silent,
@@ -114,15 +115,15 @@ def test_risk_ranks_held_out_cases(spark, data_root, query, outcome, least):
 
 def test_risk_does_not_change_with_later_reports(spark, data_root):
     history, early = read_telemetry(spark, f"{data_root}/sf0.01"), F.col("ts") < at("03:00", day=7)
-    with_future = rows(risk.ghost_risk(history, models.LAST_TWO_DAYS).where(early), "bike_id", "ts", "risk")
-    without = rows(risk.ghost_risk(history.where(early), models.LAST_TWO_DAYS), "bike_id", "ts", "risk")
+    with_future = rows(risk.ghost_risk(history, BACKTEST).where(early), "bike_id", "ts", "risk")
+    without = rows(risk.ghost_risk(history.where(early), BACKTEST), "bike_id", "ts", "risk")
     assert with_future
     assert without == [(bike_id, ts, pytest.approx(value, abs=1e-9)) for bike_id, ts, value in with_future]
 
 
 def test_risk_falls_back_on_the_rate_if_only_one_outcome_was_seen(spark):
     steady = [seen("b", at("10:00", day=6) + timedelta(hours=hours)) for hours in range(15)]
-    assert rows(risk.low_range_risk(telemetry(spark, steady), models.LAST_TWO_DAYS), "risk") == [1 / 10]
+    assert rows(risk.low_range_risk(telemetry(spark, steady), BACKTEST), "risk") == [1 / 10]
 
 
 def test_clusters_are_near_the_best_of_all_groupings_and_ignore_the_partitioning(spark):
