@@ -11,15 +11,16 @@ from pyspark.sql import functions as F
 from spokewise import schemas
 from spokewise.functions.times import as_utc
 from spokewise.jobs import dashboard, raw_files, refresh, snapshot_run, upkeep
-from spokewise.operators.flatten import PRETTY_PRINTED, READABLE
+from spokewise.operators.flatten import PRETTY_PRINTED, READABLE, flatten_snapshots
 from spokewise.operators.serving import DEMAND_GRIDS, SERVING_TABLES, FleetProfile
 from spokewise.plans.catalog import QUERIES, default_times
 from spokewise.rules import FULL_RANGE_M
 from spokewise.session import build_session
 from spokewise.sources import raw_zone
-from spokewise.sources.history import History
+from spokewise.sources.history import History, as_telemetry
 from spokewise.sources.serving_store import ServingStore
-from spokewise.streaming import ingest
+from spokewise.streaming import aggregates, ingest, per_bike, watermarked
+from spokewise.streaming.capacity import CapacityAlerts
 from spokewise.streaming.serving import ServingStream
 
 _log = logging.getLogger(__name__)
@@ -27,6 +28,15 @@ _log = logging.getLogger(__name__)
 # Runs a job and returns its exit status; None means success.
 Command = Callable[[argparse.Namespace], int | None]
 _SHOWN_ROWS = 20
+_MONITORS = {
+    "reports": watermarked.ReportDeduplicator,
+    "hourly_activity": watermarked.HourlyActivity,
+    "late_rows": per_bike.LateRows,
+    "hourly_decay": per_bike.HourlyDecay,
+    "low_range": per_bike.LowRangeAlerts,
+    "latest": aggregates.LatestObservations,
+    "sliding_churn": aggregates.SlidingChurn,
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -64,6 +74,21 @@ def _stream(args: argparse.Namespace) -> None:
     ServingStream(spark, args.output, args.as_of, _fleet(args)).start(snapshots, args.every).awaitTermination()
 
 
+def _monitor(args: argparse.Namespace) -> None:
+    """Follow the raw zone with one streaming analysis, which keeps its tables in OUTPUT/ANALYSIS."""
+    spark = _spark(args)
+    observations = as_telemetry(flatten_snapshots(_intake(args).snapshots(spark, args.raw)))
+    job = _MONITORS[args.analysis](spark, f"{args.output}/{args.analysis}")
+    job.start(observations, args.every).awaitTermination()
+
+
+def _capacity(args: argparse.Namespace) -> None:
+    """Follow the raw zone and add an alert to OUTPUT/capacity_alerts for each full station of a poll."""
+    spark = _spark(args)
+    job = CapacityAlerts(spark.read.schema(schemas.STATIONS).parquet(args.stations), f"{args.output}/capacity_alerts")
+    job.start(_intake(args).snapshots(spark, args.raw), args.every).awaitTermination()
+
+
 def _ingest(args: argparse.Namespace) -> None:
     """Load newly arrived raw files into history."""
     if args.every:
@@ -172,6 +197,8 @@ _ARGUMENTS = {
     "output": {"help": "the folder of history, state and serving tables"},
     "source": {"help": "the raw zone, or with --decoded a folder of Parquet files"},
     "snapshots": {"help": "a Parquet table of decoded polls"},
+    "stations": {"help": "the station list, as a Parquet table"},
+    "analysis": {"choices": _MONITORS},
     "start": {"type": _moment, "help": "first poll time, in UTC unless it has an offset"},
     "end": {"type": _moment, "help": "end of the range, excluded"},
     "table": {"choices": SERVING_TABLES},
@@ -202,6 +229,8 @@ _COMMANDS: dict[str, tuple[Command, list[str]]] = {
     "watch": (_watch, ["raw", "output", "--every", "--since", *_FLEET]),
     "full-run": (_full_run, ["raw", "output", "--as-of", *_INTAKE, *_FLEET]),
     "stream": (_stream, ["source", "output", "--decoded", "--every", "--as-of", *_INTAKE, *_FLEET]),
+    "monitor": (_monitor, ["analysis", "raw", "output", "--every", *_INTAKE]),
+    "capacity": (_capacity, ["raw", "stations", "output", "--every", *_INTAKE]),
     "ingest": (_ingest, ["raw", "output", "--every", *_INTAKE]),
     "backfill": (_backfill, ["raw", "output", "start", "end", "--multi-line"]),
     "reconcile": (_reconcile, ["raw", "output", "start", "end", "--multi-line"]),

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokewise import schemas
 from spokewise.sources import raw_zone
-from spokewise.sources.history import History
+from spokewise.sources.history import History, as_telemetry
 from spokewise.workspace import new_folder
 
 
 def read_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history: one row per bike listed in a poll. A job's output folder serves as ``data_dir`` too."""
     if (history := History.inside(spark, data_dir)).exists():
-        return history.as_telemetry()
+        return as_telemetry(history.read())
     return spark.read.schema(schemas.TELEMETRY).parquet(f"{data_dir}/telemetry.parquet")
 
 

@@ -22,6 +22,16 @@ def dates_of(observations: DataFrame) -> set[PartitionValue]:
     return partition_values(observations, utc_date("ts"))
 
 
+def as_telemetry(observations: DataFrame) -> DataFrame:
+    """Stored or newly flattened rows in the layout that the analyses read. Works on streams as well.
+
+    A row without a ``record_id`` gets a hash of its poll and position, which is the same on every call.
+    """
+    origin = F.xxhash64(*schemas.POLL_ORDER)
+    record_id = F.coalesce("record_id", origin) if "record_id" in observations.columns else origin
+    return observations.select(record_id.alias("record_id"), *schemas.OBSERVATION_COLUMNS, "snapshot_ts")
+
+
 class History(AppendTable):
     """The observation history. Rows without a time have a partition of their own."""
 
@@ -45,15 +55,6 @@ class History(AppendTable):
         rows = self.read_partitions(dates).where(F.col("ts") >= instant(start))
         return rows if end is None else rows.where(F.col("ts") < instant(end))
 
-    def as_telemetry(self) -> DataFrame:
-        """All rows in the layout that the analyses read.
-
-        A row that came without a ``record_id`` gets a hash of its origin, which is the same on every call.
-        """
-        origin = F.xxhash64("feed_id", "snapshot_ts", "object_key", "feature_pos")
-        record_id = F.coalesce("record_id", origin).alias("record_id")
-        return self.read().select(record_id, *schemas.OBSERVATION_COLUMNS, "snapshot_ts")
-
     def read_polled(self, start: datetime, end: datetime) -> DataFrame:
         """The rows that the polls from ``start`` up to ``end`` brought, whatever the dates of their reports."""
         return self.read().where(in_span(F.col("snapshot_ts"), start, end))

@@ -2,13 +2,15 @@
 
 Streams have no ``lag``, and a stateful function would hand a whole bike's rows to one Python call.
 Instead each batch runs the batch operators on its rows plus one stored row per bike. That table is
-versioned by batch, so a batch that is run again starts from the same rows. Batches must consist of
-whole polls, in order.
+versioned by batch, so a batch that is run again starts from the same rows.
+
+As long as batches bring whole polls in order, the results don't depend on where batches begin. A
+poll that comes in a later batch than it should counts as later than all polls handled before it.
 """
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -28,21 +30,33 @@ from spokewise.streaming.control import start
 from spokewise.workspace import materialize
 
 _ARRIVAL_ORDER = ("snapshot_ts", "record_id")
+_BEFORE_ANY_POLL = datetime(1901, 1, 1, tzinfo=UTC)
 
 
 def with_newest_before(reports: DataFrame) -> DataFrame:
     """Add ``newest_ts``: the greatest ``ts`` among the bike's rows from earlier polls.
 
-    For a hot bike the running maximum is taken over one row per poll and joined back.
+    A hot bike is reduced to one row per poll, and its polls are cut into slices. The running maximum
+    is then taken within each slice and over one row per slice, and joined back.
     """
-    in_poll_order = Window.partitionBy("bike_id").orderBy(F.unix_micros("snapshot_ts"))
-    newest_ts = F.max("ts").over(in_poll_order.rangeBetween(Window.unboundedPreceding, -1)).alias("newest_ts")
-    hot_keys = find_hot_keys(reports, ["bike_id"])
+
+    def newest_before(order: Column | str, *partition: str) -> Column:
+        in_order = Window.partitionBy(*partition).orderBy(order)
+        return F.max("ts").over(in_order.rangeBetween(Window.unboundedPreceding, -1))
+
+    polled = F.unix_micros("snapshot_ts")
+    hot_keys = find_hot_keys(reports, ["bike_id"], cut_along=polled)
+    light = reports if hot_keys is None else reports.where(~hot_keys.is_hot)
+    light = light.withColumn("newest_ts", newest_before(polled, "bike_id"))
     if hot_keys is None:
-        return reports.select("*", newest_ts)
-    poll, hot = ["bike_id", "snapshot_ts"], reports.where(hot_keys.is_hot)
-    polls = hot.groupBy(*poll).agg(F.max("ts").alias("ts")).select(*poll, newest_ts)
-    return reports.where(~hot_keys.is_hot).select("*", newest_ts).unionByName(skew_join(hot, polls, poll))
+        return light
+
+    hot, newest = reports.where(hot_keys.is_hot), F.max("ts").alias("ts")
+    poll, piece = ["bike_id", "snapshot_ts"], ["bike_id", "slice"]
+    polls = hot.groupBy(*poll).agg(newest).withColumn("slice", hot_keys.slice_of(polled))
+    slices = polls.groupBy(*piece).agg(newest).select(*piece, newest_before("slice", "bike_id").alias("before_slice"))
+    newest_ts = F.greatest("before_slice", newest_before(polled, *piece)).alias("newest_ts")
+    return light.unionByName(skew_join(hot, polls.join(slices, piece).select(*poll, newest_ts), poll))
 
 
 class PerBikeStream(ABC):
@@ -62,7 +76,8 @@ class PerBikeStream(ABC):
         last_rows = self._last_rows.read(before=batch_id)
         compared = materialize(with_newest_before(reports if last_rows is None else reports.unionByName(last_rows)))
         series = compared.where(self._counts()).drop("newest_ts")
-        carry_over = partial(self._last_rows.write, self._last_of(series), batch_id)
+        carried = self._last_of(series).withColumn("snapshot_ts", F.lit(_BEFORE_ANY_POLL))
+        carry_over = partial(self._last_rows.write, carried, batch_id)
         run_together(self.spark, [carry_over, *self._writes(compared, series, batch_id)])
 
     @abstractmethod

@@ -2,10 +2,11 @@
 
 import pytest
 
+from spokewise import schemas
 from spokewise.cli import main
 from spokewise.jobs.refresh import read_digest
 from spokewise.sources.history import History
-from tests.builders import at, collection, feature, key, rows, store_files
+from tests.builders import at, collection, feature, key, rows, store_files, table
 
 
 def test_jobs_share_one_output_folder(spark, data_root, tmp_path, capsys):
@@ -37,6 +38,17 @@ def test_raw_files_are_streamed_and_then_queried_in_place(spark, tmp_path):
     assert rows(spark.read.parquet(f"{tmp_path}/ghosts"), "bike_id", "range_m") == [("b", 450)]
 
 
+def test_alerts_are_raised_straight_from_raw_files(spark, tmp_path):
+    listed = collection(feature("b", range_m=100, station_id="dock"))
+    root, output = store_files(tmp_path / "raw", {key("20:00"): listed, key("20:02"): listed}), str(tmp_path / "out")
+    assert main(["monitor", "low_range", root, output]) == 0
+    assert rows(spark.read.parquet(f"{output}/low_range/alerts"), "bike_id", "snapshot_ts") == [("b", at("20:00"))]
+
+    table(spark, [("dock", 1, None, None)], schemas.STATIONS).write.parquet(f"{tmp_path}/stations")
+    assert main(["capacity", root, f"{tmp_path}/stations", output]) == 0
+    assert rows(spark.read.parquet(f"{output}/capacity_alerts"), "snapshot_ts") == [at("20:00"), at("20:02")]
+
+
 def test_reconciling_fails_until_the_gap_is_filled(spark, tmp_path, capsys):
     root = store_files(tmp_path / "raw", {key("20:00"): collection(feature("b"))})
     arguments = [root, str(tmp_path / "out"), "2025-08-08", "2025-08-09"]

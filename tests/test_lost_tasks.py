@@ -4,7 +4,7 @@ from spokewise.jobs import raw_files
 from spokewise.operators import dashboard
 from spokewise.sources import raw_zone
 from spokewise.sources.datasets import read_raw_files, read_telemetry
-from spokewise.sources.history import History
+from spokewise.sources.history import History, as_telemetry
 from tests.compare import assert_same_rows
 from tests.faults import with_lost_tasks
 
@@ -18,7 +18,7 @@ def test_raw_files_are_stored_whole_and_once(spark, tmp_path, hostile_dir):
 def test_history_gets_each_row_once(spark, tmp_path, hostile_dir):
     observations, history = read_telemetry(spark, hostile_dir), History(spark, str(tmp_path))
     history.append(with_lost_tasks(observations), "load")
-    assert_same_rows(history.as_telemetry(), observations)
+    assert_same_rows(as_telemetry(history.read()), observations)
 
 
 def test_a_checkpointed_report_has_each_file_once(spark, tmp_path, hostile_dir):

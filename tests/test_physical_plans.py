@@ -5,6 +5,7 @@ import re
 import pytest
 
 from spokewise.operators.flatten import flatten_files
+from spokewise.operators.skew import skew_join
 from spokewise.plans.catalog import QUERIES
 from spokewise.sources.datasets import read_raw_files
 from spokewise.sources.history import History
@@ -59,6 +60,22 @@ def test_joins_need_neither_a_broadcast_nor_all_pairs(plan_of, name):
     assert not re.search("Broadcast|Cartesian", plan_of(name))
 
 
+def test_a_heavy_key_is_split_even_when_joined_to_its_own_aggregate(large):
+    session = large.newSession()
+    settings = {
+        "autoBroadcastJoinThreshold": -1,
+        "adaptive.forceOptimizeSkewedJoin": False,
+        "adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    for name, value in settings.items():
+        session.conf.set(f"spark.sql.{name}", value)
+    members = session.range(0, 50_000, numPartitions=8).selectExpr("id", "if(id % 100 = 0, id, 0) AS key")
+    joined = skew_join(members, members.groupBy("key").count(), ["key"])
+    assert joined.toArrow().num_rows == 50_000
+    assert "SortMergeJoin(skew=true)" in physical_plan(joined)
+
+
 def test_scans_read_only_what_is_needed(plan_of):
     assert "LessThan(range_m,2250)" in plan_of("low_range_alerts")
     assert "struct<record_id:bigint,bike_id:string,ts:timestamp,range_m:bigint>" in plan_of("decay_hourly")

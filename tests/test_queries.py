@@ -1,7 +1,8 @@
-"""Every ready-made query against the plain SQL that stands beside it."""
+"""Every ready-made query against the plain SQL that stands beside it, and against its documentation."""
 
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -11,6 +12,8 @@ from spokewise.plans.catalog import QUERIES, check_sql
 from tests.compare import assert_same_rows, run_sql
 from tests.hostile_tables import write_tables
 
+CATALOG = Path(__file__).parents[1] / "docs" / "queries.md"
+
 
 @pytest.fixture(scope="module")
 def folders(spark, data_root, hostile_dir, tmp_path_factory) -> dict[str, str]:
@@ -31,9 +34,10 @@ def results(request, spark, folders) -> Iterator[dict[tuple[str, str], Future]]:
     def run(name: str, tables: str) -> pa.Table:
         return QUERIES[name](splitting if tables == "hostile" else spark, folders[tables]).toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    selected = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    cases = dict.fromkeys((params["name"], params["tables"]) for params in selected)
     pool = ThreadPoolExecutor(max_workers=4)
-    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
+    yield {case: pool.submit(run, *case) for case in cases}
     pool.shutdown(cancel_futures=True)
 
 
@@ -45,3 +49,10 @@ def test_query_runs_and_matches_its_sql(results, folders, name, tables):
         assert_same_rows(result, run_sql(statement, folders[tables]))
     if tables == "ordinary":
         assert result.num_rows > 0
+
+
+@pytest.mark.parametrize("tables", ["empty"])
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_is_documented_with_its_columns(results, name, tables):
+    columns = ", ".join(results[name, tables].result().column_names)
+    assert f"| `{name}` | {QUERIES[name].__doc__} | {columns} |" in CATALOG.read_text().splitlines()

@@ -3,8 +3,10 @@
 import gzip
 import json
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from spokewise import workspace
@@ -136,6 +138,13 @@ def test_the_store_takes_format_and_credentials_from_the_settings(spark, tmp_pat
     assert json.loads(gzip.decompress(file.read_bytes())) == {"n": 7}
 
 
+def test_a_connector_gets_the_table_name_in_an_option_and_no_path(spark, tmp_path):
+    store = ServingStore(spark, str(tmp_path), "mongodb", table_option="collection", options={"database": "fleet"})
+    with patch.object(DataFrameWriter, "options", autospec=True) as options:
+        store.overwrite("ghost_bikes", numbers(spark, 1))
+    assert options.call_args.kwargs == {"database": "fleet", "collection": "ghost_bikes"}
+
+
 def test_scratch_folders_lie_in_the_checkpoint_folder(spark):
     folder = workspace.new_folder(spark, "test")
     assert folder.startswith(spark.sparkContext.getCheckpointDir())
