@@ -76,8 +76,9 @@ def backfill(root: str, history: History, start: datetime, end: datetime, status
     """Reload the polls from ``start`` up to ``end``: their rows in history become what the files hold now.
 
     A poll whose file is gone or unreadable keeps its stored rows, so a wrong path or an expired raw
-    zone cannot empty the history.
+    zone cannot empty the history. A loader that has yet to see the files will not add them again.
     """
     files = raw_zone.with_poll(raw_zone.read_range(history.spark, root, start, end))
     reloaded = flatten_snapshots(files_as_snapshots(files, statuses), keep_empty=True)
     history.replace_polls(reloaded, start, end, load_id="backfill")
+    history.mark_backfilled(start, end)

@@ -101,7 +101,8 @@ def _finish_load(staged: VersionedTable, current: VersionedTable, output_dir: st
             refresh_serving_tables(listed, store, F.col("as_of"), fleet, _IN_FILE_ORDER, ["feed_id", "as_of"])
         return newest
 
-    append_history = partial(History.inside(spark, output_dir).append, runs.where(_is_observation()), load_id)
+    history = History.inside(spark, output_dir)
+    append_history = partial(history.append, history.without_backfilled(runs.where(_is_observation())), load_id)
     served, report, _ = run_together(spark, [publish, lambda: materialize(_report(runs, fleet)), append_history])
     run_log(spark, output_dir).append(report, load_id)
     current.write(served, version)

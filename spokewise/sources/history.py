@@ -37,6 +37,7 @@ class History(AppendTable):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, HISTORY, partition_by="ts_date")
+        self._backfilled = AppendTable(spark, f"{path}/_backfills/polls", "feed_id string, snapshot_ts timestamp")
 
     @classmethod
     def inside(cls, spark: SparkSession, output_dir: str) -> "History":
@@ -80,6 +81,17 @@ class History(AppendTable):
             kept = self.read_partitions(stale_dates).join(polls, polls.columns, "left_anti")
             self._rewrite(stale_dates, rows.where(_on_dates(stale_dates)).unionByName(kept))
 
+    def mark_backfilled(self, start: datetime, end: datetime) -> None:
+        """Note the stored polls from ``start`` up to ``end`` for :meth:`without_backfilled`."""
+        polls = self.read_polled(start, end).select(*schemas.POLL).dropna().distinct()
+        self._backfilled.insert_missing(polls, schemas.POLL)
+
+    def without_backfilled(self, observations: DataFrame) -> DataFrame:
+        """New rows less those of polls that a backfill stored before their loader came to them."""
+        if not self._backfilled.exists():
+            return observations
+        return observations.join(self._backfilled.read(), list(schemas.POLL), "left_anti")
+
     def _rewrite(self, dates: set[PartitionValue], rows: DataFrame) -> None:
         """Replace the given dates by ``rows``. Spark swaps a date's files once all new ones are written."""
         _log.info("rewriting %d dates of %s", len(dates), self.path)

@@ -43,7 +43,7 @@ def start_ingest(
     """
 
     def append(observations: DataFrame, batch_id: int) -> None:
-        history.append(observations, f"ingest-{batch_id}")
+        history.append(history.without_backfilled(observations), f"ingest-{batch_id}")
 
     observations = flatten_snapshots(intake.snapshots(history.spark, raw_root))
     return start(observations.writeStream.foreachBatch(append), history.path, every)

@@ -63,7 +63,7 @@ class ServingStream:
     def add_batch(self, observations: DataFrame, batch_id: int) -> None:
         """Take in one batch of flat rows; doing so again with the same id changes nothing."""
         load_id = f"serving-stream-{batch_id}"
-        rows = self.history.conform(materialize(observations), load_id)
+        rows = self.history.conform(materialize(self.history.without_backfilled(observations)), load_id)
         uncounted = rows if batch_id else rows.unionByName(self.history.read().where(from_other_loads(load_id)))
         batch = _Batch(batch_id, load_id, uncounted, as_utc(self.as_of or datetime.now(UTC)))
         updates = (self._decay, self._demand, self._alerts, self._ghosts, self._crowding_and_churn)

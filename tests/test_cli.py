@@ -49,6 +49,15 @@ def test_alerts_are_raised_straight_from_raw_files(spark, tmp_path):
     assert rows(spark.read.parquet(f"{output}/capacity_alerts"), "snapshot_ts") == [at("20:00"), at("20:02")]
 
 
+@pytest.mark.parametrize("loader", ["ingest", "snapshot-run", "stream"])
+def test_a_loader_skips_the_polls_that_a_backfill_brought(spark, tmp_path, loader):
+    root = store_files(tmp_path / "raw", {key(clock): collection(feature(clock)) for clock in ("20:00", "21:00")})
+    output = str(tmp_path / "out")
+    assert main(["backfill", root, output, "2025-08-08T20:00", "2025-08-08T21:00"]) == 0
+    assert main([loader, root, output]) == 0
+    assert rows(History.inside(spark, output).read(), "bike_id") == ["20:00", "21:00"]
+
+
 def test_reconciling_fails_until_the_gap_is_filled(spark, tmp_path, capsys):
     root = store_files(tmp_path / "raw", {key("20:00"): collection(feature("b"))})
     arguments = [root, str(tmp_path / "out"), "2025-08-08", "2025-08-09"]
