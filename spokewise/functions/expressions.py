@@ -14,6 +14,16 @@ def array_constant(values: np.ndarray) -> Column:
     return F.from_json(F.lit(json.dumps(values.tolist())), "array<" * values.ndim + element + ">" * values.ndim)
 
 
+def count_at_or_below(cuts: np.ndarray, value: Column) -> Column:
+    """How many of some sorted numbers are at or below ``value``, by binary search."""
+    listed, strides = array_constant(cuts), 2 ** np.arange(len(cuts).bit_length())[::-1]
+
+    def advance(passed: Column, stride: Column) -> Column:
+        return F.when(F.try_element_at(listed, passed + stride) <= value, passed + stride).otherwise(passed)
+
+    return F.aggregate(F.lit(strides.tolist()), F.lit(0), advance)
+
+
 def computed_once(value: Column) -> Column:
     """``value`` as a column of a ``select`` that later filters and joins refer to by name.
 

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.functions.expressions import array_constant
+from spokewise.functions.expressions import count_at_or_below
 
 _log = logging.getLogger(__name__)
 
@@ -35,13 +35,8 @@ class HotKeys:
     cuts: np.ndarray
 
     def slice_of(self, value: Column) -> Column:
-        """The number of cuts at or below ``value``, by binary search."""
-        cuts, strides = array_constant(self.cuts), 2 ** np.arange(len(self.cuts).bit_length())[::-1]
-
-        def advance(passed: Column, stride: Column) -> Column:
-            return F.when(F.try_element_at(cuts, passed + stride) <= value, passed + stride).otherwise(passed)
-
-        return F.aggregate(F.lit(strides.tolist()), F.lit(0), advance)
+        """The number of cuts at or below ``value``."""
+        return count_at_or_below(self.cuts, value)
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], cut_along: Column | int = 0) -> HotKeys | None:

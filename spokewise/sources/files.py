@@ -29,6 +29,10 @@ class Location:
         """Whether there is a file or folder at the path."""
         return self._system.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes in the file, or in all files below the folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def matches(self) -> list[str]:
         """The paths that match this one, read as a glob pattern."""
         return [status.getPath().toString() for status in self._system.globStatus(self._path) or ()]
