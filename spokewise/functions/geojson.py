@@ -65,7 +65,7 @@ def _read_features(
     is_sound: Callable[[Column], Column] = lambda features: F.lit(True),
 ) -> Column:
     """Parse all features at once; if that fails or the result is not sound, give each one's text to ``read_alone``."""
-    texts = F.from_json(body, "features array<string>", _STRICT_JSON)["features"]
+    texts = _object_texts(body)
     one_by_one = F.when(_parse_whole(body).isNotNull(), F.struct(F.transform(texts, read_alone).alias("features")))
 
     def choose(at_once: Column) -> Column:
@@ -75,6 +75,20 @@ def _read_features(
     return let(_parse_whole(body, f"features: array<{feature_type}>"), choose)
 
 
+def _object_texts(body: Column) -> Column:
+    """The JSON text of each feature that is an object with any field; null for all other elements.
+
+    Spark unquotes an element that is a string, which could then pass for an object. With its escapes
+    blanked out, such a string holds no quotation mark, whereas an object's text still does.
+    """
+
+    def elements(text: Column) -> Column:
+        return F.from_json(text, "features array<string>", _STRICT_JSON)["features"]
+
+    blanked = elements(F.regexp_replace(body, r"\\.", "_"))
+    return F.zip_with(elements(body), blanked, lambda text, probe: F.when(probe.contains('"'), text))
+
+
 def _parse_whole(body: Column, *fields: str) -> Column:
     """A struct with the given fields of a body; null unless it is one JSON object that fits their types.
 

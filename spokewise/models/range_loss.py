@@ -14,6 +14,8 @@ from spokewise.rules import FULL_RANGE_M
 _VARIABLES = ("metres", "hours", "fall")
 # Distance and time count as collinear if their squared correlation is this close to 1.
 _COLLINEAR = 1e-12
+# One of them counts as constant if its variance is at most this share of its mean square.
+_CONSTANT = 1e-18
 
 
 def discharge_steps(
@@ -43,7 +45,8 @@ def fit_range_loss(steps: DataFrame, test_from: datetime) -> DataFrame:
     train, test = F.col("train"), F.col("test")
     spread = train["metres_metres"] * train["hours_hours"]
     determinant = spread - train["metres_hours"] ** 2
-    determinant = F.when(determinant > _COLLINEAR * spread, determinant)
+    metres_vary, hours_vary = (train[f"{name}_{name}"] > _CONSTANT * train[name] ** 2 for name in ("metres", "hours"))
+    determinant = F.when(metres_vary & hours_vary & (determinant > _COLLINEAR * spread), determinant)
 
     def slope(own: str, other: str) -> Column:
         direct = train[f"{own}_fall"] * train[f"{other}_{other}"]

@@ -39,7 +39,7 @@ def arrival_profiles(moves: DataFrame, min_arrivals: int = 20) -> DataFrame:
     return stations.where(F.col("arrivals") >= min_arrivals).withColumn("shares", shares).drop("counts")
 
 
-def cluster_profiles(profiles: DataFrame, k: int = 3, starts: int = 16, max_steps: int = 50) -> DataFrame:
+def cluster_profiles(profiles: DataFrame, k: int = 3, starts: int = 16) -> DataFrame:
     """Replace ``shares`` by the station's k-means ``cluster``, from 0.
 
     Several k-means++ starts are refined in the same scans and the best one wins, since a single
@@ -49,7 +49,7 @@ def cluster_profiles(profiles: DataFrame, k: int = 3, starts: int = 16, max_step
     profiles = materialize(profiles)
     centres = _seed_centres(profiles, k, starts)
     costs = np.full(starts, np.inf)
-    for _ in range(max_steps):
+    while True:
         previous, (centres, costs) = costs, _move_centres(profiles, centres)
         if (costs >= (1 - _LEAST_GAIN) * previous).all():
             break

@@ -63,6 +63,15 @@ def test_range_loss_without_a_unique_fit(spark, inputs):
     assert rows(fit) == [(None, None, None, len(inputs), 1, None)]
 
 
+@pytest.mark.parametrize("partitions", [1, 4, 7])
+@pytest.mark.parametrize("constant", [{"hours": 0.1}, {"hours": 7 / 60}, {"metres": 111.19}])
+def test_a_constant_step_time_or_distance_gives_no_fit(spark, constant, partitions):
+    fixed = {"ts": at("10:00", day=2), **constant}
+    steps = [{"metres": n * 7.3, "hours": n / 97, "fall": n % 11, **fixed} for n in range(240)]
+    fit = range_loss.fit_range_loss(table(spark, steps, STEPS).repartition(partitions, "fall"), LAST_DAY)
+    assert rows(fit) == [(None, None, None, 240, 0, None)]
+
+
 def test_range_loss_without_test_steps(spark):
     inputs = [(0, 1), (9, 1), (4, 3)]
     steps = [(at("10:00", day=2), metres, hours, 5 + 2 * metres + 30 * hours) for metres, hours in inputs]

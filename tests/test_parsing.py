@@ -122,3 +122,12 @@ def test_a_mistyped_value_spoils_nothing_else(spark, shaped, shapeless):
     observations = flatten_files(table(spark, [("key", json.dumps({"features": listed}))], FILES))
     found = rows(observations, "feature_pos", "bike_id", "range_m", "lon", "lat", "station_id")
     assert found == [(pos, *read_plainly(one)) for pos, one in enumerate(listed)]
+
+
+@pytest.mark.parametrize("quote", ['\\"', "\\u0022"])
+def test_a_string_that_holds_the_text_of_a_feature_is_no_feature(spark, quote):
+    odd_id = 'a "b" \\'
+    quoted = json.dumps(json.dumps(feature("inside"))).replace('\\"', quote)
+    body = f'{{"features": [{quoted}, {json.dumps(feature(odd_id))}]}}'
+    flat = flatten_files(table(spark, [("key", body)], FILES)).drop("object_key")
+    assert rows(flat) == [(0, *[None] * 6), (1, odd_id, at("20:00"), 20_000, LON, LAT, None)]
