@@ -2,9 +2,9 @@
 
 An ordinary bike is one window partition, so its rows are shuffled and sorted once. The rows of a hot
 bike (see :mod:`spokewise.operators.skew`) take a second route. They are stripped of copies by a
-map-side aggregate and then cut into slices: at every minute, and at sampled times that break up a
-burst. Each slice borrows the nearest row of the slices before and after it, so that ``lag`` and
-``lead`` see across the cut::
+map-side aggregate, stored once, and then cut into slices: at every minute, and at sampled times that
+break up a burst. Each slice borrows the nearest row of the slices before and after it, so that
+``lag`` and ``lead`` see across the cut::
 
     slices of a hot bike     [a b c]      [d e]      [f]
     window partitions        [a b c (d)]  [(c) d e (f)]  [(e) f]      (x): borrowed, dropped afterwards
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from spokewise.functions.times import MINUTE, period_number
 from spokewise.operators.skew import find_hot_keys
 from spokewise.schemas import RECORD_ORDER
+from spokewise.workspace import materialize
 
 # An aggregate that can be applied to its own partial results (min, max or sum), and its input.
 Measure = tuple[Callable[[Column | str], Column], Column | str]
@@ -150,7 +151,7 @@ def _walk(
     light = with_neighbours(prepare_light(rows.where(~hot_keys.is_hot)), keys)
     # Both terms rise with time, so their sum changes wherever either does.
     slice_no = period_number("ts", MINUTE) + hot_keys.slice_of(time)
-    slices = _overlapping_slices(prepare_hot(rows.where(hot_keys.is_hot)), keys, order, slice_no)
+    slices = _overlapping_slices(materialize(prepare_hot(rows.where(hot_keys.is_hot))), keys, order, slice_no)
     hot = with_neighbours(slices, [*keys, _SLICE]).where(~F.col(_BORROWED)).drop(_BORROWED)
     return light.withColumn(_HOT, F.lit(False)).unionByName(hot.withColumn(_HOT, F.lit(True)), allowMissingColumns=True)
 

@@ -5,8 +5,9 @@ import re
 import pytest
 
 from spokewise.operators.flatten import flatten_files
-from spokewise.operators.skew import skew_join
+from spokewise.operators.skew import MIN_ROWS_SETTING, skew_join
 from spokewise.plans.catalog import QUERIES
+from spokewise.session import default_setting
 from spokewise.sources.datasets import read_raw_files
 from spokewise.sources.history import History
 from tests.builders import NOW, ago, seen, telemetry
@@ -55,6 +56,13 @@ def test_one_scan_few_shuffles_and_no_python(plan_of, name, shuffles):
     assert not re.search("Python|Arrow|Pandas", plan)
 
 
+@pytest.mark.parametrize("name", ["decay_hourly", "idle_bikes", "discharge_cycles"])
+def test_a_hot_key_costs_one_more_scan_whose_rows_are_stored(large, data_root, name):
+    with default_setting(large, MIN_ROWS_SETTING, 0):
+        plan = physical_plan(QUERIES[name](large, f"{data_root}/sf0.001"))
+    assert plan.count("FileScan") == 1 and "Scan ExistingRDD" in plan
+
+
 @pytest.mark.parametrize("name", ["nearest_station", "crowding_pct", "snapshot_changes", "heavy_reporters"])
 def test_joins_need_neither_a_broadcast_nor_all_pairs(plan_of, name):
     assert not re.search("Broadcast|Cartesian", plan_of(name))
