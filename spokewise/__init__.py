@@ -1,3 +1,10 @@
 """Telemetry analytics for shared bike and scooter fleets on Apache Spark."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Tasks carry the library's helpers with them, so it need not be installed on the executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
