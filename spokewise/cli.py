@@ -2,7 +2,9 @@
 
 import argparse
 import logging
+import sys
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,17 +12,21 @@ from pyspark.sql import functions as F
 
 from spokewise import schemas
 from spokewise.functions.times import as_utc
-from spokewise.jobs import dashboard, raw_files, refresh, snapshot_run, upkeep
+from spokewise.jobs import dashboard, raw_files, refresh, repair, snapshot_run, upkeep
+from spokewise.jobs.fleet_dashboard import run_fleet_dashboard
+from spokewise.jobs.history_sync import send_to_store
+from spokewise.jobs.packing import Bundles
 from spokewise.operators.flatten import PRETTY_PRINTED, READABLE, flatten_snapshots
-from spokewise.operators.serving import DEMAND_GRIDS, SERVING_TABLES, FleetProfile
+from spokewise.operators.serving import DEFAULT_FLEET, DEMAND_GRIDS, SERVING_TABLES, FleetProfile
 from spokewise.plans.catalog import QUERIES, default_times
-from spokewise.rules import FULL_RANGE_M
+from spokewise.rules import low_range_limit
 from spokewise.session import build_session
 from spokewise.sources import raw_zone
 from spokewise.sources.history import History, as_telemetry
 from spokewise.sources.serving_store import ServingStore
 from spokewise.streaming import aggregates, ingest, per_bike, watermarked
 from spokewise.streaming.capacity import CapacityAlerts
+from spokewise.streaming.control import stream_parquet
 from spokewise.streaming.serving import ServingStream
 
 _log = logging.getLogger(__name__)
@@ -37,6 +43,7 @@ _MONITORS = {
     "latest": aggregates.LatestObservations,
     "sliding_churn": aggregates.SlidingChurn,
 }
+_LOW_RANGE_MONITORS = ("hourly_activity", "low_range")
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -49,14 +56,18 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _snapshot_run(args: argparse.Namespace) -> int:
     """Analyse each new snapshot file on its own; the exit status is 1 if one is unreadable."""
-    runs = snapshot_run.run_snapshots(_spark(args), args.raw, args.output, _fleet(args))
+    runs = snapshot_run.run_snapshots(_spark(args), args.raw, args.output, _fleet(args), since=args.since)
     return _report_faults(runs.where(~F.col("ok")).select("object_key"), "could not be read")
 
 
 def _watch(args: argparse.Namespace) -> None:
     """Do a snapshot run for each file that arrives in the raw zone."""
-    runs = snapshot_run.start_snapshot_runs(_spark(args), args.raw, args.output, _fleet(args), args.every, args.since)
-    runs.awaitTermination()
+    snapshot_run.watch_snapshots(_spark(args), args.raw, args.output, _fleet(args), args.every, args.since)
+
+
+def _dashboard(args: argparse.Namespace) -> None:
+    """Fill the serving tables from the newest readable file of every feed, pooled."""
+    run_fleet_dashboard(_spark(args), args.raw, args.output, args.as_of, _fleet(args), args.since)
 
 
 def _full_run(args: argparse.Namespace) -> None:
@@ -66,35 +77,32 @@ def _full_run(args: argparse.Namespace) -> None:
 
 def _stream(args: argparse.Namespace) -> None:
     """Load new snapshots into history and update the serving tables without rebuilding them."""
-    spark = _spark(args)
+    job = ServingStream(_spark(args), args.output, args.as_of, _fleet(args))
     if args.decoded:
-        snapshots = spark.readStream.schema(schemas.SNAPSHOTS).parquet(args.source)
+        job.start(stream_parquet(job.spark, args.source, schemas.SNAPSHOTS), args.every).awaitTermination()
     else:
-        snapshots = _intake(args).snapshots(spark, args.source)
-    ServingStream(spark, args.output, args.as_of, _fleet(args)).start(snapshots, args.every).awaitTermination()
+        ingest.Arrivals(job.spark, args.source, job.folder, _intake(args)).follow(job.start, args.every)
 
 
 def _monitor(args: argparse.Namespace) -> None:
     """Follow the raw zone with one streaming analysis, which keeps its tables in OUTPUT/ANALYSIS."""
-    spark = _spark(args)
-    observations = as_telemetry(flatten_snapshots(_intake(args).snapshots(spark, args.raw)))
-    job = _MONITORS[args.analysis](spark, f"{args.output}/{args.analysis}")
-    job.start(observations, args.every).awaitTermination()
+    spark, folder = _spark(args), f"{args.output}/{args.analysis}"
+    limits = {"low_range_m": low_range_limit(args.full_range)} if args.analysis in _LOW_RANGE_MONITORS else {}
+    job = _MONITORS[args.analysis](spark, folder, **limits)
+    arrivals = ingest.Arrivals(spark, args.raw, folder, _intake(args))
+    arrivals.follow(lambda snapshots, every: job.start(as_telemetry(flatten_snapshots(snapshots)), every), args.every)
 
 
 def _capacity(args: argparse.Namespace) -> None:
     """Follow the raw zone and add an alert to OUTPUT/capacity_alerts for each full station of a poll."""
-    spark = _spark(args)
-    job = CapacityAlerts(spark.read.schema(schemas.STATIONS).parquet(args.stations), f"{args.output}/capacity_alerts")
-    job.start(_intake(args).snapshots(spark, args.raw), args.every).awaitTermination()
+    folder = f"{args.output}/capacity_alerts"
+    job = CapacityAlerts(_stations(args), folder)
+    ingest.Arrivals(_spark(args), args.raw, folder, _intake(args)).follow(job.start, args.every)
 
 
 def _ingest(args: argparse.Namespace) -> None:
     """Load newly arrived raw files into history."""
-    if args.every:
-        ingest.start_ingest(args.raw, _history(args), _intake(args), args.every).awaitTermination()
-    else:
-        ingest.ingest_new_files(args.raw, _history(args), _intake(args))
+    ingest.ingest_new_files(args.raw, _history(args), _intake(args), args.every)
 
 
 def _backfill(args: argparse.Namespace) -> None:
@@ -105,8 +113,44 @@ def _backfill(args: argparse.Namespace) -> None:
 def _reconcile(args: argparse.Namespace) -> int:
     """Check history against the raw files of a time range; the exit status is 1 if they differ."""
     files = raw_zone.read_range(_spark(args), args.raw, args.start, args.end)
-    stored = _history(args).read_polled(args.start, args.end)
-    return _report_faults(raw_files.reconcile(files, stored, args.statuses), "differ from history")
+    report = repair.reconcile(files, _history(args).read_polled(args.start, args.end), args.statuses)
+    return _report_faults(report.where(F.col("status") == "differs"), "differ from history")
+
+
+def _repair(args: argparse.Namespace) -> int:
+    """Make history agree with every readable raw file; the exit status is 1 if a file is absent or unreadable."""
+    report = repair.repair_history(args.raw, _history(args), args.statuses)
+    _show_statuses(report)
+    return _report_faults(report.where(F.col("status").isin(*repair.UNVERIFIED)), "could not be checked")
+
+
+def _expire(args: argparse.Namespace) -> None:
+    """Replace the history's rows from before a cutoff by their counts per date and station."""
+    upkeep.expire_history(_history(args), args.cutoff)
+
+
+def _merge_files(args: argparse.Namespace) -> None:
+    """Merge the small files that frequent loads leave in the history."""
+    print(f"merged the files of {len(upkeep.merge_small_files(_history(args)))} dates")
+
+
+def _sync(args: argparse.Namespace) -> None:
+    """Append the rows of history that the serving store lacks to its table telemetry."""
+    history, store = _history(args), ServingStore.configured(_spark(args), args.output)
+    send_to_store(history.read(), history, replace(store, holds_history=True))
+
+
+def _pack(args: argparse.Namespace) -> None:
+    """Pack new raw files into daily bundles, and copy damaged ones to a quarantine."""
+    _show_statuses(Bundles(_spark(args), args.bundles).pack(args.raw, args.since))
+
+
+def _restore(args: argparse.Namespace) -> None:
+    """Print the unzipped body of a packed file."""
+    try:
+        sys.stdout.buffer.write(Bundles(_spark(args), args.bundles).restore(args.key))
+    except KeyError as unknown:
+        raise SystemExit(unknown.args[0]) from None
 
 
 def _land(args: argparse.Namespace) -> None:
@@ -117,7 +161,7 @@ def _land(args: argparse.Namespace) -> None:
 def _validate(args: argparse.Namespace) -> None:
     """Count raw files by status and copy the unreadable ones to OUTPUT/file_quarantine."""
     report = raw_files.validate_files(raw_zone.read_files(_spark(args), args.raw), f"{args.output}/file_quarantine")
-    report.groupBy("status").count().orderBy("status").show()
+    _show_statuses(report)
 
 
 def _compact(args: argparse.Namespace) -> None:
@@ -128,7 +172,7 @@ def _compact(args: argparse.Namespace) -> None:
 def _tab(args: argparse.Namespace) -> None:
     """Print the top of a dashboard tab."""
     store = ServingStore.configured(_spark(args), args.output)
-    dashboard.read_tab(store, args.table).show(args.rows, truncate=False)
+    dashboard.read_tab(store, args.table, args.feed).show(args.rows, truncate=False)
 
 
 def _query(args: argparse.Namespace) -> None:
@@ -160,13 +204,21 @@ def _history(args: argparse.Namespace) -> History:
 
 
 def _fleet(args: argparse.Namespace) -> FleetProfile:
-    return FleetProfile(args.full_range, args.grid)
+    return FleetProfile(args.full_range, args.grid, _stations(args))
+
+
+def _stations(args: argparse.Namespace) -> DataFrame | None:
+    return _spark(args).read.schema(schemas.STATIONS).parquet(args.stations) if args.stations else None
 
 
 def _intake(args: argparse.Namespace) -> ingest.Intake:
     return ingest.Intake(args.statuses, args.since, args.max_files)
 
 
+def _show_statuses(files: DataFrame) -> None:
+    files.groupBy("status").count().orderBy("status").show()
+
+
 def _report_faults(files: DataFrame, fault: str) -> int:
     if count := files.count():
         print(f"{count} files {fault}")
@@ -201,13 +253,18 @@ _ARGUMENTS = {
     "analysis": {"choices": _MONITORS},
     "start": {"type": _moment, "help": "first poll time, in UTC unless it has an offset"},
     "end": {"type": _moment, "help": "end of the range, excluded"},
+    "cutoff": {"type": _moment, "help": "the first poll time to keep, in UTC unless it has an offset"},
+    "bundles": {"help": "the folder of bundles and their quarantine"},
+    "key": {"help": "a file's key, FEED/raw/YYYY/MM/DD/HH/MM.json.gz"},
     "table": {"choices": SERVING_TABLES},
     "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "a query that list-queries names"},
     "data": {"help": "a folder with the input tables, or the output folder of the jobs"},
     "times": {"type": _named_moment, "nargs": "*", "metavar": "NAME=TIME", "help": "such as as_of=2025-08-09T01:00"},
     "--as-of": {"type": _moment, "help": "the time to judge ghosts and churn by (default: now)"},
-    "--full-range": {"type": float, "default": FULL_RANGE_M, "help": "metres on a full battery"},
-    "--grid": {"choices": DEMAND_GRIDS, "default": "h3", "help": "cells of the demand map (default: h3)"},
+    "--full-range": {"type": float, "default": DEFAULT_FLEET.full_range_m, "help": "metres on a full battery"},
+    "--grid": {"choices": DEMAND_GRIDS, "default": DEFAULT_FLEET.grid, "help": "cells of the demand map"},
+    "--stations": {"help": "the station list as a Parquet table, to rank stations by how full they are"},
+    "--feed": {"help": "after snapshot runs, show this feed instead of the whole fleet"},
     "--every": {"type": _seconds, "help": "keep running, with a batch every so many seconds"},
     "--since": {"type": date.fromisoformat, "help": "look only for polls of this UTC date or later"},
     "--max-files": {"type": int, "help": "most files per batch"},
@@ -222,22 +279,29 @@ _ARGUMENTS = {
     "--rows": {"type": int, "default": _SHOWN_ROWS, "help": "rows to print"},
     "--save": {"help": "a new folder for the result as Parquet"},
 }
-_FLEET = ["--full-range", "--grid"]
+_FLEET = ["--full-range", "--grid", "--stations"]
 _INTAKE = ["--since", "--max-files", "--multi-line"]
 _COMMANDS: dict[str, tuple[Command, list[str]]] = {
-    "snapshot-run": (_snapshot_run, ["raw", "output", *_FLEET]),
+    "snapshot-run": (_snapshot_run, ["raw", "output", "--since", *_FLEET]),
     "watch": (_watch, ["raw", "output", "--every", "--since", *_FLEET]),
+    "dashboard": (_dashboard, ["raw", "output", "--as-of", "--since", *_FLEET]),
     "full-run": (_full_run, ["raw", "output", "--as-of", *_INTAKE, *_FLEET]),
     "stream": (_stream, ["source", "output", "--decoded", "--every", "--as-of", *_INTAKE, *_FLEET]),
-    "monitor": (_monitor, ["analysis", "raw", "output", "--every", *_INTAKE]),
+    "monitor": (_monitor, ["analysis", "raw", "output", "--every", "--full-range", *_INTAKE]),
     "capacity": (_capacity, ["raw", "stations", "output", "--every", *_INTAKE]),
     "ingest": (_ingest, ["raw", "output", "--every", *_INTAKE]),
     "backfill": (_backfill, ["raw", "output", "start", "end", "--multi-line"]),
     "reconcile": (_reconcile, ["raw", "output", "start", "end", "--multi-line"]),
+    "repair": (_repair, ["raw", "output", "--multi-line"]),
+    "expire": (_expire, ["output", "cutoff"]),
+    "merge-files": (_merge_files, ["output"]),
+    "sync": (_sync, ["output"]),
+    "pack": (_pack, ["raw", "bundles", "--since"]),
+    "restore": (_restore, ["bundles", "key"]),
     "land": (_land, ["snapshots", "raw"]),
     "validate": (_validate, ["raw", "output"]),
     "compact": (_compact, ["output"]),
-    "tab": (_tab, ["output", "table", "--rows"]),
+    "tab": (_tab, ["output", "table", "--feed", "--rows"]),
     "query": (_query, ["name", "data", "times", "--rows", "--save"]),
     "list-queries": (_list_queries, []),
 }

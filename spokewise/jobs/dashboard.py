@@ -3,33 +3,76 @@
 from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.operators import dashboard, serving
 from spokewise.parallel import run_together
+from spokewise.schemas import PLACE_IN_ZONE
 from spokewise.sources.serving_store import ServingStore
 
+# Each table's tab, and the figures that it shows in order of preference.
+TABS = {
+    serving.DEMAND: ("demand", ["count"]),
+    serving.DECAY_SUMMARY: ("decay", ["avg_decay_pct_h"]),
+    serving.IDLE_ALERTS: ("alerts", ["range_m"]),
+    serving.GHOST_BIKES: ("ghosts", ["range_m"]),
+    serving.STATION_CROWDING: ("crowding", ["pct_full", "bikes"]),
+    serving.STATION_CHURN: ("churn", ["churn_pct"]),
+}
+
+
+def _alerts_in_order(alerts: DataFrame) -> DataFrame:
+    return dashboard.newest_first(alerts, PLACE_IN_ZONE if "object_key" in alerts.columns else ["bike_id"])
+
+
 _VIEWS: dict[str, Callable[[DataFrame], DataFrame]] = {
     serving.DECAY_SUMMARY: lambda decay: decay.orderBy("hour"),
     serving.DEMAND: dashboard.map_cells,
-    serving.IDLE_ALERTS: dashboard.newest_first,
+    serving.IDLE_ALERTS: _alerts_in_order,
     serving.STATION_CROWDING: dashboard.most_crowded,
     serving.GHOST_BIKES: dashboard.newest_first,
     serving.STATION_CHURN: dashboard.highest_churn,
 }
 
 
-def read_tab(store: ServingStore, name: str) -> DataFrame:
-    """What the tab of one table shows. A table that was never written gives no rows and no columns."""
-    return _shown(name, store.read(name))
+def read_tab(store: ServingStore, name: str, feed_id: str | None = None) -> DataFrame:
+    """What the tab of one table shows for the whole fleet or, after snapshot runs, for one feed.
+
+    A table that was never written gives no rows and no columns.
+    """
+    if feed_id is None:
+        return _shown(name, _fleet_wide(store, name))
+    if "feed_id" not in (table := store.read(name)).columns:
+        raise ValueError(f"{name} is not stored by feed")
+    return _shown(name, table.where(F.col("feed_id") == feed_id))
+
+
+def read_all_tabs(store: ServingStore) -> DataFrame:
+    """The rows of all six tabs in one layout: ``tab``, ``pos`` where rows are ranked, ``item``, ``ts`` and ``value``."""
+
+    def lines(name: str) -> DataFrame:
+        shown, (tab, figures) = read_tab(store, name), TABS[name]
+
+        def first_of(*names: str) -> Column:
+            return next((F.col(column) for column in names if column in shown.columns), F.lit(None))
+
+        return shown.select(
+            F.lit(tab).alias("tab"),
+            first_of("pos").cast("long").alias("pos"),
+            first_of("bike_id", "station_id", "h3", "cell").cast("string").alias("item"),
+            first_of("ts", "hour").cast("timestamp").alias("ts"),
+            first_of(*figures).cast("double").alias("value"),
+        )
+
+    return reduce(DataFrame.unionByName, run_together(store.spark, (partial(lines, name) for name in TABS)))
 
 
 def describe_tabs(store: ServingStore, names: Sequence[str] = serving.SERVING_TABLES) -> DataFrame:
     """Per table: the rows stored, the rows that its tab shows, whether it is empty, and its columns."""
 
     def count_rows(name: str) -> DataFrame:
-        table = store.read(name)
+        table = _fleet_wide(store, name)
         stored = table.select(F.lit(True).alias("stored"))
         shown = _shown(name, table).select(F.lit(False).alias("stored"))
         return stored.unionByName(shown).agg(
@@ -43,5 +86,10 @@ def describe_tabs(store: ServingStore, names: Sequence[str] = serving.SERVING_TA
     return reduce(DataFrame.unionByName, run_together(store.spark, (partial(count_rows, name) for name in names)))
 
 
+def _fleet_wide(store: ServingStore, name: str) -> DataFrame:
+    table = store.read(name)
+    return store.read(serving.FLEET_WIDE + name) if "feed_id" in table.columns else table
+
+
 def _shown(name: str, table: DataFrame) -> DataFrame:
     return _VIEWS[name](table) if table.columns and name in _VIEWS else table

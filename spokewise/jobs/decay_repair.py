@@ -1,18 +1,19 @@
 """An hourly decay table that stays exact as loads bring late reports."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewise.operators.battery import mean_decay
-from spokewise.operators.increments import decay_corrections, index_bikes
+from spokewise.operators.increments import decay_corrections, latest_by_bike
 from spokewise.parallel import run_together
 from spokewise.rules import FULL_RANGE_M
 from spokewise.schemas import RECORD_ORDER
+from spokewise.sources.bike_series import BikeSeries
 from spokewise.sources.history import History
-from spokewise.sources.stored import AppendTable, VersionedTable, from_other_loads
+from spokewise.sources.stored import AppendTable, VersionedTable
 from spokewise.workspace import materialize
 
 _REVISIONS = "hour timestamp, load_no bigint, action string, drops bigint, lost_m bigint"
@@ -28,6 +29,7 @@ class DecayLedger:
     def __init__(self, spark: SparkSession, folder: str, tie_break: Sequence[str] = RECORD_ORDER):
         self.spark, self.tie_break = spark, tie_break
         self.history = History.inside(spark, folder)
+        self.series = BikeSeries(spark, f"{folder}/bike_series", tie_break)
         self.revisions = AppendTable(spark, f"{folder}/decay_revisions", _REVISIONS)
         self._index = VersionedTable(spark, f"{folder}/bike_index")
 
@@ -37,16 +39,14 @@ class DecayLedger:
             return
         load_id, index = f"load-{load_no}", self._index.read()
 
-        def read_dates(dates: Collection[str]) -> DataFrame:
-            return self.history.read_partitions(dates).where(from_other_loads(load_id))
-
         def revise() -> None:
-            corrections = decay_corrections(read_dates, index, observations, self.tie_break)
+            around = self.series.neighbours(observations, index, load_id)
+            corrections = decay_corrections(around, observations, self.tie_break)
             self.revisions.append(self._revise(corrections, load_no), load_id)
 
-        reindex = partial(materialize, index_bikes(index, observations, self.tie_break))
-        append = partial(self.history.append, observations, load_id)
-        new_index, *_ = run_together(self.spark, [reindex, revise, append])
+        reindex = partial(materialize, latest_by_bike(index, observations, self.tie_break))
+        appends = (partial(table.append, observations, load_id) for table in (self.history, self.series))
+        new_index, *_ = run_together(self.spark, [reindex, revise, *appends])
         # Publishing the index is what marks the load as finished.
         self._index.write(new_index, load_no)
 

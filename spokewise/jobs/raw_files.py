@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewise.functions.object_keys import poll_key
+from spokewise.functions.times import as_utc
 from spokewise.operators.feeds import file_report
 from spokewise.operators.flatten import READABLE, decode_files, files_as_snapshots, flatten_files, flatten_snapshots
 from spokewise.sources import raw_zone
@@ -60,25 +61,14 @@ def load_observations(
     return spark.read.schema(observations.schema).parquet(table_path)
 
 
-def reconcile(files: DataFrame, stored: DataFrame, statuses: Collection[str] = READABLE) -> DataFrame:
-    """The readable files of which a history has too few or too many rows: ``file_rows`` against ``stored_rows``.
-
-    A backfill of their poll times puts them right.
-    """
-    file_rows = F.array_size("features").cast("long").alias("file_rows")
-    expected = files_as_snapshots(files, statuses).select("object_key", file_rows)
-    found = stored.groupBy("object_key").agg(F.count("*").alias("stored_rows"))
-    compared = expected.join(found, "object_key", "left").fillna(0, ["file_rows", "stored_rows"])
-    return compared.where(F.col("file_rows") != F.col("stored_rows"))
-
-
 def backfill(root: str, history: History, start: datetime, end: datetime, statuses: Collection[str] = READABLE) -> None:
     """Reload the polls from ``start`` up to ``end``: their rows in history become what the files hold now.
 
     A poll whose file is gone or unreadable keeps its stored rows, so a wrong path or an expired raw
     zone cannot empty the history. A loader that has yet to see the files will not add them again.
     """
+    if (cutoff := history.expired_before()) and as_utc(start) < cutoff:
+        raise ValueError(f"polls before {cutoff} have expired; reloading them would count their rows twice")
     files = raw_zone.with_poll(raw_zone.read_range(history.spark, root, start, end))
     reloaded = flatten_snapshots(files_as_snapshots(files, statuses), keep_empty=True)
     history.replace_polls(reloaded, start, end, load_id="backfill")
-    history.mark_backfilled(start, end)

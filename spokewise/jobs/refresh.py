@@ -1,11 +1,13 @@
 """Rebuilding the serving tables from the whole history."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from spokewise.jobs.history_sync import send_to_store
+from spokewise.operators import serving, stations
 from spokewise.operators.serving import DEFAULT_FLEET, SERVING_TABLES, FleetProfile, digest, serving_table
 from spokewise.parallel import run_together
 from spokewise.schemas import FILE_ORDER, RECORD_ORDER
@@ -13,22 +15,49 @@ from spokewise.sources.history import History
 from spokewise.sources.serving_store import ServingStore
 from spokewise.streaming.ingest import ALL_READABLE, Intake, ingest_new_files
 
+# Tables by name. Planning one can take a Spark job, so each is built in the thread that writes it.
+TablePlans = dict[str, Callable[[], DataFrame]]
+
+
+def plan_serving_tables(
+    observations: DataFrame,
+    as_of: datetime | Column,
+    fleet: FleetProfile = DEFAULT_FLEET,
+    tie_break: Sequence[str] = RECORD_ORDER,
+    by: Sequence[str] = (),
+) -> TablePlans:
+    """The six tables of :func:`~spokewise.operators.serving.serving_table`."""
+    return {name: partial(serving_table, name, observations, as_of, fleet, tie_break, by) for name in SERVING_TABLES}
+
+
+def publish(store: ServingStore, tables: TablePlans) -> None:
+    """Overwrite several tables side by side."""
+
+    def overwrite(name: str) -> None:
+        store.overwrite(name, tables[name]())
+
+    run_together(store.spark, (partial(overwrite, name) for name in tables))
+
 
 def refresh_serving_tables(
     observations: DataFrame,
     store: ServingStore,
-    as_of: datetime | Column | None = None,
+    as_of: datetime | None = None,
     fleet: FleetProfile = DEFAULT_FLEET,
     tie_break: Sequence[str] = RECORD_ORDER,
-    by: Sequence[str] = (),
+    expired: DataFrame | None = None,
 ) -> None:
-    """Overwrite the six serving tables. All share one ``as_of``, which by default is the time of the call."""
-    as_of = datetime.now(UTC) if as_of is None else as_of
-
-    def refresh(name: str) -> None:
-        store.overwrite(name, serving_table(name, observations, as_of, fleet, tie_break, by))
+    """Overwrite the six serving tables. All share one ``as_of``, which by default is the time of the call.
 
-    run_together(store.spark, (partial(refresh, name) for name in SERVING_TABLES))
+    Crowding and churn also count the rows of which only the ``expired`` counts are left.
+    """
+    as_of = as_of or datetime.now(UTC)
+    tables = plan_serving_tables(observations, as_of, fleet, tie_break)
+    if expired is not None:
+        crowding = stations.crowding_with_expired(observations, expired)
+        tables[serving.STATION_CROWDING] = partial(fleet.with_capacity, crowding)
+        tables[serving.STATION_CHURN] = partial(stations.churn_against, observations, crowding, as_of)
+    publish(store, tables)
 
 
 def run_full_history(
@@ -40,9 +69,11 @@ def run_full_history(
     intake: Intake = ALL_READABLE,
 ) -> None:
     """Append the raw files that are not loaded yet to history, and rebuild the serving tables from it."""
-    history = History.inside(spark, output_dir)
+    history, store = History.inside(spark, output_dir), ServingStore.configured(spark, output_dir)
     ingest_new_files(raw_path, history, intake)
-    refresh_serving_tables(history.read(), ServingStore.configured(spark, output_dir), as_of, fleet, FILE_ORDER)
+    expired = history.expired.read() if history.expired.exists() else None
+    refresh_serving_tables(history.read(), store, as_of, fleet, FILE_ORDER, expired)
+    send_to_store(history.read(), history, store)
 
 
 def read_digest(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -1,23 +1,25 @@
 """The job that a scheduler starts after every poll: analyse each new snapshot file on its own."""
 
+import time
 from datetime import date, timedelta
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from spokewise.jobs.refresh import refresh_serving_tables
+from spokewise.functions.times import utc_date
+from spokewise.jobs.fleet_dashboard import newest_good_polls, plan_pooled
+from spokewise.jobs.history_sync import send_to_store
+from spokewise.jobs.refresh import plan_serving_tables, publish
 from spokewise.operators import serving
-from spokewise.operators.flatten import READABLE, decode_files, flatten_snapshots
-from spokewise.operators.serving import DEFAULT_FLEET, FleetProfile
+from spokewise.operators.flatten import flatten_with_outcome, is_observation
+from spokewise.operators.serving import DEFAULT_FLEET, FLEET_WIDE, FleetProfile
 from spokewise.parallel import run_together
 from spokewise.rules import POLL_EVERY
 from spokewise.sources import raw_zone
 from spokewise.sources.history import History
 from spokewise.sources.serving_store import ServingStore
-from spokewise.sources.stored import AppendTable, VersionedTable
-from spokewise.streaming.control import start
+from spokewise.sources.stored import AppendTable, VersionedTable, partition_values
 from spokewise.workspace import materialize
 
 # The run log's column for the number of rows that a run gave for each serving table.
@@ -34,9 +36,10 @@ _IN_FILE_ORDER = ("feature_pos",)
 
 
 def run_log(spark: SparkSession, output_dir: str) -> AppendTable:
-    """One row per file that was run: whether it was ``ok`` and, if so, the size of each result."""
+    """One row per run: whether it was ``ok`` and, if so, the size of each result, and the file's state at the time."""
     counts = ", ".join(f"{name} bigint" for name in _COUNTS)
-    return AppendTable(spark, f"{output_dir}/run_log", f"object_key string, ok boolean, {counts}")
+    schema = f"object_key string, ok boolean, {counts}, file_state string, poll_date date"
+    return AppendTable(spark, f"{output_dir}/run_log", schema, partition_by="poll_date")
 
 
 def run_snapshots(
@@ -45,107 +48,95 @@ def run_snapshots(
     output_dir: str,
     fleet: FleetProfile = DEFAULT_FLEET,
     arrivals: DataFrame | None = None,
+    since: date | None = None,
 ) -> DataFrame:
-    """:func:`run_files` for one snapshot file, or for all in a folder.
+    """Run one snapshot file, or all new ones in a folder, and return each run's outcome and row counts.
+
+    A file is one run, as of its modification time, unless ``arrivals`` gives its key another
+    ``stored_at``, as is needed for files that were restored from an archive. A good run appends its
+    rows to history. The serving tables hold the results of each feed's newest good poll, so a late
+    file cannot set them back; six more, named ``fleet_*``, hold those of all these polls together.
+
+    A file that is not one JSON object on one line, an empty one included, is logged as failed and
+    changes nothing else. It is run again once it has changed. Other files that have run are not opened.
 
-    A file was stored at its modification time, unless ``arrivals`` gives its key another ``stored_at``,
-    as is needed for files that were restored from an archive.
+    Any number of files is run at once, as one load. Its rows are staged before any table changes,
+    so if the call is stopped, the next one finishes the load whichever files it is given.
     """
-    files = raw_zone.read_files(spark, input_path)
+    staged, current = (VersionedTable(spark, f"{output_dir}/{name}") for name in ("staged_runs", "current_polls"))
+    resumed = [_finish_load(staged, current, output_dir, fleet)] if staged.version() > current.version() else []
+    listing = raw_zone.list_files(spark, input_path, since)
+    listing = listing.withColumn("file_state", F.concat_ws(" ", "size", F.unix_micros("stored_at")))
     if arrivals is not None:
-        listed = arrivals.select("object_key", F.col("stored_at").alias("arrived_at"))
-        files = files.join(listed, "object_key", "left").withColumn("stored_at", F.coalesce("arrived_at", "stored_at"))
-    return run_files(files, output_dir, fleet)
+        listed = listing.join(arrivals.select("object_key", F.col("stored_at").alias("arrived")), "object_key", "left")
+        listing = listed.withColumn("stored_at", F.coalesce("arrived", "stored_at")).drop("arrived")
+    files = raw_zone.read_listed(_not_run_yet(listing, run_log(spark, output_dir)), input_path)
+    staged.write(flatten_with_outcome(files.withColumnRenamed("stored_at", "as_of")).hint("rebalance"))
+    return reduce(DataFrame.unionByName, resumed, _finish_load(staged, current, output_dir, fleet))
 
 
-def start_snapshot_runs(
+def watch_snapshots(
     spark: SparkSession,
     raw_root: str,
     output_dir: str,
     fleet: FleetProfile = DEFAULT_FLEET,
     every: timedelta | None = POLL_EVERY,
     since: date | None = None,
-) -> StreamingQuery:
-    """Do without a scheduler: watch a raw zone, and :func:`run_files` for those that have arrived."""
-    files = raw_zone.stream_files(spark, raw_root, since=since)
-    writer = files.writeStream.foreachBatch(lambda new_files, _: run_files(new_files, output_dir, fleet))
-    return start(writer, run_log(spark, output_dir).path, every)
-
+) -> None:
+    """Do without a scheduler: :func:`run_snapshots` on a raw zone at every interval, or without one just once."""
+    while True:
+        began = time.monotonic()
+        run_snapshots(spark, raw_root, output_dir, fleet, since=since)
+        if not every:
+            return
+        time.sleep(max(began + every.total_seconds() - time.monotonic(), 0))
 
-def run_files(files: DataFrame, output_dir: str, fleet: FleetProfile = DEFAULT_FLEET) -> DataFrame:
-    """Run every raw file that is not in the run log yet, and return the new log rows.
 
-    A file is one run, as of its ``stored_at``. A good run appends its rows to history. The serving
-    tables hold the results of each feed's newest good poll, so a late file cannot set them back. A
-    file that is not one JSON object on one line is logged as failed and changes nothing else.
-
-    Any number of files is run at once, as one load. Its rows are staged before any table changes,
-    so if the call is stopped, the next one finishes the load whichever files it is given.
-    """
-    spark = files.sparkSession
-    staged, current = (VersionedTable(spark, f"{output_dir}/{name}") for name in ("staged_runs", "current_polls"))
-    resumed = [_finish_load(staged, current, output_dir, fleet)] if staged.version() > current.version() else []
-    staged.write(_flatten_runs(files.join(run_log(spark, output_dir).read(), "object_key", "left_anti")))
-    return reduce(DataFrame.unionByName, resumed, _finish_load(staged, current, output_dir, fleet))
+def _not_run_yet(listing: DataFrame, log: AppendTable) -> DataFrame:
+    """The listed files without a good run, less those that have failed in their present state."""
+    files = materialize(raw_zone.with_poll(listing).withColumn("poll_date", utc_date("snapshot_ts")))
+    logged = log.read_partitions(partition_values(files, F.col("poll_date")))
+    unloaded = files.join(logged.where("ok"), "object_key", "left_anti")
+    return unloaded.join(logged.where(~F.col("ok")), ["object_key", "file_state"], "left_anti")
 
 
 def _finish_load(staged: VersionedTable, current: VersionedTable, output_dir: str, fleet: FleetProfile) -> DataFrame:
     """Store all results of the staged runs. Giving ``current`` the same version is what closes the load."""
     spark, runs, version = staged.spark, staged.read(), staged.version()
-    load_id = f"snapshot-run-{version}"
-
-    def publish() -> DataFrame:
-        newest = materialize(_newest_good_polls(runs, current.read()))
-        if not runs.where("ok").isEmpty():
-            store, listed = ServingStore.configured(spark, output_dir), newest.where(_is_observation())
-            refresh_serving_tables(listed, store, F.col("as_of"), fleet, _IN_FILE_ORDER, ["feed_id", "as_of"])
+    history, store = History.inside(spark, output_dir), ServingStore.configured(spark, output_dir)
+    load_id, any_good = f"snapshot-run-{version}", not runs.where("ok").isEmpty()
+
+    def serve() -> DataFrame:
+        newest = materialize(newest_good_polls(runs, current.read()))
+        if any_good:
+            listed = newest.where(is_observation())
+            per_feed = plan_serving_tables(listed, F.col("as_of"), fleet, _IN_FILE_ORDER, ["feed_id", "as_of"])
+            last_arrival = F.timestamp_micros(F.lit(newest.agg(F.unix_micros(F.max("as_of"))).first()[0]))
+            pooled = {FLEET_WIDE + name: table for name, table in plan_pooled(newest, last_arrival, fleet).items()}
+            publish(store, per_feed | pooled)
         return newest
 
-    history = History.inside(spark, output_dir)
-    append_history = partial(history.append, history.without_backfilled(runs.where(_is_observation())), load_id)
-    served, report, _ = run_together(spark, [publish, lambda: materialize(_report(runs, fleet)), append_history])
+    def append_history() -> None:
+        if any_good:
+            history.append(history.without_backfilled(runs.where(is_observation())), load_id)
+            send_to_store(runs.where(is_observation()), history, store)
+
+    served, report, _ = run_together(spark, [serve, lambda: materialize(_report(runs, fleet)), append_history])
     run_log(spark, output_dir).append(report, load_id)
     current.write(served, version)
-    return report
-
-
-def _is_observation() -> Column:
-    return F.col("feature_pos").isNotNull()
-
-
-def _flatten_runs(files: DataFrame) -> DataFrame:
-    """The observations of all runs. A run that failed or has none keeps one row without a position."""
-    ok = F.col("status").isin(*READABLE)
-    runs = decode_files(raw_zone.with_poll(files)).select(
-        "object_key",
-        "feed_id",
-        "snapshot_ts",
-        F.col("stored_at").alias("as_of"),
-        ok.alias("ok"),
-        F.when(ok, F.col("features")).alias("features"),
-    )
-    return flatten_snapshots(runs, keep_empty=True).hint("rebalance")
-
-
-def _newest_good_polls(runs: DataFrame, stored: DataFrame | None) -> DataFrame:
-    good = runs.where("ok") if stored is None else runs.where("ok").unionByName(stored)
-    newest_key = F.max_by("object_key", F.struct("snapshot_ts", "object_key")).alias("object_key")
-    return good.join(good.groupBy("feed_id").agg(newest_key), "object_key", "left_semi")
+    return report.select("object_key", "ok", *_COUNTS)
 
 
 def _report(runs: DataFrame, fleet: FleetProfile) -> DataFrame:
     """The rows of the run log: the six analyses are applied to each file's rows alone, and their results counted."""
-    observations = runs.where(_is_observation())
-    results = {"failed": runs.where(~F.col("ok")), "started": runs, "telemetry_rows": observations}
+    observations = runs.where(is_observation())
+    results = {"telemetry_rows": observations}
     for name, count in ROW_COUNTS.items():
         results[count] = serving.serving_table(
             name, observations, F.col("as_of"), fleet, _IN_FILE_ORDER, ["object_key", "as_of"]
         )
+    of_file = ("ok", "file_state", "poll_date")
     tagged = (rows.select("object_key", F.lit(kind).alias("kind")) for kind, rows in results.items())
-    kind = F.col("kind")
-    ok = F.count_if(kind == "failed") == 0
-    return (
-        reduce(DataFrame.unionByName, tagged)
-        .groupBy("object_key")
-        .agg(ok.alias("ok"), *(F.when(ok, F.count_if(kind == count)).alias(count) for count in _COUNTS))
-    )
+    together = runs.select("object_key", *of_file).unionByName(reduce(DataFrame.unionByName, tagged), True)
+    counts = (F.when(F.max("ok"), F.count_if(F.col("kind") == count)).alias(count) for count in _COUNTS)
+    return together.groupBy("object_key").agg(*(F.max(name).alias(name) for name in of_file), *counts)

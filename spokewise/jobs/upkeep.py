@@ -1,19 +1,24 @@
-"""Jobs that keep the stored observations in shape: merging, compacting, upserting and quarantining."""
+"""Jobs that keep the stored observations in shape: merging, compacting, expiring, upserting and quarantining."""
 
 from collections.abc import Sequence
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.functions.times import utc_date
+from spokewise.functions.times import instant, utc_date
+from spokewise.operators.bikes import latest_rows
 from spokewise.operators.increments import fold_copies, upsert_latest
 from spokewise.operators.quality import with_faults
 from spokewise.operators.timeline import first_copies, is_report
 from spokewise.parallel import run_together
 from spokewise.rules import FULL_RANGE_M
-from spokewise.sources.history import History
-from spokewise.sources.stored import VersionedTable, write_parquet
+from spokewise.schemas import FILE_ORDER
+from spokewise.sources.files import Location
+from spokewise.sources.history import History, on_dates
+from spokewise.sources.stored import PartitionValue, VersionedTable, partition_values, write_parquet
+from spokewise.workspace import materialize
 
 
 def merge_reports(observations: DataFrame, reports: History, set_aside: History, tie_break: Sequence[str]) -> None:
@@ -41,6 +46,44 @@ def compact_history(observations: DataFrame, path: str) -> DataFrame:
     return compacted.read()
 
 
+def merge_small_files(history: History, max_files: int = 32, small_bytes: int = 16 << 20) -> set[PartitionValue]:
+    """Rewrite the dates that frequent loads have left with many small files, and return them. No row changes."""
+    history.finish_rewrite()
+    folders = {date: Location(history.spark, history.partition_folder(date)) for date in history.partitions()}
+    dates = {date for date, at in folders.items() if at.file_count() > max(max_files, at.size() / small_bytes)}
+    history.rewrite(dates, history.read_partitions(dates))
+    return dates
+
+
+def expire_history(history: History, cutoff: datetime) -> None:
+    """Replace the rows from before ``cutoff`` by their counts per date and station in ``history.expired``.
+
+    A row is old if its poll is before the cutoff and its report is too, or has no time. Each bike's
+    latest row stays however old, so ghosts, crowding and churn come out as before. Rows and counts
+    change in one staged rewrite, so after a stop no row is lost or counted twice.
+    """
+    history.finish_rewrite()
+    limit = instant(cutoff)
+    is_old = F.coalesce((F.col("snapshot_ts") < limit) & (F.coalesce("ts", "snapshot_ts") < limit), F.lit(False))
+    spared = materialize(latest_rows(history.read(), FILE_ORDER).where(is_old))
+    old = history.read().where(is_old).withColumn("rows", F.lit(1)).unionByName(spared.withColumn("rows", F.lit(-1)))
+    counts = old.groupBy("ts_date", "station_id").agg(F.sum("rows").alias("expired_rows"))
+    expired = materialize(counts.where(F.col("expired_rows") > 0).withColumn("cutoff", limit))
+    if dates := partition_values(expired, F.col("ts_date")):
+        history.note_edit()
+        kept = history.read_partitions(dates).where(~is_old).unionByName(spared.where(on_dates(dates)))
+        history.rewrite(dates, kept, expired=expired)
+
+
+def retention_summary(history: History) -> DataFrame:
+    """Per date and station: the ``kept_rows`` that history still has and the ``expired_rows`` that it had."""
+    kept = history.read().select("ts_date", "station_id", F.lit(1).alias("kept"))
+    both = kept.unionByName(history.expired.read(), allowMissingColumns=True).fillna(0, ["expired_rows"])
+    return both.groupBy("ts_date", "station_id").agg(
+        F.count("kept").alias("kept_rows"), F.sum("expired_rows").alias("expired_rows")
+    )
+
+
 def upsert_latest_state(observations: DataFrame, state: VersionedTable, tie_break: Sequence[str]) -> None:
     """Bring a table of each bike's last observation up to date, as one switch from old to new."""
     state.write(upsert_latest(state.read(), observations, tie_break))

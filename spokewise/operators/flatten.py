@@ -2,7 +2,7 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.functions import geojson
@@ -52,3 +52,15 @@ def files_as_snapshots(files: DataFrame, statuses: Collection[str] = READABLE) -
 def flatten_files(files: DataFrame, statuses: Collection[str] = READABLE) -> DataFrame:
     """The observations in those files that have one of the given statuses."""
     return flatten_snapshots(files_as_snapshots(files, statuses))
+
+
+def flatten_with_outcome(files: DataFrame, statuses: Collection[str] = READABLE) -> DataFrame:
+    """Like :func:`flatten_files`, but rows say whether their file is ``ok``, and every file has at least one."""
+    ok = F.col("status").isin(*statuses)
+    decoded = decode_files(files).withColumns({"ok": ok, "features": F.when(ok, F.col("features"))})
+    return flatten_snapshots(decoded.drop("body", "status"), keep_empty=True)
+
+
+def is_observation() -> Column:
+    """False for the row that only stands for a poll without observations."""
+    return F.col("feature_pos").isNotNull()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from spokewise.functions.times import HOUR, hour_start, period_number, period_start, utc_date
 from spokewise.rules import CHURN_LOOKBACK, LOW_RANGE_M
+from spokewise.workspace import materialize
 
 # 2^12 registers: a standard error of 1.6%, and small sets are kept as lists and counted all but exactly.
 _SKETCH_BITS = 12
@@ -78,11 +79,14 @@ def distinct_bikes_rollup(observations: DataFrame) -> DataFrame:
 def sliding_station_churn(hourly_sketches: DataFrame, length: timedelta = CHURN_LOOKBACK) -> DataFrame:
     """Rows and estimated distinct bikes per station, in windows of ``length`` that start every hour.
 
-    Sketches are shuffled before they are copied to their windows. A busy station has no more of them than a quiet one.
+    A busy station may have many sketches of one hour, so these are merged before they are copied to their windows.
     """
+    hours = hourly_sketches.groupBy("station_id", "period").agg(
+        F.sum("observations").alias("observations"), F.hll_union_agg("sketch").alias("sketch")
+    )
     hour_no = period_number("period", HOUR)
     starts = F.sequence(hour_no - (length // HOUR - 1), hour_no)
-    windows = hourly_sketches.repartition("station_id").withColumn("start", F.explode(starts))
+    windows = hours.withColumn("start", F.explode(starts))
     return windows.groupBy(period_start(F.col("start"), HOUR).alias("window_start"), "station_id").agg(
         F.sum("observations").alias("events_24h"), _merged_estimate().alias("distinct_bikes_24h")
     )
@@ -106,13 +110,10 @@ def range_quantiles_hourly(
 
 def heavy_reporters(observations: DataFrame, min_percent: float = 2) -> DataFrame:
     """The bikes and stations that hold at least ``min_percent`` of all rows, with their exact counts."""
-
-    def counts(kind: str) -> DataFrame:
-        ids = observations.select(F.col(f"{kind}_id").alias("id")).where(F.col("id").isNotNull())
-        return ids.groupBy("id").agg(F.count("*").alias("observations")).select(F.lit(kind).alias("kind"), "*")
-
-    total = observations.agg(F.count("*")).scalar()
-    return counts("bike").unionByName(counts("station")).where(100 * F.col("observations") >= min_percent * total)
+    ids = F.explode(F.create_map(F.lit("bike"), "bike_id", F.lit("station"), "station_id")).alias("kind", "id")
+    counts = materialize(observations.select(ids).groupBy("kind", "id").agg(F.count("*").alias("observations")))
+    total = counts.where(F.col("kind") == "bike").agg(F.sum("observations")).scalar()
+    return counts.where(F.col("id").isNotNull() & (100 * F.col("observations") >= min_percent * total))
 
 
 def _merged_estimate() -> Column:

@@ -1,19 +1,15 @@
 """Bringing stored results up to date with new observations, without going through all history again."""
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.functions.times import utc_date
 from spokewise.operators.battery import decay_totals, range_drops
 from spokewise.operators.bikes import latest_per_bike
 from spokewise.schemas import OBSERVATION_COLUMNS, READINGS
 from spokewise.workspace import materialize
 
-# Gives the stored observations of some UTC dates, which are written like 2025-08-08.
-DateReader = Callable[[Collection[str]], DataFrame]
-
 
 def add_up(stored: DataFrame | None, increments: DataFrame, totals: Sequence[str]) -> DataFrame:
     """Add ``increments`` to the columns ``totals`` of a table, whose other columns are its key."""
@@ -50,64 +46,21 @@ def upsert_latest(stored: DataFrame | None, observations: DataFrame, tie_break:
     return both.select("bike_id", chosen.alias("row"), action.alias("action")).select("bike_id", "row.*", "action")
 
 
-def index_bikes(stored: DataFrame | None, observations: DataFrame, tie_break: Sequence[str]) -> DataFrame:
-    """Per bike, its ``latest`` observation and the ``dates`` under which history has rows of it."""
-    index = observations.groupBy("bike_id").agg(
-        F.max(F.struct("ts", *tie_break, *READINGS)).alias("latest"),
-        F.collect_set(utc_date("ts")).alias("dates"),
-    )
-    if stored is None:
-        return index
-    dates = F.array_distinct(F.flatten(F.collect_list("dates")))
-    return stored.unionByName(index).groupBy("bike_id").agg(F.max("latest").alias("latest"), dates.alias("dates"))
+def latest_by_bike(stored: DataFrame | None, observations: DataFrame, tie_break: Sequence[str]) -> DataFrame:
+    """Each ``bike_id`` with its ``latest`` observation, of a table like this one and some new rows."""
+    rows = observations.select("bike_id", F.struct("ts", *tie_break, *READINGS).alias("latest"))
+    candidates = rows if stored is None else rows.unionByName(stored)
+    return candidates.groupBy("bike_id").agg(F.max("latest").alias("latest"))
 
 
-def decay_corrections(
-    read_dates: DateReader, index: DataFrame | None, new: DataFrame, tie_break: Sequence[str]
-) -> DataFrame:
+def decay_corrections(around: DataFrame, new: DataFrame, tie_break: Sequence[str]) -> DataFrame:
     """By how much ``drops`` and ``lost_m`` of each ``hour`` change when ``new`` rows join a history.
 
     A new row makes a pair with each of its two neighbours and breaks the pair that they formed. So
-    it is enough to take any stored rows that include those neighbours, and to count their drops
-    once with and once without the new rows: all other pairs cancel out. ``read_dates`` reads the
-    history and ``index`` is its :func:`index_bikes`; neither holds the new rows yet.
+    it is enough to take any stored rows ``around`` that include those neighbours, and to count their
+    drops once with and once without the new rows: all other pairs cancel out.
     """
-    columns = ["bike_id", "ts", *tie_break, "range_m"]
-    if index is None:
-        return decay_totals(range_drops(new, tie_break=tie_break))
-    around = _stored_neighbours(read_dates, index, new, columns, tie_break)
     both_ways = around.withColumn("sign", F.explode(F.lit([-1, 1])))
-    series = materialize(both_ways.unionByName(new.select(*columns, F.lit(1).alias("sign"))))
+    series = materialize(both_ways.unionByName(new.select(*around.columns, F.lit(1).alias("sign"))))
     changes = decay_totals(range_drops(series, tie_break=tie_break, by=["sign"]), weight=F.col("sign"))
     return changes.where((F.col("drops") != 0) | (F.col("lost_m") != 0))
-
-
-def _stored_neighbours(
-    read_dates: DateReader, index: DataFrame, new: DataFrame, columns: Sequence[str], tie_break: Sequence[str]
-) -> DataFrame:
-    """Stored rows among which are the neighbours of all new rows.
-
-    A row that arrives in order only has its bike's latest row before it. History is read for late
-    rows alone, and only under their own date and the bike's nearest dates on either side.
-    """
-    new_days = (
-        new.where(F.col("ts").isNotNull())
-        .groupBy(F.col("bike_id").alias("bike"), utc_date("ts").alias("day"))
-        .agg(F.min(F.struct("ts", *tie_break, *READINGS)).alias("earliest"))
-    )
-    same_bike = F.col("bike").eqNullSafe(F.col("bike_id"))
-    day = F.col("day")
-    nearest_dates = F.array(
-        F.array_max(F.filter("dates", lambda date: date < day)),
-        day,
-        F.array_min(F.filter("dates", lambda date: date > day)),
-    )
-    to_read = F.when(F.col("earliest") < F.col("latest"), F.array_intersect(nearest_dates, "dates"))
-    touched = materialize(new_days.join(index, same_bike).select("bike", "latest", to_read.alias("to_read")))
-
-    late_days = touched.select("bike", F.explode("to_read").alias("day"))
-    # At most one value per partition of the history.
-    dates = {date for (date,) in late_days.select(day.cast("string")).distinct().collect()}
-    around_late = read_dates(dates).join(late_days, same_bike & (F.col("ts_date") == day), "left_semi")
-    latest = touched.select(F.col("bike").alias("bike_id"), "latest.*")
-    return around_late.select(*columns).unionByName(latest.select(*columns))

@@ -58,6 +58,23 @@ def nearest_station(
         candidates = _candidates_of_parts(points, candidates, side)
 
 
+def pairs_within(ones: DataFrame, others: DataFrame, radius_m: float) -> DataFrame:
+    """All pairs of rows, as structs ``one`` and ``other``, whose ``distance_m`` is at most the radius.
+
+    Their number grows with the square of a crowd, so ask :func:`count_close_pairs` first.
+    """
+    residents, visitors = _meet_in_cubes(ones, others, radius_m)
+    distance = distance_m("one.lon", "one.lat", "other.lon", "other.lat").alias("distance_m")
+    return skew_join(residents, visitors, _CUBE).select("one", "other", distance).where(F.col("distance_m") <= radius_m)
+
+
+def count_close_pairs(ones: DataFrame, others: DataFrame, radius_m: float) -> float:
+    """How many pairs :func:`pairs_within` would compare, without forming any."""
+    residents, visitors = (rows.groupBy(*_CUBE).count() for rows in _meet_in_cubes(ones, others, radius_m))
+    both = residents.join(visitors.withColumnRenamed("count", "visitors"), _CUBE)
+    return both.agg(F.sum(F.col("count").cast("double") * F.col("visitors"))).first()[0] or 0.0
+
+
 def overnight_parking(observations: DataFrame) -> DataFrame:
     """Each bike's last report of every UTC date, if it has a usable position and no station."""
     return (
@@ -100,6 +117,13 @@ def link_clusters(points: DataFrame, link_m: float, max_pairs: int = 4_096) -> D
     return skew_join(placed, clusters, _CUBE).select(*points.columns, F.col("component").alias("cluster_id"))
 
 
+def _meet_in_cubes(ones: DataFrame, others: DataFrame, radius_m: float) -> tuple[DataFrame, DataFrame]:
+    """Each of ``ones`` in its own cube, and each of ``others`` in every cube that it can reach."""
+    residents = ones.withColumn("one", F.struct("*")).withColumns(cartesian()).withColumns(_cube_of(radius_m))
+    visitors = _in_cubes_within(others.withColumn("other", F.struct("*")).withColumns(cartesian()), radius_m, radius_m)
+    return residents.select(*_CUBE, "one"), visitors.select(*_CUBE, "other")
+
+
 def _cube_of(side: float) -> dict[str, Column]:
     return {index: F.floor(F.col(axis) / side) for axis, index in zip(_AXES, _CUBE)}
 

@@ -18,6 +18,8 @@ IDLE_ALERTS = "idle_alerts"
 STATION_CROWDING = "station_crowding"
 GHOST_BIKES = "ghost_bikes"
 STATION_CHURN = "station_churn"
+# Beside a table that has rows for each feed, the table with this prefix has those of the whole fleet.
+FLEET_WIDE = "fleet_"
 
 
 @dataclass(frozen=True)
@@ -45,15 +47,20 @@ DEMAND_GRIDS = {"city": demand.demand_by_cell, "h3": demand.demand_by_h3_cell}
 
 @dataclass(frozen=True)
 class FleetProfile:
-    """What differs from fleet to fleet: the range of a full battery and the grid of the demand map."""
+    """What differs from fleet to fleet: the range of a full battery, the demand map's grid and the station list."""
 
     full_range_m: float = FULL_RANGE_M
-    grid: str = "city"
+    grid: str = "h3"
+    stations: DataFrame | None = None
 
     def count_demand(self, observations: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """Observations per cell of the fleet's grid."""
         return DEMAND_GRIDS[self.grid](observations, by=by)
 
+    def with_capacity(self, crowding: DataFrame) -> DataFrame:
+        """A crowding table with ``capacity`` and ``pct_full`` if the fleet has a station list."""
+        return crowding if self.stations is None else stations.with_pct_full(crowding, self.stations)
+
     @property
     def low_range_m(self) -> int:
         """The least range that raises no alert."""
@@ -61,6 +68,7 @@ class FleetProfile:
 
 
 DEFAULT_FLEET = FleetProfile()
+CITY_FLEET = FleetProfile(grid="city")
 
 
 def serving_table(
@@ -81,7 +89,7 @@ def serving_table(
         ),
         DEMAND: lambda: fleet.count_demand(observations, by=by),
         IDLE_ALERTS: lambda: battery.low_range_alerts(observations, fleet.low_range_m, by),
-        STATION_CROWDING: lambda: stations.station_crowding(observations, by),
+        STATION_CROWDING: lambda: fleet.with_capacity(stations.station_crowding(observations, by)),
         GHOST_BIKES: lambda: bikes.ghost_bikes(bikes.latest_per_bike(observations, tie_break, by), as_of),
         STATION_CHURN: lambda: stations.station_churn(observations, as_of, by=by),
     }

@@ -1,16 +1,14 @@
 """Keeping a heavy key, such as a chattering bike or the workshop's station, from landing in one task.
 
 Aggregates need no help, since Spark reduces them before the shuffle. Windows and exact medians ask
-:func:`find_hot_keys` which keys to treat apart, joins go through :func:`skew_join`, and stateful
-streams through :func:`thin_copies`.
+:func:`find_hot_keys` which keys to treat apart, and joins go through :func:`skew_join`.
 """
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -87,15 +85,3 @@ def skew_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str =
     key_hash = F.xxhash64(*keys)
     joined = rows.withColumn("_hash", key_hash).join(other.withColumn("_hash", key_hash), ["_hash", *keys], how)
     return joined.drop("_hash")
-
-
-def thin_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep one row per key of each Arrow batch, for streams, whose de-duplication has no map-side step."""
-
-    def first_of_each_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table({**{key: batch[key] for key in keys}, "_row": np.arange(batch.num_rows)})
-            firsts = numbered.group_by(list(keys), use_threads=False).aggregate([("_row", "min")])
-            yield batch.take(firsts["_row_min"].combine_chunks())
-
-    return rows.mapInArrow(first_of_each_key, rows.schema)

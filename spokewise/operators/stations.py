@@ -23,6 +23,13 @@ def station_crowding(observations: DataFrame, by: Sequence[str] = ()) -> DataFra
     return observations.groupBy(*by, "station_id").agg(F.count("*").alias("bikes"))
 
 
+def crowding_with_expired(observations: DataFrame, expired: DataFrame) -> DataFrame:
+    """:func:`station_crowding` of a history, counting the ``expired_rows`` that have left it too."""
+    counts = observations.select("station_id", F.lit(1).alias("expired_rows"))
+    both = counts.unionByName(expired.select(*counts.columns))
+    return both.groupBy("station_id").agg(F.sum("expired_rows").alias("bikes"))
+
+
 def poll_crowding(snapshots: DataFrame) -> DataFrame:
     """``bikes`` per feed, poll and station. A poll that was delivered several times counts once."""
     polls = snapshots.select(*POLL, F.col("features.properties.station_id").alias("listed"))

@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from spokewise.plans import (
+    archive,
     battery,
     bikes,
     demand,
@@ -23,7 +24,8 @@ from spokewise.plans import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (raw_files, history, quality, serving, battery, bikes, demand, stations, movement, fleet, streams, models)
+_JOB_MODULES = (raw_files, history, archive, quality, serving)
+_MODULES = (*_JOB_MODULES, battery, bikes, demand, stations, movement, fleet, streams, models)
 
 # Every public function that one of these modules defines is a query.
 QUERIES: dict[str, Query] = {

@@ -9,3 +9,8 @@ SNAPSHOTS_END = datetime(2025, 8, 8, 23, tzinfo=UTC)
 RAW_FILES_END = datetime(2025, 8, 9, 1, tzinfo=UTC)
 # The start of the history's last day, which models are tested on.
 LAST_DAY = datetime(2025, 8, 8, tzinfo=UTC)
+# Where the second installation's polls end.
+ARCHIVE_END = datetime(2025, 8, 7, 18, tzinfo=UTC)
+# A day whose polls were backfilled late, and the time before which history expires.
+BACKFILLED_DAY = datetime(2025, 8, 4, tzinfo=UTC)
+RETENTION_CUTOFF = datetime(2025, 8, 5, tzinfo=UTC)

@@ -84,9 +84,12 @@ FROM (
                AT TIME ZONE 'UTC' AS snapshot_ts
     FROM raw_files)
 """
+# DuckDB cannot unzip a value, so statements on the archive need a table of its files with the unzipped
+# ``bytes`` and their text as ``body``, both null for a damaged file.
+ARCHIVE_FILES = FILES.replace("raw_files", "archive_bodies")
 
 
-def file_rows(status: str = "ok") -> str:
+def file_rows(status: str = "ok", files: str = FILES) -> str:
     """The observations in the raw files of one status."""
 
     def typed(path: str, kinds: str, sql_type: str) -> str:
@@ -104,7 +107,7 @@ def file_rows(status: str = "ok") -> str:
            {typed("$.properties.station_id", identifier, "VARCHAR")} AS station_id
     FROM (SELECT object_key, stored_at, feed_id, snapshot_ts,
                  unnest(feature_list) AS f, unnest(range(len(feature_list))) AS pos
-          FROM ({FILES}) WHERE status = '{status}')
+          FROM ({files}) WHERE status = '{status}')
     """
 
 

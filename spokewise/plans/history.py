@@ -1,19 +1,22 @@
 """Queries that load snapshots into stored history and keep it in shape."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokewise.functions.times import instant
+from spokewise.functions.times import DAY, in_span, instant
 from spokewise.jobs import upkeep
 from spokewise.jobs.decay_repair import DecayLedger
+from spokewise.jobs.history_sync import read_synced, sync_history
 from spokewise.operators.flatten import flatten_snapshots
 from spokewise.plans import common_sql as sql
-from spokewise.plans.clock import LAST_DAY
+from spokewise.plans.clock import BACKFILLED_DAY, LAST_DAY, RETENTION_CUTOFF
 from spokewise.schemas import OBSERVATION_COLUMNS, POLL_ORDER, RECORD_ORDER
 from spokewise.sources.datasets import read_snapshots, read_telemetry
 from spokewise.sources.history import History
+from spokewise.sources.serving_store import ServingStore
 from spokewise.sources.stored import VersionedTable
 from spokewise.workspace import new_folder
 
@@ -108,3 +111,41 @@ FROM (SELECT ts, decay_pct_h AS earlier FROM ({sql.drops("first_load")})
       UNION ALL BY NAME SELECT ts, decay_pct_h FROM ({sql.drops()}))
 GROUP BY ALL
 """
+
+
+def history_store_sync(
+    spark: SparkSession, data_dir: str, first_sync: datetime = LAST_DAY, backfilled_day: datetime = BACKFILLED_DAY
+) -> DataFrame:
+    """A store's copy of the history after a sync that lacked one day and the newest polls, and two of all rows."""
+    telemetry, store = read_telemetry(spark, data_dir), ServingStore.configured(spark, new_folder(spark, "store"))
+    store, polled = replace(store, format="json") if store.format == "parquet" else store, F.col("snapshot_ts")
+    is_early = (polled < instant(first_sync)) & ~in_span(polled, backfilled_day, backfilled_day + DAY)
+    for offered in (telemetry.where(is_early), telemetry, telemetry):
+        sync_history(offered, store)
+    return read_synced(store)
+
+
+HISTORY_STORE_SYNC_SQL = f"""
+SELECT record_id, {sql.OBSERVATION}, snapshot_ts,
+       CASE WHEN snapshot_ts < {sql.moment(LAST_DAY)} AND {sql.date("snapshot_ts")} <> DATE '{BACKFILLED_DAY.date()}'
+            THEN 1 ELSE 2 END AS sync_no
+FROM telemetry
+"""
+
+
+def history_retention(spark: SparkSession, data_dir: str, cutoff: datetime = RETENTION_CUTOFF) -> DataFrame:
+    """Per date and station, the rows that stay in history and those that expire into a count."""
+    history = History(spark, new_folder(spark, "history"))
+    history.append(read_telemetry(spark, data_dir), "telemetry")
+    upkeep.expire_history(history, cutoff)
+    return upkeep.retention_summary(history)
+
+
+HISTORY_RETENTION_SQL = f"""
+SELECT {sql.date()} AS ts_date, station_id, count(*) FILTER (NOT expires) AS kept_rows,
+       count(*) FILTER (expires) AS expired_rows
+FROM (SELECT *, greatest(ts, snapshot_ts) < {sql.moment(RETENTION_CUTOFF)}
+                AND record_id NOT IN (SELECT record_id FROM ({sql.latest()})) AS expires
+      FROM telemetry)
+GROUP BY ALL
+"""

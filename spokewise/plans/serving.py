@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from spokewise.functions.times import DAY, instant
 from spokewise.jobs import refresh, snapshot_run
 from spokewise.operators import battery, dashboard, feeds, stations
-from spokewise.operators.serving import HEADLINES, SERVING_TABLES
+from spokewise.operators.serving import CITY_FLEET, HEADLINES, SERVING_TABLES
 from spokewise.plans import common_sql as sql
 from spokewise.plans.bikes import GHOST_BIKES_SQL, ghost_bikes
 from spokewise.plans.clock import HISTORY_END, RAW_FILES_END
@@ -23,7 +23,7 @@ from spokewise.workspace import materialize, new_folder
 def scheduled_snapshot_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run log of the scheduled job: for every raw file, whether it ran and how many rows it gave."""
     root, output_dir = unpack_raw_zone(spark, data_dir), new_folder(spark, "snapshot-runs")
-    return snapshot_run.run_snapshots(spark, root, output_dir, arrivals=read_raw_files(spark, data_dir))
+    return snapshot_run.run_snapshots(spark, root, output_dir, CITY_FLEET, arrivals=read_raw_files(spark, data_dir))
 
 
 SCHEDULED_SNAPSHOT_RUN_SQL = f"""
@@ -56,7 +56,7 @@ def full_history_run(spark: SparkSession, data_dir: str, as_of: datetime = RAW_F
     """Every row of the serving tables after the raw files were added to the stored history."""
     output_dir = new_folder(spark, "full-run")
     History.inside(spark, output_dir).append(read_telemetry(spark, data_dir), "telemetry")
-    refresh.run_full_history(spark, unpack_raw_zone(spark, data_dir), output_dir, as_of)
+    refresh.run_full_history(spark, unpack_raw_zone(spark, data_dir), output_dir, as_of, CITY_FLEET)
     return refresh.read_digest(spark, output_dir)
 
 
@@ -83,9 +83,10 @@ def serving_tables_refresh(spark: SparkSession, data_dir: str, as_of: datetime =
         return reduce(DataFrame.unionByName, (keys(*table) for table in store.read_all(SERVING_TABLES).items()))
 
     yesterday = as_of - DAY
-    refresh.refresh_serving_tables(telemetry.where(F.col("snapshot_ts") < instant(yesterday)), store, yesterday)
+    polled_by_yesterday = telemetry.where(F.col("snapshot_ts") < instant(yesterday))
+    refresh.refresh_serving_tables(polled_by_yesterday, store, yesterday, CITY_FLEET)
     first = materialize(stored_keys("first"))
-    refresh.refresh_serving_tables(telemetry, store, as_of)
+    refresh.refresh_serving_tables(telemetry, store, as_of, CITY_FLEET)
 
     names = spark.range(1).select(F.explode(F.lit(list(SERVING_TABLES))).alias("table_name"))
     both = first.unionByName(stored_keys("second")).unionByName(names, allowMissingColumns=True)

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from spokewise.functions.times import DAY, HOUR
-from spokewise.operators import bikes, station_history, stations
+from spokewise.operators import bikes, rebalancing, station_history, stations
 from spokewise.plans import common_sql as sql
 from spokewise.plans.clock import HISTORY_END, HISTORY_START
 from spokewise.sources.datasets import read_snapshots, read_stations, read_telemetry
@@ -107,3 +107,9 @@ FROM (
     FROM ({sql.REPORTS}) WINDOW w AS (PARTITION BY bike_id ORDER BY ts))
 WHERE station_id <> '' GROUP BY bike_id, station_id, stay
 """
+
+
+def station_rebalancing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bikes to carry from each overfull station to stations with free places within 2 km, nearest first."""
+    latest = bikes.latest_per_bike(read_telemetry(spark, data_dir))
+    return rebalancing.plan_moves(rebalancing.station_balances(latest, read_stations(spark, data_dir)))

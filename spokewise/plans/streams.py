@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spokewise.jobs.refresh import read_digest
 from spokewise.operators import demand, stations
+from spokewise.operators.serving import CITY_FLEET
 from spokewise.plans import common_sql as sql
 from spokewise.plans.bikes import GHOST_BIKES_SQL
 from spokewise.plans.clock import HISTORY_END, SNAPSHOTS_END
@@ -37,7 +38,7 @@ FROM telemetry WHERE bike_id IS NOT NULL AND ts <= snapshot_ts
 def stream_serving_tables(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOTS_END) -> DataFrame:
     """Every row of the serving tables that a stream of snapshots kept current."""
     output_dir = new_folder(spark, "serving-stream")
-    _replay_polls(read_snapshots(spark, data_dir), ServingStream(spark, output_dir, as_of).start)
+    _replay_polls(read_snapshots(spark, data_dir), ServingStream(spark, output_dir, as_of, CITY_FLEET).start)
     return read_digest(spark, output_dir)
 
 

@@ -11,6 +11,8 @@ FEATURE = """struct<
 """
 SNAPSHOTS = f"feed_id string, snapshot_ts timestamp, features array<{FEATURE}>"
 RAW_FILES = "object_key string, stored_at timestamp, body string"
+ARCHIVE_FILES = "object_key string, stored_at timestamp, content binary"
+ARCHIVE_HISTORY = f"{TELEMETRY}, feed_id string, object_key string, feature_pos int"
 STATIONS = "station_id string, capacity bigint, lon double, lat double"
 
 # Columns that name a poll.
@@ -19,4 +21,5 @@ POLL = ("feed_id", "snapshot_ts")
 # first, so FILE_ORDER puts rows that came with a record id before those loaded from files.
 RECORD_ORDER = ("record_id",)
 POLL_ORDER = ("snapshot_ts", "feed_id", "feature_pos")
-FILE_ORDER = ("object_key", "feature_pos", "record_id")
+PLACE_IN_ZONE = ("object_key", "feature_pos")
+FILE_ORDER = (*PLACE_IN_ZONE, "record_id")

@@ -1,4 +1,4 @@
-"""The four input tables, each a Parquet file or folder named ``<table>.parquet`` in one data folder."""
+"""The input tables, each a Parquet file or folder named ``<table>.parquet`` in one data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,6 +25,16 @@ def read_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schemas.RAW_FILES).parquet(f"{data_dir}/raw_files.parquet")
 
 
+def read_archive_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw zone of a second installation: one row per stored file, with its bytes, which may be damaged."""
+    return spark.read.schema(schemas.ARCHIVE_FILES).parquet(f"{data_dir}/archive_files.parquet")
+
+
+def read_archive_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the loads of that second raw zone left in its history, each row with its file and position."""
+    return spark.read.schema(schemas.ARCHIVE_HISTORY).parquet(f"{data_dir}/archive_history.parquet")
+
+
 def read_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hand-kept list of docks, in which a station can be missing or listed twice."""
     return spark.read.schema(schemas.STATIONS).parquet(f"{data_dir}/stations.parquet")
@@ -37,6 +47,13 @@ def unpack_raw_zone(spark: SparkSession, data_dir: str) -> str:
     return root
 
 
+def unpack_archive(spark: SparkSession, data_dir: str) -> str:
+    """Restore the second installation's files byte for byte in a new shared folder, and return its path."""
+    root = new_folder(spark, "raw-zone")
+    raw_zone.write_files(spread(read_archive_files(spark, data_dir)), root)
+    return root
+
+
 def spread(table: DataFrame) -> DataFrame:
     """A scanned table on all cores, for work that is heavy per row, such as parsing file bodies.
 

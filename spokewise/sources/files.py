@@ -33,6 +33,10 @@ class Location:
         """The bytes in the file, or in all files below the folder."""
         return self._system.getContentSummary(self._path).getLength()
 
+    def file_count(self) -> int:
+        """The number of files below the folder."""
+        return self._system.getContentSummary(self._path).getFileCount()
+
     def matches(self) -> list[str]:
         """The paths that match this one, read as a glob pattern."""
         return [status.getPath().toString() for status in self._system.globStatus(self._path) or ()]

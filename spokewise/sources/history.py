@@ -1,20 +1,33 @@
 """The history of all observations: Parquet, divided by the UTC date of the report."""
 
 import logging
-from datetime import datetime
+import uuid
+from collections.abc import Collection
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewise import schemas
-from spokewise.functions.times import as_utc, in_span, instant, utc_date
-from spokewise.sources.stored import AppendTable, PartitionValue, partition_values, write_parquet
+from spokewise.functions.times import in_span, instant, utc_date
+from spokewise.sources.files import Location
+from spokewise.sources.stored import (
+    AppendTable,
+    PartitionValue,
+    Staging,
+    dates_between,
+    folder_name,
+    partition_values,
+    values_at,
+    write_parquet,
+)
 from spokewise.workspace import materialize
 
 _log = logging.getLogger(__name__)
 
-# A row has either a record id or the feed, file and position that it was loaded from.
-HISTORY = f"{schemas.TELEMETRY}, feed_id string, object_key string, feature_pos int, ts_date date"
+# A row has a record id, or the feed, file and position that it was loaded from, or both.
+HISTORY = f"{schemas.ARCHIVE_HISTORY}, ts_date date"
+EXPIRED = "ts_date date, station_id string, expired_rows bigint, cutoff timestamp"
 
 
 def dates_of(observations: DataFrame) -> set[PartitionValue]:
@@ -22,22 +35,37 @@ def dates_of(observations: DataFrame) -> set[PartitionValue]:
     return partition_values(observations, utc_date("ts"))
 
 
+def on_dates(dates: set[PartitionValue]) -> Column:
+    """True for the rows of the given partitions; never null."""
+    listed = utc_date("ts").cast("string").isin(sorted(dates - {None}))
+    return F.when(F.col("ts").isNull(), None in dates).otherwise(listed)
+
+
 def as_telemetry(observations: DataFrame) -> DataFrame:
     """Stored or newly flattened rows in the layout that the analyses read. Works on streams as well.
 
-    A row without a ``record_id`` gets a hash of its poll and position, which is the same on every call.
+    A row without a ``record_id`` gets a hash of its poll, or else its file, and its position. It is
+    the same on every call.
     """
-    origin = F.xxhash64(*schemas.POLL_ORDER)
+    file = F.when(F.col("snapshot_ts").isNull(), F.col("object_key") if "object_key" in observations.columns else "")
+    origin = F.xxhash64(*schemas.POLL_ORDER, file)
     record_id = F.coalesce("record_id", origin) if "record_id" in observations.columns else origin
     return observations.select(record_id.alias("record_id"), *schemas.OBSERVATION_COLUMNS, "snapshot_ts")
 
 
 class History(AppendTable):
-    """The observation history. Rows without a time have a partition of their own."""
+    """The observation history. Rows without a time have a partition of their own.
+
+    Beside it lie the rows that repairs have ``removed`` and the counts of those that have ``expired``.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, HISTORY, partition_by="ts_date")
+        self.removed = AppendTable(spark, f"{path}_removed", f"{HISTORY}, loaded_by string")
+        self.expired = AppendTable(spark, f"{path}_expired", EXPIRED)
         self._backfilled = AppendTable(spark, f"{path}/_backfills/polls", "feed_id string, snapshot_ts timestamp")
+        self._staging = Staging(spark, f"{path}/_rewrite/staged")
+        self._staged = AppendTable(spark, self._staging.path, HISTORY, partition_by="ts_date")
 
     @classmethod
     def inside(cls, spark: SparkSession, output_dir: str) -> "History":
@@ -48,17 +76,58 @@ class History(AppendTable):
         """``rows`` with exactly the history's columns, their date among them."""
         return super().conform(rows, load_id).withColumn("ts_date", utc_date("ts"))
 
+    def read(self) -> DataFrame:
+        """The rows stored now, also while a rewrite is under way or was stopped."""
+        return self.read_partitions(self.partitions()) if self._staging.is_pending() else super().read()
+
+    def partitions(self) -> set[PartitionValue]:
+        """The dates that may have rows."""
+        return super().partitions() | self._pending_dates()
+
+    def read_partitions(self, values: Collection[PartitionValue]) -> DataFrame:
+        """The rows of some dates; those of an unfinished rewrite come from its staged copy."""
+        pending = self._pending_dates().intersection(values)
+        settled = super().read_partitions(set(values) - pending)
+        return settled.unionByName(self._staged.read_partitions(pending)) if pending else settled
+
     def read_between(self, start: datetime, end: datetime | None = None) -> DataFrame:
         """The rows with ``ts`` from ``start`` up to ``end``, or without an end, from their own dates' folders."""
-        first, last = (as_utc(moment).date().isoformat() for moment in (start, end or datetime.max))
-        # Dates compare as text, but for years beyond 9999, which start with a plus.
-        dates = {date for date in self.partitions() - {None} if first <= date <= last or date.startswith("+")}
-        rows = self.read_partitions(dates).where(F.col("ts") >= instant(start))
+        rows = self.read_partitions(dates_between(self.partitions(), start, end)).where(F.col("ts") >= instant(start))
         return rows if end is None else rows.where(F.col("ts") < instant(end))
 
     def read_polled(self, start: datetime, end: datetime) -> DataFrame:
-        """The rows that the polls from ``start`` up to ``end`` brought, whatever the dates of their reports."""
-        return self.read().where(in_span(F.col("snapshot_ts"), start, end))
+        """The rows that the polls from ``start`` up to ``end`` brought, from the dates to which those days wrote."""
+        dates = self.partitions()
+        if self._marker("_polls/indexed").exists():
+            days = dates_between(values_at(self.spark, f"{self.path}/_polls/day=*"), start, end)
+            dates = {date for day in days for date in values_at(self.spark, f"{self.path}/_polls/day={day}/date=*")}
+        return self.read_partitions(dates).where(in_span(F.col("snapshot_ts"), start, end))
+
+    def insert(self, rows: DataFrame) -> None:
+        """Add conformed rows. They are read twice, first to note which dates each day's polls write to."""
+        self.finish_rewrite()
+        indexed = self._marker("_polls/indexed")
+        unindexed = rows if indexed.exists() else rows.unionByName(self.read())
+        pairs = unindexed.select(utc_date("snapshot_ts").alias("day"), "ts_date").distinct()
+        for day, date in pairs.selectExpr("string(day)", "string(ts_date)").collect():
+            self._marker(f"_polls/day={folder_name(day)}/date={folder_name(date)}").touch()
+        indexed.touch()
+        super().insert(rows)
+
+    def edits(self) -> int:
+        """A number that grows whenever rows are changed by anything but the loader, which voids running totals."""
+        return len(self._marker("_edits/*").matches())
+
+    def note_edit(self) -> None:
+        """Raise the number of :meth:`edits`; to be called before the change."""
+        self._marker(f"_edits/{uuid.uuid4().hex}").touch()
+
+    def expired_before(self) -> datetime | None:
+        """The latest cutoff at which rows have expired. Earlier polls must not be reloaded."""
+        if not self.expired.exists():
+            return None
+        (seconds,) = self.expired.read().agg(F.max("cutoff").cast("double")).first()
+        return None if seconds is None else datetime.fromtimestamp(seconds, UTC)
 
     def replace_polls(self, reloaded: DataFrame, start: datetime, end: datetime, load_id: str) -> None:
         """Make the stored rows of some polls from ``start`` up to ``end`` equal to their ``reloaded`` rows.
@@ -67,24 +136,23 @@ class History(AppendTable):
         appended. Only a date that holds a row which has to go is rewritten, so filling a gap, or doing
         the same again, touches no stored file.
         """
-        stored, is_observation = self.read_polled(start, end), F.col("feature_pos").isNotNull()
-        if stored.isEmpty():
-            self.insert(self.conform(reloaded.where(is_observation), load_id))
-            return
+        self.finish_rewrite()
         reloaded = materialize(self.conform(reloaded, load_id))
-        polls, rows = reloaded.select(*schemas.POLL).distinct(), reloaded.where(is_observation)
-        wanted = rows.drop("load_id")
-        stored = materialize(stored.join(polls, polls.columns, "left_semi").select(*wanted.columns))
+        polls, rows = reloaded.select(*schemas.POLL).distinct(), reloaded.where(F.col("feature_pos").isNotNull())
+        wanted, in_range = rows.drop("load_id"), self.read_polled(start, end)
+        stored = materialize(in_range.join(polls, polls.columns, "left_semi").select(wanted.columns))
         stale_dates = dates_of(stored.exceptAll(wanted))
-        self.insert(self.conform(wanted.where(~_on_dates(stale_dates)).exceptAll(stored), load_id))
-        if stale_dates:
+        missing = materialize(wanted.where(~on_dates(stale_dates)).exceptAll(stored))
+        if stale_dates or not missing.isEmpty():
+            self.note_edit()
+            self.insert(self.conform(missing, load_id))
             kept = self.read_partitions(stale_dates).join(polls, polls.columns, "left_anti")
-            self._rewrite(stale_dates, rows.where(_on_dates(stale_dates)).unionByName(kept))
+            self.rewrite(stale_dates, rows.where(on_dates(stale_dates)).unionByName(kept))
+        self.mark_backfilled(rows)
 
-    def mark_backfilled(self, start: datetime, end: datetime) -> None:
-        """Note the stored polls from ``start`` up to ``end`` for :meth:`without_backfilled`."""
-        polls = self.read_polled(start, end).select(*schemas.POLL).dropna().distinct()
-        self._backfilled.insert_missing(polls, schemas.POLL)
+    def mark_backfilled(self, observations: DataFrame) -> None:
+        """Note the polls of these rows for :meth:`without_backfilled`."""
+        self._backfilled.insert_missing(observations.select(*schemas.POLL).dropna().distinct(), schemas.POLL)
 
     def without_backfilled(self, observations: DataFrame) -> DataFrame:
         """New rows less those of polls that a backfill stored before their loader came to them."""
@@ -92,16 +160,39 @@ class History(AppendTable):
             return observations
         return observations.join(self._backfilled.read(), list(schemas.POLL), "left_anti")
 
-    def _rewrite(self, dates: set[PartitionValue], rows: DataFrame) -> None:
-        """Replace the given dates by ``rows``. Spark swaps a date's files once all new ones are written."""
+    def rewrite(self, dates: set[PartitionValue], rows: DataFrame, **side_rows: DataFrame) -> None:
+        """Replace the given dates by ``rows``, and add ``side_rows`` to the tables ``removed`` or ``expired``.
+
+        Everything is staged first, so a stop at any point leaves either the old rows or all of the
+        change. The rows must have been read after :meth:`finish_rewrite`.
+        """
+        if not dates:
+            return
         _log.info("rewriting %d dates of %s", len(dates), self.path)
-        emptied = dates - dates_of(rows)
-        writer = rows.hint("rebalance", "ts_date").write.partitionBy("ts_date")
+        folder = self._staging.path
+        write_parquet(rows.select(*self.schema.names), folder, "overwrite", "ts_date")
+        for name, added in side_rows.items():
+            write_parquet(added, f"{folder}/_beside/{name}/rewrite-{uuid.uuid4().hex}")
+        for date in dates:
+            Location(self.spark, f"{folder}/_dates/date={folder_name(date)}").touch()
+        self._staging.commit()
+        self.finish_rewrite()
+
+    def finish_rewrite(self) -> None:
+        """Carry out a staged rewrite, if there is one. Every step can be repeated."""
+        if not (dates := self._pending_dates()):
+            return
+        for name, table in {"removed": self.removed, "expired": self.expired}.items():
+            for path in Location(self.spark, f"{self._staging.path}/_beside/{name}/*").matches():
+                table.append(self.spark.read.parquet(path), load_id=path.rpartition("/")[2])
+        writer = self._staged.read().hint("rebalance", "ts_date").write.partitionBy("ts_date")
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
-        for date in emptied:
+        for date in dates - self._staged.partitions():
             write_parquet(self.empty().drop("ts_date"), self.partition_folder(date), "overwrite")
+        self._staging.close()
 
+    def _pending_dates(self) -> set[PartitionValue]:
+        return values_at(self.spark, f"{self._staging.path}/_dates/date=*") if self._staging.is_pending() else set()
 
-def _on_dates(dates: set[PartitionValue]) -> Column:
-    listed = F.col("ts_date").cast("string").isin(sorted(dates - {None}))
-    return F.when(F.col("ts_date").isNull(), None in dates).otherwise(listed)
+    def _marker(self, name: str) -> Location:
+        return Location(self.spark, f"{self.path}/{name}")

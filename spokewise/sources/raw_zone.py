@@ -5,25 +5,35 @@ declared schema by :mod:`spokewise.operators.flatten`. Spark's JSON source works
 could not tell a cut-off or pretty-printed file from a good one. It also either fails on a damaged
 archive or skips it along with any file that a passing storage error hides. Here a damaged archive
 has a null ``body``, while a storage error fails the task and is retried.
+
+Spark's file sources also keep every listed name in one process and pass over files of zero bytes.
+So a zone is listed by tasks, as a table, and a job opens only those files of it that it needs.
 """
 
 import gzip
 import posixpath
+import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
 from datetime import date, datetime
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from spokewise.functions.object_keys import KEY_PATTERN, key_feed, key_time
 from spokewise.functions.times import DAY, HOUR, MINUTE, as_utc, in_span
 from spokewise.sources.files import Location, literal
 
+# A file's name in the zone, where it lies, and what tells one state of it from another.
+LISTING = "object_key string, path string, stored_at timestamp, size bigint"
+FILE_STATE = ("object_key", "stored_at", "size")
+
 # Characters of a key that are percent-encoded in its path: Hadoop cannot open a name with a colon,
 # and Spark skips names that start with an underscore or a dot. It also keeps ".." inside the zone.
 _PATH_ESCAPES = (
@@ -33,31 +43,103 @@ _PATH_ESCAPES = (
     (r"(?<![^/])\.", "%2E"),
     ("(?<![^/])/|/$", "%2F"),
 )
+# An empty folder that marks the top of a zone that was written here, so that no key reaches above it.
+_TOP_MARKER = "_zone"
 _WHOLE_FILES = {
     "format": "binaryFile",
     "schema": "path string, modificationTime timestamp, length bigint, content binary",
     "recursiveFileLookup": "true",
 }
 _GZIP_MAGIC = b"\x1f\x8b"
+_DATE_FOLDER = re.compile(r"/raw/(\d{4}(?:/\d\d){0,2})\Z")
+# How many levels each step of a listing goes down before its folders are dealt out: to the feeds, to their days, all.
+_LISTING_STEPS = (1, 4, float("inf"))
+_BYTES_PER_BATCH = 2 << 20
 
 
-def read_files(spark: SparkSession, path: str) -> DataFrame:
-    """The files of a raw zone, of a folder inside one, or a single file."""
-    return _as_raw_files(spark.read.load(path, **_WHOLE_FILES), path)
+def list_files(spark: SparkSession, path: str, since: date | None = None) -> DataFrame:
+    """The :data:`LISTING` of a raw zone, of a folder inside one, or of a single file.
+
+    With ``since`` the folders of earlier UTC poll dates are skipped, late files in them included.
+    """
+    _require_zone(spark, path)
+    uri, full_path = _arrow_uri(spark, path), Location(spark, path).full_path().rstrip("/")
+    first_folder = f"{since:%Y/%m/%d}" if since else ""
+    entry_types = pa.schema({"below": pa.string(), "stored_us": pa.int64(), "size": pa.int64()})
+
+    def is_wanted(entry: pyarrow.fs.FileInfo) -> bool:
+        folder = _DATE_FOLDER.search(entry.path)
+        return not (entry.base_name.startswith(("_", ".")) or folder and folder[1] < first_folder[: len(folder[1])])
+
+    def descend(entries: DataFrame, levels: float) -> DataFrame:
+        """Replace each entry without a size by what lies so many levels below it."""
+
+        def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            system, top = pyarrow.fs.FileSystem.from_uri(uri)
+
+            def visit(entry: pyarrow.fs.FileInfo, levels_left: float) -> Iterator[dict]:
+                below = entry.path.removeprefix(top.rstrip("/"))
+                if entry.is_file:
+                    yield {"below": below, "stored_us": entry.mtime_ns // 1000, "size": entry.size}
+                elif levels_left == 0:
+                    yield {"below": below}
+                else:
+                    for child in filter(is_wanted, system.get_file_info(pyarrow.fs.FileSelector(entry.path, True))):
+                        yield from visit(child, levels_left - 1)
+
+            for batch in batches:
+                yield batch.drop_null().cast(entry_types)
+                for below in batch.filter(batch["size"].is_null())["below"].to_pylist():
+                    found = list(visit(system.get_file_info(top.rstrip("/") + below), levels))
+                    yield pa.RecordBatch.from_pylist(found, entry_types)
+
+        return entries.mapInArrow(walk, "below string, stored_us bigint, size bigint")
+
+    entries = spark.range(1, numPartitions=1).selectExpr("'' AS below", "bigint(NULL) stored_us", "bigint(NULL) size")
+    for step, levels in enumerate(_LISTING_STEPS):
+        entries = descend(entries.repartition(spark.sparkContext.defaultParallelism) if step else entries, levels)
+    located = entries.withColumn("path", F.concat(F.lit(full_path), "below"))
+    return located.select(_object_key(spark, path), "path", F.timestamp_micros("stored_us").alias("stored_at"), "size")
+
+
+def open_files(listing: DataFrame, root: str, keep_content: bool = False) -> DataFrame:
+    """Add the bytes of each file's ``body`` to rows of the listing of ``root``, and on request its stored ``content``.
+
+    Both are null if the file has gone since. Works on streams as well.
+    """
+    spark, added = listing.sparkSession, ["body", "content"] if keep_content else ["body"]
+    uri, full_path = _arrow_uri(spark, root), Location(spark, root).full_path().rstrip("/")
 
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, top = pyarrow.fs.FileSystem.from_uri(uri)
 
-def stream_files(
-    spark: SparkSession, root: str, max_files_per_batch: int | None = None, since: date | None = None
-) -> DataFrame:
-    """The files of a raw zone as a stream, in which each appears once however old its key is.
+        def body_and_content(path: str) -> tuple[bytes | None, bytes | None]:
+            try:
+                with system.open_input_stream(top.rstrip("/") + path.removeprefix(full_path), compression=None) as file:
+                    content = file.read()
+            except FileNotFoundError:
+                return None, None
+            return _body_of(path, content), content
 
-    Every batch lists the whole zone, which takes ever longer as it grows. With ``since`` only the
-    folders of that UTC date and later ones are listed; the date may move on from start to start.
-    """
-    _require_zone(spark, root)
-    path = root if since is None else f"{root}/*/raw/{_folders_since(since)}"
-    batch_size = {"maxFilesPerTrigger": max_files_per_batch} if max_files_per_batch else {}
-    return _as_raw_files(spark.readStream.load(path, **_WHOLE_FILES, **batch_size), root)
+        for batch in batches:
+            _, firsts, counts = np.unique(np.cumsum(batch["size"]) // _BYTES_PER_BATCH, True, return_counts=True)
+            for files in map(batch.slice, firsts, counts):
+                for name, values in zip(added, zip(*map(body_and_content, files["path"].to_pylist()))):
+                    files = files.append_column(name, pa.array(values, pa.binary()))
+                yield files
+
+    schema = reduce(lambda fields, name: fields.add(name, "binary"), added, StructType(list(listing.schema)))
+    return listing.repartition(spark.sparkContext.defaultParallelism, "path").mapInArrow(read, schema)
+
+
+def read_listed(listing: DataFrame, root: str) -> DataFrame:
+    """Rows of the listing of ``root`` with each file's ``body`` as text, in place of its ``path`` and ``size``."""
+    return open_files(listing, root).withColumn("body", F.col("body").cast("string")).drop("path", "size")
+
+
+def read_files(spark: SparkSession, path: str) -> DataFrame:
+    """All files of a raw zone, of a folder inside one, or a single file."""
+    return read_listed(list_files(spark, path), path)
 
 
 def read_range(spark: SparkSession, root: str, start: datetime, end: datetime) -> DataFrame:
@@ -72,7 +154,14 @@ def read_range(spark: SparkSession, root: str, start: datetime, end: datetime) -
         if found:
             parts.append(spark.read.load(found, **_WHOLE_FILES, pathGlobFilter=names))
     stored = reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], _WHOLE_FILES["schema"])
-    return _as_raw_files(stored, root).where(in_span(key_time("object_key"), start, end))
+
+    @F.arrow_udf("binary")
+    def bodies(paths: pa.Array, contents: pa.Array) -> pa.Array:
+        return pa.array(map(_body_of, paths.to_pylist(), contents.to_pylist()), contents.type)
+
+    body = bodies("path", "content").cast("string").alias("body")
+    files = stored.select(_object_key(spark, root), F.col("modificationTime").alias("stored_at"), body)
+    return files.where(in_span(key_time("object_key"), start, end))
 
 
 def with_poll(files: DataFrame) -> DataFrame:
@@ -81,68 +170,71 @@ def with_poll(files: DataFrame) -> DataFrame:
 
 
 def write_files(files: DataFrame, root: str) -> None:
-    """Store each ``body`` gzipped under its ``object_key``, replacing any old file.
+    """Store each ``body`` gzipped, or each ``content`` as it is, under its ``object_key``, replacing any old file.
 
     Spark's writers cannot name their files, so the tasks write through Arrow's file systems. A file
     gets its name only when it is complete, which makes retried tasks and running streams safe.
     """
-    zone = Location(files.sparkSession, root)
-    zone.make_folder()
-    uri = zone.uri().replace("s3a://", "s3://", 1)
+    Location(files.sparkSession, f"{root}/{_TOP_MARKER}").make_folder()
+    uri, is_zipped = _arrow_uri(files.sparkSession, root), "content" in files.columns
 
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = pyarrow.fs.FileSystem.from_uri(uri)
         for batch in batches:
-            for path, body in zip(batch["path"].to_pylist(), batch["body"]):
+            for path, data in zip(batch["path"].to_pylist(), batch["data"]):
                 folder = posixpath.dirname(f"{base}/{path}")
                 unfinished = f"{folder}/.{uuid.uuid4().hex}"
                 system.create_dir(folder)
                 with system.open_output_stream(unfinished, compression=None) as file:
-                    file.write(gzip.compress(body.as_py(), 6, mtime=0))
+                    file.write(data.as_py() if is_zipped else gzip.compress(data.as_py(), 6, mtime=0))
                 system.move(unfinished, f"{base}/{path}")
             yield batch.select(["path"])
 
     path = reduce(lambda text, escape: F.regexp_replace(text, *escape), _PATH_ESCAPES, F.col("object_key"))
-    contents = files.select(path.alias("path"), F.col("body").cast("binary"))
+    contents = files.select(path.alias("path"), F.col("content" if is_zipped else "body").cast("binary").alias("data"))
     contents.mapInArrow(store, "path string").write.format("noop").mode("append").save()
 
 
 def _require_zone(spark: SparkSession, root: str) -> None:
-    """A pattern below a mistyped root would match nothing and pass for a zone without files."""
+    """A mistyped root would pass for a zone without files."""
     if not Location(spark, root).exists():
         raise FileNotFoundError(f"there is no raw zone at {root}")
 
 
-def _as_raw_files(stored: DataFrame, root: str) -> DataFrame:
-    """A file's key is its path below ``root``, or its full poll key if ``root`` lies inside a feed."""
-    path, prefix = F.col("path"), Location(stored.sparkSession, root).full_path().rstrip("/") + "/"
-    name = F.substring_index(path, "/", -1)
-    below_root = F.when(path.startswith(prefix), F.substr(path, F.lit(len(prefix) + 1))).otherwise(name)
-    poll_key = F.regexp_extract(path, KEY_PATTERN, 0)
-    key = F.when(F.length(poll_key) > F.length(below_root), poll_key).otherwise(below_root)
-    # Spark decodes web forms, in which a plus would stand for a space.
-    unescaped = F.try_url_decode(F.replace(key, F.lit("+"), F.lit("%2B")))
-    return stored.select(
-        F.coalesce(unescaped, key).alias("object_key"),
-        F.col("modificationTime").alias("stored_at"),
-        _unzipped(F.col("content")).cast("string").alias("body"),
-    )
+def _arrow_uri(spark: SparkSession, path: str) -> str:
+    return Location(spark, path).uri().replace("s3a://", "s3://", 1)
 
 
-def _unzipped(content: Column) -> Column:
-    """What a gzip archive holds, or null if it is damaged. Other content stays as it is."""
+def _object_key(spark: SparkSession, root: str) -> Column:
+    """A file's key is the poll key in which its ``path`` ends.
 
-    def unzip(data: bytes) -> bytes | None:
-        try:
-            return gzip.decompress(data) if data.startswith(_GZIP_MAGIC) else data
-        except (gzip.BadGzipFile, EOFError, zlib.error):
-            return None
+    Any other file goes by its whole path, so that files of one name in two folders stay apart. In a
+    zone that :func:`write_files` made, every key is the path below its top.
+    """
+    path = F.col("path")
+    if Location(spark, f"{root}/{_TOP_MARKER}").exists():
+        key = F.substr(path, F.lit(len(Location(spark, root).full_path()) + 2))
+    else:
+        key = F.coalesce(F.regexp_substr(path, F.lit(KEY_PATTERN)), path)
+    # Spark decodes web forms, in which a plus would stand for a space.
+    return F.coalesce(F.try_url_decode(F.replace(key, F.lit("+"), F.lit("%2B"))), key).alias("object_key")
 
-    @F.arrow_udf("binary")
-    def unzip_files(files: pa.Array) -> pa.Array:
-        return pa.array(map(unzip, files.to_pylist()), files.type)
 
-    return unzip_files(content)
+def _body_of(path: str, content: bytes) -> bytes | None:
+    """What a gzip archive holds, or None unless it is whole members and nothing else. Other files stay as they are."""
+    if not path.endswith(".gz") and not content.startswith(_GZIP_MAGIC):
+        return content
+    members = []
+    while content or not members:
+        member = zlib.decompressobj(wbits=16 + zlib.MAX_WBITS)
+        try:
+            members.append(member.decompress(content))
+        except zlib.error:
+            return None
+        if not member.eof:
+            return None
+        content = member.unused_data
+    return b"".join(members)
 
 
 def _range_patterns(start: datetime, end: datetime) -> dict[str, list[str]]:
@@ -159,15 +251,5 @@ def _range_patterns(start: datetime, end: datetime) -> dict[str, list[str]]:
     return patterns
 
 
-def _folders_since(first: date) -> str:
-    """A pattern for a feed's folders from a date on: the rest of its month, of its year, and a century more."""
-    later = {
-        f"{first:%Y/%m}/": range(first.day, 32),
-        f"{first:%Y}/": range(first.month + 1, 13),
-        "": range(first.year + 1, first.year + 101),
-    }
-    return _any_of(parent + _any_of(f"{name:02d}" for name in names) for parent, names in later.items() if names)
-
-
 def _any_of(names: Iterable[str]) -> str:
     return "{" + ",".join(names) + "}"

@@ -4,6 +4,10 @@ The format and its options, credentials included, come from the session's config
 
 ``spark.spokewise.sink.format``
     The data source, such as ``parquet``, ``orc``, ``jdbc`` or ``mongodb``.
+``spark.spokewise.sink.location``
+    The folder of the tables, if it is not the job's output folder.
+``spark.spokewise.sink.history``
+    With ``true`` the store also gets every observation, in a table ``telemetry``.
 ``spark.spokewise.sink.tableOption``
     For connectors that take no path, the option that names the table (``dbtable``, ``collection``).
 ``spark.spokewise.sink.option.<name>``
@@ -20,8 +24,11 @@ from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from spokewise.parallel import run_together
+from spokewise.sources.files import Location
+from spokewise.sources.stored import Staging, write_parquet
 
 _log = logging.getLogger(__name__)
 
@@ -29,6 +36,10 @@ SETTINGS_PREFIX = "spark.spokewise.sink."
 # The key that document stores add to every row.
 STORE_KEY = "_id"
 _NOTHING_STORED = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA", "TABLE_OR_VIEW_NOT_FOUND")
+# Options under which the text formats keep microseconds, outer spaces, line breaks and empty texts.
+_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+_EXACT_TEXTS = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "multiLine": "true"}
+_LOSSLESS = {"json": _EXACT_TIMES, "csv": {**_EXACT_TIMES, **_EXACT_TEXTS, "nullValue": r"\N"}}
 
 
 @dataclass(frozen=True)
@@ -40,40 +51,76 @@ class ServingStore:
     format: str = "parquet"
     table_option: str | None = None
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    holds_history: bool = False
 
     @classmethod
-    def configured(cls, spark: SparkSession, root: str) -> "ServingStore":
+    def configured(cls, spark: SparkSession, output_dir: str) -> "ServingStore":
         """The store that the session's settings describe."""
         settings = _below(spark.conf.getAll, SETTINGS_PREFIX)
         secrets = {name: os.environ[variable] for name, variable in _below(settings, "optionFromEnv.").items()}
-        options = {**_below(settings, "option."), **secrets}
-        return cls(spark, root, settings.get("format", cls.format), settings.get("tableOption"), options)
+        return cls(
+            spark,
+            settings.get("location", output_dir),
+            settings.get("format", cls.format),
+            settings.get("tableOption"),
+            {**_below(settings, "option."), **secrets},
+            settings.get("history", "false").lower() == "true",
+        )
 
     def overwrite(self, name: str, rows: DataFrame) -> None:
-        """Replace a table. Without rows it is left empty but readable."""
-        rows.write.format(self.format).options(**self._options(name)).mode("overwrite").save()
+        """Replace a table. Without rows it is left empty but readable.
+
+        The new rows are staged before the old ones go. So whenever a write fails, :meth:`read` still
+        gives one or the other whole, and the next write finishes the replacement.
+        """
+        if self.table_option or Location(self.spark, self.path_of(name)).exists() or self._staging(name).is_pending():
+            self._publish(name)
+            write_parquet(rows, self._staging(name).path, "overwrite")
+            self._staging(name).commit()
+            self._publish(name, rows.schema)
+        else:
+            rows.write.format(self.format).options(**self._options(name)).save()
         _log.info("replaced serving table %s", name)
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a table."""
-        rows.write.format(self.format).options(**self._options(name)).mode("append").save()
-
-    def read(self, name: str) -> DataFrame:
-        """A table without the store's key. One that does not exist has neither rows nor columns."""
+    def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
+        """Add rows to a table, which a store of files divides into folders by the column ``partition_by``."""
+        self._publish(name)
+        is_divided = partition_by and not self.table_option
+        writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by) if is_divided else rows.write
+        writer.format(self.format).options(**self._options(name)).mode("append").save()
+
+    def read(self, name: str, schema: str | None = None) -> DataFrame:
+        """A table without the store's key. One that does not exist has no rows, and only the columns of ``schema``."""
+        if self._staging(name).is_pending():
+            return self.spark.read.parquet(self._staging(name).path).drop(STORE_KEY)
         try:
-            return self.spark.read.format(self.format).options(**self._options(name)).load().drop(STORE_KEY)
+            reader = self.spark.read.options(**self._options(name))
+            return reader.load(format=self.format, schema=None if self.table_option else schema).drop(STORE_KEY)
         except AnalysisException as error:
             if error.getCondition() not in _NOTHING_STORED:
                 raise
-            return self.spark.range(0).select()
+            return self.spark.range(0).to(StructType.fromDDL(schema) if schema else StructType())
 
     def read_all(self, names: Sequence[str]) -> dict[str, DataFrame]:
         """Several tables by name, opened side by side."""
         return dict(zip(names, run_together(self.spark, (partial(self.read, name) for name in names))))
 
+    def path_of(self, name: str) -> str | None:
+        """The folder of a table; None in a database."""
+        return None if self.table_option else f"{self.root}/{name}"
+
+    def _publish(self, name: str, schema: StructType | None = None) -> None:
+        if (staging := self._staging(name)).is_pending():
+            rows = self.spark.read.load(staging.path, "parquet", schema)
+            rows.write.format(self.format).options(**self._options(name)).mode("overwrite").save()
+            staging.close()
+
+    def _staging(self, name: str) -> Staging:
+        return Staging(self.spark, f"{self.root}/_staged/{name}")
+
     def _options(self, name: str) -> dict[str, str]:
-        table = {self.table_option: name} if self.table_option else {"path": f"{self.root}/{name}"}
-        return {**self.options, **table}
+        table = {self.table_option: name} if self.table_option else {"path": self.path_of(name)}
+        return {**_LOSSLESS.get(self.format, {}), **self.options, **table}
 
 
 def _below(settings: Mapping[str, str], prefix: str) -> dict[str, str]:

@@ -1,10 +1,11 @@
 """Plain Parquet folders that can be written again after a failure without harm.
 
-Both kinds rely on empty marker files, which Parquet readers skip, and assume one writer at a time.
+All kinds rely on empty marker files, which Parquet readers skip, and assume one writer at a time.
 """
 
 import logging
 from collections.abc import Collection, Sequence
+from datetime import datetime
 from functools import reduce
 from operator import and_
 
@@ -12,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from spokewise.functions.times import as_utc
 from spokewise.sources.files import Location
 
 _log = logging.getLogger(__name__)
@@ -27,9 +29,27 @@ def write_parquet(rows: DataFrame, path: str, mode: str = "errorifexists", parti
     writer.mode(mode).option("partitionOverwriteMode", "static").parquet(path)
 
 
-def partition_values(rows: DataFrame, date: Column) -> set[PartitionValue]:
-    """The distinct values of a date column. Only one short text per calendar day is collected."""
-    return {value for (value,) in rows.select(date.alias("date")).distinct().selectExpr("string(date)").collect()}
+def partition_values(rows: DataFrame, column: Column) -> set[PartitionValue]:
+    """The distinct values of a partition column. Only one short text per partition is collected."""
+    return {value for (value,) in rows.select(column.alias("part")).distinct().selectExpr("string(part)").collect()}
+
+
+def folder_name(value: PartitionValue) -> str:
+    """How a partition's value is written in a path."""
+    return _NULL_PARTITION if value is None else value
+
+
+def values_at(spark: SparkSession, pattern: str) -> set[PartitionValue]:
+    """The partition values that end the paths of a pattern, after an equals sign."""
+    names = (path.rpartition("=")[2] for path in Location(spark, pattern).matches())
+    return {None if name == _NULL_PARTITION else name for name in names}
+
+
+def dates_between(dates: set[PartitionValue], start: datetime, end: datetime | None) -> set[str]:
+    """The dates from that of ``start`` through that of ``end``."""
+    first, last = (as_utc(moment).date().isoformat() for moment in (start, end or datetime.max))
+    # Dates compare as text, but for years beyond 9999, which start with a plus.
+    return {date for date in dates - {None} if first <= date <= last or date.startswith("+")}
 
 
 def is_first_attempt(spark: SparkSession, folder: str, load_id: str) -> bool:
@@ -63,12 +83,11 @@ class AppendTable:
 
     def partitions(self) -> set[PartitionValue]:
         """The values of the partition column that have a folder."""
-        names = (folder.rpartition("=")[2] for folder in Location(self.spark, self.partition_folder("*")).matches())
-        return {None if name == _NULL_PARTITION else name for name in names}
+        return values_at(self.spark, self.partition_folder("*"))
 
     def partition_folder(self, value: PartitionValue) -> str:
         """Where the rows of one partition lie."""
-        return f"{self.path}/{self.partition_by}={_NULL_PARTITION if value is None else value}"
+        return f"{self.path}/{self.partition_by}={folder_name(value)}"
 
     def read_partitions(self, values: Collection[PartitionValue]) -> DataFrame:
         """The rows of some partitions. Unlike a filter on :meth:`read`, this lists no other partition's files."""
@@ -90,19 +109,21 @@ class AppendTable:
         rows = self.conform(rows, load_id)
         if not is_first_attempt(self.spark, self.path, load_id):
             _log.warning("load %s of %s was tried before; adding only what is missing", load_id, self.path)
-            stored = self.read().where(F.col("load_id") == load_id)
-            rows = _without_keys(rows, stored, key) if key else rows.exceptAll(stored)
+            stored = self._stored_beside(rows).where(F.col("load_id") == load_id)
+            rows = without_keys(rows, stored, key) if key else rows.exceptAll(stored)
         self.insert(rows)
         _log.info("appended load %s to %s", load_id, self.path)
 
     def insert_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add the rows whose ``key`` is not stored yet. The key must determine the partition, if there is one."""
         rows = self.conform(rows, None)
+        self.insert(without_keys(rows, self._stored_beside(rows), key))
+
+    def _stored_beside(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions to which ``rows`` belong."""
         if self.partition_by and self.exists():
-            stored = self.read_partitions(partition_values(rows, F.col(self.partition_by)))
-        else:
-            stored = self.read()
-        self.insert(_without_keys(rows, stored, key))
+            return self.read_partitions(partition_values(rows, F.col(self.partition_by)))
+        return self.read()
 
     def _read(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
@@ -159,7 +180,31 @@ class VersionedTable:
         return {int(version): folder for folder, _, version in (path.rpartition("/_version-") for path in markers)}
 
 
-def _without_keys(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+class Staging:
+    """A whole copy of rows that are about to replace others, which stands in for them until they have.
+
+    Overwriting ``path`` begins a replacement. From :meth:`commit` until :meth:`close` it is pending:
+    readers use the copy, and a writer that finds it so finishes the replacement before anything else.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self._pending, self._closed = Location(spark, f"{path}/_pending"), Location(spark, f"{path}/_closed")
+
+    def is_pending(self) -> bool:
+        """Whether the copy is whole while the rows that it replaces may not be."""
+        return self._pending.exists()
+
+    def commit(self) -> None:
+        """Declare the copy whole."""
+        self._pending.touch()
+
+    def close(self) -> None:
+        """Declare the replacement finished."""
+        self._pending.rename(self._closed)
+
+
+def without_keys(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """An anti-join in which null equals null."""
     stored_keys = stored.select(*(F.col(name).alias(f"_{name}") for name in key))
     same_key = reduce(and_, (F.col(name).eqNullSafe(F.col(f"_{name}")) for name in key))

@@ -4,12 +4,13 @@ from collections.abc import Callable
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spokewise.functions.times import hour_start
+from spokewise.functions.times import hour_start, in_span, utc_date
 from spokewise.operators import bikes, fleet
 from spokewise.rules import CHURN_LOOKBACK, GHOST_AFTER
-from spokewise.sources.stored import AppendTable, VersionedTable
+from spokewise.sources.stored import AppendTable, VersionedTable, dates_between
 from spokewise.streaming.control import start
 
 
@@ -50,10 +51,10 @@ class SlidingChurn:
     thus handled once rather than once per window, and no state has to wait for late rows.
     """
 
-    _SKETCHES = "station_id string, period timestamp, observations bigint, sketch binary"
+    _SKETCHES = "station_id string, period timestamp, observations bigint, sketch binary, ts_date date"
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.sketches = AppendTable(spark, folder, self._SKETCHES)
+        self.sketches = AppendTable(spark, folder, self._SKETCHES, partition_by="ts_date")
 
     def start(self, observations: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         """Append the sketches of each batch."""
@@ -61,9 +62,14 @@ class SlidingChurn:
 
     def add_batch(self, observations: DataFrame, batch_id: int) -> None:
         """Store one batch's sketches."""
-        sketches = fleet.bike_sketches(observations, hour_start("ts"))
+        sketches = fleet.bike_sketches(observations, hour_start("ts")).withColumn("ts_date", utc_date("period"))
         self.sketches.append(sketches, f"batch-{batch_id}", key=["station_id", "period"])
 
     def read(self, length: timedelta = CHURN_LOOKBACK) -> DataFrame:
         """Exact rows and estimated bikes per station, for windows that start on every hour."""
         return fleet.sliding_station_churn(self.sketches.read(), length)
+
+    def read_between(self, start: datetime, end: datetime, length: timedelta = CHURN_LOOKBACK) -> DataFrame:
+        """Like :meth:`read`, but only the windows that begin from ``start`` up to ``end``, from their own dates."""
+        sketches = self.sketches.read_partitions(dates_between(self.sketches.partitions(), start, end + length))
+        return fleet.sliding_station_churn(sketches, length).where(in_span(F.col("window_start"), start, end))

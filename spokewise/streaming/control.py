@@ -5,14 +5,26 @@ from datetime import timedelta
 from functools import partial
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from spokewise.parallel import run_together
 from spokewise.sources.files import Location
 from spokewise.workspace import new_folder
 
+# By default a file stream ignores, for good, any file that was modified a week before the newest one.
+_ANY_FILE_AGE = "365000d"
+
+
+def stream_parquet(
+    spark: SparkSession, folder: str, schema: StructType | str, max_files_per_batch: int | None = None
+) -> DataFrame:
+    """The rows of the Parquet files that appear anywhere below a folder, each file once however old it is."""
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE)
+    return (reader.option("maxFilesPerTrigger", max_files_per_batch) if max_files_per_batch else reader).parquet(folder)
+
 
 def start(writer: DataStreamWriter, folder: str, every: timedelta | None = None) -> StreamingQuery:
     """Start a stream that keeps its progress in ``folder``.
@@ -42,7 +54,7 @@ def replay(waves: list[DataFrame], start_job: Callable[[DataFrame], StreamingQue
     held, inbox = new_folder(spark, "held"), new_folder(spark, "inbox")
     run_together(spark, (partial(wave.write.parquet, f"{held}/wave-{n}") for n, wave in enumerate(waves)))
     Location(spark, inbox).make_folder()
-    stream = spark.readStream.schema(waves[0].schema).parquet(inbox, recursiveFileLookup=True)
+    stream = stream_parquet(spark, inbox, waves[0].schema)
     for n in range(len(waves)):
         Location(spark, f"{held}/wave-{n}").rename(Location(spark, f"{inbox}/wave-{n}"))
         start_job(stream).awaitTermination()

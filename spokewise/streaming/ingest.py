@@ -1,19 +1,23 @@
-"""Loading snapshot files into history as they arrive, each exactly once."""
+"""Following a raw zone as a stream, and loading its files into history as they arrive, each exactly once."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spokewise.operators.flatten import READABLE, files_as_snapshots, flatten_snapshots
-from spokewise.session import default_setting
 from spokewise.sources import raw_zone
+from spokewise.sources.files import Location
 from spokewise.sources.history import History
-from spokewise.streaming.control import start
+from spokewise.streaming.control import start, stream_parquet
+from spokewise.workspace import materialize
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+# Starts a job on a stream of decoded snapshots, with a batch at the given interval or else until none is left.
+StartJob = Callable[[DataFrame, timedelta | None], StreamingQuery]
 
 
 @dataclass(frozen=True)
@@ -24,33 +28,64 @@ class Intake:
     since: date | None = None
     max_files_per_batch: int | None = None
 
-    def snapshots(self, spark: SparkSession, raw_root: str) -> DataFrame:
-        """The arriving files as a stream of decoded snapshots."""
-        files = raw_zone.stream_files(spark, raw_root, self.max_files_per_batch, self.since)
-        return files_as_snapshots(raw_zone.with_poll(files), self.statuses)
-
 
 ALL_READABLE = Intake()
 
 
-def start_ingest(
-    raw_root: str, history: History, intake: Intake = ALL_READABLE, every: timedelta | None = None
-) -> StreamingQuery:
-    """Stream one raw zone into a history.
+class Arrivals:
+    """One job's ledger of the files that have come to a raw zone, which the job reads as its stream.
 
-    The stream remembers which files it has seen, so a late file with an old key is still loaded. A
-    batch that is run again after a failure is the same load to the history, and adds nothing twice.
+    Tasks list the zone and compare it with the ledger, so no single process holds all names. A file
+    is new if its key is, however old that key or the file's modification time may be.
+    """
+
+    def __init__(self, spark: SparkSession, raw_root: str, folder: str, intake: Intake = ALL_READABLE):
+        self.spark, self.raw_root, self.intake = spark, raw_root, intake
+        self._ledger = f"{folder}/_arrivals/files"
+        Location(spark, self._ledger).make_folder()
+
+    def discover(self) -> None:
+        """Enter the zone's new files. One of zero bytes waits until something has been written to it."""
+        self.announce(raw_zone.list_files(self.spark, self.raw_root, self.intake.since).where(F.col("size") > 0))
+
+    def announce(self, listing: DataFrame) -> None:
+        """Enter those files of a listing that are new. A store that reports its arrivals need not be listed."""
+        known = self.spark.read.schema(raw_zone.LISTING).parquet(self._ledger)
+        writer = listing.join(known, "object_key", "left_anti").hint("rebalance").write.mode("append")
+        writer.option("maxRecordsPerFile", self.intake.max_files_per_batch or 0).parquet(self._ledger)
+
+    def snapshots(self) -> DataFrame:
+        """The entered files as a stream of decoded snapshots."""
+        entries = stream_parquet(self.spark, self._ledger, raw_zone.LISTING, self.intake.max_files_per_batch and 1)
+        files = raw_zone.with_poll(raw_zone.read_listed(entries, self.raw_root))
+        return files_as_snapshots(files, self.intake.statuses)
+
+    def follow(self, start_job: StartJob, every: timedelta | None = None) -> None:
+        """Run a job on what has arrived and return, or with ``every`` keep feeding it until it is stopped."""
+        self.discover()
+        query = start_job(self.snapshots(), every)
+        try:
+            while every and not query.awaitTermination(every.total_seconds()):
+                self.discover()
+            query.awaitTermination()
+        finally:
+            query.stop()
+
+
+def start_ingest(history: History, snapshots: DataFrame, every: timedelta | None = None) -> StreamingQuery:
+    """Stream decoded snapshots into a history.
+
+    A batch that is run again after a failure is the same load to the history, and adds nothing twice.
     """
 
     def append(observations: DataFrame, batch_id: int) -> None:
-        history.append(history.without_backfilled(observations), f"ingest-{batch_id}")
+        history.append(materialize(history.without_backfilled(observations)), f"ingest-{batch_id}")
 
-    observations = flatten_snapshots(intake.snapshots(history.spark, raw_root))
-    return start(observations.writeStream.foreachBatch(append), history.path, every)
+    return start(flatten_snapshots(snapshots).writeStream.foreachBatch(append), history.path, every)
 
 
-def ingest_new_files(raw_root: str, history: History, intake: Intake = ALL_READABLE) -> None:
-    """Load the files that have arrived since the last call, then stop."""
-    # A backlog can be large, and by default Spark starts one task per file just to look up its size.
-    with default_setting(history.spark, _LISTING_TASKS, history.spark.sparkContext.defaultParallelism):
-        start_ingest(raw_root, history, intake).awaitTermination()
+def ingest_new_files(
+    raw_root: str, history: History, intake: Intake = ALL_READABLE, every: timedelta | None = None
+) -> None:
+    """Load the files that have arrived since the last call, then stop; with ``every``, go on at that interval."""
+    Arrivals(history.spark, raw_root, history.path, intake).follow(partial(start_ingest, history), every)

@@ -1,6 +1,6 @@
 """The whole job as a stream: history grows with each batch of snapshots and the serving tables follow."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 from functools import partial
@@ -15,10 +15,12 @@ from spokewise.operators.flatten import flatten_snapshots
 from spokewise.operators.serving import DEFAULT_FLEET, FleetProfile
 from spokewise.parallel import run_together
 from spokewise.rules import CHURN_LOOKBACK
-from spokewise.schemas import OBSERVATION_COLUMNS, POLL_ORDER, RECORD_ORDER
+from spokewise.schemas import OBSERVATION, OBSERVATION_COLUMNS, POLL_ORDER, RECORD_ORDER
+from spokewise.sources.bike_series import BikeSeries
+from spokewise.sources.files import Location
 from spokewise.sources.history import History
 from spokewise.sources.serving_store import ServingStore
-from spokewise.sources.stored import PartitionValue, VersionedTable, from_other_loads, is_first_attempt
+from spokewise.sources.stored import AppendTable, VersionedTable, from_other_loads, is_first_attempt
 from spokewise.streaming.control import start
 from spokewise.workspace import materialize
 
@@ -30,10 +32,17 @@ _TIE_BREAK = (*POLL_ORDER, *RECORD_ORDER)
 class _Batch:
     """One micro-batch: the rows that the state has not counted yet, and the time to judge them by."""
 
-    number: int
+    version: int
     load_id: str
     rows: DataFrame
     as_of: datetime
+    # Whether the stored state is void, so that ``rows`` are the whole history.
+    starts_over: bool
+    series: BikeSeries
+
+    def stored(self, table: VersionedTable) -> DataFrame | None:
+        """The state that this batch adds to."""
+        return None if self.starts_over else table.read(before=self.version)
 
 
 class ServingStream:
@@ -43,8 +52,8 @@ class ServingStream:
     are appended, and churn takes back the rows that have grown too old. All state is versioned by
     batch. Without a fixed ``as_of`` each batch is judged as of the time when it runs.
 
-    The first batch also takes in whatever the history holds already. From then on the stream must
-    be the history's only writer.
+    The first batch takes in whatever the history holds already, and so does the first batch after a
+    backfill, a repair or an expiry has changed it.
     """
 
     def __init__(
@@ -53,34 +62,35 @@ class ServingStream:
         self.spark, self.as_of, self.fleet = spark, as_of, fleet
         self.history = History.inside(spark, output_dir)
         self.store = ServingStore.configured(spark, output_dir)
-        self._folder = f"{output_dir}/stream_state"
-        self._state = {name: VersionedTable(spark, f"{self._folder}/{name}") for name in _STATE_TABLES}
+        self.folder = f"{output_dir}/stream_state"
+        self._state = {name: VersionedTable(spark, f"{self.folder}/{name}") for name in _STATE_TABLES}
 
     def start(self, snapshots: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         """Follow a stream of decoded snapshots."""
-        return start(flatten_snapshots(snapshots).writeStream.foreachBatch(self.add_batch), self._folder, every)
+        return start(flatten_snapshots(snapshots).writeStream.foreachBatch(self.add_batch), self.folder, every)
 
     def add_batch(self, observations: DataFrame, batch_id: int) -> None:
         """Take in one batch of flat rows; doing so again with the same id changes nothing."""
-        load_id = f"serving-stream-{batch_id}"
+        load_id, edits = f"serving-stream-{batch_id}", self.history.edits()
+        caught_up = Location(self.spark, f"{self.folder}/_edits/{edits}")
         rows = self.history.conform(materialize(self.history.without_backfilled(observations)), load_id)
-        uncounted = rows if batch_id else rows.unionByName(self.history.read().where(from_other_loads(load_id)))
-        batch = _Batch(batch_id, load_id, uncounted, as_utc(self.as_of or datetime.now(UTC)))
+        self.history.append(rows, load_id)
+        if starts_over := not caught_up.exists():
+            rows = self.history.read()
+        series = BikeSeries(self.spark, f"{self.folder}/since-edit-{edits}", _TIE_BREAK)
+        batch = _Batch(batch_id + edits, load_id, rows, as_utc(self.as_of or datetime.now(UTC)), starts_over, series)
         updates = (self._decay, self._demand, self._alerts, self._ghosts, self._crowding_and_churn)
-        steps = [partial(self.history.append, rows, load_id), *(partial(update, batch) for update in updates)]
-        run_together(self.spark, steps)
+        run_together(self.spark, [partial(series.append, rows, load_id), *(partial(step, batch) for step in updates)])
+        caught_up.touch()
 
     def _add(self, name: str, batch: _Batch, changes: DataFrame, totals: Sequence[str]) -> DataFrame:
         table = self._state[name]
-        table.write(increments.add_up(table.read(before=batch.number), changes, totals), batch.number)
+        table.write(increments.add_up(batch.stored(table), changes, totals), batch.version)
         return table.read()
 
     def _decay(self, batch: _Batch) -> None:
-        def read_dates(dates: Collection[PartitionValue]) -> DataFrame:
-            return self.history.read_partitions(dates).where(from_other_loads(batch.load_id))
-
-        index = self._state["bikes"].read(before=batch.number)
-        corrections = increments.decay_corrections(read_dates, index, batch.rows, _TIE_BREAK)
+        around = batch.series.neighbours(batch.rows, batch.stored(self._state["bikes"]), batch.load_id)
+        corrections = increments.decay_corrections(around, batch.rows, _TIE_BREAK)
         totals = self._add("decay", batch, corrections, ["drops", "lost_m"]).where(F.col("drops") > 0)
         self.store.overwrite(serving.DECAY_SUMMARY, totals.select("hour", battery.mean_decay(self.fleet.full_range_m)))
 
@@ -89,26 +99,26 @@ class ServingStream:
         self.store.overwrite(serving.DEMAND, counts)
 
     def _alerts(self, batch: _Batch) -> None:
-        """A store cannot tell what a failed attempt appended, so a retry writes all alerts anew."""
-        alerts_in = partial(battery.low_range_alerts, low_range_m=self.fleet.low_range_m)
-        if batch.number == 0:
-            self.store.overwrite(serving.IDLE_ALERTS, alerts_in(batch.rows))
-        elif is_first_attempt(self.spark, self._folder, batch.load_id):
-            self.store.append(serving.IDLE_ALERTS, alerts_in(batch.rows))
+        """A store cannot tell what a failed attempt appended, so a retry writes all alerts anew, from a log of them."""
+        alerts = battery.low_range_alerts(batch.rows, self.fleet.low_range_m)
+        log = AppendTable(self.spark, f"{batch.series.folder}/alerts", OBSERVATION)
+        log.append(alerts, batch.load_id)
+        if is_first_attempt(self.spark, self.folder, batch.load_id) and not batch.starts_over:
+            self.store.append(serving.IDLE_ALERTS, alerts)
         else:
-            earlier = self.history.read().where(from_other_loads(batch.load_id))
-            self.store.overwrite(serving.IDLE_ALERTS, alerts_in(earlier.unionByName(batch.rows)))
+            self.store.overwrite(serving.IDLE_ALERTS, log.read().drop("load_id"))
 
     def _ghosts(self, batch: _Batch) -> None:
-        index = self._state["bikes"]
-        index.write(increments.index_bikes(index.read(before=batch.number), batch.rows, _TIE_BREAK), batch.number)
-        latest = index.read().select("bike_id", "latest.*").select(*OBSERVATION_COLUMNS)
+        table = self._state["bikes"]
+        table.write(increments.latest_by_bike(batch.stored(table), batch.rows, _TIE_BREAK), batch.version)
+        latest = table.read().select("bike_id", "latest.*").select(*OBSERVATION_COLUMNS)
         self.store.overwrite(serving.GHOST_BIKES, bikes.ghost_bikes(latest, batch.as_of))
 
     def _crowding_and_churn(self, batch: _Batch) -> None:
         def update_crowding() -> DataFrame:
-            counts = self._add("crowding", batch, stations.station_crowding(batch.rows), ["bikes"])
-            self.store.overwrite(serving.STATION_CROWDING, counts)
+            expired = self.history.expired.read() if batch.starts_over else self.history.expired.empty()
+            counts = self._add("crowding", batch, stations.crowding_with_expired(batch.rows, expired), ["bikes"])
+            self.store.overwrite(serving.STATION_CROWDING, self.fleet.with_capacity(counts))
             return counts
 
         crowding, sightings = run_together(self.spark, [update_crowding, partial(self._recent_sightings, batch)])
@@ -118,7 +128,7 @@ class ServingStream:
         """Recent rows per station and bike. Of the history, only what has crossed the limit since is read."""
         table, limit = self._state["sightings"], batch.as_of - CHURN_LOOKBACK
         is_recent = F.col("ts") >= instant(limit)
-        changed, stored = batch.rows.where(is_recent), table.read(before=batch.number)
+        changed, stored = batch.rows.where(is_recent), batch.stored(table)
         if stored is not None:
             # Without a stored sighting no row of the history is counted, so all from the new limit on are read.
             old_limit = [datetime.fromisoformat(text) for (text,) in stored.select("recent_from").take(1)]
@@ -127,5 +137,5 @@ class ServingStream:
             stored = stored.drop("recent_from")
         changes = stations.count_sightings(changed, weight=F.when(is_recent, 1).otherwise(-1))
         totals = increments.add_up(stored, changes, ["events"]).where(F.col("events") > 0)
-        table.write(totals.withColumn("recent_from", F.lit(limit.isoformat())), batch.number)
+        table.write(totals.withColumn("recent_from", F.lit(limit.isoformat())), batch.version)
         return table.read()

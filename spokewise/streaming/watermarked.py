@@ -2,20 +2,30 @@
 
 Lateness is measured from a report's own time to its poll, before the watermark sees the row. A bike
 whose clock runs ahead can therefore not push the watermark forward, and as long as polls arrive in
-order the results don't depend on where batches begin.
+order the results don't depend on where batches begin. If a poll's file comes late, the watermark
+may have passed some of its rows. Spark drops those, so they are kept in a side table.
 """
 
+from abc import ABC, abstractmethod
+from collections.abc import Callable
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spokewise import schemas
-from spokewise.functions.times import SECOND, shifted
-from spokewise.operators.skew import thin_copies
+from spokewise.functions.times import HOUR, SECOND, hour_start, micros, shifted
+from spokewise.parallel import run_together
 from spokewise.rules import LOW_RANGE_M
+from spokewise.session import default_setting
+from spokewise.sources.stored import AppendTable, VersionedTable
 from spokewise.streaming.control import start
+from spokewise.workspace import materialize
+
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def arrived_within(lateness: timedelta) -> Column:
@@ -23,42 +33,93 @@ def arrived_within(lateness: timedelta) -> Column:
     return F.coalesce(F.col("ts").between(shifted("snapshot_ts", -lateness), F.col("snapshot_ts")), F.lit(False))
 
 
-class ReportDeduplicator:
-    """Passes on each report once, although polls repeat it until the bike sends the next."""
+class WatermarkedStream(ABC):
+    """A stateful stream of which every row either counts towards the results or is set aside."""
 
-    def __init__(self, spark: SparkSession, folder: str, lateness: timedelta = timedelta(hours=24)):
-        self.spark, self.folder, self.lateness = spark, folder, lateness
+    def __init__(self, spark: SparkSession, folder: str, accepts: Column, delay: timedelta, expires_at: Column):
+        """A row that the job ``accepts`` counts until the newest such row is ``delay`` past its ``expires_at``."""
+        self.spark, self.folder = spark, folder
+        self._accepts, self._delay, self._expires_at = accepts, delay, expires_at
+        self._set_aside = AppendTable(spark, f"{folder}/set_aside", schemas.TELEMETRY)
+        self._newest = VersionedTable(spark, f"{folder}/newest_report")
 
     def start(self, observations: DataFrame, every: timedelta | None = None) -> StreamingQuery:
-        """Append new reports and set-aside rows to their two folders, in one commit per batch.
-
-        Copies are thinned before the shuffle, so a flood of one report does not reach the task that holds its state.
-        """
-        accepted = F.col("bike_id").isNotNull() & arrived_within(self.lateness)
-        reports = (
-            thin_copies(observations.where(accepted), ["bike_id", "ts"])
-            .withWatermark("ts", _interval(self.lateness + SECOND))
-            .dropDuplicates(["bike_id", "ts"])
-            .select(*observations.columns, F.lit("reports").alias("table"))
-        )
-        both = reports.unionByName(observations.where(~accepted).withColumn("table", F.lit("set_aside")))
-        writer = both.writeStream.format("parquet").partitionBy("table").option("path", self.folder)
-        return start(writer, self.folder, every)
+        """Append each batch's results and its set-aside rows to their tables."""
+        accepted = observations.where(self._accepts).withWatermark("ts", f"{self._delay // SECOND} seconds")
+        results = self._results(accepted).select(F.struct("*").alias("result"))
+        both = results.unionByName(observations.select(F.struct("*").alias("arrival")), allowMissingColumns=True)
+        return start(both.writeStream.foreachBatch(self._add_batch), self.folder, every)
+
+    def set_aside(self) -> DataFrame:
+        """The rows that the job does not accept, and those of late files that the watermark had passed."""
+        return self._set_aside.read().drop("load_id")
+
+    @abstractmethod
+    def _results(self, accepted: DataFrame) -> DataFrame:
+        """The stream of results."""
+
+    @abstractmethod
+    def _store(self, results: DataFrame, load_id: str) -> None:
+        """Append one batch's results, so that doing it again adds nothing."""
+
+    def _add_batch(self, both: DataFrame, batch_id: int) -> None:
+        both, load_id = materialize(both), f"batch-{batch_id}"
+        results, arrivals = (both.where(F.col(name).isNotNull()).select(f"{name}.*") for name in ("result", "arrival"))
+        steps: list[Callable[[], None]] = [partial(self._store, results, load_id)]
+        if not arrivals.isEmpty():
+            steps.append(partial(self._set_aside.append, arrivals.where(~self._counts(batch_id)), load_id))
+            steps.append(partial(self._note_newest, arrivals, batch_id))
+        run_together(self.spark, steps)
+
+    def _counts(self, batch_id: int) -> Column:
+        """Spark tests a batch against the previous batch's watermark, which the batches before that one had set."""
+        earlier = self._newest.read(before=batch_id - 1)
+        newest_ms = None if earlier is None else earlier.first().newest_ms
+        if newest_ms is None:
+            return self._accepts
+        return self._accepts & (F.unix_micros(self._expires_at) > 1000 * newest_ms - micros(self._delay))
+
+    def _note_newest(self, arrivals: DataFrame, batch_id: int) -> None:
+        times = arrivals.where(self._accepts).select(F.unix_millis("ts").alias("newest_ms"))
+        if (earlier := self._newest.read(before=batch_id)) is not None:
+            times = times.unionByName(earlier)
+        self._newest.write(times.agg(F.max("newest_ms").alias("newest_ms")), batch_id)
+
+
+class ReportDeduplicator(WatermarkedStream):
+    """Passes on each report once, although polls repeat it until the bike sends the next.
+
+    Rows without a bike or a time, from the future, or later than ``lateness`` are set aside. Reports
+    are remembered for ``file_delay`` longer than that, for the sake of files that come late.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, lateness: timedelta = timedelta(hours=24), file_delay: timedelta = HOUR
+    ):
+        accepts = F.col("bike_id").isNotNull() & arrived_within(lateness)
+        super().__init__(spark, folder, accepts, lateness + max(file_delay, SECOND), expires_at=F.col("ts"))
+        self._reports = AppendTable(spark, f"{folder}/reports", schemas.TELEMETRY)
+
+    def start(self, observations: DataFrame, every: timedelta | None = None) -> StreamingQuery:
+        """Start with the state, a day of the whole fleet's reports, in RocksDB unless another store is set."""
+        with (
+            default_setting(observations.sparkSession, f"{_STATE_STORE}.providerClass", _ROCKSDB),
+            default_setting(observations.sparkSession, f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled", "true"),
+        ):
+            return super().start(observations, every)
 
     def reports(self) -> DataFrame:
         """One row per distinct ``bike_id`` and ``ts``."""
-        return self._read("reports")
+        return self._reports.read().drop("load_id")
 
-    def set_aside(self) -> DataFrame:
-        """The rows without a bike or a time, from the future, or later than allowed."""
-        return self._read("set_aside")
+    def _results(self, accepted: DataFrame) -> DataFrame:
+        return accepted.dropDuplicates(["bike_id", "ts"])
 
-    def _read(self, table: str) -> DataFrame:
-        stored = self.spark.read.schema(f"{schemas.TELEMETRY}, table string").parquet(self.folder)
-        return stored.where(F.col("table") == table).drop("table")
+    def _store(self, results: DataFrame, load_id: str) -> None:
+        self._reports.append(results, load_id, key=["bike_id", "ts"])
 
 
-class HourlyActivity:
+class HourlyActivity(WatermarkedStream):
     """Publishes each station's hour once, when no row for it can come any more."""
 
     _HOURS = "hour timestamp, station_id string, observations bigint, low_range_rows bigint, avg_range_m double"
@@ -70,27 +131,21 @@ class HourlyActivity:
         lateness: timedelta = timedelta(hours=2),
         low_range_m: int = LOW_RANGE_M,
     ):
-        self.spark, self.folder, self.lateness, self.low_range_m = spark, folder, lateness, low_range_m
-
-    def start(self, observations: DataFrame, every: timedelta | None = None) -> StreamingQuery:
-        """Append the hours that each batch closes."""
-        hours = (
-            observations.where(arrived_within(self.lateness))
-            .withWatermark("ts", _interval(self.lateness))
-            .groupBy(F.window("ts", "1 hour"), "station_id")
-            .agg(
-                F.count("*").alias("observations"),
-                F.count_if(F.col("range_m") < self.low_range_m).alias("low_range_rows"),
-                F.avg("range_m").alias("avg_range_m"),
-            )
-        )
-        closed = hours.select(F.col("window.start").alias("hour"), *hours.columns[1:])
-        return start(closed.writeStream.format("parquet").option("path", self.folder), self.folder, every)
+        super().__init__(spark, folder, arrived_within(lateness), lateness, expires_at=shifted(hour_start("ts"), HOUR))
+        self.low_range_m = low_range_m
+        self._hours = AppendTable(spark, f"{folder}/hours", self._HOURS)
 
     def read(self) -> DataFrame:
         """The closed hours."""
-        return self.spark.read.schema(self._HOURS).parquet(self.folder)
+        return self._hours.read().drop("load_id")
 
+    def _results(self, accepted: DataFrame) -> DataFrame:
+        hours = accepted.groupBy(F.window("ts", "1 hour"), "station_id").agg(
+            F.count("*").alias("observations"),
+            F.count_if(F.col("range_m") < self.low_range_m).alias("low_range_rows"),
+            F.avg("range_m").alias("avg_range_m"),
+        )
+        return hours.select(F.col("window.start").alias("hour"), *hours.columns[1:])
 
-def _interval(span: timedelta) -> str:
-    return f"{span // SECOND} seconds"
+    def _store(self, results: DataFrame, load_id: str) -> None:
+        self._hours.append(results, load_id, key=["hour", "station_id"])

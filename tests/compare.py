@@ -1,12 +1,15 @@
 """Looking at results: their rows in any order, their plans, and what DuckDB makes of the same data."""
 
+import gzip
+import zlib
+
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-TABLES = ("telemetry", "snapshots", "raw_files", "stations")
+TABLES = ("telemetry", "snapshots", "raw_files", "stations", "archive_files", "archive_history")
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
@@ -15,6 +18,8 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         connection.execute("SET TimeZone = 'UTC'")
         for table in TABLES:
             connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+        if "archive_bodies" in statement:
+            connection.register("archive_bodies", _with_bodies(pa.table(connection.table("archive_files"))))
         return pa.table(connection.sql(statement))
 
 
@@ -40,6 +45,22 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def _with_bodies(files: pa.Table) -> pa.Table:
+    def unzipped(content: bytes) -> bytes | None:
+        # The gzip module lets zeros follow the last member, which then shows in that one byte less will do.
+        return None if not content or attempt(content[:-1]) is not None else attempt(content)
+
+    def attempt(content: bytes) -> bytes | None:
+        try:
+            return gzip.decompress(content)
+        except (OSError, EOFError, zlib.error):
+            return None
+
+    bodies = [unzipped(content) for content in files["content"].to_pylist()]
+    texts = pa.array([None if body is None else body.decode(errors="replace") for body in bodies], pa.string())
+    return files.append_column("bytes", pa.array(bodies, pa.binary())).append_column("body", texts)
+
+
 def _in_order(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     exact = {name: table[name] for name in table.column_names if not pa.types.is_floating(table[name].type)}

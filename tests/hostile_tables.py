@@ -1,5 +1,7 @@
 """A small data folder, made up for the tests, that is dense in ties, boundaries, nulls and broken files."""
 
+import base64
+import gzip
 import json
 import random
 from datetime import UTC, datetime, timedelta
@@ -31,13 +33,15 @@ FEEDS = ["north", "South", "east side", "_test", "a+b%20=c"]
 
 
 def write_tables(spark: SparkSession, folder: str, seed: int | None) -> None:
-    """Write the four input tables; without a seed they are empty."""
+    """Write the input tables; without a seed they are empty."""
     chance = random.Random(seed)
     tables = {
         "telemetry": (_telemetry, schemas.TELEMETRY),
         "snapshots": (_snapshots, schemas.SNAPSHOTS),
         "raw_files": (_raw_files, schemas.RAW_FILES),
         "stations": (_stations, schemas.STATIONS),
+        "archive_files": (lambda _: _archive(random.Random(seed))[0], schemas.ARCHIVE_FILES),
+        "archive_history": (lambda _: _archive(random.Random(seed))[1], schemas.ARCHIVE_HISTORY),
     }
     for name, (make_rows, schema) in tables.items():
         table(spark, [] if seed is None else make_rows(chance), schema).write.parquet(f"{folder}/{name}.parquet")
@@ -113,6 +117,33 @@ def _raw_files(chance: random.Random) -> list[tuple]:
     return files
 
 
+def _archive(chance: random.Random) -> tuple[list[tuple], list[dict]]:
+    """Files that are damaged in many ways, and a history into which they were loaded more or less well."""
+    polls = [(feed_id, at("17:00", day=7) + timedelta(minutes=2 * n)) for feed_id in FEEDS for n in range(12)]
+    keys = [f"{feed_id}/raw/{polled:%Y/%m/%d/%H/%M}.json.gz" for feed_id, polled in polls]
+    keys[:3] = ["north/notes.gz", "raw/2025/08/07/17/58.json.gz", "north/raw/2025/02/30/23/40.json.gz"]
+    files, stored, pick = [], [], chance.choice
+    for object_key, (feed_id, polled) in zip(keys, polls):
+        times = [polled - timedelta(minutes=chance.choice([0, 0, 30, 9 * 60])) for _ in range(chance.randrange(9))]
+        rows = [seen(pick(BIKES), ts, pick(RANGES), station_id=pick(STATIONS)) for ts in times]
+        features = [feature(row["bike_id"], row["ts"].isoformat(), row["range_m"], row["station_id"]) for row in rows]
+        files.append((object_key, polled, base64.b64encode(_content(chance, collection(*features).encode())).decode()))
+        poll = {"object_key": object_key, "feed_id": feed_id, "snapshot_ts": polled}
+        right = [{**row, **poll, "feature_pos": place} for place, row in enumerate(rows)]
+        wrong = [{**row, **chance.choice([{"range_m": 7}, {"ts": None}, {"ts": ago(days=9)}])} for row in right]
+        stored += chance.choice([right, right, right, [], right * 3, right[1:] + right[-1:], wrong, wrong[:1] + right])
+    chance.shuffle(stored)
+    return files[:20] + files[26:], [{**row, "record_id": number} for number, row in enumerate(stored)]
+
+
+def _content(chance: random.Random, body: bytes) -> bytes:
+    sound = gzip.compress(body)
+    damaged = [b"", body, sound[:-1], sound[:20], sound + b"\0", sound[:-8] + b"crc!" + sound[-4:]]
+    unreadable = [gzip.compress(inner) for inner in (sound, b"", b"\xff\xfe", body[:-5])]
+    two_members = gzip.compress(body[:9]) + gzip.compress(body[9:])
+    return chance.choices([sound, two_members, *damaged, *unreadable], weights=[14, 3] + [1] * 10)[0]
+
+
 def _stations(chance: random.Random) -> list[tuple]:
     listed = [("900", 2, LON, LAT), ("900", 1, LON, north(700)), ("S1", 1, LON, north(380)), ("S1", None, None, None)]
     unusable = [("S2", 0, 0.0, 0.0), ("s2", -1, float("nan"), LAT)]

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from spokewise import schemas
 from spokewise.jobs import dashboard, raw_files, refresh, upkeep
 from spokewise.jobs.decay_repair import DecayLedger
-from spokewise.jobs.snapshot_run import run_log, run_snapshots, start_snapshot_runs
+from spokewise.jobs.repair import reconcile
+from spokewise.jobs.snapshot_run import run_log, run_snapshots, watch_snapshots
 from spokewise.operators import battery
 from spokewise.operators.flatten import flatten_files, flatten_snapshots
-from spokewise.operators.serving import SERVING_TABLES, FleetProfile
+from spokewise.operators.serving import CITY_FLEET, SERVING_TABLES, FleetProfile
 from spokewise.sources import raw_zone
 from spokewise.sources.datasets import read_telemetry
 from spokewise.sources.history import History
@@ -32,7 +33,8 @@ def test_snapshot_runs_serve_each_feeds_newest_good_poll(spark, tmp_path):
         root = store_files(zone, bodies)
         for object_key in bodies:
             os.utime(zone / object_key, (NOW.timestamp(), NOW.timestamp()))
-        return rows(run_snapshots(spark, root, str(output)), "object_key", "ok", "telemetry_rows", "ghost_rows")
+        runs = run_snapshots(spark, root, str(output), CITY_FLEET)
+        return rows(runs, "object_key", "ok", "telemetry_rows", "ghost_rows")
 
     ghost = feature("b2", "2025-08-08 14:59:59", station_id="new")
     first = {
@@ -59,9 +61,9 @@ def test_a_stopped_snapshot_run_is_made_good_although_another_runs_first(spark,
     root, output = store_files(tmp_path / "raw", bodies), str(tmp_path / "out")
     stopped, following = (f"{root}/{object_key}" for object_key in bodies)
     with stop_before_writing(table_name):
-        run_snapshots(spark, stopped, output)
+        run_snapshots(spark, stopped, output, CITY_FLEET)
     for path in (following, stopped):
-        run_snapshots(spark, path, output)
+        run_snapshots(spark, path, output, CITY_FLEET)
     assert rows(History.inside(spark, output).read(), "bike_id") == ["b1", "b2"]
     assert rows(run_log(spark, output).read(), "object_key") == list(bodies)
     assert rows(ServingStore(spark, output).read("station_crowding"), "feed_id") == ["north", "south"]
@@ -70,8 +72,8 @@ def test_a_stopped_snapshot_run_is_made_good_although_another_runs_first(spark,
 def test_a_stopped_snapshot_run_is_made_good_by_the_next(spark, tmp_path):
     root, output = store_files(tmp_path / "raw", {key("20:00"): collection(feature("b1"))}), str(tmp_path / "out")
     with stop_before_writing("current_polls"):
-        run_snapshots(spark, root, output)
-    run_snapshots(spark, store_files(tmp_path / "raw", {key("20:02"): collection(feature("b2"))}), output)
+        run_snapshots(spark, root, output, CITY_FLEET)
+    run_snapshots(spark, store_files(tmp_path / "raw", {key("20:02"): collection(feature("b2"))}), output, CITY_FLEET)
     assert rows(History.inside(spark, output).read(), "bike_id") == ["b1", "b2"]
     assert rows(run_log(spark, output).read(), "object_key") == [key("20:00"), key("20:02")]
 
@@ -79,7 +81,7 @@ def test_a_stopped_snapshot_run_is_made_good_by_the_next(spark, tmp_path):
 def test_a_watched_zone_runs_each_new_file_once(spark, tmp_path):
     output = str(tmp_path / "out")
     for bodies in ({key("20:00"): collection(feature("b1")), key("20:02"): "{"}, {key("20:04"): collection(None)}, {}):
-        start_snapshot_runs(spark, store_files(tmp_path / "raw", bodies), output, every=None).awaitTermination()
+        watch_snapshots(spark, store_files(tmp_path / "raw", bodies), output, CITY_FLEET, every=None)
     logged = rows(run_log(spark, output).read(), "object_key", "telemetry_rows")
     assert logged == [(key("20:00"), 1), (key("20:02"), None), (key("20:04"), 1)]
     assert rows(History.inside(spark, output).read(), "bike_id") == [None, "b1"]
@@ -182,9 +184,14 @@ def test_a_backfill_repairs_what_reconciling_finds(spark, tmp_path):
     files, history = raw_zone.with_poll(raw_zone.read_files(spark, root)), History(spark, str(tmp_path / "history"))
     for load_id, clock in enumerate(["20:00", "20:02", "20:02"]):
         history.append(flatten_files(files.where(F.col("object_key") == key(clock))), str(load_id))
-    assert rows(raw_files.reconcile(files, history.read())) == [(key("20:02"), 2, 4), (key("20:04"), 2, 0)]
+
+    def differing() -> list:
+        report = reconcile(files, history.read())
+        return rows(report.where("status = 'differs'"), "object_key", "file_rows", "stored_rows")
+
+    assert differing() == [(key("20:02"), 2, 4), (key("20:04"), 2, 0)]
     raw_files.backfill(root, history, at("20:02"), at("20:06"))
-    assert rows(raw_files.reconcile(files, history.read())) == []
+    assert differing() == []
 
 
 def test_an_interrupted_or_repeated_merge_adds_nothing_twice(spark, tmp_path):

@@ -14,8 +14,9 @@ from spokewise.parallel import run_together
 from spokewise.sources import raw_zone
 from spokewise.sources.history import History
 from spokewise.sources.serving_store import SETTINGS_PREFIX, ServingStore
-from spokewise.sources.stored import AppendTable, VersionedTable, from_other_loads
+from spokewise.sources.stored import AppendTable, Staging, VersionedTable, from_other_loads
 from tests.builders import at, data_files, key, rows, seen, store_files, table, telemetry
+from tests.faults import stop_at
 
 
 def numbers(spark, *values):
@@ -91,6 +92,12 @@ def test_a_file_keeps_its_key_when_only_part_of_the_zone_is_read(spark, tmp_path
     assert rows(raw_zone.read_files(spark, f"{root}/{inside}"), "object_key") == [key("10:00")]
 
 
+def test_a_listing_has_empty_files_but_no_hidden_ones(spark, tmp_path):
+    root = store_files(tmp_path, {key("10:00"): "{}", key("10:02"): "", "north/.unfinished": "", "_state/file": ""})
+    (tmp_path / key("10:02")).write_bytes(b"")
+    assert rows(raw_zone.read_files(spark, root), "object_key", "body") == [(key("10:00"), "{}"), (key("10:02"), None)]
+
+
 def test_a_range_opens_no_file_outside_it(spark, tmp_path):
     inside = [key("22:30", day=6), key("23:59", day=6), key("12:00", "south", day=7), key("00:00"), key("01:14")]
     outside = [key("22:29", day=6), key("22:40", day=5), key("01:15"), key("02:00")]
@@ -123,6 +130,21 @@ def test_the_store_drops_its_key_and_survives_missing_and_empty_tables(spark, tm
     assert (store.read("missing").columns, store.read("missing").count()) == ([], 0)
 
 
+def test_a_failed_overwrite_leaves_a_serving_table_whole(spark, tmp_path):
+    store = ServingStore(spark, str(tmp_path))
+    store.overwrite("table", numbers(spark, 1))
+    with pytest.raises(Exception, match="stop"):
+        store.overwrite("table", failing(spark))
+    assert rows(store.read("table"), "n") == [1]
+
+    with stop_at(Staging, "close"):
+        store.overwrite("table", numbers(spark, 2, 3))
+    numbers(spark, 2).write.parquet(str(tmp_path / "table"), mode="overwrite")
+    assert rows(store.read("table"), "n") == [2, 3]
+    store.append("table", numbers(spark, 4))
+    assert rows(spark.read.parquet(str(tmp_path / "table")), "n") == [2, 3, 4]
+
+
 def test_the_store_takes_format_and_credentials_from_the_settings(spark, tmp_path, monkeypatch):
     # The password is made up for the test.
     monkeypatch.setenv("STORE_PASSWORD", "not-a-real-password")
