@@ -3,10 +3,3 @@
 Operators take a DataFrame with an integer ``doc_id`` and a ``text``. Nothing else in the library
 depends on this package.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry this package's helpers with them, so it need not be installed on the executors.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

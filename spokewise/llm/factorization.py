@@ -12,7 +12,7 @@ _STEP, _MOMENTUM, _SQUARE_MOMENTUM = 0.15, 0.9, 0.99
 _STEPS = 250
 _INITIAL_FACTOR_SPREAD = 0.1
 # Factors are penalised so many times as hard as weights.
-_FACTOR_PENALTY = 2
+_FACTOR_PENALTY = 4
 
 
 @dataclass(frozen=True)

@@ -2,8 +2,8 @@
 
 Beside a weight per term the model learns how pairs of terms act together, such as a harsh word and
 the name of a group, each of which is harmless alone. Terms are the words of a text in lower case and
-their first letters, which carry over to other forms of a word. Only their presence counts, so an
-insult is not diluted by a long text around it.
+their first letters, which carry over to other forms of a word. A term counts for being present, so an
+insult is not diluted by a long text around it, and once more if it is frequent in the text.
 """
 
 from collections.abc import Iterator
@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 
 from spokewise.llm.corpus import text_or_empty, texts
 from spokewise.llm.factorization import FactorizationMachine
-from spokewise.llm.words import NOT_ALPHANUMERIC, chunk_ranges, hash_strings, in_chunks, run_heads, split_words
+from spokewise.llm.words import NOT_ALPHANUMERIC, chunk_ranges, hash_strings, in_chunks, run_heads, runs, split_words
 from spokewise.workspace import write_through
 
 THRESHOLD = 0.3
-_STEM_CHARS = (4, 5, 6, 7)
+_STEM_CHARS = 4
+# A term is frequent in a text if it is there twice and makes up this share of its words.
+_FREQUENT_SHARE = 0.005
 _TERM_BITS = 31
 _MAX_BROADCAST_LABELS = 1_000_000
 # To enter the model, a term must be in so many toxic examples, and in this multiple of what chance would give.
@@ -38,7 +40,7 @@ class Training:
     max_examples: int = 40_000
     max_terms: int = 2_000
     rank: int = 4
-    penalty: float = 0.3
+    penalty: float = 0.35
 
 
 @dataclass(frozen=True)
@@ -134,10 +136,15 @@ def _hashed_terms(chunk: pa.Array) -> pa.ListArray:
     words = split_words(chunk, NOT_ALPHANUMERIC)
     vocabulary, codes = words.vocabulary()
     lowered = pc.utf8_lower(vocabulary)
-    stems = (pc.utf8_slice_codeunits(lowered, 0, chars).dictionary_encode() for chars in _STEM_CHARS)
-    hashes = np.stack([hash_strings(lowered), *(hash_strings(s.dictionary)[s.indices.to_numpy()] for s in stems)])
+    stems = pc.utf8_slice_codeunits(lowered, 0, _STEM_CHARS).dictionary_encode()
+    hashes = np.stack([hash_strings(lowered), ~hash_strings(stems.dictionary)[stems.indices.to_numpy()]])
     terms = (hashes >> np.uint64(64 - _TERM_BITS)).astype(np.int64)
     pairs = np.sort(np.repeat(np.arange(len(chunk)) << _TERM_BITS, words.counts()) | terms[:, codes], axis=None)
+    firsts, counts = runs(pairs)
+    present = pairs[firsts]
+    is_frequent = counts >= np.maximum(2, _FREQUENT_SHARE * words.counts())[present >> _TERM_BITS]
+    # Flipping the lowest bit of its hash makes a term of its own of being frequent.
+    pairs = np.sort(np.concatenate([present, present[is_frequent] ^ 1]))
     rows, distinct = np.divmod(pairs[run_heads(pairs)], 1 << _TERM_BITS)
     return _as_lists(rows, pa.array(distinct, pa.int32()), len(chunk))
 
