@@ -1,5 +1,7 @@
 """The tables of a corpus, and matching what an operator has found with the rows that it came from."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,20 +49,25 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """Add the other columns of ``findings``, which has at most one row per document key; null without a row.
 
-    They replace columns of the same name. The findings are stored first, so that Spark knows their
-    true size and shuffles the texts only if the findings exceed its broadcast threshold.
+    They replace columns of the same name. Findings grow with the corpus, so they are never broadcast.
+    They are far smaller than the texts, which are therefore streamed past them without being sorted.
     """
     added = [name for name in findings.columns if name not in DOCUMENT_KEY]
-    docs, findings = docs.drop(*added), write_through(findings)
-    joined = docs.join(findings, _same_document(docs, findings), "left")
-    return joined.select(docs["*"], *(findings[name] for name in added))
+    return _joined(docs.drop(*added), findings.hint("shuffle_hash"), "left")
 
 
 def without(docs: DataFrame, findings: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose document key is not among the ``findings``."""
-    keys = write_through(findings.select(*DOCUMENT_KEY).distinct())
-    return docs.join(keys, _same_document(docs, keys), "left_anti")
+    """The rows of ``docs`` whose document key is not among some rare ``findings``.
+
+    These are stored first, so that Spark knows their true size and shuffles the texts only if they
+    exceed its broadcast threshold.
+    """
+    return _joined(docs, write_through(findings.select(*DOCUMENT_KEY).distinct()), "left_anti")
 
 
-def _same_document(docs: DataFrame, findings: DataFrame) -> Column:
-    return docs["doc_id"].eqNullSafe(findings["doc_id"]) & (F.xxhash64(text_or_empty()) == findings["text_hash"])
+def _joined(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
+    """The key is a column of its own, so that a text which nothing else needs is dropped before the shuffle."""
+    key = f"key_{uuid.uuid4().hex}"
+    own_key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text_or_empty()).alias("text_hash"))
+    keyed_findings = findings.withColumn(key, F.struct(*DOCUMENT_KEY)).drop(*DOCUMENT_KEY)
+    return docs.withColumn(key, own_key).join(keyed_findings, key, how).drop(key)
