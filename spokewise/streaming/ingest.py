@@ -51,8 +51,10 @@ class Arrivals:
     def announce(self, listing: DataFrame) -> None:
         """Enter those files of a listing that are new. A store that reports its arrivals need not be listed."""
         known = self.spark.read.schema(raw_zone.LISTING).parquet(self._ledger)
-        writer = listing.join(known, "object_key", "left_anti").hint("rebalance").write.mode("append")
-        writer.option("maxRecordsPerFile", self.intake.max_files_per_batch or 0).parquet(self._ledger)
+        new = materialize(listing.join(known, "object_key", "left_anti"))
+        if not new.isEmpty():
+            writer = new.hint("rebalance").write.option("maxRecordsPerFile", self.intake.max_files_per_batch or 0)
+            writer.parquet(self._ledger, mode="append")
 
     def snapshots(self) -> DataFrame:
         """The entered files as a stream of decoded snapshots."""
