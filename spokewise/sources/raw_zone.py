@@ -97,7 +97,9 @@ def list_files(spark: SparkSession, path: str, since: date | None = None) -> Dat
 
     entries = spark.range(1, numPartitions=1).selectExpr("'' AS below", "bigint(NULL) stored_us", "bigint(NULL) size")
     for step, levels in enumerate(_LISTING_STEPS):
-        entries = descend(entries.repartition(spark.sparkContext.defaultParallelism) if step else entries, levels)
+        # Dealing by name, unlike in turn, gives the same shares if a task lists again and finds more.
+        dealt = entries.repartition(spark.sparkContext.defaultParallelism, "below")
+        entries = descend(dealt if step else entries, levels)
     located = entries.withColumn("path", F.concat(F.lit(full_path), "below"))
     return located.select(_object_key(spark, path), "path", F.timestamp_micros("stored_us").alias("stored_at"), "size")
 

@@ -132,8 +132,9 @@ class ServingStream:
         if stored is not None:
             # Without a stored sighting no row of the history is counted, so all from the new limit on are read.
             old_limit = [datetime.fromisoformat(text) for (text,) in stored.select("recent_from").take(1)]
-            crossed = self.history.read_between(*sorted([limit, *old_limit]))
-            changed = changed.unionByName(crossed.where(from_other_loads(batch.load_id)))
+            if old_limit != [limit]:
+                crossed = self.history.read_between(*sorted([limit, *old_limit]))
+                changed = changed.unionByName(crossed.where(from_other_loads(batch.load_id)))
             stored = stored.drop("recent_from")
         changes = stations.count_sightings(changed, weight=F.when(is_recent, 1).otherwise(-1))
         totals = increments.add_up(stored, changes, ["events"]).where(F.col("events") > 0)
