@@ -16,7 +16,7 @@ _LANES, _MIN_LANE, _MAX_LANE = 2048, 8, 128
 
 
 class WaveletMatrix:
-    """A wavelet tree laid out as one bit vector per level, which suits large alphabets (Claude and Navarro, 2012).
+    """A wavelet tree laid out as one bit vector per level, which suits large alphabets.
 
     It takes 1.5 bits per symbol and level. Levels start at the lowest bit, so the symbols leave the
     last one sorted, and where a position ends up is its place in the first column of the index.

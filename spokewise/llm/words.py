@@ -15,7 +15,7 @@ NOT_ALPHANUMERIC = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 
 # The constants of the SplitMix64 generator: its step, and the shifts and factors of its output function.
 GOLDEN_STEP = np.uint64(0x9E3779B97F4A7C15)
-_MIX_ROUNDS = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB))
+_MIX_STEPS = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB))
 _MIX_LAST_SHIFT = 31
 
 _CHUNK_BYTES = 2 << 20
@@ -99,7 +99,7 @@ def hash_windows(hashes: np.ndarray, size: int) -> np.ndarray:
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers, so that close ones give unrelated results."""
-    for shift, factor in _MIX_ROUNDS:
+    for shift, factor in _MIX_STEPS:
         values = (values ^ (values >> np.uint64(shift))) * np.uint64(factor)
     return values ^ (values >> np.uint64(_MIX_LAST_SHIFT))
 
