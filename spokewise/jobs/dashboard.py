@@ -49,7 +49,7 @@ def read_tab(store: ServingStore, name: str, feed_id: str | None = None) -> Data
 
 
 def read_all_tabs(store: ServingStore) -> DataFrame:
-    """The rows of all six tabs in one layout: ``tab``, ``pos`` where rows are ranked, ``item``, ``ts`` and ``value``."""
+    """The rows of all six tabs in one layout: ``tab``, ``pos`` if it ranks them, ``item``, ``ts`` and ``value``."""
 
     def lines(name: str) -> DataFrame:
         shown, (tab, figures) = read_tab(store, name), TABS[name]

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.operators.skew import skew_join
-from spokewise.workspace import write_through
+from spokewise.workspace import discard, write_through
 
 _LINKS_PER_CHUNK = 1_000_000
 _STEPS_PER_CHECKPOINT = 8
@@ -27,11 +27,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.where(F.col("a") != F.col("b")).select(
         F.greatest("a", "b").alias("node"), F.least("a", "b").alias("parent")
     )
-    while True:
-        links = write_through(_shorten_within_tasks(links.distinct()))
-        if _are_stars(links):
-            return links.withColumnRenamed("parent", "component")
-        links = _small_star(_large_star(links))
+    links = write_through(_shorten_within_tasks(links.distinct()))
+    while not _are_stars(links):
+        earlier, links = links, write_through(_shorten_within_tasks(_small_star(_large_star(links)).distinct()))
+        discard(earlier)
+    return links.withColumnRenamed("parent", "component")
 
 
 def with_component(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -66,11 +66,13 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
     own = nodes.select("node", F.col("node").alias("target"), F.lit(None).cast("double").alias("share"))
     links = write_through(shares.unionByName(own))
 
-    values = nodes.withColumn("x", F.lit(1 / (1 - damping)))
+    path = values = nodes.withColumn("x", F.lit(1 / (1 - damping)))
     while True:
-        path = write_through(_follow_links(links, values, damping))
+        earlier, path = path, write_through(_follow_links(links, values, damping))
+        discard(earlier)
         x, change, total = _best_estimate(path)
         if change is None or change <= tolerance / (2 + tolerance):
+            discard(links)
             return path.select("node", (x / F.lit(total)).alias("score"))
         values = path.select("node", x.alias("x"))
 

@@ -102,9 +102,10 @@ class ReportDeduplicator(WatermarkedStream):
 
     def start(self, observations: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         """Start with the state, a day of the whole fleet's reports, in RocksDB unless another store is set."""
+        session = observations.sparkSession
         with (
-            default_setting(observations.sparkSession, f"{_STATE_STORE}.providerClass", _ROCKSDB),
-            default_setting(observations.sparkSession, f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled", "true"),
+            default_setting(session, f"{_STATE_STORE}.providerClass", _ROCKSDB),
+            default_setting(session, f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled", "true"),
         ):
             return super().start(observations, every)
 

@@ -2,10 +2,12 @@
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_own_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -41,4 +43,17 @@ def write_through(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = new_folder(spark, "step")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _own_folders[stored] = path
+    return stored
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free the folders that :func:`write_through` made for these tables, once nothing will read them again.
+
+    Any other DataFrame is left alone, so no folder is ever removed that this process has not made.
+    """
+    for table in tables:
+        if path := _own_folders.pop(table, None):
+            folder = table.sparkSession._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(table.sparkSession._jsc.hadoopConfiguration()).delete(folder, True)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from spokewise import workspace
 from spokewise.parallel import run_together
 from spokewise.sources import raw_zone
+from spokewise.sources.files import Location
 from spokewise.sources.history import History
 from spokewise.sources.serving_store import SETTINGS_PREFIX, ServingStore
 from spokewise.sources.stored import AppendTable, Staging, VersionedTable, from_other_loads
@@ -173,6 +174,15 @@ def test_scratch_folders_lie_in_the_checkpoint_folder(spark):
     assert folder != workspace.new_folder(spark, "test")
 
 
+def test_only_scratch_tables_are_discarded(spark, tmp_path):
+    numbers(spark, 1).write.parquet(str(tmp_path / "given"))
+    given = spark.read.parquet(str(tmp_path / "given"))
+    scratch = workspace.write_through(given)
+    (scratch_file,) = scratch.inputFiles()
+    workspace.discard(given, scratch)
+    assert rows(given, "n") == [1] and not Location(spark, scratch_file).exists()
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     cluster = SimpleNamespace(sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None), conf={})
     with pytest.raises(RuntimeError, match=workspace.CHECKPOINT_SETTING):
