@@ -1,6 +1,6 @@
 """Removing lines that many documents share, such as menus and notices, from all of them but one.
 
-Only hashes of lines are sorted, and the verdict returns to each document as a compressed bitmap.
+Only hashes of lines are sorted, and the outcome returns to each document as a compressed bitmap.
 """
 
 import string
