@@ -55,15 +55,15 @@ def drop_near_duplicates(docs: DataFrame, rules: NearRules = NearRules()) -> Dat
 
     Of rows that are equal in id and text one stays. Rows without an id stay, once for each text.
     """
-    representatives = docs.join(_duplicates(docs, rules), "doc_id", "left_anti").select(docs["*"])
-    return representatives.dropDuplicates(["doc_id", "text"])
+    representatives = docs.join(_duplicates(docs, rules).hint("shuffle_hash"), "doc_id", "left_anti")
+    return representatives.select(docs["*"]).dropDuplicates(["doc_id", "text"])
 
 
 def _duplicates(docs: DataFrame, rules: NearRules) -> DataFrame:
     """The ``class_id`` of each ``doc_id`` that is not the least of its class."""
     corpus = texts(docs).where(F.col("doc_id").isNotNull())
     members = write_through(_group_members(corpus, rules))
-    candidates = write_through(corpus.join(members, "doc_id", "left_semi"))
+    candidates = write_through(corpus.join(members.hint("shuffle_hash"), "doc_id", "left_semi"))
 
     # Each block of a group gets the group's leader, which ties the blocks together if they are all alike.
     with_leader = members.select("leader", "block", F.explode(F.array("doc_id", "leader")).alias("doc_id")).distinct()
