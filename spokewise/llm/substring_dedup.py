@@ -34,7 +34,9 @@ from spokewise.llm.words import bounds_of, dense_ranks, hash_strings, hash_windo
 # A home is a stretch of so many words of one document, numbered within the lowest bits of its key.
 _HOME_WORDS, _HOME_BITS = 512, 16
 # Positions count words from the start of the lot. A row without text is an interval that is known to repeat.
-_PASSAGES = "lot long, home long, doc_id long, start long, end long, text string"
+# A single window lists all ``starts`` that it has in its document.
+_PASSAGES = "lot long, home long, doc_id long, start long, end long, text string, starts array<long>"
+_INTERVALS = "lot long, start long, end long, starts array<long>"
 _RESULT = "doc_id long, n_words long, n_removed long, removed array<struct<start: long, end: long>>, text string"
 
 
@@ -85,7 +87,9 @@ def remove_repeated_passages(docs: DataFrame, rules: SubstringRules = SubstringR
     by_content = F.when(F.col("text").isNull(), F.xxhash64("lot", "start")).otherwise(F.xxhash64("text"))
     routed = passages.withColumn("home", F.coalesce("home", by_content)).repartition("home")
     search = partial(_search_shards, rules=rules)
-    intervals = routed.sortWithinPartitions("home", "doc_id").mapInArrow(search, "lot long, start long, end long")
+    found = routed.sortWithinPartitions("home", "doc_id").mapInArrow(search, _INTERVALS)
+    each_start = F.explode(F.coalesce("starts", F.array("start"))).alias("start")
+    intervals = found.select("lot", (F.col("end") - F.col("start")).alias("length"), each_start)
     return lots.cogroup(intervals.groupBy("lot")).applyInArrow(remove, _RESULT)
 
 
@@ -127,14 +131,17 @@ class _Lot:
         crowded = passages.filter(common[heads]).sort_by([("home", "ascending"), ("doc_id", "ascending")])
         shard = _Shard(crowded, self._window)
         repeated, new = (np.sort(shard.places_in_lots(windows)) for windows in shard.search())
-        windows = self._rows(new, np.ones_like(new), home=None)
+        alike = self._rows(new, np.ones_like(new), home=None).group_by(["lot", "doc_id", "text"], use_threads=False)
+        windows = alike.aggregate([("start", "min"), ("end", "min"), ("start", "list")])
+        windows = windows.rename_columns({"start_min": "start", "end_min": "end", "start_list": "starts"})
         intervals = self._rows(*_stretches(repeated), home=None, with_text=False)
-        return pa.concat_tables([passages.filter(~common[heads]), windows, intervals])
+        return pa.concat_tables([passages.filter(~common[heads]), windows, intervals], promote_options="default")
 
     def without(self, intervals: pa.Table) -> pa.Table:
         """The documents without the words of some intervals, which may overlap."""
         words, size = self._words, len(self._words.values) + 1
-        opened, closed = (np.bincount(intervals[edge].to_numpy(), minlength=size) for edge in ("start", "end"))
+        starts = intervals["start"].to_numpy()
+        opened, closed = (np.bincount(at, minlength=size) for at in (starts, starts + intervals["length"].to_numpy()))
         is_removed = np.cumsum(opened - closed)[:-1] > 0
         removed, kept = np.flatnonzero(is_removed), np.flatnonzero(~is_removed)
         n_removed = np.diff(np.searchsorted(removed, words.bounds))
@@ -254,13 +261,16 @@ def _search_shards(batches: Iterator[pa.RecordBatch], rules: SubstringRules) ->
     """
     carried: list[pa.RecordBatch] = []
     for arrived in _fill_shards(batches, rules.shard_words):
-        yield from arrived.filter(arrived["text"].is_null()).select(["lot", "start", "end"]).to_batches()
-        passages = pa.Table.from_batches([*carried, *arrived.drop_null().to_batches()], arrived.schema)
+        yield from arrived.filter(arrived["text"].is_null()).select(["lot", "start", "end", "starts"]).to_batches()
+        unsearched = arrived.filter(arrived["text"].is_valid())
+        passages = pa.Table.from_batches([*carried, *unsearched.to_batches()], arrived.schema)
         shard = _Shard(passages, rules.window)
         repeated, new = shard.search()
         first, count = _stretches(repeated)
-        lot, start = passages["lot"].to_numpy()[shard.words.text_of(first)], shard.places_in_lots(first)
-        yield pa.record_batch({"lot": lot, "start": start, "end": start + count + rules.window - 1})
+        lot, starts = passages.select(["lot", "starts"]).take(shard.words.text_of(first)).columns
+        start = shard.places_in_lots(first)
+        end = start + count + rules.window - 1
+        yield from pa.table({"lot": lot, "start": start, "end": end, "starts": starts}).to_batches()
         sources = passages.take(np.unique(shard.words.text_of(_stretches(new)[0])))
         carried = sources.filter(pc.equal(sources["home"], arrived["home"][-1])).to_batches()
 
