@@ -16,7 +16,6 @@ The passages of a very common anchor would swamp their shard. They are first sea
 lot, and only the windows that are new there travel on, each to a shard chosen by its own words.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -24,7 +23,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from spokewise.llm.corpus import texts
@@ -35,8 +34,8 @@ from spokewise.llm.words import bounds_of, dense_ranks, hash_strings, hash_windo
 _HOME_WORDS, _HOME_BITS = 512, 16
 # Positions count words from the start of the lot. A row without text is an interval that is known to repeat.
 # A single window lists all ``starts`` that it has in its document.
-_PASSAGES = "lot long, home long, doc_id long, start long, end long, text string, starts array<long>"
-_INTERVALS = "lot long, start long, end long, starts array<long>"
+_PASSAGES = "lot int, home long, doc_id long, start long, end long, text string, starts array<long>"
+_INTERVALS = "lot int, start long, end long, starts array<long>"
 _RESULT = "doc_id long, n_words long, n_removed long, removed array<struct<start: long, end: long>>, text string"
 
 
@@ -70,8 +69,12 @@ def remove_repeated_passages(docs: DataFrame, rules: SubstringRules = SubstringR
     """
     corpus = texts(docs)
     n_bytes = corpus.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0
-    n_lots = max(math.ceil(n_bytes / rules.lot_bytes), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    lots = corpus.withColumn("lot", F.pmod(F.xxhash64("doc_id", "text"), n_lots)).repartition("lot").groupBy("lot")
+    n_tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_lots = n_tasks * (1 + n_bytes // (n_tasks * rules.lot_bytes))
+
+    def by_lot(rows: DataFrame) -> GroupedData:
+        """Every task gets equally many lots, which hashing so few keys would not give."""
+        return rows.repartitionById(n_tasks, "lot").groupBy("lot")
 
     def list_anchors(lot: pa.Table) -> pa.Table:
         return _Lot(lot, rules.window).anchors()
@@ -82,15 +85,16 @@ def remove_repeated_passages(docs: DataFrame, rules: SubstringRules = SubstringR
     def remove(lot: pa.Table, intervals: pa.Table) -> pa.Table:
         return _Lot(lot, rules.window).without(intervals)
 
-    anchors = lots.applyInArrow(list_anchors, "anchor long, home long, occurrences long, lot long")
-    passages = lots.cogroup(_recurring(anchors, rules).groupBy("lot")).applyInArrow(cut_passages, _PASSAGES)
+    lots = by_lot(corpus.withColumn("lot", F.pmod(F.xxhash64("doc_id", "text"), n_lots).cast("int")))
+    anchors = lots.applyInArrow(list_anchors, "anchor long, home long, occurrences long, lot int")
+    passages = lots.cogroup(by_lot(_recurring(anchors, rules))).applyInArrow(cut_passages, _PASSAGES)
     by_content = F.when(F.col("text").isNull(), F.xxhash64("lot", "start")).otherwise(F.xxhash64("text"))
     routed = passages.withColumn("home", F.coalesce("home", by_content)).repartition("home")
     search = partial(_search_shards, rules=rules)
     found = routed.sortWithinPartitions("home", "doc_id").mapInArrow(search, _INTERVALS)
     each_start = F.explode(F.coalesce("starts", F.array("start"))).alias("start")
     intervals = found.select("lot", (F.col("end") - F.col("start")).alias("length"), each_start)
-    return lots.cogroup(intervals.groupBy("lot")).applyInArrow(remove, _RESULT)
+    return lots.cogroup(by_lot(intervals)).applyInArrow(remove, _RESULT)
 
 
 def _recurring(anchors: DataFrame, rules: SubstringRules) -> DataFrame:
