@@ -19,10 +19,13 @@ from spokewise.llm.corpus import texts
 from spokewise.llm.words import GOLDEN_STEP, bounds_of, in_chunks, mix
 from spokewise.operators.graph import connected_components
 from spokewise.operators.skew import skew_join
-from spokewise.workspace import write_through
+from spokewise.workspace import discard, write_through
 
 # What a document costs a task besides its shingles, counted in shingles.
-_ROW_COST = 50
+_ROW_COST = 500
+_LINKS_PER_TASK = 1_000_000
+_BANDED = "doc_id long, size long, buckets array<long>"
+_ELEMENT_SETS = "member long, salt long, class_id long, size long, elements array<long>"
 
 
 @dataclass(frozen=True)
@@ -34,7 +37,7 @@ class NearRules:
     # A pair at a similarity of 0.8 shares none of 25 bands of 5 slots once in 20,000 times; at 0.9, next to never.
     bands: int = 25
     band_slots: int = 5
-    # The shingles that are compared in one go. It bounds a task's memory and changes no result.
+    # The shingles of a bucket that are compared in one go. It bounds a task's memory and changes no result.
     block_shingles: int = 500_000
 
 
@@ -62,91 +65,111 @@ def drop_near_duplicates(docs: DataFrame, rules: NearRules = NearRules()) -> Dat
 def _duplicates(docs: DataFrame, rules: NearRules) -> DataFrame:
     """The ``class_id`` of each ``doc_id`` that is not the least of its class."""
     corpus = texts(docs).where(F.col("doc_id").isNotNull())
-    members = write_through(_group_members(corpus, rules))
-    candidates = write_through(corpus.join(members.hint("shuffle_hash"), "doc_id", "left_semi"))
+    banded = write_through(corpus.mapInArrow(partial(_band, rules=rules), _BANDED))
+    members = write_through(corpus.join(_blocks(banded, rules).hint("shuffle_hash"), "doc_id"))
+    classes = _classes(_links(members, rules))
 
-    # Each block of a group gets the group's leader, which ties the blocks together if they are all alike.
-    with_leader = members.select("leader", "block", F.explode(F.array("doc_id", "leader")).alias("doc_id")).distinct()
-    classes = _classes(_verify(with_leader, candidates, rules))
-    unsettled = write_through(_in_mixed_groups(members.where(F.col("blocks") > 1), classes))
-    if unsettled.isEmpty():
-        return classes
-    hopeful = write_through(unsettled.join(_may_link_further(unsettled, candidates, rules), "doc_id", "left_semi"))
-    return _classes(classes.toDF("a", "b").unionByName(_verify(_cross_blocks(hopeful, rules), candidates, rules)))
+    is_split, in_own_block = F.col("group.blocks") > 1, F.col("block") == _block_among("group.blocks")
+    unsettled = write_through(_in_mixed_groups(members.where(is_split & in_own_block).drop("block"), classes))
+    if not unsettled.isEmpty():
+        hopeful = _may_link_further(unsettled, rules)
+        if not hopeful.isEmpty():
+            classes = _classes(classes.toDF("a", "b").unionByName(_links(_cross_blocks(hopeful, rules), rules)))
+        discard(hopeful)
+    discard(banded, members, unsettled)
+    return classes
 
 
 def _classes(links: DataFrame) -> DataFrame:
-    return connected_components(links).toDF("doc_id", "class_id")
+    """Links are far smaller than the texts that they come from. The more a task holds, the fewer passes it takes."""
+    stored = write_through(links)
+    components = connected_components(stored.coalesce(1 + stored.count() // _LINKS_PER_TASK))
+    discard(stored)
+    return components.toDF("doc_id", "class_id")
 
 
-def _group_members(corpus: DataFrame, rules: NearRules) -> DataFrame:
-    """The documents that share a bucket with another, each in a ``block`` of a group.
+def _blocks(banded: DataFrame, rules: NearRules) -> DataFrame:
+    """The documents that share a bucket with another, each in a ``block`` of a ``group``.
 
-    A group joins all buckets with the same least id, its ``leader``, so copies meet once rather than in every band.
+    A group joins the buckets that have the same least id, its leader, and about the same size, so
+    copies meet once rather than in every band. Every block gets the leader too, which ties the
+    blocks together if all are alike.
     """
-    banded = corpus.mapInArrow(partial(_band, rules=rules), "doc_id long, size long, buckets array<long>")
-    entries = write_through(banded).select("doc_id", "size", F.explode("buckets").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.count("*").alias("entries"))
-    shared = buckets.where(F.col("entries") > 1).drop("entries")
-    members = write_through(skew_join(entries, shared, ["bucket"]).drop("bucket").distinct())
-    sized = skew_join(members, members.groupBy("leader").agg(_n_blocks(F.lit(True), rules).alias("blocks")), ["leader"])
-    return sized.withColumn("block", _block_among("blocks"))
+    entries = banded.select("doc_id", "size", F.explode("buckets").alias("bucket"))
+    blocks = F.pow(2, F.ceil(F.log2(_n_blocks(F.sum(_cost()), rules)))).cast("long")
+    group = F.struct(F.min("doc_id").alias("leader"), blocks.alias("blocks"))
+    shared = entries.groupBy("bucket").agg(F.when(F.count("*") > 1, group).alias("group")).dropna()
+    placed = skew_join(entries, shared, ["bucket"]).withColumn("block", _block_among("group.blocks"))
+    return placed.select("group", "block", F.explode(F.array("doc_id", "group.leader")).alias("doc_id")).distinct()
 
 
-def _n_blocks(counted: Column, rules: NearRules) -> Column:
-    return F.ceil(F.sum(F.when(counted, F.col("size") + _ROW_COST)) / rules.block_shingles)
+def _cost() -> Column:
+    return F.col("size") + _ROW_COST
+
+
+def _n_blocks(cost: Column, rules: NearRules) -> Column:
+    return F.ceil(cost / rules.block_shingles)
 
 
 def _block_among(blocks: str) -> Column:
     return F.pmod(F.xxhash64("doc_id"), F.col(blocks))
 
 
-def _verify(blocks: DataFrame, candidates: DataFrame, rules: NearRules) -> DataFrame:
-    """Links ``a``-``b`` that connect the similar documents within each ``leader`` and ``block``."""
+def _links(members: DataFrame, rules: NearRules) -> DataFrame:
+    """Links ``a``-``b`` that connect the similar documents within each block."""
 
     def link(block: pa.Table) -> pa.Table:
+        # In a fixed order, a task that is run again finds the very same links.
+        block = block.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         links = _spanning_links(shingle_bags(block["text"], rules.shingle_words), rules.threshold)
         ends = block["doc_id"].to_numpy()[np.array(list(links), np.intp).reshape(-1, 2)]
         return pa.table({"a": ends[:, 0], "b": ends[:, 1]})
 
-    return skew_join(blocks, candidates, ["doc_id"]).groupBy("leader", "block").applyInArrow(link, "a long, b long")
+    return members.groupBy("group", "block").applyInArrow(link, "a long, b long")
+
+
+def _of_several_classes(rows: DataFrame, *keys: str) -> DataFrame:
+    """The rows whose keys occur with more than one ``class_id``."""
+    mixed = rows.groupBy(*keys).agg((F.min("class_id") != F.max("class_id")).alias("mixed")).where("mixed")
+    return skew_join(rows, mixed, keys, "left_semi")
 
 
 def _in_mixed_groups(members: DataFrame, classes: DataFrame) -> DataFrame:
-    """The members of groups that hold more than one class, each with its ``class_id``."""
+    """The members of groups whose blocks have not all joined one class, each with its ``class_id``."""
     labelled = members.join(classes, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
-    mixed = labelled.groupBy("leader").agg((F.min("class_id") != F.max("class_id")).alias("mixed")).where("mixed")
-    return skew_join(labelled, mixed, ["leader"], "left_semi").select("leader", "doc_id", "size", "class_id")
+    return _of_several_classes(labelled, "group")
 
 
-def _may_link_further(unsettled: DataFrame, candidates: DataFrame, rules: NearRules) -> DataFrame:
-    """The documents of which other classes hold enough shingles for a link.
+def _may_link_further(unsettled: DataFrame, rules: NearRules) -> DataFrame:
+    """The members of which other classes of their group hold enough shingles for a link, with their ``size``.
 
     This settles, in linear time, the crowd that shares a bucket only because of a common passage.
     """
-    labelled = candidates.join(unsettled.select("doc_id", "class_id").distinct(), "doc_id")
-    schema = "doc_id long, class_id long, size long, elements array<long>"
-    sets = write_through(labelled.mapInArrow(partial(_list_elements, rules=rules), schema))
-    elements = sets.select("doc_id", "class_id", "size", F.explode("elements").alias("element"))
-    holders = elements.groupBy("element").agg((F.min("class_id") != F.max("class_id")).alias("mixed"))
-    shared = skew_join(elements, holders.where("mixed"), ["element"], "left_semi").groupBy("doc_id", "size").count()
-    return shared.where(F.col("count") / F.col("size") >= rules.threshold).select("doc_id")
+    numbered = unsettled.withColumn("member", F.xxhash64("group", "doc_id", "text"))
+    own = numbered.select("member", F.xxhash64("group").alias("salt"), "class_id", "text")
+    sets = write_through(own.mapInArrow(partial(_list_elements, rules=rules), _ELEMENT_SETS))
+    elements = sets.withColumn("element", F.explode("elements")).withColumn("element", F.xxhash64("salt", "element"))
+    shared = _of_several_classes(elements.drop("elements"), "element").groupBy("member", "size").count()
+    enough = shared.where(F.col("count") / F.col("size") >= rules.threshold)
+    hopeful = write_through(numbered.join(enough, "member").select(*unsettled.columns, "size"))
+    discard(sets)
+    return hopeful
 
 
 def _cross_blocks(members: DataFrame, rules: NearRules) -> DataFrame:
-    """Blocks in which each document outside its group's largest class meets all of the group."""
-    classes = members.groupBy("leader", "class_id").count()
-    largest = classes.groupBy("leader").agg(F.max(F.struct("count", "class_id"))["class_id"].alias("largest"))
-    marked = skew_join(members, largest, ["leader"]).withColumn("asks", F.col("class_id") != F.col("largest"))
-    grids = marked.groupBy("leader").agg(
-        _n_blocks(F.col("asks"), rules).alias("rows"), _n_blocks(F.lit(True), rules).alias("columns")
+    """A grid of blocks for each group, in which every document outside the largest class meets all others."""
+    classes = members.groupBy("group", "class_id").agg(F.sum(_cost()).alias("cost"))
+    grids = classes.groupBy("group").agg(
+        F.max(F.struct("cost", "class_id"))["class_id"].alias("largest"),
+        _n_blocks(F.sum("cost") - F.max("cost"), rules).alias("rows"),
+        _n_blocks(F.sum("cost"), rules).alias("columns"),
     )
     rows, columns = F.col("rows"), F.col("columns")
     own_column = F.sequence(_block_among("columns"), rows * columns - 1, columns)
     own_row = F.sequence(_block_among("rows") * columns, (_block_among("rows") + 1) * columns - 1)
-    blocks = F.when(F.col("asks"), F.array_union(own_column, own_row)).otherwise(own_column)
-    placed = skew_join(marked, grids.where(rows.isNotNull()), ["leader"])
-    return placed.select("leader", F.explode(blocks).alias("block"), "doc_id")
+    blocks = F.when(F.col("class_id") == F.col("largest"), own_column).otherwise(F.array_union(own_column, own_row))
+    placed = skew_join(members, grids.where(rows > 0), ["group"])
+    return placed.select("group", F.explode(blocks).alias("block"), "doc_id", "text")
 
 
 def _band(batches: Iterator[pa.RecordBatch], rules: NearRules) -> Iterator[pa.RecordBatch]:
@@ -164,7 +187,7 @@ def _band(batches: Iterator[pa.RecordBatch], rules: NearRules) -> Iterator[pa.Re
 def _list_elements(batches: Iterator[pa.RecordBatch], rules: NearRules) -> Iterator[pa.RecordBatch]:
     for chunk in in_chunks(batches):
         bags = shingle_bags(chunk["text"], rules.shingle_words)
-        ids = {name: chunk[name] for name in ("doc_id", "class_id")}
+        ids = {name: chunk[name] for name in ("member", "salt", "class_id")}
         yield pa.record_batch({**ids, "size": bags.sizes, "elements": _signed_lists(bags.as_sets()[1], bags.sizes)})
 
 

@@ -46,7 +46,7 @@ def test_a_signature_does_not_depend_on_its_batch():
     assert all(np.array_equal(signatures_of(text, slots=125)[0], row) for text, row in zip(texts, together))
 
 
-@pytest.mark.parametrize("block_shingles", [500_000, 1_500], ids=["whole groups", "split groups"])
+@pytest.mark.parametrize("block_shingles", [500_000, 4_000], ids=["whole groups", "split groups"])
 def test_classes_match_a_comparison_of_all_pairs(spark, block_shingles):
     base, passage, chain = prose(1, 200), prose(2, 150), [prose(3, 200)]
     for step in range(12):
@@ -65,7 +65,7 @@ def test_pairs_that_meet_only_across_blocks_are_linked(spark):
     passage = prose(1, 150)
     rows = [(i, f"{passage} {prose(10 + i // 2, 25)} {i}") for i in range(60)]
     # With bands of one slot nearly every bucket is the passage's, whose leader resembles only its twin.
-    rules = NearRules(bands=2, band_slots=1, block_shingles=700)
+    rules = NearRules(bands=2, band_slots=1, block_shingles=2_000)
     assert dict(near_duplicate_classes(table(spark, rows), rules).collect()) == {i: i - i % 2 for i in range(60)}
 
 
