@@ -11,8 +11,9 @@ import numpy as np
 _STEP, _MOMENTUM, _SQUARE_MOMENTUM = 0.15, 0.9, 0.99
 _STEPS = 250
 _INITIAL_FACTOR_SPREAD = 0.1
+_NEGLIGIBLE = 0.1
 # Factors are penalised so many times as hard as weights.
-_FACTOR_PENALTY = 4
+_FACTOR_PENALTY = 6
 
 
 @dataclass(frozen=True)
@@ -27,6 +28,10 @@ class FactorizationMachine:
         """The probability of label 1 for each example, in time linear in its features."""
         return self._forward(rows, features, n_rows)[0]
 
+    def used_features(self) -> np.ndarray:
+        """Whether each feature has a weight or factors to speak of."""
+        return np.abs(self.weights) + np.linalg.norm(self.factors, axis=0) > _NEGLIGIBLE
+
     @classmethod
     def fit(
         cls, rows: np.ndarray, features: np.ndarray, labels: np.ndarray, n_features: int, rank: int, penalty: float

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from spokewise.llm.corpus import text_or_empty, texts
 from spokewise.llm.factorization import FactorizationMachine
 from spokewise.llm.words import NOT_ALPHANUMERIC, chunk_ranges, hash_strings, in_chunks, run_heads, runs, split_words
-from spokewise.workspace import write_through
+from spokewise.workspace import discard, write_through
 
 THRESHOLD = 0.3
 _STEM_CHARS = 4
@@ -40,7 +40,9 @@ class Training:
     max_examples: int = 40_000
     max_terms: int = 2_000
     rank: int = 4
-    penalty: float = 0.35
+    # A first fit under this penalty weeds out terms. A second, milder one gives the others their full strength.
+    penalty: float = 0.5
+    final_penalty: float = 0.15
 
 
 @dataclass(frozen=True)
@@ -91,10 +93,14 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
 
     narrowed = examples.mapInArrow(keep_telling, examples.schema)
     table = narrowed.orderBy("order").limit(training.max_examples).toArrow()
-    rows, features = _features(table["terms"].combine_chunks(), terms)
-    targets = table["label"].to_numpy()
-    machine = FactorizationMachine.fit(rows, features, targets, len(terms), training.rank, training.penalty)
-    return ToxicityModel(terms, machine)
+    discard(examples)
+
+    def fit(features: pa.Int32Array, penalty: float) -> FactorizationMachine:
+        present = _features(table["terms"].combine_chunks(), features)
+        return FactorizationMachine.fit(*present, table["label"].to_numpy(), len(features), training.rank, penalty)
+
+    used = terms.filter(fit(terms, training.penalty).used_features())
+    return ToxicityModel(used, fit(used, training.final_penalty))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
