@@ -16,7 +16,7 @@ from spokewise.llm.line_dedup import drop_repeated_lines
 from spokewise.llm.near_duplicates import drop_near_duplicates
 from spokewise.llm.queries import toxicity_model
 from spokewise.llm.toxicity import drop_toxic
-from spokewise.workspace import write_through
+from spokewise.workspace import discard, write_through
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,5 +67,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a folder, each result stored as Parquet in the shared folder."""
     docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
-        docs = write_through(stage(spark, docs, sf_dir))
+        earlier, docs = docs, write_through(stage(spark, docs, sf_dir))
+        discard(earlier)
     return docs
