@@ -63,8 +63,8 @@ def scan_secrets(
 
     ``secrets`` are spans (``kind``, ``start``, ``end``, ``bits``) in order of their start, then of
     their kind: first those of :data:`SHAPES`, then ``entropy_<class>`` with the peak entropy in
-    ``bits``. The allow-list suppresses only the latter, which are also left out where an earlier
-    span covers them.
+    ``bits``. The allow-list suppresses only the latter, and of those that cover each other just the
+    first is listed.
 
     A null text counts as empty and has no secrets; texts of any length are scanned whole. Each row
     is judged alone, so null ids and repeated rows stay as they are, and an empty table stays empty.
@@ -74,7 +74,7 @@ def scan_secrets(
 
     def uncovered(spans: Column) -> Column:
         def keep(covered: Column) -> Column:
-            return F.filter(spans, lambda span, i: (span["order"] < len(SHAPES)) | (span["end"] > covered[i]))
+            return F.filter(spans, lambda span, i: span["end"] > covered[i])
 
         return F.when(F.size(spans) > 1, let(reach(spans), keep)).otherwise(spans)
 
@@ -83,8 +83,8 @@ def scan_secrets(
         return F.struct(kinds[span["order"]].alias("kind"), *fields)
 
     def find(text: Column) -> Column:
-        spans = F.sort_array(F.concat(_shaped(text), _random_looking(text, classes, allow_list)))
-        return F.transform(let(spans, uncovered), named)
+        found = [let(F.sort_array(_random_looking(text, classes, allow_list)), uncovered)] if classes else []
+        return F.transform(F.sort_array(F.concat(_shaped(text), *found)), named)
 
     redacted = replace_spans(text_or_empty(), F.col("secrets"), lambda *_: F.lit("[SECRET]"))
     return docs.withColumn("secrets", let(text_or_empty(), find)).withColumn("redacted", redacted)
@@ -143,8 +143,6 @@ def _shaped(text: Column) -> Column:
 
 def _random_looking(text: Column, classes: Sequence[CharacterClass], allow_list: Sequence[str]) -> Column:
     """One pass over the text finds the candidates, runs of all alphabets together; each class searches those."""
-    if not classes:
-        return F.array()
     allowed = "|".join(f"(?:{pattern})" for pattern in allow_list)
 
     def suspects(where: Column, alphabet: str, length: int) -> Column:
