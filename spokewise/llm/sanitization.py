@@ -50,7 +50,7 @@ class DisclosureRules:
     # A term occurs with an entity if it stands within so many code points of a mention.
     context_chars: int = 100
     # Different texts in which the two must occur together, since any rare word fits a single one.
-    min_texts: int = 3
+    min_texts: int = 2
     generalize: Callable[[Column], Column] = initials
     # Names, diagnoses and the like that are to be protected as well.
     protected_terms: Sequence[str] = ()
