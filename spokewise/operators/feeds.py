@@ -12,6 +12,7 @@ from spokewise.operators.flatten import READABLE, decode_files
 from spokewise.operators.timeline import distinct_times
 from spokewise.rules import POLL_EVERY
 from spokewise.schemas import POLL
+from spokewise.workspace import materialize
 
 
 def latest_polls(snapshots: DataFrame) -> DataFrame:
@@ -44,20 +45,23 @@ def snapshot_changes(snapshots: DataFrame) -> DataFrame:
 
     ``appeared`` and ``vanished`` count bikes that only one of the two lists, ``refreshed`` those in
     both that bring a report time not seen in the earlier one. ``frozen`` marks a stuck feed, which
-    repeats a non-empty list unchanged.
+    repeats a non-empty list unchanged. The polls are read once, and only their tags and a digest are shuffled.
     """
-    polls = snapshots.dropDuplicates(list(POLL))
-    earlier = polls.select("feed_id", F.col("snapshot_ts").alias("prev_ts"), F.col("features").alias("before"))
-    pairs = polls.join(poll_sequence(snapshots), list(POLL)).join(earlier, ["feed_id", "prev_ts"], "left")
-    features, before = F.col("features"), F.col("before")
-    new_reports = F.array_except(_report_tags(features), _report_tags(before))
+    features = F.col("features")
+    digest = F.when(F.array_size(features) > 0, F.sha2(F.to_json(features, {"ignoreNullFields": "false"}), 256))
+    tags = (_bike_tags(features).alias("bikes"), _report_tags(features).alias("reports"))
+    summaries = snapshots.select(*POLL, F.struct(*tags, digest.alias("digest")).alias("poll"))
+    polls = materialize(summaries.dropDuplicates(list(POLL)))
+    earlier = polls.select("feed_id", F.col("snapshot_ts").alias("prev_ts"), F.col("poll").alias("before"))
+    pairs = polls.join(poll_sequence(polls), list(POLL)).join(earlier, ["feed_id", "prev_ts"], "left")
+    new_reports = F.array_except("poll.reports", "before.reports")
     compared = pairs.select(
         *POLL,
         F.col("prev_ts").isNotNull().alias("follows"),
-        _bike_tags(features).alias("now"),
-        _bike_tags(before).alias("then"),
+        F.col("poll.bikes").alias("now"),
+        F.col("before.bikes").alias("then"),
         F.transform(new_reports, lambda tag: F.substring_index(tag, " ", 1)).alias("with_news"),
-        ((F.array_size(_or_empty(features)) > 0) & features.eqNullSafe(before)).alias("same"),
+        F.coalesce(F.col("poll.digest") == F.col("before.digest"), F.lit(False)).alias("same"),
     )
     changes = {
         "appeared": F.array_size(F.array_except("now", "then")).cast("long"),
