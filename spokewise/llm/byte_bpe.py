@@ -4,6 +4,7 @@ import base64
 import os
 from array import array
 from collections.abc import Iterator, Mapping
+from functools import partial
 from heapq import heappop, heappush
 
 import numpy as np
@@ -111,7 +112,8 @@ class Encoder:
 
     def __init__(self, ranks: Mapping[bytes, int], remembered: dict[str, bytes], pattern: str = SPLIT_PATTERN) -> None:
         self._ranks, self._remembered = ranks, remembered
-        self._split = regex.compile(pattern).findall
+        # Nothing else runs in a worker, and letting go of the interpreter lock at every match costs a third.
+        self._split = partial(regex.compile(pattern).findall, concurrent=False)
         self._queue = RankQueue(max(ranks.values()) + 1)
 
     def encode(self, chunk: pa.Array) -> pa.ListArray:
