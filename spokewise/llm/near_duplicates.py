@@ -25,7 +25,7 @@ from spokewise.workspace import discard, write_through
 _ROW_COST = 500
 _LINKS_PER_TASK = 1_000_000
 _BANDED = "doc_id long, size long, buckets array<long>"
-_ELEMENT_SETS = "member long, salt long, class_id long, size long, elements array<long>"
+_ELEMENT_SETS = "member long, class_id long, size long, elements array<long>"
 
 
 @dataclass(frozen=True)
@@ -128,10 +128,10 @@ def _links(members: DataFrame, rules: NearRules) -> DataFrame:
     return members.groupBy("group", "block").applyInArrow(link, "a long, b long")
 
 
-def _of_several_classes(rows: DataFrame, *keys: str) -> DataFrame:
-    """The rows whose keys occur with more than one ``class_id``."""
-    mixed = rows.groupBy(*keys).agg((F.min("class_id") != F.max("class_id")).alias("mixed")).where("mixed")
-    return skew_join(rows, mixed, keys, "left_semi")
+def _of_several_classes(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` occurs with more than one ``class_id``."""
+    mixed = rows.groupBy(key).agg((F.min("class_id") != F.max("class_id")).alias("mixed")).where("mixed")
+    return skew_join(rows, mixed, [key], "left_semi")
 
 
 def _in_mixed_groups(members: DataFrame, classes: DataFrame) -> DataFrame:
@@ -141,15 +141,15 @@ def _in_mixed_groups(members: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def _may_link_further(unsettled: DataFrame, rules: NearRules) -> DataFrame:
-    """The members of which other classes of their group hold enough shingles for a link, with their ``size``.
+    """The members of which other classes hold enough shingles for a link, with their ``size``.
 
     This settles, in linear time, the crowd that shares a bucket only because of a common passage.
     """
-    numbered = unsettled.withColumn("member", F.xxhash64("group", "doc_id", "text"))
-    own = numbered.select("member", F.xxhash64("group").alias("salt"), "class_id", "text")
-    sets = write_through(own.mapInArrow(partial(_list_elements, rules=rules), _ELEMENT_SETS))
-    elements = sets.withColumn("element", F.explode("elements")).withColumn("element", F.xxhash64("salt", "element"))
-    shared = _of_several_classes(elements.drop("elements"), "element").groupBy("member", "size").count()
+    numbered = unsettled.withColumn("member", F.xxhash64("class_id", "text"))
+    distinct = numbered.select("member", "class_id", "text").distinct()
+    sets = write_through(distinct.mapInArrow(partial(_list_elements, rules=rules), _ELEMENT_SETS))
+    elements = sets.select("member", "class_id", "size", F.explode("elements").alias("element"))
+    shared = _of_several_classes(elements, "element").groupBy("member", "size").count()
     enough = shared.where(F.col("count") / F.col("size") >= rules.threshold)
     hopeful = write_through(numbered.join(enough, "member").select(*unsettled.columns, "size"))
     discard(sets)
@@ -187,7 +187,7 @@ def _band(batches: Iterator[pa.RecordBatch], rules: NearRules) -> Iterator[pa.Re
 def _list_elements(batches: Iterator[pa.RecordBatch], rules: NearRules) -> Iterator[pa.RecordBatch]:
     for chunk in in_chunks(batches):
         bags = shingle_bags(chunk["text"], rules.shingle_words)
-        ids = {name: chunk[name] for name in ("member", "salt", "class_id")}
+        ids = {name: chunk[name] for name in ("member", "class_id")}
         yield pa.record_batch({**ids, "size": bags.sizes, "elements": _signed_lists(bags.as_sets()[1], bags.sizes)})
 
 
