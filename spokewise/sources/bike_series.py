@@ -1,11 +1,13 @@
 """Each bike's ranges over time, stored so that the neighbours of a late report can be looked up."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewise.functions.times import utc_date
+from spokewise.parallel import run_together
 from spokewise.schemas import READINGS
 from spokewise.sources.history import HISTORY
 from spokewise.sources.stored import AppendTable, from_other_loads, partition_values, without_keys
@@ -59,10 +61,11 @@ class BikeSeries:
         late = touched.where(F.col("earliest") < F.col("latest"))
         known_days = self.days.read_partitions(partition_values(late, F.col("bucket"))).where(from_other_loads(load_id))
         other_days = touched.where(~utc_date("latest.ts").eqNullSafe(F.col("day")))
-        self.days.append(without_keys(other_days, known_days, ["bike_id", "day"]), load_id)
+        note_days = partial(self.days.append, without_keys(other_days, known_days, ["bike_id", "day"]), load_id)
+        look_up = partial(self._read_days, _with_nearest_days(late, known_days))
+        _, around_late = run_together(new.sparkSession, [note_days, look_up])
         last_rows = touched.where(F.col("latest").isNotNull()).select("bike_id", "latest.*").select(*self._columns)
-        around_late = self._read_days(_with_nearest_days(late, known_days)).where(from_other_loads(load_id))
-        return last_rows.unionByName(around_late.select(*self._columns))
+        return last_rows.unionByName(around_late.where(from_other_loads(load_id)).select(*self._columns))
 
     def _read_days(self, wanted: DataFrame) -> DataFrame:
         """The rows of some pairs of ``bike_id`` and ``day``. One row per folder that holds any is collected."""

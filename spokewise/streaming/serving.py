@@ -71,16 +71,17 @@ class ServingStream:
 
     def add_batch(self, observations: DataFrame, batch_id: int) -> None:
         """Take in one batch of flat rows; doing so again with the same id changes nothing."""
+        self.history.finish_rewrite()
         load_id, edits = f"serving-stream-{batch_id}", self.history.edits()
         caught_up = Location(self.spark, f"{self.folder}/_edits/{edits}")
-        rows = self.history.conform(materialize(self.history.without_backfilled(observations)), load_id)
-        self.history.append(rows, load_id)
+        rows = new = self.history.conform(materialize(self.history.without_backfilled(observations)), load_id)
         if starts_over := not caught_up.exists():
-            rows = self.history.read()
+            rows = new.unionByName(self.history.read().where(from_other_loads(load_id)))
         series = BikeSeries(self.spark, f"{self.folder}/since-edit-{edits}", _TIE_BREAK)
         batch = _Batch(batch_id + edits, load_id, rows, as_utc(self.as_of or datetime.now(UTC)), starts_over, series)
+        appends = (partial(self.history.append, new, load_id), partial(series.append, rows, load_id))
         updates = (self._decay, self._demand, self._alerts, self._ghosts, self._crowding_and_churn)
-        run_together(self.spark, [partial(series.append, rows, load_id), *(partial(step, batch) for step in updates)])
+        run_together(self.spark, [*appends, *(partial(update, batch) for update in updates)])
         caught_up.touch()
 
     def _add(self, name: str, batch: _Batch, changes: DataFrame, totals: Sequence[str]) -> DataFrame:
