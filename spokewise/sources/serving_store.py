@@ -73,7 +73,7 @@ class ServingStore:
         The new rows are staged before the old ones go. So whenever a write fails, :meth:`read` still
         gives one or the other whole, and the next write finishes the replacement.
         """
-        if self.table_option or Location(self.spark, self.path_of(name)).exists() or self._staging(name).is_pending():
+        if self._may_exist(name) or self._staging(name).is_pending():
             self._publish(name)
             write_parquet(rows, self._staging(name).path, "overwrite")
             self._staging(name).commit()
@@ -94,12 +94,13 @@ class ServingStore:
         if self._staging(name).is_pending():
             return self.spark.read.parquet(self._staging(name).path).drop(STORE_KEY)
         try:
-            reader = self.spark.read.options(**self._options(name))
-            return reader.load(format=self.format, schema=None if self.table_option else schema).drop(STORE_KEY)
+            if self._may_exist(name):
+                reader = self.spark.read.options(**self._options(name))
+                return reader.load(format=self.format, schema=None if self.table_option else schema).drop(STORE_KEY)
         except AnalysisException as error:
             if error.getCondition() not in _NOTHING_STORED:
                 raise
-            return self.spark.range(0).to(StructType.fromDDL(schema) if schema else StructType())
+        return self.spark.range(0).to(StructType.fromDDL(schema) if schema else StructType())
 
     def read_all(self, names: Sequence[str]) -> dict[str, DataFrame]:
         """Several tables by name, opened side by side."""
@@ -109,6 +110,9 @@ class ServingStore:
         """The folder of a table; None in a database."""
         return None if self.table_option else f"{self.root}/{name}"
 
+    def _may_exist(self, name: str) -> bool:
+        return bool(self.table_option) or Location(self.spark, self.path_of(name)).exists()
+
     def _publish(self, name: str, schema: StructType | None = None) -> None:
         if (staging := self._staging(name)).is_pending():
             rows = self.spark.read.load(staging.path, "parquet", schema)
