@@ -2,10 +2,9 @@
 
 import base64
 import os
-from array import array
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
-from functools import partial
-from heapq import heappop, heappush
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,13 +13,15 @@ import regex
 from pyspark.sql import DataFrame
 
 from spokewise.llm.corpus import texts
-from spokewise.llm.words import bounds_of, in_chunks
+from spokewise.llm.words import as_bytes, bounds_of, in_chunks
 
 # The pattern that cuts a text into pre-tokens for the 50k vocabularies; no token spans two of them.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
-# Each Python worker remembers the ids of so many short pre-tokens, in about 100 MB.
-_MAX_REMEMBERED, _MAX_REMEMBERED_CHARS = 690_000, 32
+# So many chunks, about 16 MB of text, share one pass through the ranks.
+_CHUNKS_PER_PASS = 8
+# Stands for no token, and so also for the rank of a pair that never merges.
+_NONE = np.iinfo(np.int32).max
 _WORD_SHIFT, _WORD_MASK = 8, 255
 
 
@@ -43,15 +44,15 @@ def encode(
     encoded alone, without a shuffle, so null ids and repeated rows stay as they are. Other columns
     are ignored, and an empty table gives an empty one.
     """
-    # A worker keeps a broadcast value from task to task, and with it what it has remembered.
-    shared = docs.sparkSession.sparkContext.broadcast((dict(ranks), {}))
+    shared = docs.sparkSession.sparkContext.broadcast(Encoder(ranks, pattern))
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, tokens = Encoder(*shared.value, pattern), _tokens_by_id(shared.value[0])
-        for chunk in in_chunks(batches):
-            ids = encoder.encode(chunk["text"])
-            decoded = {"decoded": _join_tokens(ids, tokens)} if verify else {}
-            yield pa.record_batch({"doc_id": chunk["doc_id"], "token_ids": ids, **decoded})
+        encoder, chunks = shared.value, in_chunks(batches)
+        while gathered := list(islice(chunks, _CHUNKS_PER_PASS)):
+            batch = pa.concat_batches(gathered)
+            ids = encoder.encode(batch["text"])
+            decoded = {"decoded": _join_tokens(ids, encoder.tokens)} if verify else {}
+            yield pa.record_batch({"doc_id": batch["doc_id"], "token_ids": ids, **decoded})
 
     schema = "doc_id long, token_ids array<int>" + (", decoded binary" if verify else "")
     return texts(docs).mapInArrow(encode_batches, schema)
@@ -80,94 +81,123 @@ class RankQueue:
     """
 
     def __init__(self, n_ranks: int) -> None:
-        self._buckets: list[list[int]] = [[] for _ in range(n_ranks)]
+        self._buckets: defaultdict[int, list[np.ndarray]] = defaultdict(list)
         self._words = [0] * ((n_ranks >> _WORD_SHIFT) + 1)
         self._summary = 0
 
-    def push(self, rank: int, position: int) -> None:
-        """Queue a position, which is allowed while the queue is being drained."""
-        word = rank >> _WORD_SHIFT
-        heappush(self._buckets[rank], position)
-        self._words[word] |= 1 << (rank & _WORD_MASK)
-        self._summary |= 1 << word
-
-    def drain(self) -> Iterator[tuple[int, int]]:
-        """Take out the least rank with its leftmost position, again and again until none is left."""
-        words, buckets = self._words, self._buckets
+    def push(self, ranks: np.ndarray, positions: np.ndarray) -> None:
+        """Queue the positions that have a rank, which is allowed while the queue is being drained."""
+        (ranked,) = (ranks != _NONE).nonzero()
+        if not len(ranked):
+            return
+        in_order = ranked[ranks[ranked].argsort()]
+        ranks, positions = ranks[in_order], positions[in_order]
+        changes = (ranks[1:] != ranks[:-1]).nonzero()[0] + 1
+        for start, end in pairwise([0, *changes.tolist(), len(ranks)]):
+            rank = ranks.item(start)
+            self._buckets[rank].append(positions[start:end])
+            self._words[rank >> _WORD_SHIFT] |= 1 << (rank & _WORD_MASK)
+            self._summary |= 1 << (rank >> _WORD_SHIFT)
+
+    def drain(self) -> Iterator[tuple[int, np.ndarray]]:
+        """Take out the least rank with its positions from left to right, again and again until none is left."""
         while summary := self._summary:
             word = (summary & -summary).bit_length() - 1
-            bits = words[word]
+            bits = self._words[word]
             rank = (word << _WORD_SHIFT) + (bits & -bits).bit_length() - 1
-            bucket = buckets[rank]
-            position = heappop(bucket)
-            if not bucket:
-                words[word] = bits = bits & (bits - 1)
-                if not bits:
-                    self._summary = summary & (summary - 1)
-            yield rank, position
+            self._words[word] = bits & (bits - 1)
+            if not self._words[word]:
+                self._summary = summary & (summary - 1)
+            yield rank, np.sort(np.concatenate(self._buckets.pop(rank)))
 
 
 class Encoder:
-    """Encodes the texts of one task. ``remembered`` maps pre-tokens to their packed ids and is kept bounded."""
-
-    def __init__(self, ranks: Mapping[bytes, int], remembered: dict[str, bytes], pattern: str = SPLIT_PATTERN) -> None:
-        self._ranks, self._remembered = ranks, remembered
+    """Encodes batches of texts. It holds the ``tokens`` by id, and which two of them join to a third."""
+
+    def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
+        self.tokens, self._pattern = _tokens_by_id(ranks), regex.compile(pattern)
+        self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
+        pairs = [
+            (ranks[token[:cut]] << 32 | ranks[token[cut:]], rank)
+            for token, rank in ranks.items()
+            for cut in range(1, len(token))
+            if token[:cut] in ranks and token[cut:] in ranks
+        ]
+        # The last entry lies above all pairs, so that no search runs off the end.
+        keys, merged = zip(*sorted(pairs), (_NONE << 32 | _NONE, _NONE))
+        self._pair_keys, self._pair_ranks = np.array(keys, np.int64), np.array(merged, np.int32)
+
+    def encode(self, batch: pa.Array) -> pa.ListArray:
+        """The ids of each text. A pre-token is merged once, however often the batch has it."""
         # Nothing else runs in a worker, and letting go of the interpreter lock at every match costs a third.
-        self._split = partial(regex.compile(pattern).findall, concurrent=False)
-        self._queue = RankQueue(max(ranks.values()) + 1)
-
-    def encode(self, chunk: pa.Array) -> pa.ListArray:
-        """The ids of each text."""
-        split, recall, learn = self._split, self._remembered.get, self._learn
-        packed = [b"".join([recall(piece) or learn(piece) for piece in split(text)]) for text in chunk.to_pylist()]
-        ids = np.frombuffer(b"".join(packed), np.intc)
-        return pa.ListArray.from_arrays((bounds_of(list(map(len, packed))) // ids.itemsize).astype(np.int32), ids)
-
-    def merge(self, piece: bytes) -> list[int]:
-        """The ids of one pre-token, in time close to linear in its length.
-
-        Its parts form a linked list by their first byte. ``pending`` has the rank of each part joined
-        with the next; a queue entry that disagrees with it is stale.
+        split = [pa.array(self._pattern.findall(text, concurrent=False), pa.binary()) for text in batch.to_pylist()]
+        pieces = pa.chunked_array(split, pa.binary()).combine_chunks().dictionary_encode()
+        ids = self._encode_pieces(pieces.dictionary).take(pieces.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(bounds_of(list(map(len, split)))), ids.values)
+
+    def _encode_pieces(self, pieces: pa.BinaryArray) -> pa.ListArray:
+        """The ids of each pre-token. All lie in one array, between gaps that merge with nothing."""
+        whole = pc.index_in(pieces, self.tokens)
+        # A pre-token that is a token as it stands takes one place and gets its id at once.
+        pieces = pc.if_else(whole.is_valid(), b" ", pieces)
+        bounds = bounds_of(pc.binary_length(pieces).to_numpy())
+        gaps = bounds + np.arange(len(bounds))
+        ids = np.insert(self._byte_ids[np.frombuffer(b"".join(as_bytes(pieces)), np.uint8)], bounds, _NONE)
+        ids[gaps[np.flatnonzero(whole.is_valid())] + 1] = whole.drop_null().to_numpy()
+        self._merge(ids)
+        left_over = np.flatnonzero(ids != _NONE)
+        return pa.ListArray.from_arrays(np.searchsorted(left_over, gaps).astype(np.int32), ids[left_over])
+
+    def _merge(self, ids: np.ndarray) -> None:
+        """Merge neighbours in place, least rank first and a whole bucket in each step.
+
+        The parts form a linked list. ``pending`` has the rank of each part joined with the next; a
+        queue entry that disagrees with it is stale.
         """
-        rank_of, push, size = self._ranks.get, self._queue.push, len(piece)
-        if (whole := rank_of(piece)) is not None:
-            return [whole]
-        following, preceding = list(range(1, size + 2)), list(range(-1, size))
-        pending = [rank_of(piece[start : start + 2]) for start in range(size - 1)] + [None]
-        for start, rank in enumerate(pending):
-            if rank is not None:
-                push(rank, start)
-
-        for rank, start in self._queue.drain():
-            if pending[start] != rank:
+        places, queue = np.arange(len(ids), dtype=np.int32), RankQueue(len(self.tokens))
+        following, preceding = places + 1, places - 1
+        pending = self._rank_of(ids[:-1], ids[1:])
+        queue.push(pending, places)
+        for rank, queued in queue.drain():
+            due = queued[pending[queued] == rank]
+            if not len(due):
                 continue
-            absorbed = following[start]
-            end = following[start] = following[absorbed]
-            preceding[end], pending[absorbed] = start, None
-            rank = pending[start] = rank_of(piece[start : following[end]]) if end < size else None
-            if rank is not None:
-                push(rank, start)
-            if start:
-                before = preceding[start]
-                rank = pending[before] = rank_of(piece[before:end])
-                if rank is not None:
-                    push(rank, before)
-
-        ids, start = [], 0
-        while start < size:
-            ids.append(rank_of(piece[start : following[start]]))
-            start = following[start]
-        return ids
-
-    def _learn(self, piece: str) -> bytes:
-        ids, remembered = array("i", self.merge(piece.encode())).tobytes(), self._remembered
-        if len(remembered) >= _MAX_REMEMBERED:
-            # Frequent pre-tokens tend to turn up early, so the latest ones make room.
-            for _ in range(_MAX_REMEMBERED // 4):
-                remembered.popitem()
-        if len(piece) <= _MAX_REMEMBERED_CHARS:
-            remembered[piece] = ids
-        return ids
+            starts = _without_overlaps(due, following[due])
+            absorbed = following[starts]
+            before, after = preceding[starts], following[absorbed]
+            ids_before = ids[before]
+            (touching,) = (after[:-1] == starts[1:]).nonzero()
+            before[touching + 1], ids_before[touching + 1] = starts[touching], rank
+            left, right = self._rank_of(ids_before, rank), self._rank_of(rank, ids[after])
+
+            # In some vocabularies a merge makes a pair of lower rank, for which the rest of the bucket must wait.
+            (urgent,) = (np.minimum(left, right) < rank).nonzero()
+            if len(urgent):
+                merges = np.stack([starts, absorbed, before, after, left, right])
+                starts, absorbed, before, after, left, right = merges[:, : urgent[0] + 1]
+                waiting = due[due > starts[-1]]
+                queue.push(pending[waiting], waiting)
+
+            ids[starts], ids[absorbed] = rank, _NONE
+            following[starts], preceding[after] = after, starts
+            pending[absorbed], pending[starts] = _NONE, right
+            pending[before] = left
+            queue.push(np.concatenate([left, right]), np.concatenate([before, starts]))
+
+    def _rank_of(self, left: np.ndarray | int, right: np.ndarray | int) -> np.ndarray:
+        keys = np.int64(left) << 32 | right
+        found = self._pair_keys.searchsorted(keys)
+        return np.where(self._pair_keys[found] == keys, self._pair_ranks[found], _NONE)
+
+
+def _without_overlaps(firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
+    """The first parts of the pairs that can merge together: in a chain such as ``aaaa``, every other one."""
+    overlaps = seconds[:-1] == firsts[1:]
+    if not overlaps.any():
+        return firsts
+    places = np.arange(len(firsts))
+    chain_starts = np.maximum.accumulate(np.where(np.append(False, overlaps), 0, places))
+    return firsts[(places - chain_starts) % 2 == 0]
 
 
 def _tokens_by_id(ranks: Mapping[bytes, int]) -> pa.BinaryArray:

@@ -1,10 +1,12 @@
 """Byte-pair encoding against the tiktoken library."""
 
 import base64
+import itertools
 import random
 import sys
 import unicodedata
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
@@ -25,24 +27,31 @@ def library(ranks):
 
 
 def assert_like_library(ranks, texts):
-    assert Encoder(ranks, {}).encode(pa.array(texts, pa.string())).to_pylist() == list(map(library(ranks), texts))
+    assert Encoder(ranks).encode(pa.array(texts, pa.string())).to_pylist() == list(map(library(ranks), texts))
 
 
 @given(st.lists(st.tuples(st.integers(0, 999), st.integers(0, 9))))
 def test_queue_gives_least_ranks_then_leftmost_positions(entries):
     queue = RankQueue(1000)
-    for entry in entries:
-        queue.push(*entry)
-    assert list(queue.drain()) == sorted(entries) and not list(queue.drain())
+    for some in np.array_split(np.array(entries, np.int32).reshape(-1, 2), 3):
+        queue.push(*some.T)
+    assert [(rank, place) for rank, places in queue.drain() for place in places] == sorted(entries)
+    assert not list(queue.drain())
 
 
-@settings(deadline=None, max_examples=60)
+@settings(deadline=None, max_examples=300)
 @given(st.lists(st.text("ab", min_size=2, max_size=5), unique=True), st.lists(st.text("ab ", max_size=40), max_size=8))
 def test_any_order_of_ranks_merges_as_the_library_does(tokens, texts):
     vocabulary = [bytes([byte]) for byte in range(256)] + [token.encode() for token in tokens]
     assert_like_library({token: rank for rank, token in enumerate(vocabulary)}, texts)
 
 
+def test_a_merge_that_makes_a_lower_rank_goes_before_the_rest_of_its_bucket():
+    vocabulary = [bytes([byte]) for byte in range(256)] + [b"aba", b"aaa", b"ab", b"aa"]
+    texts = ["".join(letters) for length in range(9) for letters in itertools.product("ab", repeat=length)]
+    assert_like_library({token: rank for rank, token in enumerate(vocabulary)}, texts)
+
+
 def test_characters_of_all_kinds_are_split_as_the_library_does(ranks):
     assigned = [char for char in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(char) not in ("Cs", "Cn")]
     assert_like_library(ranks, [f"a{char}'s {char}1 {char}  {char}" for char in assigned[:12_500] + assigned[::97]])
