@@ -18,8 +18,8 @@ from spokewise.llm.words import as_bytes, bounds_of, in_chunks
 # The pattern that cuts a text into pre-tokens for the 50k vocabularies; no token spans two of them.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
-# So many chunks, about 16 MB of text, share one pass through the ranks.
-_CHUNKS_PER_PASS = 8
+# So many chunks, about 8 MB of text, share one pass through the ranks. More save time but cost memory.
+_CHUNKS_PER_PASS = 4
 # Stands for no token, and so also for the rank of a pair that never merges.
 _NONE = np.iinfo(np.int32).max
 _WORD_SHIFT, _WORD_MASK = 8, 255
