@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from spokewise.functions.times import hour_start, in_span, utc_date
 from spokewise.operators import bikes, fleet
 from spokewise.rules import CHURN_LOOKBACK, GHOST_AFTER
+from spokewise.schemas import OBSERVATION_COLUMNS, RECORD_ORDER
 from spokewise.sources.stored import AppendTable, VersionedTable, dates_between
 from spokewise.streaming.control import start
 
@@ -17,7 +19,7 @@ from spokewise.streaming.control import start
 class RunningAggregate:
     """Keeps a stored table equal to an aggregate, such as station crowding or demand, of all rows so far.
 
-    The state is one row per group, so it grows with the stations, cells or bikes and not with time.
+    The state is one row per group, so it grows with the stations or cells and not with time.
     """
 
     def __init__(self, spark: SparkSession, folder: str, aggregate: Callable[[DataFrame], DataFrame]):
@@ -33,16 +35,43 @@ class RunningAggregate:
         return self.table.read()
 
 
-class LatestObservations(RunningAggregate):
-    """Keeps each bike's latest observation, from which the ghosts of any moment can be read."""
+class LatestObservations:
+    """Keeps each bike's latest observation, from which the ghosts of any moment can be read.
+
+    Batches take turns in a ring of tables. A batch stores only the bikes that it has rows of, except
+    at the first table, where it folds the whole ring into one. Meeting a row twice does not change
+    which is the latest, so a table that has been folded in can stay until its next turn.
+    """
+
+    RING_SIZE = 16
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder, bikes.latest_per_bike)
+        self.folder = folder
+        self.ring = [VersionedTable(spark, f"{folder}/turn-{turn}") for turn in range(self.RING_SIZE)]
+
+    def start(self, observations: DataFrame, every: timedelta | None = None) -> StreamingQuery:
+        """Store the latest rows of each batch."""
+        return start(observations.writeStream.foreachBatch(self.add_batch), self.folder, every)
+
+    def add_batch(self, observations: DataFrame, batch_id: int) -> None:
+        """Process one batch; doing so again with the same id changes nothing."""
+        turn = batch_id % self.RING_SIZE
+        parts = [observations.select(*OBSERVATION_COLUMNS, *RECORD_ORDER), *(self._stored() if turn == 0 else [])]
+        self.ring[turn].write(bikes.latest_rows(reduce(DataFrame.unionByName, parts)), batch_id)
+
+    def read(self) -> DataFrame | None:
+        """Each bike's latest observation after the last finished batch; None before the first."""
+        stored = self._stored()
+        return bikes.latest_per_bike(reduce(DataFrame.unionByName, stored)) if stored else None
 
     def ghosts(self, as_of: datetime | None = None, after: timedelta = GHOST_AFTER) -> DataFrame:
         """The silent bikes. Their age is tested on reading, since silence sends no row to react to."""
         return bikes.ghost_bikes(self.read(), as_of, after)
 
+    def _stored(self) -> list[DataFrame]:
+        """The first table is opened last, so it has the rows of any that was replaced in the meantime."""
+        return [rows for table in reversed(self.ring) if (rows := table.read()) is not None]
+
 
 class SlidingChurn:
     """Estimates each station's distinct bikes over sliding windows.
