@@ -12,18 +12,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.functions.expressions import computed_once, let
+from spokewise.functions.expressions import computed_once
 from spokewise.llm.corpus import texts
 from spokewise.llm.personal_data import mentions
-from spokewise.llm.spans import between, characters, matches, replace_spans
+from spokewise.llm.spans import matches, replace_spans
 from spokewise.operators.skew import skew_join
 from spokewise.workspace import write_through
 
 TERM_KIND = "term"
 REMOVED = "[REMOVED]"
 _TERM = r"\p{L}{3,}+"
-# In a piece cut out of a text, a run of letters that touches an edge may be only part of a term.
-_WHOLE_TERM = rf"(?<=\P{{L}}){_TERM}(?=\P{{L}})"
 
 
 def initials(term: Column) -> Column:
@@ -47,8 +45,6 @@ class DisclosureRules:
 
     # The share of an entity's information from which a term is too revealing.
     max_disclosure: float = 0.9
-    # A term occurs with an entity if it stands within so many code points of a mention.
-    context_chars: int = 100
     # Different texts in which the two must occur together, since any rare word fits a single one.
     min_texts: int = 2
     generalize: Callable[[Column], Column] = initials
@@ -62,7 +58,8 @@ def sanitize(docs: DataFrame, rules: DisclosureRules = DisclosureRules()) -> Dat
     ``spans`` (``kind``, ``start``, ``end``, ``replacement``) are first the mentions of personal data,
     then, as kind ``term``, each occurrence of a term that discloses an entity which the document
     mentions. Such a term is replaced by its generalisation if that is safe, and removed otherwise.
-    A document without mentions is never changed.
+    A term occurs with an entity wherever in a document the two stand. A document without mentions
+    is never changed.
 
     A null text counts as empty, and texts of any length are read whole. Every row is counted and
     gets a result, whether its id is null or it repeats another; copies of a text add nothing towards
@@ -77,73 +74,70 @@ def sanitize(docs: DataFrame, rules: DisclosureRules = DisclosureRules()) -> Dat
     keys = (F.xxhash64("text").alias("copy"), F.xxhash64("doc_id", "text").alias("row"))
     mentioning = scanned.where(F.size("mentions") > 0)
     exposed = write_through(mentioning.select("doc_id", "mentions", blanked.alias("text"), *keys))
-
-    revealing = write_through(_revealing_terms(corpus, exposed, rules))
-    judged = exposed.join(_replacements_by_row(exposed, revealing), "row", "left")
-    marked = judged.select("doc_id", "text", F.concat(_mention_spans(), _term_spans()).alias("spans"))
     # Scanning again for the documents without mentions spares their texts a shuffle.
     clean = scanned.where(F.size("mentions") == 0).select("doc_id", "text", _mention_spans().alias("spans"))
+
+    terms = exposed.select("text").unionByName(clean.select("text")).select(_each_term())
+    term_counts = write_through(terms.groupBy("term").agg(F.count("*").alias("term_docs")))
+    revealing = _revealing_terms(exposed, term_counts, corpus.count(), rules)
+    judged = exposed.join(_replacements_by_row(revealing), "row", "left")
+    marked = judged.select("doc_id", "text", F.concat(_mention_spans(), _term_spans()).alias("spans"))
     sanitized = replace_spans(F.col("text"), F.col("spans"), lambda span, _: span["replacement"])
     return marked.unionByName(clean).select("doc_id", "spans", sanitized.alias("sanitized"))
 
 
-def _revealing_terms(corpus: DataFrame, exposed: DataFrame, rules: DisclosureRules) -> DataFrame:
-    """Each ``term`` that discloses too much of an ``entity``, with its ``generalization`` if that does not."""
-    total = float(corpus.count())
+def _revealing_terms(exposed: DataFrame, term_counts: DataFrame, n_docs: int, rules: DisclosureRules) -> DataFrame:
+    """Each ``term`` that discloses too much of an entity in its ``row``, with its ``generalization`` if safe."""
 
-    def discloses(together: Column, holders: Column) -> Column:
-        information = F.log(total / F.col("entity_docs"))
-        return F.try_divide(information + F.log(together / holders), information) >= rules.max_disclosure
+    def discloses(together: Column, holders: str) -> Column:
+        information = F.log(float(n_docs) / F.col("entity_docs"))
+        return F.try_divide(information + F.log(together / F.col(holders)), information) >= rules.max_disclosure
 
-    entities = exposed.select(F.explode(F.array_distinct("mentions.entity")).alias("entity"))
-    entity_counts = entities.groupBy("entity").agg(F.count("*").alias("entity_docs"))
-    terms = corpus.select(F.explode(_distinct_terms(F.col("text"), _TERM)).alias("term"))
-    term_counts = write_through(terms.groupBy("term").agg(F.count("*").alias("term_docs")))
-    term_counts = term_counts.withColumn("broader", F.coalesce(rules.generalize(F.col("term")), "term"))
-    broader_counts = term_counts.groupBy("broader").agg(F.max("term_docs").alias("broader_docs"))
-
-    pairs = skew_join(skew_join(_co_occurrences(exposed, rules), entity_counts, ["entity"]), term_counts, ["term"])
-    risky = skew_join(pairs.where(discloses(F.col("pair_docs"), F.col("term_docs"))), broader_counts, ["broader"])
-    # At worst a broader term is only as common as its commonest member, and occurs with every mention.
-    unsafe = discloses(F.least("entity_docs", "broader_docs"), F.col("broader_docs"))
-    return risky.select("entity", "term", F.when(~unsafe, F.col("broader")).alias("generalization"))
+    def may_disclose(holders: str) -> Column:
+        return discloses(F.least("entity_docs", holders), holders)
 
+    # Two things share at most the documents of the rarer one, which rules out most pairs as they are joined.
+    held = skew_join(exposed.select("row", "copy", _each_term()), term_counts, ["term"])
+    pairs = write_through(skew_join(held, _entities_by_row(exposed), ["row"]).where(may_disclose("term_docs")))
+    counts = pairs.groupBy("entity", "term", "entity_docs", "term_docs").agg(
+        F.count("*").alias("pair_docs"), F.count_distinct("copy").alias("texts")
+    )
+    counts = counts.where(F.col("texts") >= rules.min_texts)
 
-def _co_occurrences(exposed: DataFrame, rules: DisclosureRules) -> DataFrame:
-    """In how many documents a ``term`` stands near an ``entity``; the context bounds the pairs per mention."""
+    broader = F.coalesce(rules.generalize(F.col("term")), "term").alias("broader")
+    broader_counts = term_counts.groupBy(broader).agg(F.max("term_docs").alias("broader_docs"))
+    risky = counts.where(discloses(F.col("pair_docs"), "term_docs")).select("*", broader)
+    # At worst a broader term is only as common as its commonest member, and occurs with every mention.
+    generalization = F.when(~may_disclose("broader_docs"), F.col("broader")).alias("generalization")
+    revealing = skew_join(risky, broader_counts, ["broader"]).select("entity", "term", generalization)
+    return skew_join(pairs, revealing, ["entity", "term"]).select("row", "term", "generalization")
 
-    def pairs_in(chars: Column) -> Column:
-        def near(mention: Column) -> Column:
-            # The padding shifts offsets by one, so this piece has one more character at either end.
-            first = F.greatest(mention["start"] - rules.context_chars, F.lit(0))
-            context = between(chars, first, mention["end"] + rules.context_chars + 2)
-            return F.transform(_distinct_terms(context, _WHOLE_TERM), lambda t: F.concat_ws(" ", mention["entity"], t))
 
-        return F.array_distinct(F.flatten(F.transform("mentions", near)))
+def _entities_by_row(exposed: DataFrame) -> DataFrame:
+    """Each ``entity`` of each ``row`` with its ``entity_docs``.
 
-    padded = characters(F.concat(F.lit(" "), "text", F.lit(" ")))
-    pairs = exposed.select("copy", F.explode(let(padded, pairs_in)).alias("pair"))
-    counts = pairs.groupBy("pair").agg(F.count("*").alias("pair_docs"), F.count_distinct("copy").alias("texts"))
-    parts = F.split("pair", " ")
-    supported = counts.where(F.col("texts") >= rules.min_texts)
-    return supported.select(parts[0].cast("long").alias("entity"), parts[1].alias("term"), "pair_docs")
+    Entities that stand in the very same rows are disclosed by the same terms, so they go as one.
+    A long list of addresses is thus paired with its terms once, and not once for each address.
+    """
+    mentioned = exposed.select("row", F.explode(F.array_distinct("mentions.entity")).alias("entity"))
+    holders = F.xxhash64(F.sum(F.col("row").cast("decimal(38, 0)"))).alias("holders")
+    counts = mentioned.groupBy("entity").agg(F.count("*").alias("entity_docs"), holders)
+    counted = skew_join(mentioned, counts, ["entity"])
+    return counted.select("row", F.col("holders").alias("entity"), "entity_docs").distinct()
 
 
-def _replacements_by_row(exposed: DataFrame, revealing: DataFrame) -> DataFrame:
+def _replacements_by_row(revealing: DataFrame) -> DataFrame:
     """For each ``row`` that has revealing terms, a map of their ``replacements``."""
-    held = exposed.select("row", F.explode(_distinct_terms(F.col("text"), _TERM)).alias("term"))
-    mentioned = exposed.select("row", F.explode(F.array_distinct("mentions.entity")).alias("entity"))
-    disclosed = skew_join(held, revealing, ["term"]).join(mentioned, ["row", "entity"], "left_semi")
     safe_for_all = F.count("generalization") == F.count("*")
-    chosen = disclosed.groupBy("row", "term").agg(
+    chosen = revealing.groupBy("row", "term").agg(
         F.when(safe_for_all, F.min("generalization")).otherwise(REMOVED).alias("replacement")
     )
     entries = F.collect_list(F.struct("term", "replacement"))
     return chosen.groupBy("row").agg(F.map_from_entries(entries).alias("replacements"))
 
 
-def _distinct_terms(text: Column, pattern: str) -> Column:
-    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(pattern), 0))
+def _each_term() -> Column:
+    return F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_TERM), 0))).alias("term")
 
 
 def _span(kind: Column, place: Column, replacement: Column) -> Column:

@@ -73,12 +73,17 @@ def test_the_threshold_is_a_share_of_the_entitys_information(spark, corpus):
     assert "Zyxgard" not in stricter[0] and stricter[70].startswith("zyxgard")
 
 
-def test_copies_and_distant_words_are_no_evidence(spark, corpus):
+def test_distant_words_are_evidence_but_copies_are_not(spark, corpus):
     copies = [(i, corpus[0][1]) for i in range(5)]
     distant = [(i, f"Quillon {'of ' * 50}{prose(i, 3)} 10.0.0.1") for i in range(5, 9)]
     result = sanitized_texts(spark, copies + distant + corpus[3:])
     assert result[0].endswith("Harpist of town Zyxgard: [EMAIL]")
-    assert result[5].startswith("Quillon") and result[5].endswith("[IP]")
+    assert result[5].startswith("[REMOVED] of of") and result[5].endswith("[IP]")
+
+
+def test_a_name_is_not_made_common_by_the_address_that_holds_it(spark, corpus):
+    rows = [(i, f"{'Kim' if i < 2 else 'the'} {'of ' * i}{ADDRESS}") for i in range(8)]
+    assert sanitized_texts(spark, rows + corpus[3:])[1] == "[REMOVED] of [EMAIL]"
 
 
 def test_protected_terms_and_a_taxonomy(spark, corpus):
