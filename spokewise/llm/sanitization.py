@@ -45,8 +45,6 @@ class DisclosureRules:
 
     # The share of an entity's information from which a term is too revealing.
     max_disclosure: float = 0.9
-    # Different texts in which the two must occur together, since any rare word fits a single one.
-    min_texts: int = 2
     generalize: Callable[[Column], Column] = initials
     # Names, diagnoses and the like that are to be protected as well.
     protected_terms: Sequence[str] = ()
@@ -62,18 +60,18 @@ def sanitize(docs: DataFrame, rules: DisclosureRules = DisclosureRules()) -> Dat
     is never changed.
 
     A null text counts as empty, and texts of any length are read whole. Every row is counted and
-    gets a result, whether its id is null or it repeats another; copies of a text add nothing towards
-    ``min_texts``. A term at exactly the threshold is too revealing. An entity that all documents
-    mention holds no information, so no term discloses it. Other columns are ignored, and an empty
-    table gives an empty one.
+    gets a result, whether its id is null or it repeats another. A term at exactly the threshold is
+    too revealing. An entity of a single text is judged like any other, so that text loses its rarest
+    words. An entity that all documents mention holds no information, so no term discloses it. Other
+    columns are ignored, and an empty table gives an empty one.
     """
     corpus = texts(docs)
     scanned = corpus.withColumn("mentions", computed_once(mentions(F.col("text"), rules.protected_terms)))
     # Blanking the mentions keeps their own words from being taken for terms, and leaves all offsets as they are.
     blanked = replace_spans(F.col("text"), F.col("mentions"), lambda _, width: F.repeat(F.lit(" "), width))
-    keys = (F.xxhash64("text").alias("copy"), F.xxhash64("doc_id", "text").alias("row"))
+    row = F.xxhash64("doc_id", "text").alias("row")
     mentioning = scanned.where(F.size("mentions") > 0)
-    exposed = write_through(mentioning.select("doc_id", "mentions", blanked.alias("text"), *keys))
+    exposed = write_through(mentioning.select("doc_id", "mentions", blanked.alias("text"), row))
     # Scanning again for the documents without mentions spares their texts a shuffle.
     clean = scanned.where(F.size("mentions") == 0).select("doc_id", "text", _mention_spans().alias("spans"))
 
@@ -97,12 +95,9 @@ def _revealing_terms(exposed: DataFrame, term_counts: DataFrame, n_docs: int, ru
         return discloses(F.least("entity_docs", holders), holders)
 
     # Two things share at most the documents of the rarer one, which rules out most pairs as they are joined.
-    held = skew_join(exposed.select("row", "copy", _each_term()), term_counts, ["term"])
+    held = skew_join(exposed.select("row", _each_term()), term_counts, ["term"])
     pairs = write_through(skew_join(held, _entities_by_row(exposed), ["row"]).where(may_disclose("term_docs")))
-    counts = pairs.groupBy("entity", "term", "entity_docs", "term_docs").agg(
-        F.count("*").alias("pair_docs"), F.count_distinct("copy").alias("texts")
-    )
-    counts = counts.where(F.col("texts") >= rules.min_texts)
+    counts = pairs.groupBy("entity", "term", "entity_docs", "term_docs").agg(F.count("*").alias("pair_docs"))
 
     broader = F.coalesce(rules.generalize(F.col("term")), "term").alias("broader")
     broader_counts = term_counts.groupBy(broader).agg(F.max("term_docs").alias("broader_docs"))

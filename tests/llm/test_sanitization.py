@@ -1,7 +1,9 @@
 """Personal data and the terms that reveal it. All addresses and numbers are made up for the test."""
 
+import math
 import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -61,7 +63,7 @@ def test_mentions_match_plain_patterns(spark):
 
 def test_revealing_terms_are_generalised_if_that_is_safe_and_else_removed(spark, corpus):
     result = sanitized_texts(spark, corpus)
-    assert result[1] == f"{prose(1, 3)} the ha* of town [REMOVED]: [EMAIL]"
+    assert result[1] == "[REMOVED] " * 3 + "the ha* of town [REMOVED]: [EMAIL]"
     assert all(result[doc_id] == text for doc_id, text in corpus[3:])
 
 
@@ -73,11 +75,11 @@ def test_the_threshold_is_a_share_of_the_entitys_information(spark, corpus):
     assert "Zyxgard" not in stricter[0] and stricter[70].startswith("zyxgard")
 
 
-def test_distant_words_are_evidence_but_copies_are_not(spark, corpus):
+def test_copies_and_distant_words_are_evidence(spark, corpus):
     copies = [(i, corpus[0][1]) for i in range(5)]
     distant = [(i, f"Quillon {'of ' * 50}{prose(i, 3)} 10.0.0.1") for i in range(5, 9)]
     result = sanitized_texts(spark, copies + distant + corpus[3:])
-    assert result[0].endswith("Harpist of town Zyxgard: [EMAIL]")
+    assert result[0].endswith("ha* of town [REMOVED]: [EMAIL]")
     assert result[5].startswith("[REMOVED] of of") and result[5].endswith("[IP]")
 
 
@@ -86,6 +88,28 @@ def test_a_name_is_not_made_common_by_the_address_that_holds_it(spark, corpus):
     assert sanitized_texts(spark, rows + corpus[3:])[1] == "[REMOVED] of [EMAIL]"
 
 
+def test_terms_match_a_count_of_all_pairs_also_for_one_off_entities(spark):
+    rng = random.Random(0)
+    words = [prose(i, 25, 900).split() for i in range(120)] + [["quillon"]]
+    addresses = [{f"10.0.0.{rng.randrange(60)}" for _ in range(i % 3)} for i in range(120)] + [{ADDRESS, "10.1.1.1"}]
+    docs = list(enumerate(zip(words, addresses)))
+    docs += docs[:3]
+    holders = Counter(each for _, (terms, entities) in docs for each in {*terms, *entities})
+    together = Counter((term, entity) for _, (terms, entities) in docs for term in set(terms) for entity in entities)
+
+    def discloses(term, entity):
+        information = math.log(len(docs) / holders[entity])
+        return (information + math.log(together[term, entity] / holders[term])) / information >= 0.9
+
+    rows = [(i, " ".join([*terms, *entities])) for i, (terms, entities) in docs]
+    found = {
+        row.doc_id: [rows[row.doc_id][1][span.start : span.end] for span in row.spans if span.kind == "term"]
+        for row in sanitize(table(spark, rows)).collect()
+    }
+    assert found == {i: [t for t in terms if any(discloses(t, e) for e in entities)] for i, (terms, entities) in docs}
+    assert found[120] == ["quillon"]
+
+
 def test_protected_terms_and_a_taxonomy(spark, corpus):
     rows = [(doc_id, text.replace(ADDRESS, "KIM (a.k.a. Kimber)")) for doc_id, text in corpus]
     result = sanitized_texts(spark, rows, protected_terms=["kim"], generalize=by_taxonomy({"harpist": "musician"}))
@@ -96,7 +120,8 @@ def test_very_long_runs_and_many_mentions(spark):
     runs = f"@ {'a' * 200_000} {'1 ' * 100_000}x@y{'.z' * 50_000}"
     many = " ".join(f"user{i}@example.org" for i in range(5_000))
     result = sanitized_texts(spark, [(1, runs), (2, many), (3, "+1 4222222222222")])
-    assert result == {1: runs[: runs.index("x")] + "[EMAIL]", 2: " ".join(["[EMAIL]"] * 5_000), 3: "[PHONE]"}
+    without_rare_word = f"@ [REMOVED] {'1 ' * 100_000}[EMAIL]"
+    assert result == {1: without_rare_word, 2: " ".join(["[EMAIL]"] * 5_000), 3: "[PHONE]"}
 
 
 def test_empty_table(spark):
