@@ -21,8 +21,10 @@ _MIN_ASSIGNED_CHARS = 8
 
 # Strings that look random but are no secrets. A candidate is allowed if it contains a match.
 ALLOW_LIST = (
-    # Words, and names or paths that are made of words and short numbers.
-    r"^(?:[A-Z]?[a-z]{2,}+[0-9]{0,4}+|[-_/+][a-z]?[0-9]*+(?![a-z])|[-_/+])++$",
+    # Words, and names or paths that are made of words and short numbers. Digits alone don't part words,
+    # so nothing counts that has 20 lower-case letters and digits in a row with a digit before a letter.
+    r"^(?!.*(?<![a-z0-9])(?=[a-z0-9]{20})[a-z]*+[0-9]++[a-z])"
+    r"(?:[A-Z]?[a-z]{2,}+[0-9]{0,4}+|[-_/+][a-z]?[0-9]*+(?![a-z])|[-_/+])++$",
     r"^[A-Z_-]++$",
     # Numbers, dates and UUIDs.
     r"^[0-9/_+-]++$",
@@ -52,6 +54,7 @@ class CharacterClass:
 CHARACTER_CLASSES = (
     CharacterClass("hex", string.hexdigits, window=20, min_bits=3.0),
     CharacterClass("base32", string.ascii_uppercase + "234567", window=20, min_bits=3.4),
+    CharacterClass("base36", string.ascii_lowercase + string.digits, window=20, min_bits=3.5),
     CharacterClass("base64", string.ascii_letters + string.digits + "+/_-", window=20, min_bits=3.8),
 )
 
