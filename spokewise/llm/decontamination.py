@@ -6,6 +6,9 @@ fingerprint lies within a Hamming radius, and the exact similarity of their shin
 
 Only windows that consist mostly of benchmark shingles can reach the threshold, so no others are
 fingerprinted. The texts are read once and never shuffled.
+
+Verbatim parts of items are looked up by a hash of their shingles. They all have one length, so a
+Hamming search would pair each window with a fixed share of them.
 """
 
 from collections.abc import Sequence
@@ -39,10 +42,14 @@ class LeakRules:
     blocks: int = 8
     # Tables derived from the benchmark are broadcast up to so many rows, and shuffled beyond.
     max_broadcast_rows: int = 1_000_000
+    # So many words in a row that only one item has are a leak too, wherever in the item they stand.
+    part_words: int = 13
 
     def __post_init__(self) -> None:
         if self.blocks not in (4, 8, 16) or not 0 <= self.radius < _BITS or not 0 < self.min_similarity <= 1:
             raise ValueError("expected 4, 8 or 16 blocks, a radius below 64 and a similarity in (0, 1]")
+        if self.part_words < self.shingle_words:
+            raise ValueError("a part must be at least as long as a shingle")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
@@ -52,7 +59,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     of equally good windows the longest counts, then the first. Words are runs of letters and digits
     in lower case. Similarity is the weight of the shingles that window and item share, repeats
     included, over the weight of all their shingles. An item's shingle weighs ``1 / (1 + ln n)`` if
-    ``n`` different items have it, and a window's surplus shingle weighs 1.
+    ``n`` different items have it, and a window's surplus shingle weighs 1. Where neither
+    the item nor a line of it is found, the first verbatim part is the window, at a similarity of 1.
 
     Null and empty texts and items shorter than a shingle match nothing. Texts of any length are
     searched whole. Null ids are ids like any other, and repeated rows count once. Other columns are
@@ -63,7 +71,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     sought = write_through(_weighted_shingles(items, passages, rules))
     n_shingles = sought.count()
     vocabulary = _lookup(sought.select("shingle", "size", "weight").distinct(), n_shingles, rules)
-    hits = _shingles(keyed_texts(docs), DOCUMENT_KEY, rules).drop("size").join(vocabulary, "shingle")
+    hits = write_through(_shingles(keyed_texts(docs), DOCUMENT_KEY, rules).drop("size").join(vocabulary, "shingle"))
     windows = _windows(hits, rules).withColumn("fingerprint", computed_once(simhash(F.col("features"))))
     fingerprints = sought.groupBy("passage", "size").agg(
         simhash(F.collect_list(F.struct("shingle", "weight"))).alias("fingerprint"),
@@ -73,10 +81,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     near = hamming_pairs(windows, write_through(fingerprints), rules)
     verified = _verified(near, _lookup(counts, n_shingles, rules), rules)
 
-    best = F.max(F.struct("similarity", "size", (-F.col("start")).alias("earliness"))).alias("best")
+    best = F.max(F.struct("whole", "similarity", "size", (-F.col("start")).alias("earliness"))).alias("best")
     of_items = verified.join(_lookup(passages.select("passage", "item_id"), passages.count(), rules), "passage")
+    wholes = of_items.select(*_WINDOW_KEY, "item_id", "similarity", F.lit(True).alias("whole"))
     return (
-        of_items.groupBy(*DOCUMENT_KEY, "item_id")
+        wholes.unionByName(_copied_parts(hits, items, rules).withColumn("whole", F.lit(False)))
+        .groupBy(*DOCUMENT_KEY, "item_id")
         .agg(best)
         .select(
             *DOCUMENT_KEY,
@@ -200,3 +210,27 @@ def _verified(near: DataFrame, counts: DataFrame, rules: LeakRules) -> DataFrame
     union_weight = F.col("passage_weight") + (F.col("size") - F.sum(shared)) * _FULL_WEIGHT
     scored = both.groupBy(*pair).agg((F.sum(shared * F.col("weight")) / union_weight).alias("similarity"))
     return scored.where(F.col("similarity") >= rules.min_similarity)
+
+
+def _copied_parts(hits: DataFrame, items: DataFrame, rules: LeakRules) -> DataFrame:
+    """The windows that repeat a part of just one item; items with the same words count as one."""
+    keys = ("item_id", "item")
+    parts = _parts(_shingles(items.withColumn("item", F.xxhash64(_words("text"))), keys, rules), keys, rules)
+    common = parts.groupBy("part").agg((F.min("item") != F.max("item")).alias("common")).where("common")
+    own = write_through(skew_join(parts, common, ["part"], "left_anti").select("part", "item_id").distinct())
+    copied = _parts(hits, DOCUMENT_KEY, rules).join(_lookup(own, own.count(), rules), "part")
+    return copied.select(*_WINDOW_KEY, "item_id", F.lit(1.0).alias("similarity"))
+
+
+def _parts(shingles: DataFrame, keys: Sequence[str], rules: LeakRules) -> DataFrame:
+    """The ``start`` and the hash ``part`` of each unbroken run of ``size`` shingles that spans ``part_words``."""
+    size, found = rules.part_words - rules.shingle_words + 1, F.col("shingles")
+
+    def from_shingle(first: Column, i: Column) -> Column:
+        part = F.xxhash64(F.slice(found, i + 1, size)["shingle"]).alias("part")
+        unbroken = F.get(found, i + size - 1)["position"] == first["position"] + size - 1
+        return F.when(unbroken, F.struct(first["position"].alias("start"), part))
+
+    in_order = F.sort_array(F.collect_set(F.struct("position", "shingle")))
+    grouped = shingles.groupBy(*keys).agg(in_order.alias("shingles"))
+    return grouped.select(*keys, F.lit(size).alias("size"), F.inline(F.array_compact(F.transform(found, from_shingle))))

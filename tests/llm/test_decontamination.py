@@ -38,6 +38,16 @@ def plain_leaks(rows, items):
     return best
 
 
+def plain_part_leaks(rows, items):
+    def parts(text):
+        found = shingles(text)
+        return {tuple(found[at : at + 9]) for at in range(len(found) - 8)}
+
+    holders = Counter(part for _, text in items for part in parts(text))
+    own = {part: item_id for item_id, text in items for part in parts(text) if holders[part] == 1}
+    return {(doc_id, own[part]): 1.0 for doc_id, text in rows for part in parts(text) if part in own}
+
+
 @pytest.mark.parametrize("max_broadcast_rows", [0, 1_000_000])
 def test_leaks_match_a_comparison_of_all_windows(spark, max_broadcast_rows):
     preamble = prose(99, 12)
@@ -48,7 +58,8 @@ def test_leaks_match_a_comparison_of_all_windows(spark, max_broadcast_rows):
     rules = LeakRules(min_line_words=10_000, max_broadcast_rows=max_broadcast_rows)
     found = find_leaks(table(spark, rows), benchmark(spark, items), rules).collect()
     expected = plain_leaks(rows, items)
-    assert {(row.doc_id, row.item_id): row.similarity for row in found} == pytest.approx(expected)
+    with_parts = plain_part_leaks(rows, items) | expected
+    assert {(row.doc_id, row.item_id): row.similarity for row in found} == pytest.approx(with_parts)
     assert 15 < len(expected) < len(rows) and min(expected.values()) < 0.9
 
 
@@ -76,6 +87,17 @@ def test_a_long_line_of_one_item_is_a_leak_but_a_common_one_is_not(spark):
     assert found.collect() == [(1, 1, 6, 9)]
 
 
+def test_a_long_part_of_one_item_is_a_leak_but_a_common_one_is_not(spark):
+    instruction, words = prose(1, 15), prose(2, 40).split()
+    item = " ".join([instruction, *words])
+    items = [(1, item), (2, f"{instruction} {prose(3, 40)}"), (3, item.upper())]
+    quotes = [words[:28], ["so", *words[7:20]], words[7:19], [*words[:12], "so", *words[13:]], [instruction]]
+    found = find_leaks(table(spark, enumerate(map(" ".join, quotes))), benchmark(spark, items))
+    assert sorted(found.select("doc_id", "item_id", "first_word", "n_words").collect()) == [
+        (doc_id, item_id, first, 13) for doc_id, first in [(0, 0), (1, 1), (3, 13)] for item_id in (1, 3)
+    ]
+
+
 def test_odd_rows_and_a_very_long_text(spark):
     item = prose(1, 20)
     items = benchmark(spark, [(1, item), (1, item), (None, item), (2, None), (3, ""), (4, "too short")])
