@@ -2,6 +2,7 @@
 
 from collections import Counter
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +10,7 @@ import pytest
 
 from spokewise.llm.bag_minhash import shingle_bags, signatures
 from spokewise.llm.near_duplicates import NearRules, drop_near_duplicates, near_duplicate_classes
+from spokewise.operators import graph
 from tests.llm.builders import edited, in_any_order, odd_rows, prose, table
 
 
@@ -94,3 +96,21 @@ def test_one_row_of_each_class_stays(spark):
 
 def test_empty_table(spark):
     assert near_duplicate_classes(table(spark, [])).count() == 0
+
+
+@pytest.fixture
+def unmerged_partitions(spark):
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    earlier = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    yield
+    spark.conf.set(setting, earlier)
+
+
+def test_a_chain_is_joined_across_the_sessions_partitions(spark, unmerged_partitions):
+    words = prose(1, 150).split()
+    rows = [(i, " ".join(words[6 * i : 6 * i + 100])) for i in range(5)]
+    with patch.object(graph, "_large_star", wraps=graph._large_star) as star_pass:
+        found = near_duplicate_classes(table(spark, rows)).collect()
+    assert dict(found) == dict.fromkeys(range(5), 0)
+    assert star_pass.called
