@@ -11,6 +11,8 @@ from spokewise.sources.serving_store import ServingStore
 
 TELEMETRY_TABLE = "telemetry"
 _STORED = f"{schemas.TELEMETRY}, sync_no int, poll_date date"
+# The day number of rows without a poll time; no timestamp lies that far back.
+_NO_DAY = -(2**31)
 
 
 def sync_history(telemetry: DataFrame, store: ServingStore) -> None:
@@ -23,17 +25,9 @@ def sync_history(telemetry: DataFrame, store: ServingStore) -> None:
     finished = Location(store.spark, f"{store.root}/_syncs/finished-*").matches()
     number = 1 + max((int(path.rpartition("-")[2]) for path in finished), default=0)
 
-    polled = F.col("snapshot_ts")
-    bounds = telemetry.agg(F.unix_micros(F.min(polled)), F.unix_micros(F.max(polled))).first()
-    first, last = (F.timestamp_micros(F.lit(bound).cast("long")) for bound in bounds)
-    stored = (
-        store.read(TELEMETRY_TABLE, _STORED)
-        .where(F.col("poll_date").between(utc_date(first), utc_date(last)) | F.col("poll_date").isNull())
-        .where(polled.between(first, last) | polled.isNull())
-    )
-    missing = telemetry.join(stored, "record_id", "left_anti")
-    marked = missing.withColumns({"sync_no": F.lit(number), "poll_date": utc_date(polled)})
-    store.append(TELEMETRY_TABLE, marked.select(*stored.columns), partition_by="poll_date")
+    table, offered = store.read(TELEMETRY_TABLE, _STORED), telemetry.withColumn("poll_date", utc_date("snapshot_ts"))
+    missing = _missing_rows(offered, _stored_beside(offered, table)).withColumn("sync_no", F.lit(number))
+    store.append(TELEMETRY_TABLE, missing.select(*table.columns), partition_by="poll_date")
 
     marker = Location(store.spark, f"{store.root}/_syncs/finished-{number}")
     if finished:
@@ -56,3 +50,30 @@ def send_to_store(rows: DataFrame, history: History, store: ServingStore) -> Non
         sync_history(as_telemetry(rows), store)
     elif store.format != "parquet":
         raise ValueError(f"{path} holds the Parquet history; give the {store.format} store a location of its own")
+
+
+def _stored_beside(offered: DataFrame, table: DataFrame) -> DataFrame:
+    """The table's rows from the first to the last offered poll. The dates in between need no times parsed."""
+    polled, date = F.col("snapshot_ts"), F.col("poll_date")
+    bounds = offered.agg(F.unix_micros(F.min(polled)), F.unix_micros(F.max(polled))).first()
+    first, last = (F.timestamp_micros(F.lit(bound).cast("long")) for bound in bounds)
+    inner = table.where((date > utc_date(first)) & (date < utc_date(last)))
+    outer = table.where(date.isin(utc_date(first), utc_date(last)) | date.isNull())
+    return inner.unionByName(outer.where(polled.between(first, last) | polled.isNull()))
+
+
+def _missing_rows(offered: DataFrame, stored: DataFrame) -> DataFrame:
+    """The offered rows whose ``record_id`` is not stored.
+
+    The ids alone tell on which poll days all offered rows are new, or none is. Only on the other days
+    are whole rows shuffled to be compared. Nothing but day numbers is collected.
+    """
+    day = F.coalesce(F.unix_date("poll_date"), F.lit(_NO_DAY))
+    places = stored.groupBy("record_id").agg(F.min(day).alias("stored_on"))
+    found = offered.join(places, "record_id", "left").select(day, "stored_on").distinct().collect()
+    lacking = {offered_on for offered_on, stored_on in found if stored_on is None}
+    overlaps = [pair for pair in found if pair[0] in lacking and pair[1] is not None]
+    mixed = {offered_on for offered_on, _ in overlaps}
+    known = stored.where(day.isin({stored_on for _, stored_on in overlaps}))
+    rest_of_mixed = offered.where(day.isin(mixed)).join(known, "record_id", "left_anti")
+    return offered.where(day.isin(lacking - mixed)).unionByName(rest_of_mixed)

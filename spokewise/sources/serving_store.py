@@ -40,6 +40,9 @@ _NOTHING_STORED = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA", "TABLE_OR_VIEW_NO
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 _EXACT_TEXTS = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "multiLine": "true"}
 _LOSSLESS = {"json": _EXACT_TIMES, "csv": {**_EXACT_TIMES, **_EXACT_TEXTS, "nullValue": r"\N"}}
+# Text formats do not compress by themselves. A gzip file is read by one task, so many rows go into several files.
+_ZIPPED = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED", "maxRecordsPerFile": "500000"}
+_COMPACT = {"json": _ZIPPED, "csv": _ZIPPED}
 
 
 @dataclass(frozen=True)
@@ -83,11 +86,15 @@ class ServingStore:
         _log.info("replaced serving table %s", name)
 
     def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
-        """Add rows to a table, which a store of files divides into folders by the column ``partition_by``."""
+        """Add rows to a table, which a store of files divides into folders by the column ``partition_by``.
+
+        Such a table keeps growing, so text files are gzipped unless the options name a ``compression``.
+        """
         self._publish(name)
         is_divided = partition_by and not self.table_option
         writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by) if is_divided else rows.write
-        writer.format(self.format).options(**self._options(name)).mode("append").save()
+        writer = writer.format(self.format).options(**_COMPACT.get(self.format, {}))
+        writer.options(**self._options(name)).mode("append").save()
 
     def read(self, name: str, schema: str | None = None) -> DataFrame:
         """A table without the store's key. One that does not exist has no rows, and only the columns of ``schema``."""

@@ -1,5 +1,8 @@
 """Jobs that change a stored history: what they read, what they leave alone, and what a stop midway leaves."""
 
+import gzip
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -20,7 +23,7 @@ from spokewise.sources.history import History
 from spokewise.sources.serving_store import SETTINGS_PREFIX, ServingStore
 from spokewise.sources.stored import Staging
 from tests.builders import NOW, at, collection, data_files, feature, key, rows, seen, store_files, telemetry
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, physical_plan
 from tests.faults import stop_at
 
 
@@ -169,6 +172,27 @@ def test_an_interrupted_sync_loses_and_doubles_nothing(spark, tmp_path, hostile_
     assert stored and all(path.stat().st_mtime_ns == modified for path, modified in stored.items())
 
 
+@pytest.mark.parametrize("sink_format", ["json", "csv"])
+def test_synced_text_is_gzipped_unless_the_options_say_otherwise(spark, tmp_path, sink_format):
+    offered = telemetry(spark, [seen("plain", NOW), seen("zipped", NOW)])
+    plain = ServingStore(spark, str(tmp_path), sink_format, options={"compression": "none"})
+    sync_history(offered.where(F.col("record_id") == 1), plain)
+    sync_history(offered, ServingStore(spark, str(tmp_path), sink_format))
+    (text,), (zipped,) = (tmp_path.rglob(f"part-*.{suffix}") for suffix in (sink_format, "gz"))
+    assert b"plain" in text.read_bytes() and b"zipped" in gzip.decompress(zipped.read_bytes())
+    assert rows(read_synced(plain), "bike_id", "sync_no") == [("plain", 1), ("zipped", 2)]
+
+
+def test_a_sync_joins_whole_rows_only_on_days_that_are_stored_in_part(spark, tmp_path):
+    store = ServingStore(spark, str(tmp_path), "json")
+    polls = [seen("b", NOW, snapshot_ts=day and at("10:00", day)) for day in (1, 4, 8, None, 2, 4, None)]
+    with patch.object(ServingStore, "append", side_effect=store.append) as append:
+        for size in (4, 5, 7, 7):
+            sync_history(telemetry(spark, polls[:size]), store)
+    assert ["Join" in physical_plan(call.args[1]) for call in append.call_args_list] == [False, False, True, False]
+    assert rows(read_synced(store), "record_id", "sync_no") == list(enumerate([1, 1, 1, 1, 2, 3, 3], 1))
+
+
 @pytest.mark.parametrize("job", [run_snapshots, refresh.run_full_history])
 def test_jobs_send_their_history_to_the_configured_store(spark, tmp_path, job):
     session = spark.newSession()
