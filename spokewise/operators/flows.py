@@ -82,4 +82,5 @@ def station_flow_rank(moves: DataFrame, damping: float = 0.85, tolerance: float
         F.sum(F.col("weight") * F.col("arrives")).alias("moves_in"),
         F.sum(F.col("weight") * (1 - F.col("arrives"))).alias("moves_out"),
     )
-    return traffic.join(page_rank(routes, damping, tolerance), "node").withColumnRenamed("node", "station_id")
+    scores = page_rank(routes, damping, tolerance).hint("shuffle_hash")
+    return traffic.join(scores, "node").withColumnRenamed("node", "station_id")

@@ -54,11 +54,14 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
     scores are proportional to the solution of ``x = 1 + damping * inflow(x)``, which needs no total
     per step. Once a step changes no ``x`` by more than ``e``, each is within a factor ``1 ± e`` of
     that solution; this gives every single score the relative ``tolerance``.
+
+    The joins are held to shuffles: either side grows with the graph, and a broadcast would take it
+    through one process again and again.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must lie in [0, 1) and tolerance must be positive")
     outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
-    shares = skew_join(edges, outflow, ["source"]).select(
+    shares = skew_join(edges, outflow.hint("shuffle_hash"), ["source"]).select(
         F.col("source").alias("node"), "target", (F.col("weight") / F.col("outflow")).alias("share")
     )
     nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
@@ -85,7 +88,8 @@ def _follow_links(links: DataFrame, values: DataFrame, damping: float) -> DataFr
         x = F.col(f"x{step}")
         kept.append(F.max(F.when(is_own, x)).alias(f"x{step}"))
         next_x = (1 + damping * F.coalesce(F.sum(x * F.col("share")), F.lit(0.0))).alias(f"x{step + 1}")
-        path = skew_join(links, path, ["node"]).groupBy(F.col("target").alias("node")).agg(*kept, next_x)
+        flows = skew_join(links, path.hint("shuffle_hash"), ["node"])
+        path = flows.groupBy(F.col("target").alias("node")).agg(*kept, next_x)
     return path
 
 

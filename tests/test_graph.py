@@ -1,14 +1,15 @@
 """Connected components and PageRank against direct solutions."""
 
 import random
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
-from spokewise.operators import graph
+from spokewise.operators import flows, graph
 from spokewise.plans import common_sql, movement
 from tests.builders import rows, table
-from tests.compare import run_sql
+from tests.compare import physical_plan, run_sql
 
 
 def solve_page_rank(edges: list[tuple]) -> dict:
@@ -51,6 +52,16 @@ def test_page_rank_where_extrapolation_has_nothing_to_go_on(spark, closed):
     assert dict(rows(scores)) == pytest.approx(solve_page_rank(edges), rel=1e-3)
 
 
+def test_ranking_stations_broadcasts_neither_routes_nor_scores(spark):
+    routes = [("a", "b"), ("b", "c"), ("c", "a"), ("a", "c"), ("c", "end")]
+    with patch.object(graph, "write_through", side_effect=graph.write_through) as write_through:
+        ranked = flows.station_flow_rank(table(spark, routes, "from_station_id string, to_station_id string"))
+    steps = [call.args[0] for call in write_through.call_args_list]
+    assert steps and not any("Broadcast" in physical_plan(step) for step in [*steps, ranked])
+    expected = solve_page_rank([(*route, 1) for route in routes])
+    assert dict(rows(ranked, "station_id", "score")) == pytest.approx(expected, rel=1e-3)
+
+
 def test_station_flow_rank(spark, data_root):
     data_dir = f"{data_root}/sf0.01"
     routes = run_sql(f"SELECT origin, destination, count(*) FROM ({common_sql.MOVES}) GROUP BY ALL", data_dir)
