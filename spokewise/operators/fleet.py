@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokewise.functions.times import HOUR, hour_start, period_number, period_start, utc_date
@@ -79,17 +79,29 @@ def distinct_bikes_rollup(observations: DataFrame) -> DataFrame:
 def sliding_station_churn(hourly_sketches: DataFrame, length: timedelta = CHURN_LOOKBACK) -> DataFrame:
     """Rows and estimated distinct bikes per station, in windows of ``length`` that start every hour.
 
-    A busy station may have many sketches of one hour, so these are merged before they are copied to their windows.
+    Time is cut into blocks of that length, so a window is the tail of one block and the head of the next.
+    Tails and heads are running unions, which take in each hour once however many windows it lies in.
     """
-    hours = hourly_sketches.groupBy("station_id", "period").agg(
-        F.sum("observations").alias("observations"), F.hll_union_agg("sketch").alias("sketch")
+    span, block, start = length // HOUR, F.col("block"), F.col("start")
+    starts = F.explode(F.sequence(block * span, (block + 1) * span - 1))
+    first, beyond = (F.try_element_at("hours", hour_no) for hour_no in (start, start + span))
+    ends = (
+        _hours_by_block(hourly_sketches, span)
+        .withColumn("start", starts)
+        .select("station_id", block, start, first.alias("first"), beyond.alias("beyond"))
     )
-    hour_no = period_number("period", HOUR)
-    starts = F.sequence(hour_no - (length // HOUR - 1), hour_no)
-    windows = hours.withColumn("start", F.explode(starts))
-    return windows.groupBy(period_start(F.col("start"), HOUR).alias("window_start"), "station_id").agg(
-        F.sum("observations").alias("events_24h"), _merged_estimate().alias("distinct_bikes_24h")
+    in_block = Window.partitionBy("station_id", block)
+    tail = in_block.orderBy(start.desc()).rowsBetween(Window.unboundedPreceding, 0)
+    head = in_block.orderBy(start).rowsBetween(Window.unboundedPreceding, -1)
+    in_tail, in_head = F.sum("first.observations").over(tail), F.sum("beyond.observations").over(head)
+    bikes = F.hll_union(F.hll_union_agg("first.sketch").over(tail), F.hll_union_agg("beyond.sketch").over(head))
+    windows = ends.select(
+        period_start(start, HOUR).alias("window_start"),
+        "station_id",
+        F.coalesce(in_tail + in_head, in_tail, in_head).alias("events_24h"),
+        F.hll_sketch_estimate(bikes).alias("distinct_bikes_24h"),
     )
+    return windows.where(F.col("events_24h").isNotNull())
 
 
 def range_quantiles_hourly(
@@ -116,5 +128,21 @@ def heavy_reporters(observations: DataFrame, min_percent: float = 2) -> DataFram
     return counts.where(F.col("id").isNotNull() & (100 * F.col("observations") >= min_percent * total))
 
 
+def _hours_by_block(hourly_sketches: DataFrame, span: int) -> DataFrame:
+    """Per station and ``block`` of ``span`` hours: a map of the ``hours`` in that block and the next, by number.
+
+    A busy station may have many sketches of one hour, so these are merged first, which bounds the map.
+    """
+    hour_no = period_number("period", HOUR).alias("hour_no")
+    merged = F.struct(F.sum("observations").alias("observations"), F.hll_union_agg("sketch").alias("sketch"))
+    hours = hourly_sketches.dropna(subset="period").groupBy("station_id", hour_no).agg(merged.alias("hour"))
+    block, entry = F.floor(F.col("hour_no") / span), F.struct("hour_no", "hour")
+    return (
+        hours.select("station_id", F.stack(F.lit(2), block - 1, block).alias("block"), entry.alias("entry"))
+        .groupBy("station_id", "block")
+        .agg(F.map_from_entries(F.collect_list("entry")).alias("hours"))
+    )
+
+
 def _merged_estimate() -> Column:
     return F.hll_sketch_estimate(F.hll_union_agg("sketch"))

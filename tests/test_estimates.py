@@ -1,11 +1,16 @@
 """Sketched results against exact ones."""
 
+from collections import defaultdict
+from datetime import UTC, datetime
+
 import pytest
 
+from spokewise.functions.times import HOUR, hour_start
+from spokewise.operators.fleet import bike_sketches, sliding_station_churn
 from spokewise.plans import fleet, streams
 from spokewise.plans import common_sql as sql
-from tests.builders import rows
-from tests.compare import run_sql
+from tests.builders import rows, seen, telemetry
+from tests.compare import physical_plan, run_sql
 
 
 def assert_close_counts(found: list[tuple], statement: str, data_dir: str) -> None:
@@ -34,6 +39,24 @@ def test_sliding_churn_on_a_stream(spark, data_dir):
     assert_close_counts(rows(streams.stream_station_churn(spark, data_dir)), exact, data_dir)
 
 
+@pytest.mark.parametrize("span", [1, 5, 24])
+def test_sliding_windows_are_whole_without_shuffling_a_sketch_for_each(spark, span):
+    sightings = [
+        seen(bike_id, datetime.fromtimestamp(0, UTC) + hour_no * HOUR, station_id=station_id)
+        for hour_no in (-25, -24, -1, 0, 0, 1, 4, 5, 23, 24, 47, 200, 487_000)
+        for station_id, bike_id in [("s", f"b{hour_no % 7}"), ("s", ""), ("S", None), (None, f"b{hour_no}")]
+    ]
+    windows = defaultdict(list)
+    for row in sightings:
+        for back in range(span):
+            windows[row["ts"] - back * HOUR, row["station_id"]].append(row["bike_id"])
+    churn = sliding_station_churn(bike_sketches(telemetry(spark, sightings), hour_start("ts")), span * HOUR)
+    assert "Exchange" not in physical_plan(churn).split("Generate explode")[0]
+    found = rows(churn)
+    assert len(found) == len(windows)
+    assert set(found) == {(*window, len(bikes), len(set(bikes) - {None})) for window, bikes in windows.items()}
+
+
 def test_range_quantiles_hourly(spark, data_dir):
     exact = f"""
     SELECT {sql.hour()} AS hour, list(range_m ORDER BY range_m) AS ranges
