history_merge_dedup: work out the new reports once

Symptom: A merge scanned its input four times, or six once the tables existed, and ran its de-duplication and its anti-join twice.
Evidence: On 3.8 million telemetry rows the same 163 MB shuffle ran twice, once only to learn which dates the rows belong to, and the stored reports were scanned twice.
Fix: One pass now yields the incomplete rows and the reports' poll days and dates; the tables take that small outline to choose partitions and keep their index.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1213 -> 935 s, shuffle 6.52 -> 4.09 GB, spill 0.00 -> 0.00 GB, read 5.56 -> 3.57 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 6084 -> 3668 s, shuffle 39.58 -> 24.95 GB, spill 0.00 -> 0.00 GB, read 34.30 -> 22.20 GB, longest task 35 -> 29 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1408 -> 827 s, shuffle 6.06 -> 3.78 GB, spill 0.00 -> 0.00 GB, read 5.32 -> 3.39 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -65,6 +65,11 @@ def hour_start(ts: Column | str) -> Column:
     return period_start(period_number(ts, HOUR), HOUR)
 
 
+def day_start(ts: Column | str) -> Column:
+    """The start of the UTC day of ``ts``."""
+    return period_start(period_number(ts, DAY), DAY)
+
+
 def hour_of_day(ts: Column | str) -> Column:
     """The UTC hour of ``ts``, from 0 to 23."""
     return F.pmod(period_number(ts, HOUR), F.lit(24)).cast("int")

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.functions.times import instant, utc_date
+from spokewise.functions.times import day_start, instant, utc_date
 from spokewise.operators.bikes import latest_rows
 from spokewise.operators.increments import fold_copies, upsert_latest
 from spokewise.operators.quality import with_faults
@@ -27,15 +27,25 @@ def merge_reports(observations: DataFrame, reports: History, set_aside: History,
     Of a new report's copies the first by ``tie_break`` is kept, and a stored report never changes.
     Both tables are compared with what they hold, so a repeated or interrupted merge adds nothing twice.
     """
+    folded = materialize(_fold_reports_into_days(observations, tie_break))
+    report_days, incomplete = folded.where(F.col("_report")), folded.where(~F.col("_report"))
     new_reports = first_copies(observations.where(is_report()), tie_break)
-    incomplete = observations.where(~is_report()).dropDuplicates(list(tie_break))
     inserts = [
-        partial(reports.insert_missing, new_reports, ["bike_id", "ts"]),
-        partial(set_aside.insert_missing, incomplete, tie_break),
+        partial(reports.insert_missing, new_reports, ["bike_id", "ts"], outline=report_days),
+        partial(set_aside.insert_missing, incomplete.dropDuplicates(list(tie_break)), tie_break, outline=incomplete),
     ]
     run_together(reports.spark, inserts)
 
 
+def _fold_reports_into_days(observations: DataFrame, tie_break: Sequence[str]) -> DataFrame:
+    """The incomplete rows as they are, and one ``_report`` row for all reports of the same poll day and date."""
+    days = {name: day_start(name) for name in ("ts", "snapshot_ts")}
+    values = (F.when(is_report(), days.get(name)).otherwise(F.col(name)).alias(name) for name in observations.columns)
+    blanked = observations.select(is_report().alias("_report"), *values)
+    # The position stays out of the key, where Spark would turn -0.0 into 0.0.
+    return blanked.dropDuplicates([name for name in blanked.columns if name in tie_break or name not in ("lon", "lat")])
+
+
 def compact_history(observations: DataFrame, path: str) -> DataFrame:
     """Publish the history with identical observations folded into one row, divided by date, and return it.
 

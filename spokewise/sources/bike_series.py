@@ -19,7 +19,7 @@ _DEFAULT_BUCKETS = 8
 
 
 class _SortedByBike(AppendTable):
-    def insert(self, rows: DataFrame) -> None:
+    def insert(self, rows: DataFrame, outline: DataFrame | None = None) -> None:
         """Add rows in the order that lets a scan skip most pages of a file when it seeks a few bikes."""
         in_order = rows.hint("rebalance", "part").sortWithinPartitions("part", "bike_id", "ts")
         in_order.write.partitionBy("part").mode("append").parquet(self.path)

@@ -103,11 +103,15 @@ class History(AppendTable):
             dates = {date for day in days for date in values_at(self.spark, f"{self.path}/_polls/day={day}/date=*")}
         return self.read_partitions(dates).where(in_span(F.col("snapshot_ts"), start, end))
 
-    def insert(self, rows: DataFrame) -> None:
-        """Add conformed rows. They are read twice, first to note which dates each day's polls write to."""
+    def insert(self, rows: DataFrame, outline: DataFrame | None = None) -> None:
+        """Add conformed rows, after noting which dates each day's polls write to.
+
+        The rows are read twice, unless an ``outline`` has all their pairs of the days of ``snapshot_ts`` and ``ts``.
+        """
         self.finish_rewrite()
         indexed = self._marker("_polls/indexed")
-        unindexed = rows if indexed.exists() else rows.unionByName(self.read())
+        added = rows if outline is None else self.conform(outline, None)
+        unindexed = added if indexed.exists() else added.unionByName(self.read())
         pairs = unindexed.select(utc_date("snapshot_ts").alias("day"), "ts_date").distinct()
         for day, date in pairs.selectExpr("string(day)", "string(ts_date)").collect():
             self._marker(f"_polls/day={folder_name(day)}/date={folder_name(date)}").touch()

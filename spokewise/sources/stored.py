@@ -63,7 +63,11 @@ def from_other_loads(load_id: str) -> Column:
 
 
 class AppendTable:
-    """A table that only grows. Every row carries the ``load_id`` of the load that brought it."""
+    """A table that only grows. Every row carries the ``load_id`` of the load that brought it.
+
+    Finding out where rows belong computes them once more. To spare that, a writer can pass an ``outline``:
+    a small table in the same layout, with a row for every partition that the rows may belong to.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None):
         self.spark, self.path, self.partition_by = spark, path, partition_by
@@ -97,8 +101,8 @@ class AppendTable:
         """``rows`` with exactly the table's columns; those that they lack are null."""
         return rows.withColumn("load_id", F.lit(load_id).cast("string")).to(self.schema)
 
-    def insert(self, rows: DataFrame) -> None:
-        """Add conformed rows, whatever is stored."""
+    def insert(self, rows: DataFrame, outline: DataFrame | None = None) -> None:
+        """Add conformed rows, whatever is stored. Only a table that keeps an index looks at the ``outline``."""
         write_parquet(rows, self.path, "append", self.partition_by)
 
     def append(self, rows: DataFrame, load_id: str, key: Sequence[str] = ()) -> None:
@@ -114,10 +118,11 @@ class AppendTable:
         self.insert(rows)
         _log.info("appended load %s to %s", load_id, self.path)
 
-    def insert_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
+    def insert_missing(self, rows: DataFrame, key: Sequence[str], outline: DataFrame | None = None) -> None:
         """Add the rows whose ``key`` is not stored yet. The key must determine the partition, if there is one."""
         rows = self.conform(rows, None)
-        self.insert(without_keys(rows, self._stored_beside(rows), key))
+        stored = self._stored_beside(rows if outline is None else self.conform(outline, None))
+        self.insert(without_keys(rows, stored, key), outline)
 
     def _stored_beside(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions to which ``rows`` belong."""

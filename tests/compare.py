@@ -2,11 +2,13 @@
 
 import gzip
 import zlib
+from collections.abc import Iterator
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 
 TABLES = ("telemetry", "snapshots", "raw_files", "stations", "archive_files", "archive_history")
@@ -45,6 +47,18 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def with_read_count(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a counter that rises by one whenever Spark computes one of them."""
+    rows_read = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), rows_read
+
+
 def _with_bodies(files: pa.Table) -> pa.Table:
     def unzipped(content: bytes) -> bytes | None:
         # The gzip module lets zeros follow the last member, which then shows in that one byte less will do.

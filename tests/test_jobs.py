@@ -21,7 +21,7 @@ from spokewise.sources.history import History
 from spokewise.sources.serving_store import ServingStore
 from spokewise.sources.stored import VersionedTable
 from tests.builders import NOW, at, collection, data_files, feature, key, rows, seen, store_files, table, telemetry
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, with_read_count
 from tests.faults import stop_at, stop_before_writing
 
 
@@ -205,6 +205,29 @@ def test_an_interrupted_or_repeated_merge_adds_nothing_twice(spark, tmp_path):
     assert rows(set_aside.read(), "bike_id") == [None, "b3"]
 
 
+def test_a_merge_reads_its_input_twice(spark, tmp_path):
+    reports, set_aside = History(spark, str(tmp_path / "reports")), History(spark, str(tmp_path / "aside"))
+    for _ in range(2):
+        offered, rows_read = with_read_count(telemetry(spark, [seen("b", NOW), seen("b", NOW), seen(None, NOW)]))
+        upkeep.merge_reports(offered, reports, set_aside, schemas.RECORD_ORDER)
+        assert rows_read.value == 2 * 3
+    assert (rows(reports.read(), "record_id"), rows(set_aside.read(), "record_id")) == ([1], [3])
+
+
+def test_a_merge_keeps_odd_rows_whole_and_finds_them_by_their_poll(spark, tmp_path):
+    reports, set_aside = History(spark, str(tmp_path / "reports")), History(spark, str(tmp_path / "aside"))
+    complete = [seen("", at("23:59:59.999", day=2)), seen("b", at("00:00")), seen("b", NOW, snapshot_ts=None)]
+    incomplete = [seen(None, at("10:00", day=3), lon=-0.0), seen("b", None, station_id="s"), {}]
+    observations = telemetry(spark, complete + incomplete)
+    for offered in (telemetry(spark, []), observations.union(observations), observations):
+        upkeep.merge_reports(offered, reports, set_aside, schemas.RECORD_ORDER)
+    assert_same_rows(reports.read().select(observations.columns), observations.where("record_id <= 3"))
+    assert_same_rows(set_aside.read().select(observations.columns), observations.where("record_id > 3"))
+    assert str(rows(set_aside.read().where("record_id = 4"), "lon")) == "[-0.0]"
+    assert rows(reports.read_polled(NOW, at("22:00")), "record_id") == [1, 2]
+    assert rows(set_aside.read_polled(NOW, at("22:00")), "record_id") == [4, 5]
+
+
 def test_only_a_strictly_later_report_replaces_the_stored_one(spark, tmp_path):
     state = VersionedTable(spark, str(tmp_path))
     stored = {"same": at("10:00"), "late": at("10:00"), "newer": at("10:00"), "timed": None, "untimed": None}
