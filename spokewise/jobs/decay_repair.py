@@ -38,17 +38,19 @@ class DecayLedger:
         if load_no <= self._index.version():
             return
         load_id, index = f"load-{load_no}", self._index.read()
+        # Only the history and the index need whole rows; all other steps share one narrow copy.
+        needed = {"bike_id", "ts", *self.tie_break, "range_m", "snapshot_ts"}
+        ranges = materialize(observations.select(*(name for name in observations.columns if name in needed)))
 
         def revise() -> None:
-            around = self.series.neighbours(observations, index, load_id)
-            corrections = decay_corrections(around, observations, self.tie_break)
+            around = self.series.neighbours(ranges, index, load_id)
+            corrections = decay_corrections(around, ranges, self.tie_break)
             self.revisions.append(self._revise(corrections, load_no), load_id)
 
-        reindex = partial(materialize, latest_by_bike(index, observations, self.tie_break))
-        appends = (partial(table.append, observations, load_id) for table in (self.history, self.series))
-        new_index, *_ = run_together(self.spark, [reindex, revise, *appends])
+        add_to_history = partial(self.history.append, observations, load_id, outline=ranges)
+        run_together(self.spark, [revise, add_to_history, partial(self.series.append, ranges, load_id)])
         # Publishing the index is what marks the load as finished.
-        self._index.write(new_index, load_no)
+        self._index.write(latest_by_bike(index, observations, self.tie_break), load_no)
 
     def read(self, load_no: int | None = None, full_range_m: float = FULL_RANGE_M) -> DataFrame:
         """``drops`` and their mean decay per ``hour``, after the given load or the last finished one."""

@@ -59,8 +59,10 @@ def decay_corrections(around: DataFrame, new: DataFrame, tie_break: Sequence[str
     A new row makes a pair with each of its two neighbours and breaks the pair that they formed. So
     it is enough to take any stored rows ``around`` that include those neighbours, and to count their
     drops once with and once without the new rows: all other pairs cancel out.
+
+    The ``new`` rows are read up to three times, so they should come from a checkpoint or from storage.
     """
-    both_ways = around.withColumn("sign", F.explode(F.lit([-1, 1])))
-    series = materialize(both_ways.unionByName(new.select(*around.columns, F.lit(1).alias("sign"))))
+    both_ways = materialize(around.withColumn("sign", F.explode(F.lit([-1, 1]))))
+    series = both_ways.unionByName(new.select(*around.columns, F.lit(1).alias("sign")))
     changes = decay_totals(range_drops(series, tie_break=tie_break, by=["sign"]), weight=F.col("sign"))
     return changes.where((F.col("drops") != 0) | (F.col("lost_m") != 0))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from spokewise.functions.times import utc_date
 from spokewise.parallel import run_together
-from spokewise.schemas import READINGS
 from spokewise.sources.history import HISTORY
 from spokewise.sources.stored import AppendTable, from_other_loads, partition_values, without_keys
 from spokewise.workspace import materialize
@@ -50,7 +49,8 @@ class BikeSeries:
 
         ``latest`` is the :func:`~spokewise.operators.increments.latest_by_bike` of the earlier loads.
         """
-        earliest = F.min(F.struct("ts", *self.tie_break, *READINGS)).alias("earliest")
+        order = ["ts", *self.tie_break, "range_m"]
+        earliest = F.min(F.struct(*order)).alias("earliest")
         new_days = new.where(F.col("ts").isNotNull()).groupBy("bike_id", utc_date("ts").alias("day")).agg(earliest)
         new_days = new_days.withColumn("bucket", self._bucket())
         if latest is None:
@@ -58,7 +58,7 @@ class BikeSeries:
             return self.rows.empty().select(*self._columns)
 
         touched = materialize(new_days.join(latest.toDF("bike", "latest"), _same_bike(), "left"))
-        late = touched.where(F.col("earliest") < F.col("latest"))
+        late = touched.where(F.col("earliest") < F.struct(*(f"latest.{name}" for name in order)))
         known_days = self.days.read_partitions(partition_values(late, F.col("bucket"))).where(from_other_loads(load_id))
         other_days = touched.where(~utc_date("latest.ts").eqNullSafe(F.col("day")))
         note_days = partial(self.days.append, without_keys(other_days, known_days, ["bike_id", "day"]), load_id)

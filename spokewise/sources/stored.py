@@ -66,7 +66,7 @@ class AppendTable:
     """A table that only grows. Every row carries the ``load_id`` of the load that brought it.
 
     Finding out where rows belong computes them once more. To spare that, a writer can pass an ``outline``:
-    a small table in the same layout, with a row for every partition that the rows may belong to.
+    a cheaper table in the same layout, with a row for every partition that the rows may belong to.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None):
@@ -105,7 +105,7 @@ class AppendTable:
         """Add conformed rows, whatever is stored. Only a table that keeps an index looks at the ``outline``."""
         write_parquet(rows, self.path, "append", self.partition_by)
 
-    def append(self, rows: DataFrame, load_id: str, key: Sequence[str] = ()) -> None:
+    def append(self, rows: DataFrame, load_id: str, key: Sequence[str] = (), outline: DataFrame | None = None) -> None:
         """Add ``rows``, repeats included. If this load was tried before, add only what it has not stored.
 
         Stored rows are recognized by all their values, or by ``key`` if values can differ between attempts.
@@ -115,7 +115,7 @@ class AppendTable:
             _log.warning("load %s of %s was tried before; adding only what is missing", load_id, self.path)
             stored = self._stored_beside(rows).where(F.col("load_id") == load_id)
             rows = without_keys(rows, stored, key) if key else rows.exceptAll(stored)
-        self.insert(rows)
+        self.insert(rows, outline)
         _log.info("appended load %s to %s", load_id, self.path)
 
     def insert_missing(self, rows: DataFrame, key: Sequence[str], outline: DataFrame | None = None) -> None:

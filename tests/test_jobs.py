@@ -270,6 +270,29 @@ def test_a_late_report_revises_only_the_hours_that_it_changes(spark, tmp_path):
     assert ledger.history.read().count() == 7
 
 
+def test_a_decay_load_reads_its_input_three_times(spark, tmp_path):
+    ledger = DecayLedger(spark, str(tmp_path))
+    for load_no, ranges in enumerate([{"10:00": 2_700, "12:00": 900}, {"11:00": 1_800, "13:00": 0}]):
+        observations = [seen("b", at(clock), range_m) for clock, range_m in ranges.items()]
+        offered, rows_read = with_read_count(telemetry(spark, observations, first_id=10 * load_no))
+        ledger.load(offered, load_no)
+        assert rows_read.value == 3 * len(observations)
+    assert rows(ledger.read()) == [(at(clock), 1, 2.0) for clock in ("11:00", "12:00", "13:00")]
+
+
+def test_decay_loads_take_empty_null_and_repeated_rows(spark, tmp_path):
+    ledger = DecayLedger(spark, str(tmp_path))
+    first = telemetry(spark, [seen(None, at("10:00"), 2_700), seen(None, at("12:00"), 900), seen("b", None), {}])
+    late = [seen(None, at("11:00"), 1_800), seen(None, at("13:00"), None), seen("b", at("09:00", day=2))]
+    second = telemetry(spark, late, first_id=10)
+    for load_no, offered in enumerate([telemetry(spark, []), first, second.union(second)]):
+        ledger.load(offered, load_no)
+    assert rows(ledger.read(load_no=1)) == [(at("12:00"), 1, 4.0)]
+    assert rows(ledger.read()) == [(at("11:00"), 1, 2.0), (at("12:00"), 1, 2.0)]
+    assert_same_rows(ledger.history.read().select(first.columns), first.union(second).union(second))
+    assert rows(ledger.history.read_polled(NOW, at("22:00")), "record_id") == [1, 2, 3, 10, 10, 11, 11, 12, 12]
+
+
 def test_loads_in_any_order_give_the_decay_of_all_rows_at_once(spark, tmp_path, hostile_dir):
     observations, ledger = read_telemetry(spark, hostile_dir), DecayLedger(spark, str(tmp_path))
     for load_no in range(3):
