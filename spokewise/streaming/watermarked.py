@@ -11,7 +11,7 @@ from collections.abc import Callable
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -42,6 +42,8 @@ class WatermarkedStream(ABC):
         self._accepts, self._delay, self._expires_at = accepts, delay, expires_at
         self._set_aside = AppendTable(spark, f"{folder}/set_aside", schemas.TELEMETRY)
         self._newest = VersionedTable(spark, f"{folder}/newest_report")
+        # What the table held before and after the last batch, which spares a running stream from reading it.
+        self._newest_ms_before: dict[int, int | None] = {}
 
     def start(self, observations: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         """Append each batch's results and its set-aside rows to their tables."""
@@ -63,27 +65,45 @@ class WatermarkedStream(ABC):
         """Append one batch's results, so that doing it again adds nothing."""
 
     def _add_batch(self, both: DataFrame, batch_id: int) -> None:
-        both, load_id = materialize(both), f"batch-{batch_id}"
-        results, arrivals = (both.where(F.col(name).isNotNull()).select(f"{name}.*") for name in ("result", "arrival"))
-        steps: list[Callable[[], None]] = [partial(self._store, results, load_id)]
-        if not arrivals.isEmpty():
-            steps.append(partial(self._set_aside.append, arrivals.where(~self._counts(batch_id)), load_id))
-            steps.append(partial(self._note_newest, arrivals, batch_id))
+        """Sum a batch up while it is computed, so that only the rows to be stored need a checkpoint."""
+        is_result, summary, load_id = F.col("result").isNotNull(), Observation(), f"batch-{batch_id}"
+        is_set_aside = ~is_result & ~self._counts(batch_id)
+        observed = both.select("*", "arrival.*").observe(
+            summary,
+            F.count_if(is_result).alias("results"),
+            F.count_if(is_set_aside).alias("set_aside"),
+            F.max(F.when(self._accepts, F.unix_millis("ts"))).alias("newest_ms"),
+        )
+        kept = materialize(observed.where(is_result | is_set_aside).select("result", "arrival"))
+        results, set_aside = (kept.where(F.col(name).isNotNull()).select(f"{name}.*") for name in kept.columns)
+        found = summary.get
+        steps: list[Callable[[], None]] = [partial(self._note_newest, found["newest_ms"], batch_id)]
+        if found["results"]:
+            steps.append(partial(self._store, results, load_id))
+        if found["set_aside"]:
+            steps.append(partial(self._set_aside.append, set_aside, load_id))
         run_together(self.spark, steps)
 
     def _counts(self, batch_id: int) -> Column:
         """Spark tests a batch against the previous batch's watermark, which the batches before that one had set."""
-        earlier = self._newest.read(before=batch_id - 1)
-        newest_ms = None if earlier is None else earlier.first().newest_ms
+        newest_ms = self._newest_before(batch_id - 1)
         if newest_ms is None:
             return self._accepts
         return self._accepts & (F.unix_micros(self._expires_at) > 1000 * newest_ms - micros(self._delay))
 
-    def _note_newest(self, arrivals: DataFrame, batch_id: int) -> None:
-        times = arrivals.where(self._accepts).select(F.unix_millis("ts").alias("newest_ms"))
-        if (earlier := self._newest.read(before=batch_id)) is not None:
-            times = times.unionByName(earlier)
-        self._newest.write(times.agg(F.max("newest_ms").alias("newest_ms")), batch_id)
+    def _newest_before(self, batch_id: int) -> int | None:
+        if batch_id in self._newest_ms_before:
+            return self._newest_ms_before[batch_id]
+        earlier = self._newest.read(before=batch_id)
+        return None if earlier is None else earlier.first().newest_ms
+
+    def _note_newest(self, arrived_ms: int | None, batch_id: int) -> None:
+        earlier_ms = self._newest_before(batch_id)
+        newest_ms = max((ms for ms in (earlier_ms, arrived_ms) if ms is not None), default=None)
+        if newest_ms != earlier_ms:
+            row = self.spark.range(1, numPartitions=1).select(F.lit(newest_ms).cast("bigint").alias("newest_ms"))
+            self._newest.write(row, batch_id)
+        self._newest_ms_before = {batch_id: earlier_ms, batch_id + 1: newest_ms}
 
 
 class ReportDeduplicator(WatermarkedStream):
